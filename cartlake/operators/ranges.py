@@ -1,0 +1,87 @@
+"""Window functions over groups of any size, or over a whole table.
+
+An ordinary window puts a group into one task. Here the sorted rows are cut into ranges of equal
+size, the window runs inside each range, and one row per range carries over what the next needs.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from cartlake.sources.scratch import materialize
+
+_RANGE = "_range"
+_CARRY = "_carry"
+
+
+@dataclass(frozen=True)
+class SortedRanges:
+    """Rows cut into consecutive ranges by group and order. The order must have no ties."""
+
+    ranged: DataFrame
+    group_by: Sequence[str]
+    order_by: Sequence[str]
+
+    @classmethod
+    def of(
+        cls, rows: DataFrame, order_by: Sequence[str], group_by: Sequence[str] = ()
+    ) -> "SortedRanges":
+        """Cut the rows and store them, since Spark would choose other cuts on every use."""
+        cut = rows.repartitionByRange(*group_by, *order_by)
+        return cls(materialize(cut.withColumn(_RANGE, F.spark_partition_id())), group_by, order_by)
+
+    @property
+    def rows(self) -> DataFrame:
+        """The rows with all columns added so far."""
+        return self.ranged.drop(_RANGE)
+
+    def with_previous(self, name: str, value: Column) -> "SortedRanges":
+        """Add ``value`` of the group's preceding row, null in its first row."""
+        last = F.max_by(
+            F.struct(self._group.alias("group"), value.alias("value")),
+            F.struct(*self.group_by, *self.order_by),
+        )
+        carried = self._with_carry(self.ranged.groupBy(_RANGE).agg(last.alias(_CARRY)))
+        opens_range = F.row_number().over(self._window) == 1
+        previous = F.when(opens_range, self._carried("value")).otherwise(
+            F.lag(value).over(self._window)
+        )
+        return replace(self, ranged=carried.withColumn(name, previous).drop(_CARRY))
+
+    def with_running_sums(self, **values: Column) -> "SortedRanges":
+        """Add, for each non-null value, its sum over the group up to and including the row."""
+        sums = self.ranged.groupBy(_RANGE, *self.group_by).agg(
+            *[F.sum(value).alias(name) for name, value in values.items()]
+        )
+        last_groups = sums.groupBy(_RANGE).agg(
+            F.max(F.struct(self._group.alias("group"), *values)).alias("last")
+        )
+        so_far = Window.partitionBy("last.group").orderBy(_RANGE)
+        totals = [F.sum(f"last.{name}").over(so_far).alias(name) for name in values]
+        carried = self._with_carry(
+            last_groups.select(_RANGE, F.struct("last.group", *totals).alias(_CARRY))
+        )
+        up_to_row = self._window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        running = {
+            name: F.sum(value).over(up_to_row) + F.coalesce(self._carried(name), F.lit(0))
+            for name, value in values.items()
+        }
+        return replace(self, ranged=carried.withColumns(running).drop(_CARRY))
+
+    @property
+    def _group(self) -> Column:
+        return F.struct(*self.group_by) if self.group_by else F.lit(0)
+
+    @property
+    def _window(self) -> WindowSpec:
+        return Window.partitionBy(_RANGE, *self.group_by).orderBy(*self.order_by)
+
+    def _with_carry(self, endings: DataFrame) -> DataFrame:
+        """Hand each range's ending to the next. There is one ending per shuffle partition."""
+        handed_on = F.lag(_CARRY).over(Window.orderBy(_RANGE)).alias(_CARRY)
+        return self.ranged.join(F.broadcast(endings.select(_RANGE, handed_on)), _RANGE, "left")
+
+    def _carried(self, field: str) -> Column:
+        return F.when(F.col(f"{_CARRY}.group") == self._group, F.col(f"{_CARRY}.{field}"))
