@@ -1,0 +1,296 @@
+"""The analytical marts: sales, deliveries, satisfaction and seller performance."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from cartlake.functions import classes
+from cartlake.functions.measures import MONEY, freight_share, rate, ratio
+from cartlake.model import facts
+from cartlake.model.dimensions import CATEGORY
+from cartlake.model.enrich import items_of, with_category, with_customer, with_point, with_seller
+from cartlake.operators.joins import lookup
+
+SALES_KEYS = ("order_year_month", "customer_state", "customer_city", CATEGORY, "order_status")
+
+
+def mart_sales(
+    orders: DataFrame, items: DataFrame, addresses: DataFrame, products: DataFrame
+) -> DataFrame:
+    """Sales by month, customer state and city, category and status, counting every item once.
+
+    An order counts in each category it touches; one without items stays, with a null category.
+    """
+    return _sales_totals(
+        _sales_entries(orders, items, addresses, products),
+        units=F.sum("units"),
+        revenue=F.sum("revenue"),
+        freight=F.sum("freight"),
+        gmv=F.sum("gmv"),
+        ticket=ratio(F.sum("revenue"), F.count("*")),
+        units_per_order=ratio(F.sum("units"), F.count("*")),
+        installments=F.avg("max_installments"),
+    )
+
+
+def mart_sales_fanout(
+    orders: DataFrame, items: DataFrame, addresses: DataFrame, products: DataFrame
+) -> DataFrame:
+    """The sales mart by the legacy formulas, which count an order's totals once per item.
+
+    It overstates revenue and takes payments as GMV; it exists to explain figures published
+    earlier. Totals are weighted by the number of items, so the repeated lines are never made.
+    """
+    lines = F.coalesce("units", F.lit(1))
+    return _sales_totals(
+        _sales_entries(orders, items, addresses, products),
+        units=F.sum(lines * F.col("total_items")),
+        revenue=_weighted_amount("total_price", lines),
+        freight=_weighted_amount("total_freight", lines),
+        gmv=_weighted_amount("total_payment_value", lines),
+        ticket=_weighted_mean(F.col("total_price"), lines),
+        units_per_order=_weighted_mean(F.col("total_items"), lines),
+        installments=_weighted_mean(F.col("max_installments"), lines),
+    )
+
+
+def _sales_entries(
+    orders: DataFrame, items: DataFrame, addresses: DataFrame, products: DataFrame
+) -> DataFrame:
+    """One row per sales order and category, with the order's columns and its customer's."""
+    per_category = (
+        with_category(items, products)
+        .groupBy("order_id", F.col("category").alias(CATEGORY))
+        .agg(
+            F.count("*").alias("units"),
+            F.sum("price").alias("revenue"),
+            F.sum("freight_value").alias("freight"),
+            F.sum("gmv").alias("gmv"),
+        )
+    )
+    entries = facts.sales_orders(orders).join(per_category, "order_id", "left")
+    return with_customer(entries, addresses, hot_in=orders)
+
+
+def _sales_totals(
+    entries: DataFrame,
+    *,
+    units: Column,
+    revenue: Column,
+    freight: Column,
+    gmv: Column,
+    ticket: Column,
+    units_per_order: Column,
+    installments: Column,
+) -> DataFrame:
+    totals = entries.groupBy(*SALES_KEYS).agg(
+        F.count("*").alias("total_orders"),
+        units.alias("total_items_sold"),
+        revenue.cast(MONEY).alias("total_revenue"),
+        freight.cast(MONEY).alias("total_freight_revenue"),
+        gmv.cast(MONEY).alias("total_gmv"),
+        ticket.alias("avg_ticket"),
+        units_per_order.alias("avg_items_per_order"),
+        installments.alias("avg_installments"),
+        F.count_distinct("customer_id").alias("unique_customers"),
+    )
+    return totals.withColumns(
+        {
+            "revenue_per_order": ratio("total_revenue", "total_orders"),
+            "freight_pct_revenue": freight_share("total_freight_revenue", "total_gmv"),
+        }
+    )
+
+
+def _weighted_amount(amount: str, weight: Column) -> Column:
+    return F.sum(F.col(amount) * weight)
+
+
+def _weighted_mean(value: Column, weight: Column) -> Column:
+    return ratio(F.sum(value * weight), F.sum(F.when(value.isNotNull(), weight)))
+
+
+def routed_orders(
+    orders: DataFrame, items: DataFrame, addresses: DataFrame, sellers: DataFrame
+) -> DataFrame:
+    """Orders with their customer, the seller of their first item, and the route between them."""
+    routed = orders.join(facts.main_items(items), "order_id", "left")
+    routed = with_customer(routed, addresses, hot_in=orders)
+    routed = with_seller(routed, sellers, hot_in=items)
+    route = classes.delivery_route("seller_state", "customer_state")
+    return routed.withColumn("delivery_route", route)
+
+
+def located_orders(
+    orders: DataFrame, items: DataFrame, addresses: DataFrame, sellers: DataFrame, points: DataFrame
+) -> DataFrame:
+    """``routed_orders`` with the coordinates of both ends."""
+    return routed_orders(
+        orders,
+        items,
+        with_point(addresses, points, "customer"),
+        with_point(sellers, points, "seller"),
+    )
+
+
+def mart_delivery(
+    orders: DataFrame, items: DataFrame, addresses: DataFrame, sellers: DataFrame, points: DataFrame
+) -> DataFrame:
+    """One row per validly delivered order, with lead times, both locations and its delay class."""
+    places = [
+        f"{party}_{part}"
+        for party in ("customer", "seller")
+        for part in ("state", "city", "lat", "lng")
+    ]
+    return located_orders(facts.deliveries(orders), items, addresses, sellers, points).select(
+        "order_id",
+        "order_year_month",
+        facts.PURCHASED,
+        facts.RECEIVED,
+        facts.PROMISED,
+        "delivery_time_days",
+        "estimated_delivery_days",
+        "delay_days",
+        "is_on_time",
+        *places,
+        "total_items",
+        "total_freight",
+        classes.delay_bucket("delay_days").alias("delay_bucket"),
+        "delivery_route",
+    )
+
+
+def rated_reviews(reviews: DataFrame) -> DataFrame:
+    """Reviews with their net promoter class and points."""
+    return reviews.withColumns(
+        {
+            "nps_category": classes.nps_class("review_score"),
+            "nps_score_contribution": classes.nps_points("review_score"),
+        }
+    )
+
+
+def order_ratings(reviews: DataFrame, orders: DataFrame) -> DataFrame:
+    """``rated_reviews`` with the columns of the order reviewed, null if it is unknown."""
+    return lookup(rated_reviews(reviews), orders, "order_id")
+
+
+def with_main_item(
+    reviews: DataFrame, items: DataFrame, hot_in: DataFrame | None = None
+) -> DataFrame:
+    """Add the ``main_seller_id`` and ``product_id`` of the first item of each review's order."""
+    main = facts.main_items(items).withColumnRenamed("seller_id", "main_seller_id")
+    return lookup(reviews, main, "order_id", hot_in=hot_in)
+
+
+def with_main_category(
+    reviews: DataFrame, items: DataFrame, products: DataFrame, hot_in: DataFrame | None = None
+) -> DataFrame:
+    """``with_main_item``, and that item's ``main_category``."""
+    categorized = with_category(with_main_item(reviews, items, hot_in), products, hot_in=items)
+    return categorized.withColumnRenamed("category", "main_category")
+
+
+def mart_satisfaction(
+    reviews: DataFrame,
+    orders: DataFrame,
+    items: DataFrame,
+    addresses: DataFrame,
+    products: DataFrame,
+) -> DataFrame:
+    """One row per review, with how its order went, what was bought and from whom."""
+    rated = with_main_category(order_ratings(reviews, orders), items, products, hot_in=reviews)
+    return with_customer(rated, addresses, hot_in=orders).select(
+        "review_id",
+        "order_id",
+        "order_year_month",
+        "customer_state",
+        "main_category",
+        "main_seller_id",
+        "review_score",
+        "review_sentiment",
+        "has_comment",
+        "response_time_hours",
+        "delay_days",
+        "is_on_time",
+        "delivery_time_days",
+        "total_price",
+        "nps_category",
+        "nps_score_contribution",
+    )
+
+
+def seller_months(items: DataFrame, orders: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Orders, revenue, rating, punctuality and tier per seller and month, each item counted once.
+
+    An item carries its order's mean score and delay, so larger orders weigh more.
+    """
+    return _seller_totals(
+        _reviewed_items(items, orders, reviews),
+        revenue=F.sum("price"),
+        freight=F.sum("freight_value"),
+        score=F.avg(ratio("score_sum", "score_count")),
+        on_time=rate("is_on_time"),
+        delay=F.avg("delay_days"),
+    )
+
+
+def mart_seller_performance(
+    items: DataFrame, orders: DataFrame, reviews: DataFrame, sellers: DataFrame
+) -> DataFrame:
+    """``seller_months`` with each seller's state and city."""
+    return _with_seller_place(seller_months(items, orders, reviews), sellers)
+
+
+def mart_seller_performance_fanout(
+    items: DataFrame, orders: DataFrame, reviews: DataFrame, sellers: DataFrame
+) -> DataFrame:
+    """The seller mart by the legacy formulas, which count an item once per review of its order.
+
+    Items are weighted by the number of reviews, so items and reviews are never paired.
+    """
+    lines = F.coalesce("review_count", F.lit(1))
+    months = _seller_totals(
+        _reviewed_items(items, orders, reviews),
+        revenue=_weighted_amount("price", lines),
+        freight=_weighted_amount("freight_value", lines),
+        score=ratio(F.sum("score_sum"), F.sum("score_count")),
+        on_time=_weighted_mean(F.col("is_on_time").cast("int"), lines),
+        delay=_weighted_mean(F.col("delay_days"), lines),
+    )
+    return _with_seller_place(months, sellers)
+
+
+def _reviewed_items(items: DataFrame, orders: DataFrame, reviews: DataFrame) -> DataFrame:
+    scores = reviews.groupBy("order_id").agg(
+        F.count("*").alias("review_count"),
+        F.count("review_score").alias("score_count"),
+        F.sum("review_score").alias("score_sum"),
+    )
+    return items_of(facts.dispatched_orders(orders).join(scores, "order_id", "left"), items)
+
+
+def _seller_totals(
+    items: DataFrame,
+    *,
+    revenue: Column,
+    freight: Column,
+    score: Column,
+    on_time: Column,
+    delay: Column,
+) -> DataFrame:
+    totals = items.groupBy("seller_id", "order_year_month").agg(
+        F.count_distinct("order_id").alias("total_orders"),
+        revenue.cast("decimal(20,2)").alias("total_revenue"),
+        freight.cast("decimal(20,2)").alias("total_freight"),
+        score.alias("avg_review_score"),
+        on_time.alias("on_time_rate"),
+        delay.alias("avg_delay_days"),
+        F.count_distinct("product_id").alias("unique_products_sold"),
+    )
+    return totals.withColumn("seller_tier", classes.seller_tier("avg_review_score", "on_time_rate"))
+
+
+def _with_seller_place(months: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Joined after aggregation, when even the largest seller is down to one row per month."""
+    places = sellers.select("seller_id", "seller_state", "seller_city")
+    return places.join(months, "seller_id", "right")
