@@ -1,0 +1,123 @@
+"""Reading review comments: their sentiment, and what the negative ones are about."""
+
+from datetime import datetime
+
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.clustering import LDA
+from pyspark.ml.feature import CountVectorizer, HashingTF, StopWordsRemover
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from cartlake.functions.measures import share
+from cartlake.functions.text import fold
+from cartlake.functions.times import wall_clock
+from cartlake.sources.scratch import materialize_measuring
+
+TOPICS = 6
+TERMS_PER_TOPIC = 6
+
+# Portuguese words, without their accents, that reverse the rest of their clause.
+NEGATIONS = ("nao", "nem", "nunca", "jamais")
+
+_HASHED_TERMS = 1 << 16
+_VOCABULARY_SIZE = 20_000
+
+
+def _full_text() -> Column:
+    return F.concat_ws(". ", "review_comment_title", "review_comment_message")
+
+
+def _sentiment_terms(text: str) -> Column:
+    """The words of a folded text. Those after a negation in the same clause are marked."""
+    negated_clause = rf"\b(?:{'|'.join(NEGATIONS)})\b([^.,;!?\n]*)"
+    word = F.lit(r"([\p{L}\p{N}]+|\p{So})")
+    plain = F.regexp_extract_all(F.regexp_replace(text, negated_clause, " "), word)
+    negated = F.array_join(F.regexp_extract_all(text, F.lit(negated_clause)), " ")
+    marked = F.transform(F.regexp_extract_all(negated, word), lambda w: F.concat(F.lit("not "), w))
+    return F.concat(plain, marked)
+
+
+def predicted_sentiments(reviews: DataFrame, cut_off: datetime) -> DataFrame:
+    """What the words of each later comment suggest, and whether its score disagrees.
+
+    A naive Bayes model learns from the reviews created before ``cut_off``. With nothing to learn
+    from, every comment is taken as neutral.
+    """
+    usable = reviews.where(
+        "review_id IS NOT NULL AND has_comment AND review_score BETWEEN 1 AND 5"
+        " AND review_creation_date IS NOT NULL"
+    )
+    comments = usable.withColumn("text", fold(_full_text())).select(
+        "review_id",
+        "review_sentiment",
+        (F.col("review_creation_date") < wall_clock(cut_off)).alias("is_past"),
+        _sentiment_terms("text").alias("terms"),
+    )
+    comments, labels = materialize_measuring(
+        comments, F.sort_array(F.collect_set(F.when(F.col("is_past"), F.col("review_sentiment"))))
+    )
+    hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_TERMS)
+    comments = hasher.transform(comments)
+    scored, predicted = comments.where("NOT is_past"), F.lit("neutral")
+    if labels:
+        label = F.array_position(F.lit(labels), F.col("review_sentiment")) - 1
+        past = comments.where("is_past").withColumn("label", label)
+        # Most hash buckets stay empty, so the usual smoothing of 1 would drown the words seen.
+        scored = NaiveBayes(smoothing=0.01).fit(past).transform(scored)
+        predicted = F.lit(labels)[F.col("prediction").cast("int")]
+    return scored.select(
+        "review_id",
+        "review_sentiment",
+        predicted.alias("predicted_sentiment"),
+        (predicted != F.col("review_sentiment")).alias("disagrees"),
+    )
+
+
+def complaints(reviews: DataFrame) -> DataFrame:
+    """The reviews that have a comment and a negative score, not merely a missing one."""
+    return reviews.where(
+        "has_comment AND review_sentiment = 'negative' AND review_score IS NOT NULL"
+    )
+
+
+def topics_by_category(reviews: DataFrame, topics: int = TOPICS) -> DataFrame:
+    """Themes that latent Dirichlet allocation finds in comments, and their share per category.
+
+    Every review counts under its strongest theme, which ``topic_terms`` names by its leading words.
+    Reviews without any content word count under the null theme.
+    """
+    words = F.regexp_extract_all(F.lower(_full_text()), F.lit(r"([\p{L}\p{M}]{3,})"))
+    stop_words = StopWordsRemover.loadDefaultStopWords("portuguese")
+    documents = StopWordsRemover(
+        inputCol="words", outputCol="terms", stopWords=stop_words, caseSensitive=True
+    ).transform(reviews.select("main_category", words.alias("words")))
+    documents, term_count = materialize_measuring(documents.drop("words"), F.sum(F.size("terms")))
+
+    topic_id, names = F.lit(None).cast("int"), [""]
+    if term_count:
+        vectorizer = CountVectorizer(
+            inputCol="terms", outputCol="features", vocabSize=_VOCABULARY_SIZE, binary=True
+        ).fit(documents)
+        documents = vectorizer.transform(documents)
+        model = LDA(k=topics, maxIter=15, subsamplingRate=1.0, learningOffset=1.0, seed=1).fit(
+            documents
+        )
+        vocabulary = vectorizer.vocabulary
+        names = [
+            " ".join(vocabulary[index] for index in topic.termIndices)
+            for topic in sorted(model.describeTopics(TERMS_PER_TOPIC).collect())
+        ]
+        documents = model.transform(documents).withColumn("mix", vector_to_array("topicDistribution"))
+        topic_id = F.expr("int(array_position(mix, nullif(array_max(mix), 0)) - 1)")
+    return (
+        documents.groupBy("main_category", topic_id.alias("topic_id"))
+        .agg(F.count("*").alias("reviews"))
+        .select(
+            F.col("main_category").alias("category"),
+            "topic_id",
+            F.lit(names)[F.col("topic_id")].alias("topic_terms"),
+            "reviews",
+            share("reviews", "main_category").alias("share"),
+        )
+    )
