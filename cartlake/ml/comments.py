@@ -23,6 +23,10 @@ NEGATIONS = ("nao", "nem", "nunca", "jamais")
 _HASHED_TERMS = 1 << 16
 _VOCABULARY_SIZE = 20_000
 
+# Online LDA learns in mini-batches, which together amount to at least one pass over the comments.
+_LDA_STEPS = 15
+_LDA_LEAST_BATCH = 1_000
+
 
 def _full_text() -> Column:
     return F.concat_ws(". ", "review_comment_title", "review_comment_message")
@@ -92,32 +96,41 @@ def topics_by_category(reviews: DataFrame, topics: int = TOPICS) -> DataFrame:
     documents = StopWordsRemover(
         inputCol="words", outputCol="terms", stopWords=stop_words, caseSensitive=True
     ).transform(reviews.select("main_category", words.alias("words")))
-    documents, term_count = materialize_measuring(documents.drop("words"), F.sum(F.size("terms")))
-
+    documents, worded = materialize_measuring(
+        documents.drop("words"), F.count_if(F.size("terms") > 0)
+    )
     topic_id, names = F.lit(None).cast("int"), [""]
-    if term_count:
-        vectorizer = CountVectorizer(
-            inputCol="terms", outputCol="features", vocabSize=_VOCABULARY_SIZE, binary=True
-        ).fit(documents)
-        documents = vectorizer.transform(documents)
-        model = LDA(k=topics, maxIter=15, subsamplingRate=1.0, learningOffset=1.0, seed=1).fit(
-            documents
-        )
-        vocabulary = vectorizer.vocabulary
-        names = [
-            " ".join(vocabulary[index] for index in topic.termIndices)
-            for topic in sorted(model.describeTopics(TERMS_PER_TOPIC).collect())
-        ]
-        documents = model.transform(documents).withColumn("mix", vector_to_array("topicDistribution"))
-        topic_id = F.expr("int(array_position(mix, nullif(array_max(mix), 0)) - 1)")
+    if worded:
+        documents, names = _with_topic_mix(documents, worded, topics)
+        # The mix is named once, because each mention would run the costly inference again.
+        ranked = "transform(mix, (weight, topic) -> if(weight > 0, (weight, topic), NULL))"
+        topic_id = F.expr(f"array_max({ranked}).topic")
     return (
         documents.groupBy("main_category", topic_id.alias("topic_id"))
         .agg(F.count("*").alias("reviews"))
         .select(
             F.col("main_category").alias("category"),
             "topic_id",
-            F.lit(names)[F.col("topic_id")].alias("topic_terms"),
+            F.get(F.lit(names), "topic_id").alias("topic_terms"),
             "reviews",
             share("reviews", "main_category").alias("share"),
         )
     )
+
+
+def _with_topic_mix(documents: DataFrame, count: int, topics: int) -> tuple[DataFrame, list[str]]:
+    """The documents with their ``mix`` of topic weights, and a name for each topic."""
+    vectorizer = CountVectorizer(
+        inputCol="terms", outputCol="features", vocabSize=_VOCABULARY_SIZE, binary=True
+    ).fit(documents)
+    counted = vectorizer.transform(documents)
+    batch_share = min(1.0, max(1 / _LDA_STEPS, _LDA_LEAST_BATCH / count))
+    model = LDA(
+        k=topics, maxIter=_LDA_STEPS, subsamplingRate=batch_share, learningOffset=1.0, seed=1
+    ).fit(counted)
+    vocabulary = vectorizer.vocabulary
+    names = [
+        " ".join(vocabulary[index] for index in topic.termIndices)
+        for topic in sorted(model.describeTopics(TERMS_PER_TOPIC).collect())
+    ]
+    return model.transform(counted).withColumn("mix", vector_to_array("topicDistribution")), names

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cartlake.functions.geo import shipping_distance_km
 from cartlake.functions.times import wall_clock
 from cartlake.model.facts import PURCHASED, RECEIVED
-from cartlake.operators.joins import lookup
+from cartlake.operators.joins import condensed, lookup
 from cartlake.sources.scratch import materialize, materialize_measuring
 
 _REGULARIZATION = 0.001
@@ -100,7 +100,8 @@ def _examples(deliveries: DataFrame, cut_off: datetime) -> tuple[DataFrame, list
             f"{key}_overrun": F.expr(f"zeroifnull(records[fold].overrun) / {evidence}"),
             f"{key}_novelty": F.expr(f"{_PRIOR_DELIVERIES} / {evidence}"),
         }
-        described = lookup(described, _track_records(examples, key), key, hot_in=examples)
+        records = condensed(_track_records(examples, key))
+        described = lookup(described, records, key, hot_in=examples)
         described = described.withColumns(record).drop("records")
         features += record
     return described, features

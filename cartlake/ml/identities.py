@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cartlake.model.enrich import person_orders
 from cartlake.operators.components import connected_components
-from cartlake.operators.joins import lookup
+from cartlake.operators.joins import condensed, lookup
 from cartlake.sources.scratch import materialize
 
 PERSON = "customer_unique_id"
@@ -15,17 +15,16 @@ def linked_groups(reviews: DataFrame, orders: DataFrame, customers: DataFrame) -
     """Every person with the group they are tied to by shared review ids, through any chain.
 
     A group is named after its smallest id. The persons on a review are each linked to the smallest
-    of them, which connects them as well as linking all pairs would.
+    of them, which connects them as well as linking all pairs would. Only the few review ids that
+    occur more than once are followed to their persons at all.
     """
-    buyers = person_orders(orders, customers).select("order_id", PERSON)
     identified = reviews.where("review_id IS NOT NULL").select("review_id", "order_id")
-    authors = materialize(lookup(identified, buyers, "order_id", "inner").drop("order_id"))
-    shared = (
-        authors.groupBy("review_id")
-        .agg(F.min(PERSON).alias("first_author"), F.max(PERSON).alias("last_author"))
-        .where("first_author < last_author")
-    )
-    links = lookup(authors, shared, "review_id", "inner")
+    repeated = identified.groupBy("review_id").count().where("count > 1")
+    shared = condensed(lookup(identified, condensed(repeated), "review_id", "semi"))
+    ordered = lookup(shared, orders.select("order_id", "customer_id"), "order_id", "inner")
+    authors = materialize(person_orders(condensed(ordered), customers).select("review_id", PERSON))
+    firsts = authors.groupBy("review_id").agg(F.min(PERSON).alias("first_author"))
+    links = lookup(authors, firsts, "review_id", "inner")
     linked = connected_components(links, PERSON, "first_author").withColumnRenamed("node", PERSON)
     persons = customers.select(PERSON).dropna().distinct()
     return persons.join(linked, PERSON, "left").select(

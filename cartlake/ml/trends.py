@@ -10,7 +10,7 @@ from cartlake.functions.geo import shipping_distance_km
 from cartlake.functions.times import month_number, year_month
 from cartlake.model.enrich import items_of, with_category, with_customer, with_point, with_seller
 from cartlake.model.facts import PURCHASED
-from cartlake.operators.joins import lookup
+from cartlake.operators.joins import condensed, lookup
 from cartlake.session import summary_table
 
 FORECAST_MONTHS = 3
@@ -28,6 +28,7 @@ def freight_observations(
     points: DataFrame,
 ) -> DataFrame:
     """The ``kg``, ``litres``, ``km`` and ``freight`` of every charged item that has them all."""
+    points = condensed(points)
     destinations = with_customer(orders, with_point(addresses, points, "customer"))
     shipped = items_of(destinations, items.where("freight_value > 0"))
     shipped = with_seller(shipped, with_point(sellers, points, "seller"), hot_in=items)

@@ -7,7 +7,7 @@ from cartlake.functions.geo import is_finite_point
 from cartlake.functions.measures import ratio
 from cartlake.functions.text import clean_address, clean_city, clean_state, clean_zip
 from cartlake.functions.times import year_month
-from cartlake.operators.joins import lookup
+from cartlake.operators.joins import condensed, lookup
 from cartlake.operators.medians import exact_medians
 
 CATEGORY = "product_category_name_english"
@@ -87,7 +87,7 @@ def median_filled_products(products: DataFrame) -> DataFrame:
     imputed = sum(F.col(name).isNull().cast("int") for name in PRODUCT_MEASURES)
     described = ["product_id", "product_category_name"]
     return (
-        lookup(measured, medians, "peers")
+        lookup(measured, condensed(medians), "peers")
         .select(*described, *filled, imputed.alias("imputed_count"))
         .select(
             *described, *PRODUCT_MEASURES, _volume().alias("product_volume_cm3"), "imputed_count"

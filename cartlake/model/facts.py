@@ -143,5 +143,9 @@ def described_reviews(reviews: DataFrame) -> DataFrame:
 
 
 def fact_reviews(reviews: DataFrame) -> DataFrame:
-    """One described row per ``review_id``: its latest answer."""
-    return described_reviews(keep_greatest(reviews, "review_id", REVIEW_PRECEDENCE))
+    """One described row per ``review_id``: its latest answer.
+
+    Which order and score win does not depend on the comments, so reports on scores never read them.
+    """
+    before_texts = REVIEW_PRECEDENCE.index("review_comment_title")
+    return described_reviews(keep_greatest(reviews, "review_id", REVIEW_PRECEDENCE, before_texts))

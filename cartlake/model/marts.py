@@ -8,7 +8,7 @@ from cartlake.functions.measures import MONEY, freight_share, rate, ratio
 from cartlake.model import facts
 from cartlake.model.dimensions import CATEGORY
 from cartlake.model.enrich import items_of, with_category, with_customer, with_point, with_seller
-from cartlake.operators.joins import lookup
+from cartlake.operators.joins import condensed, lookup
 
 SALES_KEYS = ("order_year_month", "customer_state", "customer_city", CATEGORY, "order_status")
 
@@ -124,6 +124,7 @@ def located_orders(
     orders: DataFrame, items: DataFrame, addresses: DataFrame, sellers: DataFrame, points: DataFrame
 ) -> DataFrame:
     """``routed_orders`` with the coordinates of both ends."""
+    points = condensed(points)
     return routed_orders(
         orders,
         items,

@@ -6,12 +6,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.model import dimensions, enrich, facts, history, marts
-from cartlake.operators.joins import is_small
 from cartlake.sources import storage
 from cartlake.sources.files import ParquetFolder, TableSource
 from cartlake.sources.lake import Lake
 from cartlake.sources.schemas import SCHEMAS, SOURCE_TABLES
-from cartlake.sources.scratch import materialize
 
 SILVER_TABLES = (
     "dim_customers",
@@ -98,9 +96,6 @@ RECIPES = {
     "seller_months": Recipe(marts.seller_months, _SELLER_INPUTS, "mart_seller_performance"),
 }
 
-# Far smaller than their input. Written out once, they are known to be small and can be broadcast.
-_CONDENSED = {"zip_points"}
-
 
 class Tables:
     """Gives ``tables[name]``: read if the table is stored, else derived from what is."""
@@ -156,5 +151,4 @@ class Tables:
         recipe = RECIPES[name]
         if recipe.part_of in self._stored:
             return self[recipe.part_of]
-        table = recipe.build(*self.each(*recipe.inputs))
-        return materialize(table) if name in _CONDENSED and not is_small(table) else table
+        return recipe.build(*self.each(*recipe.inputs))

@@ -12,15 +12,23 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
-def keep_greatest(rows: DataFrame, key: str, precedence: Sequence[str]) -> DataFrame:
+def keep_greatest(
+    rows: DataFrame, key: str, precedence: Sequence[str], leading: int = 0
+) -> DataFrame:
     """One row per key: the greatest by ``precedence``, with null as the smallest value.
 
     The other columns break any remaining tie, so the input order never matters. As an aggregate,
-    it reduces a hot key to one row per task before the shuffle.
+    it reduces a hot key to one row per task before the shuffle. The first ``leading`` columns of
+    the precedence are found on their own, so a query that uses only those reads no others.
     """
     others = [name for name in rows.columns if name != key and name not in precedence]
-    best = rows.groupBy(key).agg(F.max(F.struct(*precedence, *others)).alias("best"))
-    return best.select(key, "best.*").select(rows.columns)
+    whole = F.max(F.struct(*precedence, *others))
+    head = F.max(F.struct(*precedence[:leading]))
+    kept = [
+        (head if name in precedence[:leading] else whole)[name].alias(name)
+        for name in (*precedence, *others)
+    ]
+    return rows.groupBy(key).agg(*kept).select(rows.columns)
 
 
 def top_rows(rows: DataFrame, count: int, *order: Column) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.operators.frames import stack
-from cartlake.operators.joins import lookup
+from cartlake.operators.joins import condensed, lookup
 from cartlake.sources.scratch import materialize_measuring
 
 RELATIVE_TOLERANCE = 0.01
@@ -30,7 +30,8 @@ def geometric_medians(points: DataFrame, key: str, x: str, y: str) -> DataFrame:
 
     Coordinates must be finite. Distance is Euclidean.
     """
-    centres = points.groupBy(key).agg(F.avg(x).alias("centre_x"), F.avg(y).alias("centre_y"))
+    means = points.groupBy(key).agg(F.avg(x).alias("centre_x"), F.avg(y).alias("centre_y"))
+    centres = condensed(means)
     allowed = F.col("step.lower_bound") * (1 + RELATIVE_TOLERANCE) + ABSOLUTE_TOLERANCE
     is_open = F.col("mean_distance") > allowed
     finished = []
@@ -81,35 +82,37 @@ def _weiszfeld(cells_column: str) -> Column:
     slack = RELATIVE_TOLERANCE / 5
     least_length = ABSOLUTE_TOLERANCE / 10
     most_steps = 2_000
+    # Any factor below 2 still descends, and it crosses flat stretches faster.
+    stride = 1.5
 
     @F.arrow_udf("x double, y double, lower_bound double")
     def solve(cells: pa.Array) -> pa.Array:
-        groups = len(cells)
-        owner = np.repeat(np.arange(groups), cells.value_lengths())
+        sizes = cells.value_lengths().to_numpy()
         count, x, y, spread = (field.to_numpy() for field in cells.flatten().flatten())
 
-        def total(values, owners):
-            real, imaginary = (np.bincount(owners, v, groups) for v in (values.real, values.imag))
-            return real + 1j * imaginary
+        def total(per_cell: np.ndarray) -> np.ndarray:
+            return np.add.reduceat(per_cell, sizes.cumsum() - sizes)
 
-        place = x + 1j * y
-        weight = count / total(count, owner).real[owner]
-        mean = total(weight * place, owner)
-        centre, bound = np.zeros(groups, complex), np.zeros(groups)
-        cost = total(weight * abs(place), owner).real
+        place, weight = x + 1j * y, count / total(count).repeat(sizes)
+        mean, cost = total(weight * place), total(weight * abs(place))
+        centre, bound = np.zeros_like(mean), np.zeros_like(cost)
+        active = np.arange(len(cells))
         for _ in range(most_steps):
-            away = place - centre[owner]
-            length = np.sqrt(abs(away) ** 2 + spread + (slack * cost[owner] + least_length) ** 2)
-            grip = weight / length
-            pull, cost = total(grip * away, owner), total(grip * abs(away) ** 2, owner).real
-            dual = (cost - (pull.conj() * (mean - centre)).real) / (1 + abs(pull))
-            bound = np.maximum(bound, dual)
+            away = place - centre[active].repeat(sizes)
+            squared = away.real**2 + away.imag**2
+            smoothing = spread + ((slack * cost + least_length) ** 2).repeat(sizes)
+            grip = weight / np.sqrt(squared + smoothing)
+            pull, cost = total(grip * away), total(grip * squared)
+            dual = (cost - (pull.conj() * (mean[active] - centre[active])).real) / (1 + abs(pull))
+            bound[active] = np.maximum(bound[active], dual)
             moving = abs(pull) > slack
+            centre[active] += moving * stride * pull / total(grip)
             if not moving.any():
                 break
-            centre[moving] += pull[moving] / total(grip, owner).real[moving]
-            kept = moving[owner]
-            owner, place, weight, spread = owner[kept], place[kept], weight[kept], spread[kept]
+            if not moving.all():
+                kept = moving.repeat(sizes)
+                place, weight, spread = place[kept], weight[kept], spread[kept]
+                active, sizes, cost = active[moving], sizes[moving], cost[moving]
         fields = [pa.array(values) for values in (centre.real, centre.imag, bound)]
         return pa.StructArray.from_arrays(fields, ["x", "y", "lower_bound"])
 

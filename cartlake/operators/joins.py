@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.operators.sketches import frequent_values
+from cartlake.sources.scratch import materialize
 
 _SALT = "_salt"
 
@@ -24,6 +25,11 @@ def is_small(rows: DataFrame) -> bool:
     return sum(int(inputs.apply(i).stats().sizeInBytes()) for i in range(inputs.size())) <= room
 
 
+def condensed(summary: DataFrame) -> DataFrame:
+    """Write out a summary of large input, so that ``lookup`` goes by its real size."""
+    return summary if is_small(summary) else materialize(summary)
+
+
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,

@@ -13,6 +13,7 @@ from cartlake.model.history import VERSION_ORDER, newest_versions
 from cartlake.model.tables import Tables
 from cartlake.operators.joins import matching
 from cartlake.operators.upsert import upsert
+from cartlake.sources import storage
 from cartlake.sources.partitioned import HighWaterMark, PartitionedTable, in_partitions
 from cartlake.sources.schemas import SHOP_ORDERS
 from cartlake.sources.scratch import materialize
@@ -84,10 +85,13 @@ class CurrentOrders:
         return versions.select(*SHOP_ORDERS.columns, "update_id", "updated_at", month)
 
 
-def store_sales_by_month(mart_sales: DataFrame, folder: str) -> PartitionedTable:
-    """Store the sales mart with a partition per month, so that months can be replaced singly."""
-    stored = PartitionedTable(mart_sales.sparkSession, folder, mart_sales.schema, MONTH)
-    stored.replace_all(mart_sales)
+def sales_by_month(initial: DataFrame, folder: str) -> PartitionedTable:
+    """The sales mart below ``folder``, a partition per month; at first it is ``initial``."""
+    spark = initial.sparkSession
+    stored = PartitionedTable(spark, f"{folder}/table", initial.schema, MONTH)
+    if not storage.exists(spark, f"{folder}/started"):
+        stored.replace_all(initial)
+        storage.create_text(spark, f"{folder}/started")
     return stored
 
 

@@ -15,6 +15,8 @@ def publish(gold: Layer, schema: str = CONSUMER_SCHEMA) -> list[str]:
     spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:name)", {"name": schema})
     published = {mart: f"{schema}.{mart}" for mart in GOLD_TABLES}
     for mart, view in published.items():
+        if not spark.catalog.tableExists(gold.catalog_name(mart)):
+            gold.register(mart, gold.read_stored(mart).schema)
         spark.sql(
             f"CREATE OR REPLACE VIEW {_quoted(view)} WITH SCHEMA EVOLUTION"
             f" AS SELECT * FROM {_quoted(gold.catalog_name(mart))}"

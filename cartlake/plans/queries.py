@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartlake.model.dimensions import respelt_products
 from cartlake.model.tables import GOLD_TABLES, Tables
 from cartlake.plans import incremental, layers, summaries
+from cartlake.plans.dashboard import build_dashboard
 from cartlake.plans.publish import publish
 from cartlake.sources.files import ParquetFolder
 from cartlake.sources.lake import Lake
@@ -54,6 +55,13 @@ def publish_marts(spark: SparkSession, source_dir: str, lake_dir: str | None = N
     return summaries.published_summary(spark, publish(gold))
 
 
+def dashboard_build(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Refresh the lake, store every dashboard page's figures from it, and report their sizes."""
+    lake = Lake.at(spark, lake_dir)
+    layers.refresh(ParquetFolder(spark, source_dir), lake, layers.new_batch_id())
+    return summaries.outcome_table(spark, build_dashboard(lake))
+
+
 def products_schema_overwrite(
     spark: SparkSession, source_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
@@ -82,6 +90,6 @@ def mart_sales_incremental(
     """Store the sales mart by month, then rebuild only the months that the change feed affects."""
     tables = Tables.from_folder(spark, source_dir)
     folder = Lake.at(spark, lake_dir).live.path("mart_sales")
-    stored = incremental.store_sales_by_month(tables["mart_sales"], folder)
+    stored = incremental.sales_by_month(tables["mart_sales"], folder)
     incremental.refresh_sales_months(stored, tables, tables["order_updates"])
     return stored.read()

@@ -10,7 +10,7 @@ from cartlake.functions.text import clean_label, clean_zip
 from cartlake.functions.times import HOUR, elapsed
 from cartlake.model.facts import APPROVED, PURCHASED, RECEIVED, SHIPPED
 from cartlake.operators.frames import stack
-from cartlake.operators.joins import lookup
+from cartlake.operators.joins import condensed, lookup
 from cartlake.operators.medians import exact_medians
 from cartlake.sources.schemas import SCHEMAS, SOURCE_TABLES
 
@@ -132,7 +132,7 @@ def stray_points(points: DataFrame, limit_km: float = OUTLIER_KM) -> DataFrame:
         {"lat": "median_lat", "lng": "median_lng"}
     )
     return (
-        lookup(points, centres, "zip_code_prefix", "inner")
+        lookup(points, condensed(centres), "zip_code_prefix", "inner")
         .withColumn("distance_km", great_circle_km("median_lat", "median_lng", "lat", "lng"))
         .groupBy("zip_code_prefix", "median_lat", "median_lng")
         .agg(

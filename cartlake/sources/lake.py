@@ -55,7 +55,7 @@ class Layer:
         return written.get["rows"]
 
     def register(self, table: str, columns: StructType) -> None:
-        """Point the catalog at a table whose files a stream writes."""
+        """Point the catalog at a table that was, or will be, written by other means."""
         self._create_schema()
         name = self.catalog_name(table)
         self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})

@@ -25,6 +25,9 @@ class StreamJob(ABC):
     inputs: tuple[str, ...]
     """The source tables whose streams ``start`` takes, in order."""
 
+    stored_inputs: tuple[str, ...] = ()
+    """The lake tables that the job is constructed with, after its folder."""
+
     columns: str
     """The schema of the table as readers get it."""
 

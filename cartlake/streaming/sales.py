@@ -20,6 +20,7 @@ class CategoryGmv(StreamJob):
     """
 
     inputs = ("order_items",)
+    stored_inputs = ("sales_orders", "dim_products")
     columns = (
         "order_year_month string, category string, total_items bigint, free_shipping_items bigint,"
         " total_gmv decimal(30,2)"

@@ -6,10 +6,10 @@ from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 from decimal import Decimal
 from functools import cache
-from inspect import getmembers, isfunction
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -35,15 +35,6 @@ def dataset(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
-def public_functions(module) -> dict:
-    """The public functions that a module defines, by name."""
-    return {
-        name: function
-        for name, function in getmembers(module, isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
 def arrow_table(table: str, rows: Iterable[Mapping | Sequence]) -> pa.Table:
     """Rows of a source table. Columns left out are null; times and amounts may be given as text."""
     schema = SCHEMAS[table]
@@ -133,3 +124,33 @@ def assert_same_rows(found: DataFrame | list[dict], expected: DataFrame | list[d
             else:
                 same = value == other[name]
             assert same, f"{name} differs:\n  found    {one}\n  expected {other}"
+
+
+def assert_sound_clusters(rows: Sequence[tuple]) -> None:
+    """Check rows of (x, y, weight, cluster, hub x, hub y) for eight tight, settled clusters."""
+    if not rows:
+        return
+    x, y, weights, clusters, hub_x, hub_y = np.array(rows).T
+    places, hubs = x + 1j * y, hub_x + 1j * hub_y
+    assert set(clusters) == set(range(min(8, len(set(places)))))
+    for cluster in set(clusters):
+        members = clusters == cluster
+        [hub] = set(hubs[members])
+        assert abs(hub - np.average(places[members], weights=weights[members])) <= 0.05
+    distances = abs(places - hubs)
+    assert (distances <= abs(places[:, None] - np.unique(hubs)).min(axis=1) + 1e-12).all()
+    spread = abs(places - np.average(places, weights=weights))
+    assert weights @ distances**2 <= 0.35 * (weights @ spread**2) + 1e-20
+
+
+def data_files(folder: str | Path) -> set[Path]:
+    """The Parquet files below a folder, relative to it. Spark names every new file differently."""
+    return {file.relative_to(folder) for file in Path(folder).rglob("*.parquet")}
+
+
+def write_export(
+    folder: str | Path, table: str, records: Sequence[str], suffix: str = "", line_end: str = "\n"
+) -> None:
+    """Write a CSV file of the given records under the table's header."""
+    text = line_end.join([",".join(SCHEMAS[table].columns), *records])
+    (Path(folder) / f"{table}{suffix}.csv").write_bytes(text.encode())
