@@ -1,24 +1,19 @@
-"""The command line that a scheduler calls. The exit status is 1 if any table failed."""
+"""The command line that a scheduler calls. The exit status is 1 if a table or a check failed."""
 
 import argparse
-import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlake.ml import queries as ml_queries
-from cartlake.model import queries as model_queries
 from cartlake.model.tables import Tables
 from cartlake.plans import incremental, layers, summaries
-from cartlake.plans import queries as plan_queries
 from cartlake.plans.dashboard import build_dashboard
 from cartlake.plans.outcomes import RunFailed
-from cartlake.plans.publish import CONSUMER_SCHEMA, publish
+from cartlake.plans.publish import CONSUMER_SCHEMA, AuditFailed, audit_marts, publish
 from cartlake.plans.source_load import load_exports
-from cartlake.quality import queries as quality_queries
-from cartlake.reports import queries as report_queries
+from cartlake.registry import QUERIES, takes
 from cartlake.session import start_session
 from cartlake.sources.csv_exports import CsvExports
 from cartlake.sources.database import Database
@@ -34,15 +29,9 @@ from cartlake.streaming.sales import CategoryGmv
 log = logging.getLogger(__name__)
 
 Arguments = argparse.Namespace
+Command = Callable[[SparkSession, Arguments], DataFrame | None]
 
-QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    name: function
-    for module in (model_queries, plan_queries, quality_queries, report_queries, ml_queries)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
-
-STREAMS = {
+STREAMS: dict[str, type[StreamJob]] = {
     "order_state": OrderState,
     "status_daily_counts": DailyStatusCounts,
     "overdue_orders": OverdueOrders,
@@ -56,16 +45,22 @@ _SHOWN_ROWS = 60
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and print its report."""
-    arguments = _parser().parse_args(argv)
+    parser = _parser()
+    arguments = parser.parse_args(argv)
+    if arguments.command == "query" and takes(arguments.name, "lake_dir") and not arguments.lake:
+        parser.error(f"{arguments.name} stores tables, so it needs --lake")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cartlake").setLevel(logging.INFO)
+
     spark = start_session(f"cartlake {arguments.command}")
-    status = 0
     try:
-        report = arguments.run(spark, arguments)
+        report, status = arguments.run(spark, arguments), 0
     except RunFailed as failure:
         log.error("%s", failure)
         report, status = summaries.outcome_table(spark, failure.outcomes), 1
+    except (AuditFailed, ConnectionError) as failure:
+        log.error("%s", failure)
+        report, status = None, 1
     if report is not None:
         report.show(_SHOWN_ROWS, truncate=60)
     return status
@@ -106,6 +101,11 @@ def _refresh(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return summaries.refresh_summary(spark, outcomes, batch_id)
 
 
+def _audit(spark: SparkSession, arguments: Arguments) -> None:
+    """Check the stored marts' keys and control totals against the facts."""
+    audit_marts(Lake.at(spark, arguments.lake))
+
+
 def _publish(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Expose the marts as read-only views in a consumer schema."""
     views = publish(Lake.at(spark, arguments.lake).gold, arguments.schema)
@@ -122,15 +122,15 @@ def _merge_orders(spark: SparkSession, arguments: Arguments) -> None:
     lake = Lake.at(spark, arguments.lake)
     orders = incremental.CurrentOrders(spark, lake.live.path("orders"))
     orders.start_from(lake.bronze.read("shop_orders"))
-    orders.merge(ParquetFolder(spark, arguments.feed).read("order_updates"), arguments.cut_off)
+    orders.merge(_source(spark, arguments).read("order_updates"), arguments.cut_off)
 
 
 def _refresh_sales(spark: SparkSession, arguments: Arguments) -> None:
     """Rebuild the months of the live sales mart that the change feed affects."""
     lake = Lake.at(spark, arguments.lake)
     tables = Tables.from_lake(lake)
-    stored = incremental.sales_by_month(tables["mart_sales"], lake.live.path("mart_sales"))
-    updates = ParquetFolder(spark, arguments.feed).read("order_updates")
+    stored = incremental.sales_by_month(tables.mart_sales, lake.live.path("mart_sales"))
+    updates = _source(spark, arguments).read("order_updates")
     log.info("rebuilt months: %s", incremental.refresh_sales_months(stored, tables, updates))
 
 
@@ -138,8 +138,8 @@ def _stream(spark: SparkSession, arguments: Arguments) -> None:
     """Keep a live table current from landed files."""
     lake = Lake.at(spark, arguments.lake)
     job = STREAMS[arguments.job]
-    stored = Tables.from_lake(lake).each(*job.stored_inputs)
-    _follow(job(spark, lake.live.path(arguments.job), *stored), arguments)
+    stored = Tables.from_lake(lake).named(job.stored_inputs)
+    _follow(job(spark, lake.live.path(arguments.job), **stored), arguments)
 
 
 def _stream_bronze(spark: SparkSession, arguments: Arguments) -> None:
@@ -149,7 +149,9 @@ def _stream_bronze(spark: SparkSession, arguments: Arguments) -> None:
 
 def _query(spark: SparkSession, arguments: Arguments) -> DataFrame | None:
     """Run any table, check, report or model by name."""
-    result = QUERIES[arguments.name](spark, arguments.data)
+    offered = {"lake_dir": arguments.lake, "cut_off": arguments.cut_off}
+    options = {key: value for key, value in offered.items() if value and takes(arguments.name, key)}
+    result = QUERIES[arguments.name](spark, arguments.data, **options)
     if arguments.output is None:
         return result
     result.write.parquet(arguments.output)
@@ -170,44 +172,51 @@ def _follow(job: StreamJob, arguments: Arguments) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cartlake", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
+    lake, database, source, landing = _shared_options()
 
-    def command(run: Callable, uses_lake: bool = True) -> argparse.ArgumentParser:
-        name = run.__name__.strip("_").replace("_", "-")
-        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+    def add(name: str, run: Command, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, parents=shared, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
-        if uses_lake:
-            added.add_argument("--lake", required=True, help="root folder of the lake")
         return added
 
-    load_csv, bronze = command(_load_csv), command(_bronze)
-    command(_silver)
-    command(_gold)
-    refresh = command(_refresh)
+    load_csv = add("load-csv", _load_csv, lake, database)
     load_csv.add_argument("--exports", required=True, help="folder of CSV files")
     load_csv.add_argument("--pattern", default=CsvExports.pattern, help="glob of a table's files")
-    bronze.add_argument("--tables", nargs="+", choices=SOURCE_TABLES, default=SOURCE_TABLES)
-    for added in (bronze, refresh):
-        added.add_argument("--source", help="folder of Parquet tables; by default, the database")
-    for added in (load_csv, bronze, refresh):
-        added.add_argument("--slices", type=int, default=8, help="database connections per table")
-
-    command(_publish).add_argument("--schema", default=CONSUMER_SCHEMA, help="the consumer schema")
-    command(_dashboard)
-
-    merge_orders = command(_merge_orders)
-    merge_orders.add_argument("--cut-off", type=datetime.fromisoformat, help="last extract to take")
-    for added in (merge_orders, command(_refresh_sales)):
-        added.add_argument("--feed", required=True, help="folder that holds order_updates.parquet")
-
-    stream, stream_bronze = command(_stream), command(_stream_bronze)
-    stream.add_argument("job", choices=STREAMS)
-    stream_bronze.add_argument("table", choices=SCHEMAS)
-    for added in (stream, stream_bronze):
-        added.add_argument("--landing", required=True, help="folder with a subfolder per table")
-        added.add_argument("--every", help='an interval such as "5 minutes"; by default, run once')
-
-    query = command(_query, uses_lake=False)
+    bronze = add("bronze", _bronze, lake, source)
+    bronze.add_argument("--tables", nargs="+", choices=SCHEMAS, default=SOURCE_TABLES)
+    add("silver", _silver, lake)
+    add("gold", _gold, lake)
+    add("refresh", _refresh, lake, source)
+
+    add("audit", _audit, lake)
+    add("publish", _publish, lake).add_argument("--schema", default=CONSUMER_SCHEMA)
+    add("dashboard", _dashboard, lake)
+
+    merge = add("merge-orders", _merge_orders, lake, source)
+    merge.add_argument("--cut-off", type=datetime.fromisoformat, help="the last extract to take")
+    add("refresh-sales", _refresh_sales, lake, source)
+    add("stream", _stream, lake, landing).add_argument("job", choices=STREAMS)
+    add("stream-bronze", _stream_bronze, lake, landing).add_argument("table", choices=SCHEMAS)
+
+    query = add("query", _query)
     query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="%(choices)s")
     query.add_argument("--data", required=True, help="folder of Parquet source tables, or a lake")
+    query.add_argument("--lake", help="root folder of the lake, for queries that store tables")
+    query.add_argument("--cut-off", type=datetime.fromisoformat, help="end of a model's history")
     query.add_argument("--output", help="new folder for the whole result; by default, a preview")
     return parser
+
+
+def _shared_options() -> tuple[argparse.ArgumentParser, ...]:
+    lake = argparse.ArgumentParser(add_help=False)
+    lake.add_argument("--lake", required=True, help="root folder of the lake")
+    database = argparse.ArgumentParser(add_help=False)
+    database.add_argument(
+        "--slices", type=int, default=Database.slices, help="database connections per table"
+    )
+    source = argparse.ArgumentParser(add_help=False, parents=[database])
+    source.add_argument("--source", help="folder of Parquet tables; by default, the database")
+    landing = argparse.ArgumentParser(add_help=False)
+    landing.add_argument("--landing", required=True, help="folder with a subfolder per table")
+    landing.add_argument("--every", help='an interval such as "5 minutes"; by default, run once')
+    return lake, database, source, landing

@@ -10,15 +10,18 @@ EARTH_RADIUS_KM = 6371.0
 
 def great_circle_km(lat_a: str, lng_a: str, lat_b: str, lng_b: str) -> Column:
     """The haversine distance between two points in degrees; null if a coordinate is."""
-    haversine = (
-        f"pow(sin(radians({lat_b} - {lat_a}) / 2), 2) + cos(radians({lat_a}))"
-        f" * cos(radians({lat_b})) * pow(sin(radians({lng_b} - {lng_a}) / 2), 2)"
-    )
+    known = (F.col(lat_a) + F.col(lng_a) + F.col(lat_b) + F.col(lng_b)).isNotNull()
+    north, east = F.col(lat_b) - F.col(lat_a), F.col(lng_b) - F.col(lng_a)
+    narrowing = F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b))
+    haversine = _haversine(north) + narrowing * _haversine(east)
     # Floating-point error can push the haversine just outside [0, 1]. The clamp skips nulls, so
     # they are handled before it.
-    angle = F.expr(f"2 * asin(sqrt(least(greatest({haversine}, 0), 1)))")
-    known = F.expr(f"{lat_a} + {lng_a} + {lat_b} + {lng_b} IS NOT NULL")
-    return F.when(known, angle * EARTH_RADIUS_KM)
+    clamped = F.least(F.greatest(haversine, F.lit(0)), F.lit(1))
+    return F.when(known, 2 * F.asin(F.sqrt(clamped)) * EARTH_RADIUS_KM)
+
+
+def _haversine(degrees: Column) -> Column:
+    return F.sin(F.radians(degrees) / 2) ** 2
 
 
 def shipping_distance_km() -> Column:

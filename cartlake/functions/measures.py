@@ -8,9 +8,15 @@ from cartlake.functions.columns import ColumnLike, as_column
 MONEY = "decimal(30,2)"
 
 
+def total(value: ColumnLike, where: Column | None = None) -> Column:
+    """Aggregate: the sum over all rows or over those ``where`` a condition holds, 0 without any."""
+    counted = value if where is None else F.when(where, as_column(value))
+    return F.coalesce(F.sum(counted), F.lit(0))
+
+
 def money_total(amount: ColumnLike) -> Column:
     """Aggregate: the exact sum of an amount, 0 if there is none."""
-    return F.coalesce(F.sum(amount), F.lit(0)).cast(MONEY)
+    return total(amount).cast(MONEY)
 
 
 def rate(flag: ColumnLike) -> Column:
@@ -23,6 +29,17 @@ def ratio(numerator: ColumnLike, denominator: ColumnLike) -> Column:
     return F.try_divide(as_column(numerator).cast("double"), denominator)
 
 
+def weighted_sum(value: ColumnLike, weight: ColumnLike) -> Column:
+    """Aggregate: the sum that results if each row is repeated ``weight`` times."""
+    return F.sum(as_column(value) * as_column(weight))
+
+
+def weighted_mean(value: ColumnLike, weight: ColumnLike) -> Column:
+    """Aggregate: the mean of the non-null values if each row is repeated ``weight`` times."""
+    counted = F.when(as_column(value).isNotNull(), as_column(weight))
+    return ratio(weighted_sum(value, weight), F.sum(counted))
+
+
 def freight_share(freight: ColumnLike, gmv: ColumnLike) -> Column:
     """Freight as a fraction of GMV, or 0 unless GMV is positive."""
     return F.when(as_column(gmv) > 0, ratio(freight, gmv)).otherwise(0.0)

@@ -1,45 +1,18 @@
-"""Places: where to put delivery hubs, and which city names mean the same city."""
+"""Finding which city names mean the same city."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.functions.geo import is_finite_point
+from cartlake.functions.measures import total
 from cartlake.functions.text import clean_city, clean_state, clean_zip, fold
-from cartlake.model.enrich import with_customer
 from cartlake.operators.frames import stack
 from cartlake.operators.joins import lookup
-from cartlake.operators.kmeans import weighted_kmeans
 from cartlake.sources.scratch import materialize
 
-ZONES = 8
-HUB_TOLERANCE_DEGREES = 0.04
-
 # A name is taken for a typing error only if the name it resembles is this many times as common.
 _TYPO_RARITY = 20
 
 
-def zones(orders: DataFrame, addresses: DataFrame, points: DataFrame, count=ZONES) -> DataFrame:
-    """The postal prefixes that order, grouped around hubs that lie where the demand is."""
-    demand = (
-        with_customer(orders, addresses)
-        .groupBy(F.col("customer_zip_code_prefix").alias("zip_code_prefix"))
-        .agg(F.count("*").alias("weight"))
-    )
-    located = points.where(is_finite_point("lat", "lng")).selectExpr(
-        "zip_code_prefix", "lat AS x", "lng AS y"
-    )
-    zoned = weighted_kmeans(located.join(demand, "zip_code_prefix"), count, HUB_TOLERANCE_DEGREES)
-    return zoned.selectExpr(
-        "zip_code_prefix",
-        "x AS lat",
-        "y AS lng",
-        "weight AS total_orders",
-        "cluster AS zone_id",
-        "hub_x AS hub_lat",
-        "hub_y AS hub_lng",
-    )
-
-
 def city_spellings(customers: DataFrame, sellers: DataFrame, geolocation: DataFrame) -> DataFrame:
     """Every city name as written, per cleaned state, with the ``canonical_city`` to use for it.
 
@@ -49,11 +22,11 @@ def city_spellings(customers: DataFrame, sellers: DataFrame, geolocation: DataFr
     """
     tables = {"customer": customers, "seller": sellers, "geolocation": geolocation}
     written = stack(
-        rows.selectExpr(
-            f"{party}_city AS city",
-            f"{party}_state AS state",
-            f"{party}_zip_code_prefix AS zip_code",
-            f"'{party}' AS party",
+        rows.select(
+            F.col(f"{party}_city").alias("city"),
+            F.col(f"{party}_state").alias("state"),
+            F.col(f"{party}_zip_code_prefix").alias("zip_code"),
+            F.lit(party).alias("party"),
         )
         for party, rows in tables.items()
     )
@@ -65,11 +38,13 @@ def city_spellings(customers: DataFrame, sellers: DataFrame, geolocation: DataFr
         .withColumn("spelling", _tidy_city("city"))
         .withColumn("city_key", F.regexp_replace(fold("spelling"), r"[^\p{L}\p{N}]+", ""))
     )
+    counts = {f"{party}_rows": total("mentions", where=F.col("party") == party) for party in tables}
     variants = mentions.groupBy("state", "city", "city_key").agg(
-        *[F.expr(f"sum(if(party = '{party}', mentions, 0)) AS {party}_rows") for party in tables]
+        *[count.alias(name) for name, count in counts.items()]
     )
-    return lookup(variants, _canonical_names(mentions.where("city_key <> ''")), "city_key").select(
-        "state", "city", "canonical_city", *[f"{party}_rows" for party in tables]
+    canonical = _canonical_names(mentions.where("city_key <> ''"))
+    return lookup(variants, canonical, "city_key", keys_from=mentions).select(
+        "state", "city", "canonical_city", *counts
     )
 
 
@@ -80,9 +55,12 @@ def _tidy_city(city: str) -> Column:
 
 def _commonest(mentions: DataFrame, value: str, per: str) -> DataFrame:
     """For each ``per``, its most mentioned ``value``, and all its ``mentions``."""
-    counts = mentions.dropna(subset=[value, per]).groupBy(per, value).agg(F.sum("mentions").alias("n"))
-    return counts.groupBy(per).agg(
-        F.max_by(value, F.struct("n", value)).alias(value), F.sum("n").alias("mentions")
+    return (
+        mentions.dropna(subset=[value, per])
+        .groupBy(per, value)
+        .agg(F.sum("mentions").alias("uses"))
+        .groupBy(per)
+        .agg(F.max_by(value, F.struct("uses", value)).alias(value), F.sum("uses").alias("mentions"))
     )
 
 
@@ -96,10 +74,9 @@ def _canonical_names(mentions: DataFrame) -> DataFrame:
         .join(names, "city_key")
         .select("zip_code", F.struct("city_key", "spelling", "mentions").alias("leader"))
     )
-    is_typo = (
-        f"leader.mentions >= {_TYPO_RARITY} * mentions"
-        " AND levenshtein(city_key, leader.city_key, 1) = 1"
-    )
-    return lookup(names.join(homes, "city_key", "left"), leaders, "zip_code").selectExpr(
-        "city_key", f"if({is_typo}, leader.spelling, spelling) AS canonical_city"
+    is_rare = F.col("leader.mentions") >= _TYPO_RARITY * F.col("mentions")
+    is_typo = is_rare & (F.levenshtein("city_key", "leader.city_key", threshold=1) == 1)
+    canonical = F.when(is_typo, F.col("leader.spelling")).otherwise(F.col("spelling"))
+    return lookup(names.join(homes, "city_key", "left"), leaders, "zip_code").select(
+        "city_key", canonical.alias("canonical_city")
     )

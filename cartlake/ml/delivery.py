@@ -8,43 +8,41 @@ from datetime import datetime
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions.geo import shipping_distance_km
 from cartlake.functions.times import wall_clock
-from cartlake.model.facts import PURCHASED, RECEIVED
-from cartlake.operators.joins import condensed, lookup
+from cartlake.model.columns import PURCHASED, RECEIVED
+from cartlake.operators.joins import lookup
 from cartlake.sources.scratch import materialize, materialize_measuring
 
 _REGULARIZATION = 0.001
-_LONGEST_DAYS = 3_650
+_LONGEST_DAYS = 3_650.0
 
 # Whose past punctuality says something about the next delivery.
 _TRACKED = ("seller_id", "customer_state")
 # A track record counts fully only once it rests on many more deliveries than this.
 _PRIOR_DELIVERIES = 5
+# Past deliveries are dealt into folds. The later ones get a fold of their own.
 _FOLDS = 5
 
-# An unknown value counts as 0 beside a flag, which lets the model learn what to assume for it.
-_FEATURES = {
-    "distance": "zeroifnull(km)",
-    "root_distance": "sqrt(zeroifnull(km))",
-    "distance_unknown": "int(km IS NULL)",
-    "promise": "zeroifnull(log_promised_days)",
-    "promise_unknown": "int(log_promised_days IS NULL)",
-    "within_state": "if(seller_state = customer_state, 1, 0)",
-}
-
 
 def late_risk(deliveries: DataFrame, cut_off: datetime) -> DataFrame:
-    """The probability that each later delivery misses its promised date, beside whether it did."""
-    learner = LogisticRegression(family="binomial", regParam=_REGULARIZATION, tol=1e-4)
-    promised = deliveries.where("delay_days IS NOT NULL")
-    scored = _scored(promised, cut_off, learner, label="double(is_late)", untrained="0D")
-    return scored.selectExpr("order_id", "is_late", "1 / (1 + exp(-score)) AS late_probability")
+    """The probability that each later delivery misses its promised date, beside whether it did.
+
+    With nothing to learn from, the probability is one half.
+    """
+    scored = _scored(
+        _examples(deliveries.where("delay_days IS NOT NULL"), cut_off),
+        LogisticRegression(family="binomial", regParam=_REGULARIZATION, tol=1e-4),
+        label=F.col("is_late").cast("double"),
+        untrained=F.lit(0.0),
+    )
+    probability = 1 / (1 + F.exp(-F.col("score")))
+    return scored.select("order_id", "is_late", probability.alias("late_probability"))
 
 
 def lead_times(deliveries: DataFrame, cut_off: datetime) -> DataFrame:
@@ -53,69 +51,84 @@ def lead_times(deliveries: DataFrame, cut_off: datetime) -> DataFrame:
     The fit is on a log scale, so it aims at the typical lead time and lost parcels weigh little.
     With nothing to learn from, the prediction is the promise.
     """
-    learner = LinearRegression(regParam=_REGULARIZATION, solver="normal")
-    scored = _scored(deliveries, cut_off, learner, label="log_days", untrained="promise")
-    days = f"least(greatest(expm1(score), 0), {_LONGEST_DAYS}) AS predicted_days"
-    return scored.selectExpr("order_id", "delivery_time_days", days)
+    scored = _scored(
+        _examples(deliveries, cut_off),
+        LinearRegression(regParam=_REGULARIZATION, solver="normal"),
+        label=F.col("log_days"),
+        untrained=F.zeroifnull("log_promised_days"),
+    )
+    days = F.least(F.greatest(F.expm1("score"), F.lit(0.0)), F.lit(_LONGEST_DAYS))
+    return scored.select("order_id", "delivery_time_days", days.alias("predicted_days"))
 
 
-def _scored(
-    deliveries: DataFrame, cut_off: datetime, learner: Estimator, label: str, untrained: str
-) -> DataFrame:
-    """The later deliveries with the ``score`` of a linear model fitted to the past ones."""
-    examples, features = _examples(deliveries, cut_off)
-    examples, past_count = materialize_measuring(examples, F.count_if("is_past"))
-    score = F.expr(untrained)
-    if past_count:
-        past = examples.where("is_past").withColumn("label", F.expr(label))
-        assembler = VectorAssembler(inputCols=features, outputCol="features")
-        model = learner.fit(assembler.transform(past))
-        terms = zip(features, model.coefficients.toArray().tolist(), strict=True)
-        score = sum((F.col(name) * weight for name, weight in terms), F.lit(model.intercept))
-    return examples.where("NOT is_past").withColumn("score", score)
-
-
-def _examples(deliveries: DataFrame, cut_off: datetime) -> tuple[DataFrame, list[str]]:
-    """The past and the later deliveries, and the names of their feature columns."""
+def _examples(deliveries: DataFrame, cut_off: datetime) -> DataFrame:
+    """The past and the later deliveries; those under way at the cut-off are neither."""
     is_past = F.col(RECEIVED) < wall_clock(cut_off)
-    examples = materialize(
-        deliveries.where(is_past | (F.col(PURCHASED) >= wall_clock(cut_off))).select(
-            "order_id",
-            "delivery_time_days",
-            "seller_state",
-            *_TRACKED,
-            is_past.alias("is_past"),
-            shipping_distance_km().alias("km"),
-            F.expr("NOT is_on_time AS is_late"),
-            F.expr("log1p(delivery_time_days) AS log_days"),
-            F.expr("log1p(estimated_delivery_days) AS log_promised_days"),
-            F.when(is_past, F.pmod(F.hash("order_id"), _FOLDS)).otherwise(_FOLDS).alias("fold"),
-        )
+    is_later = F.col(PURCHASED) >= wall_clock(cut_off)
+    return deliveries.where(is_past | is_later).select(
+        "order_id",
+        "delivery_time_days",
+        "seller_state",
+        *_TRACKED,
+        is_past.alias("is_past"),
+        shipping_distance_km().alias("km"),
+        (~F.col("is_on_time")).alias("is_late"),
+        F.log1p("delivery_time_days").alias("log_days"),
+        F.log1p("estimated_delivery_days").alias("log_promised_days"),
+        F.when(is_past, F.pmod(F.hash("order_id"), _FOLDS)).otherwise(_FOLDS).alias("fold"),
     )
-    described = examples.withColumns({name: F.expr(sql) for name, sql in _FEATURES.items()})
-    features = list(_FEATURES)
+
+
+def _scored(examples: DataFrame, learner: Estimator, label: Column, untrained: Column) -> DataFrame:
+    """The later examples with the ``score`` of a linear model fitted to the past ones."""
+    examples, past_count = materialize_measuring(examples, F.count_if("is_past"))
+    if not past_count:
+        return examples.withColumn("score", untrained)
+
+    described, features = examples, _shipment_features()
     for key in _TRACKED:
-        evidence = f"(zeroifnull(records[fold].deliveries) + {_PRIOR_DELIVERIES})"
-        record = {
-            f"{key}_overrun": F.expr(f"zeroifnull(records[fold].overrun) / {evidence}"),
-            f"{key}_novelty": F.expr(f"{_PRIOR_DELIVERIES} / {evidence}"),
-        }
-        records = condensed(_track_records(examples, key))
-        described = lookup(described, records, key, hot_in=examples)
-        described = described.withColumns(record).drop("records")
-        features += record
-    return described, features
+        records = materialize(_track_records(examples.where("is_past"), key))
+        described = lookup(described, records, key, keys_from=examples)
+        features += _record_features(key)
 
+    vector = array_to_vector(F.array(*features))
+    model = learner.fit(
+        described.where("is_past").select(vector.alias("features"), label.alias("label"))
+    )
+    terms = zip(features, model.coefficients.toArray().tolist(), strict=True)
+    score = sum((feature * weight for feature, weight in terms), F.lit(model.intercept))
+    return described.where("NOT is_past").withColumn("score", score)
+
+
+def _shipment_features() -> list[Column]:
+    """An unknown value counts as 0 beside a flag, which lets the model learn what to assume."""
+    within_state = F.coalesce(F.col("seller_state") == F.col("customer_state"), F.lit(False))
+    return [
+        F.zeroifnull("km"),
+        F.sqrt(F.zeroifnull("km")),
+        F.isnull("km").cast("double"),
+        F.zeroifnull("log_promised_days"),
+        F.isnull("log_promised_days").cast("double"),
+        within_state.cast("double"),
+    ]
 
-def _track_records(examples: DataFrame, key: str) -> DataFrame:
-    """How far past deliveries overran their promises, once without each fold and once in full.
+
+def _track_records(past: DataFrame, key: str) -> DataFrame:
+    """How far the deliveries of each ``key`` overran their promises, once without each fold.
 
     A past delivery sees the record without its own fold, so its outcome cannot leak into it.
     """
-    records = ", ".join(
-        f"(sum(overrun) FILTER (WHERE fold <> {fold}) AS overrun,"
-        f" count(overrun) FILTER (WHERE fold <> {fold}) AS deliveries)"
-        for fold in range(_FOLDS + 1)
-    )
-    past = examples.where("is_past").selectExpr("*", "log_days - log_promised_days AS overrun")
-    return past.groupBy(key).agg(F.expr(f"array({records}) AS records"))
+
+    def record_without(fold: int) -> Column:
+        overrun = F.when(F.col("fold") != fold, F.col("log_days") - F.col("log_promised_days"))
+        return F.struct(F.sum(overrun).alias("overrun"), F.count(overrun).alias("deliveries"))
+
+    records = F.array(*[record_without(fold) for fold in range(_FOLDS + 1)])
+    return past.groupBy(key).agg(records.alias(f"{key}_records"))
+
+
+def _record_features(key: str) -> list[Column]:
+    """The record's mean overrun, shrunk toward 0, and how little is known about it."""
+    record = F.col(f"{key}_records")[F.col("fold")]
+    evidence = F.zeroifnull(record["deliveries"]) + _PRIOR_DELIVERIES
+    return [F.zeroifnull(record["overrun"]) / evidence, _PRIOR_DELIVERIES / evidence]

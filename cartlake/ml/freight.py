@@ -1,20 +1,17 @@
-"""Least-squares fits that need only a single aggregate of the data."""
+"""Fitting the freight tariff by least squares, from a single aggregate of the data."""
 
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions.geo import shipping_distance_km
-from cartlake.functions.times import month_number, year_month
-from cartlake.model.enrich import items_of, with_category, with_customer, with_point, with_seller
-from cartlake.model.facts import PURCHASED
-from cartlake.operators.joins import condensed, lookup
+from cartlake.model.enrich import items_of, with_customer, with_point, with_seller
+from cartlake.operators.joins import lookup
+from cartlake.operators.skew import condensed
 from cartlake.session import summary_table
 
-FORECAST_MONTHS = 3
-
 # Predictors count as collinear if their correlation matrix has an eigenvalue below this.
 _COLLINEAR = 1e-12
 
@@ -31,15 +28,15 @@ def freight_observations(
     points = condensed(points)
     destinations = with_customer(orders, with_point(addresses, points, "customer"))
     shipped = items_of(destinations, items.where("freight_value > 0"))
-    shipped = with_seller(shipped, with_point(sellers, points, "seller"), hot_in=items)
+    shipped = with_seller(shipped, with_point(sellers, points, "seller"), keys_from=items)
     measured = products.where("has_physical_info")
     return (
-        lookup(shipped, measured, "product_id", "inner", hot_in=items)
+        lookup(shipped, measured, "product_id", "inner", keys_from=items)
         .select(
-            F.expr("product_weight_g / 1000 AS kg"),
-            F.expr("product_volume_cm3 / 1000 AS litres"),
+            (F.col("product_weight_g") / 1000).alias("kg"),
+            (F.col("product_volume_cm3") / 1000).alias("litres"),
             shipping_distance_km().alias("km"),
-            F.expr("double(freight_value) AS freight"),
+            F.col("freight_value").cast("double").alias("freight"),
         )
         .where("km IS NOT NULL")
     )
@@ -68,7 +65,7 @@ def freight_tariff(observations: DataFrame) -> DataFrame:
 
 
 def _solve(means: list[float], upper_triangle: list[float], target_varies: bool) -> list | None:
-    """Intercept, slopes and r-squared for the last variable, or None if the others are collinear."""
+    """Intercept, slopes and r-squared for the last variable; None if the others are collinear."""
     covariance = np.zeros((len(means), len(means)))
     covariance[np.triu_indices(len(means))] = upper_triangle
     covariance += np.triu(covariance, 1).T
@@ -80,44 +77,3 @@ def _solve(means: list[float], upper_triangle: list[float], target_varies: bool)
     slopes = np.linalg.solve(correlation, with_target / scale) / scale
     r_squared = slopes @ with_target / covariance[-1, -1] if target_varies else None
     return [means[-1] - slopes @ means[:-1], *slopes, r_squared]
-
-
-def category_forecast(
-    orders: DataFrame, items: DataFrame, products: DataFrame, months: int = FORECAST_MONTHS
-) -> DataFrame:
-    """Each category's GMV for the coming months, by a straight line through its monthly history.
-
-    Months without sales are 0 and add nothing to the sums of the fit, so they need no rows.
-    """
-    sold = items.where("gmv IS NOT NULL")
-    dated = items_of(orders.where(F.col(PURCHASED).isNotNull()), sold)
-    sums = (
-        with_category(dated, products, hot_in=sold)
-        .where("category IS NOT NULL")
-        .groupBy("category")
-        .agg(
-            F.min(PURCHASED).alias("first_sale"),
-            F.max(PURCHASED).alias("last_sale"),
-            F.sum("gmv").alias("gmv"),
-            F.sum(F.col("gmv") * month_number(PURCHASED)).alias("moment"),
-        )
-    )
-    all_categories = Window.partitionBy()
-    history_end = F.max("last_sale").over(all_categories)
-    lines = sums.select(
-        "*",
-        history_end.alias("history_end"),
-        month_number(F.min("first_sale").over(all_categories)).alias("first"),
-        month_number(history_end).alias("last"),
-    ).selectExpr(
-        "*",
-        "double(last - first + 1) AS n",
-        "zeroifnull(try_divide(6 * double(2 * moment - (first + last) * gmv), n * (n * n - 1)))"
-        " AS monthly_slope",
-    )
-    return lines.withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(months)))).select(
-        "category",
-        year_month(F.add_months("history_end", "ahead")).alias("forecast_month"),
-        F.expr("greatest(gmv / n + monthly_slope * ((n - 1) / 2 + ahead), 0) AS forecast_gmv"),
-        "monthly_slope",
-    )

@@ -3,26 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlake.model.columns import PERSON
 from cartlake.model.enrich import person_orders
 from cartlake.operators.components import connected_components
-from cartlake.operators.joins import condensed, lookup
+from cartlake.operators.joins import lookup
+from cartlake.operators.skew import condensed
 from cartlake.sources.scratch import materialize
 
-PERSON = "customer_unique_id"
-
 
 def linked_groups(reviews: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Every person with the group they are tied to by shared review ids, through any chain.
 
     A group is named after its smallest id. The persons on a review are each linked to the smallest
-    of them, which connects them as well as linking all pairs would. Only the few review ids that
-    occur more than once are followed to their persons at all.
+    of them, which connects them as well as linking all pairs would.
     """
-    identified = reviews.where("review_id IS NOT NULL").select("review_id", "order_id")
-    repeated = identified.groupBy("review_id").count().where("count > 1")
-    shared = condensed(lookup(identified, condensed(repeated), "review_id", "semi"))
-    ordered = lookup(shared, orders.select("order_id", "customer_id"), "order_id", "inner")
-    authors = materialize(person_orders(condensed(ordered), customers).select("review_id", PERSON))
+    authors = materialize(_shared_review_authors(reviews, orders, customers))
     firsts = authors.groupBy("review_id").agg(F.min(PERSON).alias("first_author"))
     links = lookup(authors, firsts, "review_id", "inner")
     linked = connected_components(links, PERSON, "first_author").withColumnRenamed("node", PERSON)
@@ -32,3 +27,14 @@ def linked_groups(reviews: DataFrame, orders: DataFrame, customers: DataFrame) -
         F.coalesce("component", PERSON).alias("group_id"),
         F.coalesce("size", F.lit(1)).alias("group_size"),
     )
+
+
+def _shared_review_authors(
+    reviews: DataFrame, orders: DataFrame, customers: DataFrame
+) -> DataFrame:
+    """Only the few review ids that occur more than once are followed to their persons."""
+    identified = reviews.where("review_id IS NOT NULL").select("review_id", "order_id")
+    repeated = identified.groupBy("review_id").count().where("count > 1")
+    shared = condensed(lookup(identified, condensed(repeated), "review_id", "semi"))
+    ordered = lookup(shared, orders.select("order_id", "customer_id"), "order_id", "inner")
+    return person_orders(condensed(ordered), customers).select("review_id", PERSON)

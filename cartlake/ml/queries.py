@@ -6,88 +6,107 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.functions.times import wall_clock
-from cartlake.ml import comments, delivery, identities, places, recommendations, trends
+from cartlake.ml import (
+    cities,
+    delivery,
+    forecast,
+    freight,
+    identities,
+    recommendations,
+    sentiment,
+    topics,
+    zones,
+)
+from cartlake.model.columns import PURCHASED
 from cartlake.model.dimensions import observed_points
-from cartlake.model.enrich import items_of
-from cartlake.model.facts import PURCHASED
-from cartlake.model.marts import with_main_category
+from cartlake.model.marts.satisfaction import with_order_details
 from cartlake.model.tables import Tables
 from cartlake.operators.geometric_median import geometric_medians
 
-# Models learn from what happened before this day and are applied to what came after.
+# Unless told otherwise, models learn from what happened before this day and judge what came after.
 CUT_OFF = datetime(2023, 7, 1)
 
 
-def late_delivery_risk(spark: SparkSession, data_dir: str, cut_off=CUT_OFF) -> DataFrame:
+def late_delivery_risk(
+    spark: SparkSession, data_dir: str, cut_off: datetime = CUT_OFF
+) -> DataFrame:
     """How likely each order purchased since the cut-off was to miss its promised date."""
-    return delivery.late_risk(Tables.at(spark, data_dir)["located_deliveries"], cut_off)
+    return delivery.late_risk(Tables.at(spark, data_dir).located_deliveries, cut_off)
 
 
-def delivery_time_prediction(spark: SparkSession, data_dir: str, cut_off=CUT_OFF) -> DataFrame:
-    """The lead time predicted at purchase for each order delivered since the cut-off."""
-    return delivery.lead_times(Tables.at(spark, data_dir)["located_deliveries"], cut_off)
+def delivery_time_prediction(
+    spark: SparkSession, data_dir: str, cut_off: datetime = CUT_OFF
+) -> DataFrame:
+    """The lead time predicted at purchase for each delivery purchased since the cut-off."""
+    return delivery.lead_times(Tables.at(spark, data_dir).located_deliveries, cut_off)
 
 
-def comment_sentiment_model(spark: SparkSession, data_dir: str, cut_off=CUT_OFF) -> DataFrame:
+def comment_sentiment_model(
+    spark: SparkSession, data_dir: str, cut_off: datetime = CUT_OFF
+) -> DataFrame:
     """The sentiment read from each comment since the cut-off, flagged where the score disagrees."""
-    return comments.predicted_sentiments(Tables.at(spark, data_dir)["fact_reviews"], cut_off)
+    return sentiment.predicted_sentiments(Tables.at(spark, data_dir).fact_reviews, cut_off)
 
 
 def complaint_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recurring themes of negative comments, and their share in each product category."""
     tables = Tables.at(spark, data_dir)
-    complaints = comments.complaints(tables["fact_reviews"])
-    return comments.topics_by_category(
-        with_main_category(complaints, *tables.each("fact_order_items", "dim_products"))
+    complaints = topics.complaints(tables.fact_reviews)
+    return topics.topics_by_category(
+        with_order_details(complaints, tables.main_categories, keys_from=tables.order_reviews)
     )
 
 
-def product_recommendations(spark: SparkSession, data_dir: str, cut_off=CUT_OFF) -> DataFrame:
+def product_recommendations(
+    spark: SparkSession, data_dir: str, cut_off: datetime = CUT_OFF
+) -> DataFrame:
     """Five new products for everyone who bought before the cut-off."""
     tables = Tables.at(spark, data_dir)
-    past_orders = tables["person_orders"].where(F.col(PURCHASED) < wall_clock(cut_off))
-    items = tables["fact_order_items"].where("product_id IS NOT NULL")
-    return recommendations.recommend(items_of(past_orders, items))
+    past_orders = tables.person_orders.where(F.col(PURCHASED) < wall_clock(cut_off))
+    return recommendations.recommend(past_orders, tables.fact_order_items)
 
 
 def freight_cost_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The freight tariff that the data implies: a base charge and rates by weight, size and way."""
-    inputs = Tables.at(spark, data_dir).each(
-        "sales_orders",
-        "fact_order_items",
-        "dim_products",
-        "customer_addresses",
-        "dim_sellers",
-        "zip_points",
+    tables = Tables.at(spark, data_dir)
+    observations = freight.freight_observations(
+        tables.sales_orders,
+        tables.fact_order_items,
+        tables.dim_products,
+        tables.customer_addresses,
+        tables.dim_sellers,
+        tables.zip_points,
     )
-    return trends.freight_tariff(trends.freight_observations(*inputs))
+    return freight.freight_tariff(observations)
 
 
 def category_gmv_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's GMV trend, projected three months ahead."""
     tables = Tables.at(spark, data_dir)
-    return trends.category_forecast(*tables.each("sales_orders", "fact_order_items", "dim_products"))
+    return forecast.category_forecast(
+        tables.sales_orders, tables.fact_order_items, tables.dim_products
+    )
 
 
 def zip_robust_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """The geometric median of each postal prefix, which stray coordinates cannot drag away."""
-    points = observed_points(Tables.at(spark, data_dir)["geolocation"])
+    points = observed_points(Tables.at(spark, data_dir).geolocation)
     return geometric_medians(points, "zip_code_prefix", "lat", "lng")
 
 
 def delivery_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer locations clustered by demand into eight zones, each with a hub."""
     tables = Tables.at(spark, data_dir)
-    return places.zones(*tables.each("sales_orders", "customer_addresses", "zip_points"))
+    return zones.demand_zones(tables.sales_orders, tables.customer_addresses, tables.zip_points)
 
 
 def city_name_unification(spark: SparkSession, data_dir: str) -> DataFrame:
     """A mapping from every way a city is written to one canonical spelling."""
     tables = Tables.at(spark, data_dir)
-    return places.city_spellings(*tables.each("customers", "sellers", "geolocation"))
+    return cities.city_spellings(tables.customers, tables.sellers, tables.geolocation)
 
 
 def linked_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buyers grouped by the review ids that cover orders of several of them."""
     tables = Tables.at(spark, data_dir)
-    return identities.linked_groups(*tables.each("order_reviews", "shop_orders", "customers"))
+    return identities.linked_groups(tables.order_reviews, tables.shop_orders, tables.customers)

@@ -3,34 +3,36 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlake.model.facts import PURCHASED
+from cartlake.model.columns import PERSON, PURCHASED
+from cartlake.model.enrich import items_of
 from cartlake.operators.frames import stack, top_rows_per_group
 from cartlake.operators.joins import lookup
-from cartlake.operators.ranges import SortedRanges
+from cartlake.operators.windows import SortedRanges, sorted_within
 from cartlake.sources.scratch import materialize
 
-PERSON = "customer_unique_id"
 RECOMMENDATIONS = 5
 
 # The size of the model: how many companions it remembers for a product.
 _COMPANIONS = 20
 
 
-def recommend(purchases: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
-    """For every buyer, ``count`` products that others bought and they did not, best first.
+def recommend(orders: DataFrame, items: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
+    """For every person in ``orders``, ``count`` products that only others bought, best first.
 
     Two products are companions if someone bought one directly after the other, which makes one link
     per purchase however much a person buys. Companions of a person's products come first. The rest
     is filled by popularity from the whole catalog, so a list is short only if that runs out.
     """
-    firsts = purchases.groupBy(PERSON, "product_id").agg(
-        F.min(F.struct(PURCHASED, "order_item_id")).alias("first_bought")
+    purchases = materialize(
+        items_of(orders, items.where("product_id IS NOT NULL"))
+        .groupBy(PERSON, "product_id")
+        .agg(F.min(PURCHASED).alias("first_bought"), F.min("order_item_id").alias("first_place"))
     )
     history = materialize(
-        SortedRanges.of(firsts, ["first_bought", "product_id"], group_by=[PERSON])
+        sorted_within(purchases, PERSON, ["first_bought", "first_place", "product_id"])
         .with_running_sums(purchase_no=F.lit(1))
         .with_previous("previous_id", F.col("product_id"))
-        .rows.drop("first_bought")
+        .rows.drop("first_bought", "first_place")
     )
     owned = history.select(PERSON, "product_id", F.lit(True).alias("is_owned"))
     candidates = (
@@ -50,10 +52,10 @@ def recommend(purchases: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
 
 def _companion_candidates(history: DataFrame) -> DataFrame:
     """The companions of each product bought, with the share of its links that lead to them."""
+    steps = history.where("previous_id IS NOT NULL")
     links = (
-        history.where("previous_id IS NOT NULL")
-        .selectExpr("stack(2, previous_id, product_id, product_id, previous_id)")
-        .toDF("product_id", "companion_id")
+        steps.select("product_id", F.col("previous_id").alias("companion_id"))
+        .union(steps.select("previous_id", "product_id"))
         .groupBy("product_id", "companion_id")
         .agg(F.count("*").alias("links"))
     )
@@ -65,19 +67,20 @@ def _companion_candidates(history: DataFrame) -> DataFrame:
         .groupBy("product_id")
         .agg(F.collect_list(F.struct("companion_id", "affinity")).alias("companions"))
     )
-    return lookup(history, companions, "product_id", "inner").selectExpr(
-        PERSON, "inline(companions) AS (product_id, affinity)"
+    return lookup(history, companions, "product_id", "inner").select(
+        PERSON, F.inline("companions").alias("product_id", "affinity")
     )
 
 
 def _popular_candidates(history: DataFrame, count: int) -> DataFrame:
-    """For a person with n products the n + ``count`` most popular, of which ``count`` are new."""
+    """For a person with n products the n + ``count`` most popular, of which ``count`` are new.
+
+    A person's first purchase asks for the top of the chart, and each later one for one more place.
+    """
     buyers = history.groupBy("product_id").agg((-F.count("*")).alias("most_buyers_first"))
     ranked = SortedRanges.of(buyers, ["most_buyers_first", "product_id"])
     chart = ranked.with_running_sums(popularity_rank=F.lit(1)).rows.drop("most_buyers_first")
-    wanted = history.selectExpr(
-        PERSON,
-        f"explode(sequence(if(purchase_no = 1, 1, purchase_no + {count}), purchase_no + {count}))"
-        " AS popularity_rank",
-    )
-    return lookup(wanted, chart, "popularity_rank", "inner")
+    last_place = F.col("purchase_no") + count
+    first_place = F.when(F.col("purchase_no") == 1, 1).otherwise(last_place)
+    places = F.explode(F.sequence(first_place, last_place)).alias("popularity_rank")
+    return lookup(history.select(PERSON, places), chart, "popularity_rank", "inner")

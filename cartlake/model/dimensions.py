@@ -7,10 +7,11 @@ from cartlake.functions.geo import is_finite_point
 from cartlake.functions.measures import ratio
 from cartlake.functions.text import clean_address, clean_city, clean_state, clean_zip
 from cartlake.functions.times import year_month
-from cartlake.operators.joins import condensed, lookup
+from cartlake.model.columns import CATEGORY, MONTH, PERSON, PURCHASED
+from cartlake.operators.joins import lookup
 from cartlake.operators.medians import exact_medians
+from cartlake.operators.skew import condensed
 
-CATEGORY = "product_category_name_english"
 PRODUCT_MEASURES = (
     "product_weight_g",
     "product_length_cm",
@@ -37,9 +38,9 @@ def customer_addresses(customers: DataFrame) -> DataFrame:
 def dim_customers(customers: DataFrame) -> DataFrame:
     """One row per person: that of their greatest ``customer_id``, flagged if they have others."""
     details = [name for name in customers.columns if not name.endswith("_id")]
-    persons = customers.groupBy("customer_unique_id").agg(
+    persons = customers.groupBy(PERSON).agg(
         F.max(F.struct("customer_id", *details)).alias("kept"),
-        (F.count("customer_unique_id") > 1).alias("is_repeat_customer"),
+        (F.count(PERSON) > 1).alias("is_repeat_customer"),
     )
     flat = persons.select("*", "kept.*").select(*customers.columns, "is_repeat_customer")
     return customer_addresses(flat)
@@ -75,23 +76,20 @@ def median_filled_products(products: DataFrame) -> DataFrame:
 
     Products without a category form one; 0 is used where a category has no value at all.
     """
-    measured = (
-        products.select("product_id", "product_category_name", *PRODUCT_MEASURES)
-        .distinct()
-        .withColumn("peers", F.struct("product_category_name"))
-    )
-    medians = exact_medians(measured, "peers", PRODUCT_MEASURES).select(
-        "peers", F.struct(*PRODUCT_MEASURES).alias("median")
-    )
-    filled = [F.expr(f"coalesce({name}, median.{name}, 0) AS {name}") for name in PRODUCT_MEASURES]
-    imputed = sum(F.col(name).isNull().cast("int") for name in PRODUCT_MEASURES)
     described = ["product_id", "product_category_name"]
+    listed = condensed(products.select(*described, *PRODUCT_MEASURES).distinct())
+    medians = exact_medians(listed, "product_category_name", PRODUCT_MEASURES)
+
+    # Boxed in a struct, the null category can be joined like any other.
+    peers = F.struct("product_category_name").alias("peers")
+    typical = condensed(medians.select(peers, F.struct(*PRODUCT_MEASURES).alias("median")))
+    filled = {name: F.coalesce(name, f"median.{name}", F.lit(0.0)) for name in PRODUCT_MEASURES}
+    missing = sum(F.col(name).isNull().cast("int") for name in PRODUCT_MEASURES)
     return (
-        lookup(measured, condensed(medians), "peers")
-        .select(*described, *filled, imputed.alias("imputed_count"))
-        .select(
-            *described, *PRODUCT_MEASURES, _volume().alias("product_volume_cm3"), "imputed_count"
-        )
+        lookup(listed.select("*", peers), typical, "peers")
+        .withColumns({**filled, "imputed_count": missing})
+        .withColumn("product_volume_cm3", _volume())
+        .select(*described, *PRODUCT_MEASURES, "product_volume_cm3", "imputed_count")
     )
 
 
@@ -161,7 +159,7 @@ def observed_points(geolocation: DataFrame) -> DataFrame:
 
 def dim_calendar(orders: DataFrame) -> DataFrame:
     """Every day from the first purchase to the last, with Monday as day 1 of the week."""
-    purchase_day = F.to_date("order_purchase_timestamp")
+    purchase_day = F.to_date(PURCHASED)
     days = orders.agg(F.sequence(F.min(purchase_day), F.max(purchase_day)).alias("days"))
     day = F.col("date_reference")
     return days.select(F.explode("days").alias("date_reference")).select(
@@ -172,5 +170,5 @@ def dim_calendar(orders: DataFrame) -> DataFrame:
         F.dayofmonth(day).alias("day_of_month"),
         (F.weekday(day) + 1).alias("day_of_week"),
         (F.weekday(day) >= 5).alias("is_weekend"),
-        year_month(day).alias("order_year_month"),
+        year_month(day).alias(MONTH),
     )

@@ -1,43 +1,58 @@
-"""Adding a dimension's columns to facts. Rows are never dropped or multiplied; no match is null.
+"""The joins between facts and dimensions.
 
-``hot_in`` is passed on to ``lookup``: the table that the join keys originally come from.
+Those named ``with_...`` neither drop nor multiply rows, and give nulls where nothing matches.
+``keys_from`` is the stored table that is scanned for hot keys in place of a costly input.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cartlake.model.dimensions import CATEGORY
+from cartlake.model.columns import CATEGORY, PERSON
 from cartlake.operators.joins import lookup
+from cartlake.operators.skew import gathered
 
 
 def with_customer(
-    orders: DataFrame, addresses: DataFrame, hot_in: DataFrame | None = None
+    orders: DataFrame, addresses: DataFrame, keys_from: DataFrame | None = None
 ) -> DataFrame:
     """Add the person and the cleaned address of each row's ``customer_id``."""
-    return lookup(orders, addresses, "customer_id", hot_in=hot_in)
+    return lookup(orders, addresses, "customer_id", keys_from=keys_from)
 
 
-def with_seller(items: DataFrame, sellers: DataFrame, hot_in: DataFrame | None = None) -> DataFrame:
+def with_seller(
+    items: DataFrame, sellers: DataFrame, keys_from: DataFrame | None = None
+) -> DataFrame:
     """Add the cleaned address of each row's ``seller_id``."""
-    return lookup(items, sellers, "seller_id", hot_in=hot_in)
+    return lookup(items, sellers, "seller_id", keys_from=keys_from)
 
 
 def with_category(
-    items: DataFrame, products: DataFrame, hot_in: DataFrame | None = None
+    items: DataFrame, products: DataFrame, keys_from: DataFrame | None = None
 ) -> DataFrame:
     """Add the English ``category`` of each row's ``product_id``."""
-    categories = products.selectExpr("product_id", f"{CATEGORY} AS category")
-    return lookup(items, categories, "product_id", hot_in=hot_in)
+    categories = products.select("product_id", F.col(CATEGORY).alias("category"))
+    return lookup(items, categories, "product_id", keys_from=keys_from)
 
 
-def with_point(
-    rows: DataFrame, points: DataFrame, party: str, hot_in: DataFrame | None = None
-) -> DataFrame:
+def with_point(addresses: DataFrame, points: DataFrame, party: str) -> DataFrame:
     """Add ``<party>_lat`` and ``<party>_lng``, the point of the party's postal prefix."""
-    zip_code = f"{party}_zip_code_prefix"
-    located = points.selectExpr(
-        f"zip_code_prefix AS {zip_code}", f"lat AS {party}_lat", f"lng AS {party}_lng"
-    )
-    return lookup(rows, located, zip_code, hot_in=hot_in)
+    parts = ("zip_code_prefix", "lat", "lng")
+    located = points.select([F.col(part).alias(f"{party}_{part}") for part in parts])
+    return lookup(addresses, located, f"{party}_zip_code_prefix")
+
+
+def with_item_sums(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Add the ``units``, ``revenue``, ``freight`` and ``gmv`` of each order's items."""
+    return orders.join(_item_sums(items, "order_id"), "order_id", "left")
+
+
+def category_sums(items: DataFrame, products: DataFrame) -> DataFrame:
+    """The ``units``, ``revenue``, ``freight`` and ``gmv`` per order and ``category``.
+
+    However many items an order has, it is left with one row per category and can be joined as is.
+    """
+    categorized = gathered(with_category(items, products), "order_id", keys_from=items)
+    return _item_sums(categorized, "order_id", "category")
 
 
 def items_of(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -47,5 +62,13 @@ def items_of(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 def person_orders(orders: DataFrame, addresses: DataFrame) -> DataFrame:
     """The orders whose buyer is a known person, with that person and their address."""
-    persons = addresses.where("customer_unique_id IS NOT NULL")
-    return lookup(orders, persons, "customer_id", "inner")
+    return lookup(orders, addresses.where(F.col(PERSON).isNotNull()), "customer_id", "inner")
+
+
+def _item_sums(items: DataFrame, *keys: str) -> DataFrame:
+    return items.groupBy(*keys).agg(
+        F.count("*").alias("units"),
+        F.sum("price").alias("revenue"),
+        F.sum("freight_value").alias("freight"),
+        F.sum("gmv").alias("gmv"),
+    )

@@ -1,20 +1,15 @@
 """Facts: orders, the units sold in them, and their reviews."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions.classes import sentiment
 from cartlake.functions.measures import freight_share
 from cartlake.functions.text import clean_label, has_text
 from cartlake.functions.times import DAY, HOUR, elapsed, year_month
+from cartlake.model.columns import APPROVED, MONTH, PROMISED, PURCHASED, RECEIVED
 from cartlake.operators.frames import keep_greatest
 
-PURCHASED = "order_purchase_timestamp"
-APPROVED = "order_approved_at"
-SHIPPED = "order_delivered_carrier_date"
-RECEIVED = "order_delivered_customer_date"
-PROMISED = "order_estimated_delivery_date"
-
 # Statuses of the orders that count as sales, and of those that a seller is judged on.
 SALES_STATUSES = ("delivered", "shipped", "invoiced", "approved")
 DISPATCHED_STATUSES = ("delivered", "shipped")
@@ -49,7 +44,7 @@ def timed_orders(orders: DataFrame) -> DataFrame:
             "order_status": clean_label("order_status"),
             "is_on_time": F.col("delay_days") <= 0,
             "has_invalid_dates": F.col("delivery_time_days") < 0,
-            "order_year_month": year_month(PURCHASED),
+            MONTH: year_month(PURCHASED),
         }
     )
 
@@ -131,6 +126,11 @@ def fact_order_items(items: DataFrame) -> DataFrame:
     )
 
 
+def comment_text() -> Column:
+    """All that a reviewer wrote: the title and the message as one text."""
+    return F.concat_ws(". ", "review_comment_title", "review_comment_message")
+
+
 def described_reviews(reviews: DataFrame) -> DataFrame:
     """Review rows with their sentiment, whether they carry a comment, and the time to answer."""
     return reviews.withColumns(

@@ -1,43 +1,37 @@
-"""What the order change feed says: each order's newest version and its status over time."""
+"""What changes over time and a daily reload forgets: order versions, statuses and addresses."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cartlake.functions.text import clean_label
+from cartlake.model.columns import PERSON, PURCHASED
+from cartlake.model.enrich import person_orders
 from cartlake.operators.frames import keep_greatest
-from cartlake.operators.ranges import SortedRanges
+from cartlake.operators.periods import periods
+from cartlake.operators.skew import condensed
 
 # Versions of an order follow each other by time of change, whatever order they arrive in.
 VERSION_ORDER = ("updated_at", "update_id")
 
 
 def newest_versions(updates: DataFrame) -> DataFrame:
-    """The newest version of every order in the feed."""
+    """The newest version of every order in the change feed."""
     return keep_greatest(updates, "order_id", VERSION_ORDER)
 
 
 def status_history(updates: DataFrame) -> DataFrame:
-    """One row per order and unbroken period in one status, valid until the next period starts."""
-    versions = updates.select(
-        "order_id", *VERSION_ORDER, clean_label("order_status").alias("order_status")
-    ).distinct()
-    # As a struct, a null status equals itself and differs from there being no earlier version.
-    status = F.struct("order_status")
-    starts_period = ~status.eqNullSafe(F.col("previous"))
-    numbered = (
-        SortedRanges.of(versions, VERSION_ORDER, group_by=["order_id"])
-        .with_previous("previous", status)
-        .with_running_sums(period=starts_period.cast("int"))
-        .rows
-    )
-    # A version belongs to its own period; the first one also reports the end of the period before.
-    period = F.col("period")
-    concerned = F.when(starts_period & (period > 1), F.array(period, period - 1))
-    events = numbered.withColumn("period_no", F.explode(concerned.otherwise(F.array(period))))
-    return events.groupBy("order_id", F.col("period_no").cast("int").alias("period_no")).agg(
-        F.expr("max(order_status) FILTER (WHERE period = period_no) AS order_status"),
-        F.min("updated_at").alias("valid_from"),
-        F.expr("max(updated_at) FILTER (WHERE period > period_no) AS valid_to"),
-        F.expr("every(period = period_no) AS is_current"),
-        F.expr("count_if(period = period_no) AS version_count"),
-    )
+    """One row per order and unbroken period in one status. A version sent twice counts once."""
+    status = clean_label("order_status").alias("order_status")
+    versions = updates.select("order_id", *VERSION_ORDER, status).distinct()
+    return periods(versions, "order_id", "order_status", VERSION_ORDER, keys_from=updates)
+
+
+def address_history(orders: DataFrame, addresses: DataFrame) -> DataFrame:
+    """One row per person and unbroken period in which their orders went to one postal prefix.
+
+    Addresses carry no time of their own, so they are dated by the purchases made to them.
+    """
+    zip_code, purchase_order = "customer_zip_code_prefix", (PURCHASED, "order_id")
+    dated = person_orders(orders.dropna(subset=PURCHASED), addresses)
+    versions = condensed(dated.select(PERSON, zip_code, *purchase_order))
+    stays = periods(versions, PERSON, zip_code, purchase_order)
+    return stays.withColumnRenamed("version_count", "total_orders")

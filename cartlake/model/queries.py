@@ -1,112 +1,118 @@
 """Single dimensions, facts and marts, built from a folder of source tables.
 
-Those that belong to the lake are also stored, stamped and registered: in the lake at ``lake_dir``,
-or in a new lake in the shared folder. What is returned is then the stored table without its stamp.
+Those that belong to the lake are also stored, stamped and registered, and the stored table is
+returned without its stamp. Without a ``lake_dir`` they go to a new lake in the shared folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlake.model import dimensions
 from cartlake.model.tables import GOLD_TABLES, Tables
 from cartlake.sources.lake import Lake
 
 
-def _stored(name: str, spark: SparkSession, source_dir: str, lake_dir: str | None) -> DataFrame:
-    lake = Lake.at(spark, lake_dir)
-    layer = lake.gold if name in GOLD_TABLES else lake.silver
-    rows = Tables.from_folder(spark, source_dir)[name]
-    layer.replace(name, layer.stamped(rows))
-    return spark.table(layer.catalog_name(name)).select(rows.columns)
-
-
 def dim_customers(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Store the customer dimension: one cleaned row per person, with a repeat-buyer flag."""
-    return _stored("dim_customers", spark, source_dir, lake_dir)
+    return _store("dim_customers", spark, source_dir, lake_dir)
 
 
 def dim_sellers(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Store the seller dimension: one row per seller with a cleaned address."""
-    return _stored("dim_sellers", spark, source_dir, lake_dir)
+    return _store("dim_sellers", spark, source_dir, lake_dir)
 
 
 def dim_products(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Store the product dimension: English category, filled measures and volume."""
-    return _stored("dim_products", spark, source_dir, lake_dir)
+    return _store("dim_products", spark, source_dir, lake_dir)
 
 
 def dim_geolocation(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Store the geography dimension: a mean point per postal prefix and state."""
-    return _stored("dim_geolocation", spark, source_dir, lake_dir)
+    return _store("dim_geolocation", spark, source_dir, lake_dir)
 
 
 def fact_orders(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Store the order fact: totals, lead times, delay and validity of every order."""
-    return _stored("fact_orders", spark, source_dir, lake_dir)
+    return _store("fact_orders", spark, source_dir, lake_dir)
 
 
 def fact_order_items(
     spark: SparkSession, source_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Store the item fact: GMV and freight share of every unit sold."""
-    return _stored("fact_order_items", spark, source_dir, lake_dir)
+    return _store("fact_order_items", spark, source_dir, lake_dir)
 
 
 def fact_reviews(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Store the review fact: each review's latest answer, with sentiment and response time."""
-    return _stored("fact_reviews", spark, source_dir, lake_dir)
+    return _store("fact_reviews", spark, source_dir, lake_dir)
 
 
 def order_status_history(
     spark: SparkSession, source_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Store the periods that each order spent in each status, which daily reloads lose."""
-    return _stored("order_status_history", spark, source_dir, lake_dir)
+    return _store("order_status_history", spark, source_dir, lake_dir)
+
+
+def customer_address_history(
+    spark: SparkSession, source_dir: str, lake_dir: str | None = None
+) -> DataFrame:
+    """Store where each person had orders sent over time; the dimension keeps only one address."""
+    return _store("customer_address_history", spark, source_dir, lake_dir)
 
 
 def mart_sales(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Store the sales mart: by month, customer state and city, category and status."""
-    return _stored("mart_sales", spark, source_dir, lake_dir)
+    return _store("mart_sales", spark, source_dir, lake_dir)
 
 
 def mart_delivery(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Store the delivery mart: each delivered order with lead times, locations and route."""
-    return _stored("mart_delivery", spark, source_dir, lake_dir)
+    return _store("mart_delivery", spark, source_dir, lake_dir)
 
 
 def mart_satisfaction(
     spark: SparkSession, source_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Store the satisfaction mart: each review with its order's facts and its NPS class."""
-    return _stored("mart_satisfaction", spark, source_dir, lake_dir)
+    return _store("mart_satisfaction", spark, source_dir, lake_dir)
 
 
 def mart_seller_performance(
     spark: SparkSession, source_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Store the seller mart: revenue, rating, punctuality and tier per seller and month."""
-    return _stored("mart_seller_performance", spark, source_dir, lake_dir)
+    return _store("mart_seller_performance", spark, source_dir, lake_dir)
 
 
 def mart_sales_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
     """The sales mart by the legacy formulas, for comparison with figures published earlier."""
-    return Tables.from_folder(spark, source_dir)["mart_sales_fanout"]
+    return Tables.from_folder(spark, source_dir).mart_sales_fanout
 
 
 def mart_seller_performance_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
     """The seller mart by the legacy formulas, for comparison with figures published earlier."""
-    return Tables.from_folder(spark, source_dir)["mart_seller_performance_fanout"]
+    return Tables.from_folder(spark, source_dir).mart_seller_performance_fanout
 
 
 def zip_points(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exactly one map point per postal prefix, and how many states the prefix spans."""
-    return Tables.from_folder(spark, source_dir)["zip_points"]
+    return Tables.from_folder(spark, source_dir).zip_points
 
 
 def dim_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
     """The daily calendar that spans all purchases."""
-    return Tables.from_folder(spark, source_dir)["dim_calendar"]
+    return Tables.from_folder(spark, source_dir).dim_calendar
 
 
 def product_median_imputation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Products with missing weights and sizes filled by their category's median."""
-    return dimensions.median_filled_products(Tables.from_folder(spark, source_dir)["products"])
+    return Tables.from_folder(spark, source_dir).product_median_imputation
+
+
+def _store(name: str, spark: SparkSession, source_dir: str, lake_dir: str | None) -> DataFrame:
+    lake = Lake.at(spark, lake_dir)
+    layer = lake.gold if name in GOLD_TABLES else lake.silver
+    rows = Tables.from_folder(spark, source_dir)[name]
+    layer.replace(name, layer.stamped(rows))
+    return layer.read_registered(name).select(rows.columns)

@@ -1,15 +1,17 @@
-"""Which table is built from which, and access to any of them by name."""
+"""Every table of the model in one place, with what it is built from."""
 
-from collections.abc import Callable, Mapping
-from typing import NamedTuple
+from collections.abc import Callable, Iterable, Mapping
+from functools import cached_property, wraps
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlake.model import dimensions, enrich, facts, history, marts
+from cartlake.model import dimensions, enrich, facts, history
+from cartlake.model.marts import delivery, sales, satisfaction, seller_performance
 from cartlake.sources import storage
 from cartlake.sources.files import ParquetFolder, TableSource
 from cartlake.sources.lake import Lake
-from cartlake.sources.schemas import SCHEMAS, SOURCE_TABLES
+from cartlake.sources.schemas import SCHEMAS
 
 SILVER_TABLES = (
     "dim_customers",
@@ -24,88 +26,44 @@ SILVER_TABLES = (
 SILVER_HELPERS = ("customer_addresses", "zip_points")
 GOLD_TABLES = ("mart_sales", "mart_delivery", "mart_satisfaction", "mart_seller_performance")
 
-_SALES_INPUTS = ("fact_orders", "fact_order_items", "customer_addresses", "dim_products")
-_ROUTE_INPUTS = ("fact_order_items", "customer_addresses", "dim_sellers")
-_SELLER_INPUTS = ("fact_order_items", "timed_orders", "fact_reviews")
+_Derivation = Callable[["Tables"], DataFrame]
 
 
-class Recipe(NamedTuple):
-    """How to derive a table. ``part_of`` names a table with the same rows that can stand in."""
+def _raw(name: str) -> cached_property:
+    """A source table, which can only be read."""
+    return cached_property(lambda tables: tables.read(name))
 
-    build: Callable[..., DataFrame]
-    inputs: tuple[str, ...]
-    part_of: str | None = None
 
+def _contained_in(name: str) -> Callable[[_Derivation], cached_property]:
+    """Rows that the table ``name`` also holds. They are derived only if it is not stored."""
 
-RECIPES = {
-    # Dimensions
-    "customer_addresses": Recipe(dimensions.customer_addresses, ("customers",)),
-    "dim_customers": Recipe(dimensions.dim_customers, ("customers",)),
-    "dim_sellers": Recipe(dimensions.dim_sellers, ("sellers",)),
-    "dim_products": Recipe(dimensions.dim_products, ("products", "category_translation")),
-    "dim_geolocation": Recipe(dimensions.dim_geolocation, ("geolocation",)),
-    "zip_points": Recipe(dimensions.zip_points, ("geolocation",)),
-    "dim_calendar": Recipe(dimensions.dim_calendar, ("shop_orders",)),
-    # Facts
-    "fact_orders": Recipe(
-        facts.fact_orders, ("shop_orders", "order_items", "order_payments", "order_reviews")
-    ),
-    "fact_order_items": Recipe(facts.fact_order_items, ("order_items",)),
-    "fact_reviews": Recipe(facts.fact_reviews, ("order_reviews",)),
-    "order_status_history": Recipe(history.status_history, ("order_updates",)),
-    # Marts
-    "mart_sales": Recipe(marts.mart_sales, _SALES_INPUTS),
-    "mart_sales_fanout": Recipe(marts.mart_sales_fanout, _SALES_INPUTS),
-    "mart_delivery": Recipe(marts.mart_delivery, ("fact_orders", *_ROUTE_INPUTS, "zip_points")),
-    "mart_satisfaction": Recipe(marts.mart_satisfaction, ("fact_reviews", *_SALES_INPUTS)),
-    "mart_seller_performance": Recipe(
-        marts.mart_seller_performance, (*_SELLER_INPUTS, "dim_sellers")
-    ),
-    "mart_seller_performance_fanout": Recipe(
-        marts.mart_seller_performance_fanout, (*_SELLER_INPUTS, "dim_sellers")
-    ),
-    # Narrower views for reports, which spare them the joins they have no use for
-    "timed_orders": Recipe(facts.timed_orders, ("shop_orders",), "fact_orders"),
-    "sales_orders": Recipe(facts.sales_orders, ("timed_orders",)),
-    "person_orders": Recipe(enrich.person_orders, ("sales_orders", "customer_addresses")),
-    "deliveries": Recipe(facts.deliveries, ("timed_orders",)),
-    "addressed_deliveries": Recipe(
-        enrich.with_customer, ("deliveries", "customer_addresses"), "mart_delivery"
-    ),
-    "routed_deliveries": Recipe(
-        marts.routed_orders, ("deliveries", *_ROUTE_INPUTS), "mart_delivery"
-    ),
-    "located_deliveries": Recipe(
-        marts.located_orders, ("deliveries", *_ROUTE_INPUTS, "zip_points")
-    ),
-    "ratings": Recipe(marts.rated_reviews, ("fact_reviews",)),
-    "order_ratings": Recipe(
-        marts.order_ratings, ("fact_reviews", "timed_orders"), "mart_satisfaction"
-    ),
-    "addressed_ratings": Recipe(
-        enrich.with_customer, ("order_ratings", "customer_addresses"), "mart_satisfaction"
-    ),
-    "seller_ratings": Recipe(
-        marts.with_main_item, ("order_ratings", "fact_order_items"), "mart_satisfaction"
-    ),
-    "category_ratings": Recipe(
-        marts.with_main_category,
-        ("ratings", "fact_order_items", "dim_products"),
-        "mart_satisfaction",
-    ),
-    "seller_months": Recipe(marts.seller_months, _SELLER_INPUTS, "mart_seller_performance"),
-}
+    def decorate(derive: _Derivation) -> cached_property:
+        @wraps(derive)
+        def read_or_derive(tables: "Tables") -> DataFrame:
+            return tables.read(name) if tables.is_stored(name) else derive(tables)
+
+        return cached_property(read_or_derive)
+
+    return decorate
+
+
+def _storable(derive: _Derivation) -> cached_property:
+    """A table of the lake. It is derived only if it is not stored."""
+    return _contained_in(derive.__name__)(derive)
 
 
 class Tables:
-    """Gives ``tables[name]``: read if the table is stored, else derived from what is."""
+    """The tables as attributes: read where they are stored, otherwise derived from what is.
+
+    So the same report runs on a refreshed lake, where it scans one mart, and on the source tables,
+    where it joins only what it needs.
+    """
 
     def __init__(self, stored: Mapping[str, TableSource]):
         self._stored = stored
-        self._known: dict[str, DataFrame] = {}
 
     @classmethod
-    def at(cls, spark: SparkSession, data_dir: str) -> "Tables":
+    def at(cls, spark: SparkSession, data_dir: str) -> Self:
         """The tables of a folder that is either a refreshed lake or holds the source tables."""
         lake = Lake.at(spark, data_dir)
         if storage.exists(spark, lake.gold.folder):
@@ -113,42 +71,275 @@ class Tables:
         return cls.from_folder(spark, data_dir)
 
     @classmethod
-    def from_raw(cls, raw: TableSource) -> "Tables":
+    def from_raw(cls, raw: TableSource) -> Self:
         """Derive everything from the source tables."""
         return cls(dict.fromkeys(SCHEMAS, raw))
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, source_dir: str) -> "Tables":
+    def from_folder(cls, spark: SparkSession, source_dir: str) -> Self:
         """Derive everything from the source tables in a folder of Parquet files."""
         return cls.from_raw(ParquetFolder(spark, source_dir))
 
     @classmethod
-    def from_silver(cls, silver: TableSource) -> "Tables":
+    def from_silver(cls, silver: TableSource) -> Self:
         """Derive the marts from a stored silver layer."""
         return cls(dict.fromkeys(SILVER_TABLES + SILVER_HELPERS, silver))
 
     @classmethod
-    def from_lake(cls, lake: Lake) -> "Tables":
+    def from_lake(cls, lake: Lake) -> Self:
         """Read every table that a refreshed lake holds."""
         return cls(
-            dict.fromkeys(SOURCE_TABLES, lake.bronze)
+            dict.fromkeys(SCHEMAS, lake.bronze)
             | dict.fromkeys(SILVER_TABLES + SILVER_HELPERS, lake.silver)
             | dict.fromkeys(GOLD_TABLES, lake.gold)
         )
 
+    @classmethod
+    def names(cls) -> list[str]:
+        """The names of all tables and views."""
+        return [name for name, value in vars(cls).items() if isinstance(value, cached_property)]
+
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._known:
-            self._known[name] = self._make(name)
-        return self._known[name]
-
-    def each(self, *names: str) -> list[DataFrame]:
-        """Several tables, in the order named."""
-        return [self[name] for name in names]
-
-    def _make(self, name: str) -> DataFrame:
-        if name in self._stored:
-            return self._stored[name].read(name)
-        recipe = RECIPES[name]
-        if recipe.part_of in self._stored:
-            return self[recipe.part_of]
-        return recipe.build(*self.each(*recipe.inputs))
+        return getattr(self, name)
+
+    def named(self, names: Iterable[str]) -> dict[str, DataFrame]:
+        """Several tables by name."""
+        return {name: self[name] for name in names}
+
+    def is_stored(self, name: str) -> bool:
+        """Whether a table can be read rather than derived."""
+        return name in self._stored
+
+    def read(self, name: str) -> DataFrame:
+        """A stored table."""
+        return self._stored[name].read(name)
+
+    # Source tables
+
+    geolocation = _raw("geolocation")
+    category_translation = _raw("category_translation")
+    customers = _raw("customers")
+    sellers = _raw("sellers")
+    products = _raw("products")
+    shop_orders = _raw("shop_orders")
+    order_items = _raw("order_items")
+    order_payments = _raw("order_payments")
+    order_reviews = _raw("order_reviews")
+    order_updates = _raw("order_updates")
+
+    # Dimensions
+
+    @_storable
+    def customer_addresses(self) -> DataFrame:
+        """One row per ``customer_id``."""
+        return dimensions.customer_addresses(self.customers)
+
+    @_storable
+    def dim_customers(self) -> DataFrame:
+        """One row per person."""
+        return dimensions.dim_customers(self.customers)
+
+    @_storable
+    def dim_sellers(self) -> DataFrame:
+        """One row per seller."""
+        return dimensions.dim_sellers(self.sellers)
+
+    @_storable
+    def dim_products(self) -> DataFrame:
+        """One row per product."""
+        return dimensions.dim_products(self.products, self.category_translation)
+
+    @cached_property
+    def product_median_imputation(self) -> DataFrame:
+        """One row per product, with its category's medians for missing measures."""
+        return dimensions.median_filled_products(self.products)
+
+    @_storable
+    def dim_geolocation(self) -> DataFrame:
+        """One row per postal prefix and state."""
+        return dimensions.dim_geolocation(self.geolocation)
+
+    @_storable
+    def zip_points(self) -> DataFrame:
+        """One row per postal prefix."""
+        return dimensions.zip_points(self.geolocation)
+
+    @cached_property
+    def dim_calendar(self) -> DataFrame:
+        """One row per day."""
+        return dimensions.dim_calendar(self.shop_orders)
+
+    # Facts
+
+    @_storable
+    def fact_orders(self) -> DataFrame:
+        """One row per order."""
+        return facts.fact_orders(
+            self.shop_orders, self.order_items, self.order_payments, self.order_reviews
+        )
+
+    @_storable
+    def fact_order_items(self) -> DataFrame:
+        """One row per unit sold."""
+        return facts.fact_order_items(self.order_items)
+
+    @_storable
+    def fact_reviews(self) -> DataFrame:
+        """One row per review."""
+        return facts.fact_reviews(self.order_reviews)
+
+    @cached_property
+    def order_status_history(self) -> DataFrame:
+        """One row per order and period in a status."""
+        return history.status_history(self.order_updates)
+
+    @cached_property
+    def customer_address_history(self) -> DataFrame:
+        """One row per person and period at a postal prefix."""
+        return history.address_history(self.timed_orders, self.customer_addresses)
+
+    # Marts
+
+    @_storable
+    def mart_sales(self) -> DataFrame:
+        """One row per month, customer state and city, category and status."""
+        return sales.mart_sales(
+            self.fact_orders, self.fact_order_items, self.customer_addresses, self.dim_products
+        )
+
+    @cached_property
+    def mart_sales_fanout(self) -> DataFrame:
+        """The rows of ``mart_sales`` by the legacy formulas."""
+        return sales.mart_sales_fanout(
+            self.fact_orders, self.fact_order_items, self.customer_addresses, self.dim_products
+        )
+
+    @_storable
+    def mart_delivery(self) -> DataFrame:
+        """One row per delivered order."""
+        return delivery.mart_delivery(
+            self.fact_orders,
+            self.fact_order_items,
+            self.customer_addresses,
+            self.dim_sellers,
+            self.zip_points,
+        )
+
+    @_storable
+    def mart_satisfaction(self) -> DataFrame:
+        """One row per review."""
+        return satisfaction.mart_satisfaction(
+            self.fact_reviews,
+            self.fact_orders,
+            self.fact_order_items,
+            self.customer_addresses,
+            self.dim_products,
+            keys_from=self._stored_reviews,
+        )
+
+    @_storable
+    def mart_seller_performance(self) -> DataFrame:
+        """One row per seller and month."""
+        return seller_performance.mart_seller_performance(
+            self.fact_order_items, self.timed_orders, self.fact_reviews, self.dim_sellers
+        )
+
+    @cached_property
+    def mart_seller_performance_fanout(self) -> DataFrame:
+        """The rows of ``mart_seller_performance`` by the legacy formulas."""
+        return seller_performance.mart_seller_performance_fanout(
+            self.fact_order_items, self.timed_orders, self.fact_reviews, self.dim_sellers
+        )
+
+    # Narrower views, which spare a report the joins that it has no use for
+
+    @_contained_in("fact_orders")
+    def timed_orders(self) -> DataFrame:
+        """Orders with their durations, without their totals."""
+        return facts.timed_orders(self.shop_orders)
+
+    @cached_property
+    def sales_orders(self) -> DataFrame:
+        """The orders that count as sales."""
+        return facts.sales_orders(self.timed_orders)
+
+    @cached_property
+    def person_orders(self) -> DataFrame:
+        """The sales orders of known persons."""
+        return enrich.person_orders(self.sales_orders, self.customer_addresses)
+
+    @_contained_in("mart_sales")
+    def sales_gmv(self) -> DataFrame:
+        """Rows with a purchase month whose ``total_gmv`` adds up to that of all sales."""
+        valued = enrich.with_item_sums(self.sales_orders, self.fact_order_items)
+        return valued.withColumnRenamed("gmv", "total_gmv")
+
+    @cached_property
+    def deliveries(self) -> DataFrame:
+        """The orders that were validly delivered."""
+        return facts.deliveries(self.timed_orders)
+
+    @_contained_in("mart_delivery")
+    def addressed_deliveries(self) -> DataFrame:
+        """Deliveries with their customer's address."""
+        return enrich.with_customer(self.deliveries, self.customer_addresses)
+
+    @_contained_in("mart_delivery")
+    def routed_deliveries(self) -> DataFrame:
+        """Deliveries with both addresses and their route."""
+        return delivery.routed_orders(
+            self.deliveries, self.fact_order_items, self.customer_addresses, self.dim_sellers
+        )
+
+    @cached_property
+    def located_deliveries(self) -> DataFrame:
+        """Deliveries with their seller, both addresses and both points."""
+        return delivery.located_orders(
+            self.deliveries,
+            self.fact_order_items,
+            self.customer_addresses,
+            self.dim_sellers,
+            self.zip_points,
+        )
+
+    @_contained_in("mart_satisfaction")
+    def order_ratings(self) -> DataFrame:
+        """Rated reviews with their order's month and durations."""
+        return self._ratings_with(self.timed_orders)
+
+    @_contained_in("mart_satisfaction")
+    def addressed_ratings(self) -> DataFrame:
+        """``order_ratings`` with the customer's state."""
+        return self._ratings_with(enrich.with_customer(self.timed_orders, self.customer_addresses))
+
+    @_contained_in("mart_satisfaction")
+    def seller_ratings(self) -> DataFrame:
+        """``order_ratings`` with the order's main seller."""
+        main_sellers = satisfaction.main_sellers(self.fact_order_items)
+        return self._ratings_with(self.timed_orders, main_sellers)
+
+    @_contained_in("mart_satisfaction")
+    def category_ratings(self) -> DataFrame:
+        """Rated reviews with their order's main category."""
+        return self._ratings_with(self.main_categories)
+
+    @cached_property
+    def main_categories(self) -> DataFrame:
+        """Per order with items, its main seller and category."""
+        return satisfaction.main_categories(self.fact_order_items, self.dim_products)
+
+    @_contained_in("mart_seller_performance")
+    def seller_months(self) -> DataFrame:
+        """The seller mart without the sellers' addresses."""
+        return seller_performance.seller_months(
+            self.fact_order_items, self.timed_orders, self.fact_reviews
+        )
+
+    def _ratings_with(self, *details: DataFrame) -> DataFrame:
+        rated = satisfaction.rated_reviews(self.fact_reviews)
+        return satisfaction.with_order_details(rated, *details, keys_from=self._stored_reviews)
+
+    @property
+    def _stored_reviews(self) -> DataFrame:
+        """Reviews that can be scanned for hot keys without deduplicating them first."""
+        return self.fact_reviews if self.is_stored("fact_reviews") else self.order_reviews

@@ -1,4 +1,4 @@
-"""Stacking, deduplicating and ranking rows."""
+"""Stacking, summarizing, deduplicating and ranking rows."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -12,6 +12,11 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def aggregate_to_rows(rows: DataFrame, lines: Sequence[Column]) -> DataFrame:
+    """One result row for each struct of aggregates in ``lines``, all from a single pass."""
+    return rows.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+
+
 def keep_greatest(
     rows: DataFrame, key: str, precedence: Sequence[str], leading: int = 0
 ) -> DataFrame:
@@ -37,7 +42,9 @@ def top_rows(rows: DataFrame, count: int, *order: Column) -> DataFrame:
     return rows.orderBy(*order).limit(count).select(position, "*")
 
 
-def top_rows_per_group(rows: DataFrame, group: Sequence[str], count: int, *order) -> DataFrame:
+def top_rows_per_group(
+    rows: DataFrame, group: Sequence[str], count: int, *order: Column | str
+) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in ``position``.
 
     Spark applies the rank filter in each task before the shuffle, so no task gets a whole group.

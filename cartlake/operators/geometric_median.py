@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.operators.frames import stack
-from cartlake.operators.joins import condensed, lookup
+from cartlake.operators.joins import lookup
+from cartlake.operators.skew import condensed
 from cartlake.sources.scratch import materialize_measuring
 
 RELATIVE_TOLERANCE = 0.01
@@ -36,17 +37,16 @@ def geometric_medians(points: DataFrame, key: str, x: str, y: str) -> DataFrame:
     is_open = F.col("mean_distance") > allowed
     finished = []
     for sectors in itertools.count(_SECTORS, _SECTORS):
-        offsets = lookup(points, centres, key, "inner").selectExpr(
-            key, "centre_x", "centre_y", f"{x} - centre_x AS x", f"{y} - centre_y AS y"
+        offsets = lookup(points, centres, key, "inner").withColumns(
+            {"x": F.col(x) - F.col("centre_x"), "y": F.col(y) - F.col("centre_y")}
         )
         assessed, still_open = materialize_measuring(
             _assess(offsets, key, sectors), F.count_if(is_open)
         )
         finished.append(assessed.where(~is_open))
         if not still_open:
-            return stack(finished).selectExpr(
-                key, "point_count", f"centre_x AS {x}", f"centre_y AS {y}", "mean_distance"
-            )
+            found = stack(finished).withColumnsRenamed({"centre_x": x, "centre_y": y})
+            return found.select(key, "point_count", x, y, "mean_distance")
         centres = assessed.where(is_open).selectExpr(
             key, "centre_x + step.x AS centre_x", "centre_y + step.y AS centre_y"
         )
@@ -56,18 +56,20 @@ def _assess(offsets: DataFrame, key: str, sectors: int) -> DataFrame:
     """Per group: the exact mean distance from its centre, and the solver's ``step``."""
     width = 2 * math.pi / sectors
     group = [key, "centre_x", "centre_y"]
-    cells = offsets.groupBy(
-        *group,
-        F.expr(f"floor(ln(hypot(x, y) + {ABSOLUTE_TOLERANCE}) / {width}) AS ring"),
-        F.expr(f"floor(atan2(y, x) / {width}) AS sector"),
-    ).agg(
-        F.expr("struct(count(*) n, avg(x) x, avg(y) y, var_pop(x) + var_pop(y) spread) AS cell"),
-        F.expr("sum(hypot(x, y)) AS distance"),
+    distance = F.hypot("x", "y")
+    ring = F.floor(F.ln(distance + ABSOLUTE_TOLERANCE) / width)
+    sector = F.floor(F.atan2("y", "x") / width)
+    cells = offsets.groupBy(*group, ring, sector).agg(
+        F.count("*").alias("points"),
+        F.avg("x").alias("x"),
+        F.avg("y").alias("y"),
+        (F.var_pop("x") + F.var_pop("y")).alias("spread"),
+        F.sum(distance).alias("distance"),
     )
     groups = cells.groupBy(*group).agg(
-        F.sum("cell.n").alias("point_count"),
-        F.expr("sum(distance) / sum(cell.n) AS mean_distance"),
-        F.collect_list("cell").alias("cells"),
+        F.sum("points").alias("point_count"),
+        (F.sum("distance") / F.sum("points")).alias("mean_distance"),
+        F.collect_list(F.struct("points", "x", "y", "spread")).alias("cells"),
     )
     return groups.withColumn("step", _weiszfeld("cells")).drop("cells")
 
@@ -93,6 +95,7 @@ def _weiszfeld(cells_column: str) -> Column:
         def total(per_cell: np.ndarray) -> np.ndarray:
             return np.add.reduceat(per_cell, sizes.cumsum() - sizes)
 
+        # All groups of the batch are solved at once, with places as complex numbers.
         place, weight = x + 1j * y, count / total(count).repeat(sizes)
         mean, cost = total(weight * place), total(weight * abs(place))
         centre, bound = np.zeros_like(mean), np.zeros_like(cost)
@@ -110,6 +113,7 @@ def _weiszfeld(cells_column: str) -> Column:
             if not moving.any():
                 break
             if not moving.all():
+                # Groups that have settled leave the arrays, so that a slow one costs little.
                 kept = moving.repeat(sizes)
                 place, weight, spread = place[kept], weight[kept], spread[kept]
                 active, sizes, cost = active[moving], sizes[moving], cost[moving]

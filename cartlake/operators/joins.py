@@ -3,59 +3,33 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.operators.sketches import frequent_values
-from cartlake.sources.scratch import materialize
+from cartlake.operators.skew import hot_key_test, is_small, shuffle_partitions
 
 _SALT = "_salt"
 
-# A key is hot if it would fill a shuffle partition alone, but the share is held within these
-# bounds. The lower one keeps the list of hot keys to 1,250; lesser skew is left to AQE.
-_LEAST_HOT_SHARE = 0.001
-_GREATEST_HOT_SHARE = 0.1
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether all the files behind ``rows`` together fit ``spark.sql.autoBroadcastJoinThreshold``.
-
-    That bounds rows made by filters, aggregates and lookups. Spark's own estimate does not: it
-    multiplies the sizes of joined tables.
-    """
-    room = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(inputs.apply(i).stats().sizeInBytes()) for i in range(inputs.size())) <= room
-
-
-def condensed(summary: DataFrame) -> DataFrame:
-    """Write out a summary of large input, so that ``lookup`` goes by its real size."""
-    return summary if is_small(summary) else materialize(summary)
-
 
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,
     key: str,
     how: str = "left",
-    hot_in: DataFrame | None = None,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join facts to a dimension that has each ``key`` once. ``how`` is left, inner, semi or anti.
 
-    A dimension that is checked to be small is broadcast. Otherwise one pass over the key column
-    finds the hot keys, whose facts are spread over all partitions, each with a copy of the one
-    dimension row. Where ``facts`` is costly to compute, ``hot_in`` names the table that its keys
-    come from, and that is scanned instead.
+    A dimension that is checked to be small is broadcast. Otherwise both sides are shuffled, and the
+    facts of a hot key are spread over all partitions, each with a copy of its one dimension row.
     """
     if is_small(dimension):
         return facts.join(F.broadcast(dimension), key, how)
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keyed = facts if hot_in is None else hot_in
-    hot_hashes = [] if is_small(facts) else _hot_hashes(keyed, key, partitions)
-    if not hot_hashes:
+    is_hot = hot_key_test(facts, key, keys_from)
+    if is_hot is None:
         return facts.join(dimension, key, how)
 
     # The salt is the row's input partition, so a task that is run again repeats it exactly.
-    is_hot = F.xxhash64(key).isin(hot_hashes)
-    own_salt = F.when(is_hot, F.spark_partition_id() % partitions).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, partitions - 1).otherwise(0)))
+    salts = shuffle_partitions(facts)
+    own_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     return (
         facts.withColumn(_SALT, own_salt)
         .join(dimension.withColumn(_SALT, every_salt), [key, _SALT], how)
@@ -68,7 +42,9 @@ def matching(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return lookup(rows, wanted.select(key).distinct(), key, "semi")
 
 
-def _hot_hashes(rows: DataFrame, key: str, partitions: int) -> list[int]:
-    """Hashes stand for the keys, so that null and keys of any type can be listed."""
-    share = min(max(1 / partitions, _LEAST_HOT_SHARE), _GREATEST_HOT_SHARE)
-    return [row.value for row in frequent_values(rows, F.xxhash64(key), share).collect()]
+def narrowed_to(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """A large table cut down, while it is scanned, to the keys of a small batch it will join.
+
+    Where that would take a shuffle of its own, the table is left whole for the join to filter.
+    """
+    return matching(rows, batch, key) if is_small(batch) and not is_small(rows) else rows

@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlake.functions.measures import weighted_mean, weighted_sum
 from cartlake.sources.scratch import materialize_measuring
 
 Point = tuple[float, float]
@@ -46,32 +47,41 @@ def _moved(before: list[Point], after: list[Point]) -> float:
 
 
 def _assign(points: DataFrame, hubs: list[Point]) -> DataFrame:
-    candidates = ", ".join(
-        f"(pow(x - {x!r}D, 2) + pow(y - {y!r}D, 2) AS squared_distance,"
-        f" {number} AS cluster, {x!r}D AS hub_x, {y!r}D AS hub_y)"
-        for number, (x, y) in enumerate(hubs)
-    )
-    return points.selectExpr("*", f"inline(array(array_min(array({candidates}))))")
+    """Add each row's nearest hub and the ``squared_distance`` to it."""
+    candidates = [
+        F.struct(
+            ((F.col("x") - x) ** 2 + (F.col("y") - y) ** 2).alias("squared_distance"),
+            F.lit(cluster).alias("cluster"),
+            F.lit(x).alias("hub_x"),
+            F.lit(y).alias("hub_y"),
+        )
+        for cluster, (x, y) in enumerate(hubs)
+    ]
+    nearest = F.array_min(F.array(*candidates))
+    return points.withColumn("nearest", nearest).select(*points.columns, "nearest.*")
 
 
 def _describe(assigned: DataFrame) -> DataFrame:
+    """One row per cluster: its mean, its error, and whether and where it could be split."""
+    x, y, distance = F.col("x"), F.col("y"), F.col("squared_distance")
     return assigned.groupBy("cluster").agg(
-        F.expr("(sum(weight * x) / sum(weight), sum(weight * y) / sum(weight)) AS mean"),
-        F.expr("sum(weight * squared_distance) AS error"),
-        F.expr("min(x) < max(x) OR min(y) < max(y) AS is_divisible"),
-        F.expr("max_by((x, y), (squared_distance, x, y)) AS farthest"),
+        F.array(weighted_mean(x, "weight"), weighted_mean(y, "weight")).alias("mean"),
+        weighted_sum(distance, "weight").alias("error"),
+        ((F.min(x) < F.max(x)) | (F.min(y) < F.max(y))).alias("is_divisible"),
+        F.max_by(F.array(x, y), F.struct(distance, x, y)).alias("farthest"),
     )
 
 
 def _seeds(points: DataFrame, clusters: int, cell_size: float) -> list[Point]:
-    """The best of several k-means++ runs on the grid, which has at most 66 x 66 cells."""
+    """The best of several k-means++ runs on the grid, which has at most 66 x 66 cells.
+
+    Places are complex numbers here, so that a distance is the absolute value of a difference.
+    """
     cells = points.groupBy(F.floor(F.col("x") / cell_size), F.floor(F.col("y") / cell_size)).agg(
-        F.expr("sum(weight * x) / sum(weight)"),
-        F.expr("sum(weight * y) / sum(weight)"),
-        F.sum("weight"),
+        weighted_mean("x", "weight"), weighted_mean("y", "weight"), F.sum("weight")
     )
-    grid = np.array(sorted(cells.collect()))
-    places, weights = grid[:, 2] + 1j * grid[:, 3], grid[:, 4]
+    *_, x, y, weights = np.array(sorted(cells.collect())).T
+    places = x + 1j * y
     random = np.random.default_rng(0)
 
     def errors(hubs: np.ndarray) -> np.ndarray:

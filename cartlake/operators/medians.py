@@ -1,8 +1,8 @@
-"""Exact medians of groups that are too large for one task.
+"""Exact medians of groups of any size.
 
-Spark's ``median`` holds all distinct values of a group in memory. But clamping values to any
-interval that contains the middle ones leaves the median as it is. So histogram passes first narrow
-such an interval for every large group, until few values remain inside it.
+Spark's ``median`` holds all distinct values of a group in memory. But given a span that contains
+the middle values, those outside it only need to be counted. So histogram passes first narrow such a
+span for every large group, until few enough values remain inside it to be sorted.
 """
 
 import sys
@@ -22,68 +22,115 @@ _BINS = 4_096
 def exact_medians(
     rows: DataFrame, key: str, columns: Sequence[str], values_per_group: int = VALUES_PER_GROUP
 ) -> DataFrame:
-    """The median of each double column per ``key``, for keys with any value. Null is a key.
+    """The median of each double column per ``key``, null where it has no value. Null is a key.
 
-    No task holds more than ``values_per_group`` distinct values of a group, plus the two bounds.
+    No task holds more than ``values_per_group`` values of a group and column.
     """
-    values = (
-        rows.unpivot(key, list(columns), "column", "value")
-        .where("value IS NOT NULL")
-        .select(F.struct(key, "column").alias("series"), "value")
-    )
-    is_wide = (F.col("inside") > values_per_group) & (_half("high") > _half("low"))
-    spans = values.groupBy("series").agg(*_span()).where(is_wide)
-    spans, wide_count = materialize_measuring(spans, F.count("*"))
-
-    narrow = []
-    while wide_count:
-        narrowed = _narrow(values, spans.where(is_wide))
-        spans, wide_count = materialize_measuring(narrowed, F.count_if(is_wide))
-        narrow.append(spans.where(~is_wide))
-    if narrow:
-        clamped = F.least(F.greatest("value", "low"), "high")
-        values = lookup(values, stack(narrow), "series").withColumn("value", clamped)
-
-    medians = values.groupBy("series").agg(F.median("value").alias("median"))
-    return medians.groupBy(F.col("series")[key].alias(key)).agg(
-        *[
-            F.max(F.when(F.col("series.column") == name, F.col("median"))).alias(name)
-            for name in columns
-        ]
+    # Boxed in a struct, a null key can be joined like any other.
+    rows = rows.select(key, F.struct(key).alias("group"), *columns)
+    spans = _middle_spans(rows, key, columns, values_per_group)
+    if spans is None:
+        spanned = rows.withColumn("spans", F.lit(None).cast("map<string, array<double>>"))
+    else:
+        spanned = lookup(rows, _by_group(spans), "group")
+    digests = spanned.groupBy(key).agg(*[_digest(name).alias(name) for name in columns])
+    return digests.withColumns({name: _median(F.col(name)) for name in columns})
+
+
+def _digest(column: str) -> Column:
+    """Aggregate: the span, the sorted values inside it, and how many there are below and in all."""
+    value, span = F.col(column), F.col("spans")[column]
+    is_inside = span.isNull() | ((span[0] < value) & (value < span[1]))
+    return F.struct(
+        F.min(span[0]).alias("low"),
+        F.max(span[1]).alias("high"),
+        F.sort_array(F.collect_list(F.when(is_inside, value))).alias("inside"),
+        F.count_if(value <= span[0]).alias("below"),
+        F.count(value).alias("count"),
     )
 
 
-def _span() -> list[Column]:
-    return [F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("inside")]
-
+def _median(digest: Column) -> Column:
+    def value_at(rank: Column) -> Column:
+        place = F.floor(rank) - digest["below"]
+        return (
+            F.when(place < 0, digest["low"])
+            .when(place < F.size(digest["inside"]), digest["inside"][place])
+            .otherwise(digest["high"])
+        )
+
+    return value_at((digest["count"] - 1) / 2) / 2 + value_at(digest["count"] / 2) / 2
+
+
+def _middle_spans(
+    rows: DataFrame, key: str, columns: Sequence[str], values_per_group: int
+) -> DataFrame | None:
+    """A narrow span, ``low`` to ``high``, per large group and column; None if none is large."""
+    extents = [F.struct(F.lit(name).alias("column"), *_extent(name)) for name in columns]
+    spans, unfinished = materialize_measuring(
+        rows.groupBy(key)
+        .agg(F.array(*extents).alias("extents"))
+        .select(F.struct(key).alias("group"), F.inline("extents"))
+        .where(F.col("inside") > values_per_group),
+        F.count("*"),
+    )
+    if not unfinished:
+        return None
 
-def _half(column: str) -> Column:
-    """Half of a value made finite, so that differences cannot overflow."""
-    return F.least(F.greatest(column, F.lit(-sys.float_info.max)), F.lit(sys.float_info.max)) / 2
+    is_wide = (F.col("inside") > values_per_group) & (_half("high") > _half("low"))
+    finished = [spans.where(~is_wide)]
+    while unfinished:
+        narrowed = _narrow(rows, spans.where(is_wide), columns)
+        spans, unfinished = materialize_measuring(narrowed, F.count_if(is_wide))
+        finished.append(spans.where(~is_wide))
+    return stack(finished)
 
 
-def _narrow(values: DataFrame, spans: DataFrame) -> DataFrame:
+def _narrow(rows: DataFrame, spans: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Shrink each span to the histogram bin of the middle values, or to the gap between two."""
+    span = F.col("spans")[F.col("column")]
+    values = (
+        lookup(rows, _by_group(spans), "group", "inner")
+        .unpivot(["group", "spans"], list(columns), "column", "value")
+        .withColumns({"low": span[0], "high": span[1]})
+        .where("value IS NOT NULL AND low IS NOT NULL")
+    )
     position = (_half("value") - _half("low")) / (_half("high") - _half("low"))
     bin_number = (
         F.when(F.col("value") < F.col("low"), -1)
         .when(F.col("value") > F.col("high"), _BINS + 1)
         .otherwise(F.floor(position * _BINS))
     )
-    bins = (
-        lookup(values, spans, "series", "inner")
-        .groupBy("series", bin_number.alias("bin"))
-        .agg(*_span())
-    )
-    series = Window.partitionBy("series")
+    bins = values.groupBy("group", "column", bin_number.alias("bin")).agg(*_extent("value"))
+
+    all_bins = Window.partitionBy("group", "column")
     middle_bins = bins.withColumns(
         {
-            "through": F.sum("inside").over(series.orderBy("bin")),
-            "total": F.sum("inside").over(series),
+            "through": F.sum("inside").over(all_bins.orderBy("bin")),
+            "total": F.sum("inside").over(all_bins),
         }
     ).where("2 * through >= total AND 2 * (through - inside) <= total")
-    return middle_bins.groupBy("series").agg(
+    return middle_bins.groupBy("group", "column").agg(
         F.least(F.max("low"), F.min("high")).alias("low"),
         F.greatest(F.max("low"), F.min("high")).alias("high"),
         F.when(F.count("*") == 1, F.sum("inside")).otherwise(0).alias("inside"),
     )
+
+
+def _extent(column: str) -> list[Column]:
+    return [
+        F.min(column).alias("low"),
+        F.max(column).alias("high"),
+        F.count(column).alias("inside"),
+    ]
+
+
+def _by_group(spans: DataFrame) -> DataFrame:
+    """One row per group, whose ``spans`` maps a column's name to its low and high."""
+    entries = F.collect_list(F.struct("column", F.array("low", "high")))
+    return spans.groupBy("group").agg(F.map_from_entries(entries).alias("spans"))
+
+
+def _half(column: str) -> Column:
+    """Half of a value made finite, so that differences cannot overflow."""
+    return F.least(F.greatest(column, F.lit(-sys.float_info.max)), F.lit(sys.float_info.max)) / 2

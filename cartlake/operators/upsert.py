@@ -28,4 +28,4 @@ def upsert(
     partitions = [value for (value,) in touched.distinct().collect()]
     if partitions:
         candidates = table.read(partitions).unionByName(changes)
-        table.replace(partitions, keep_greatest(candidates, key, precedence))
+        table.rewrite(partitions, keep_greatest(candidates, key, precedence))

@@ -1,9 +1,11 @@
 """Storing the figures of the dashboard's pages and of the quality checks after a daily run."""
 
+from cartlake.model.tables import Tables
 from cartlake.plans.outcomes import Outcome, store_each
 from cartlake.quality import queries as quality
 from cartlake.reports import queries as reports
-from cartlake.sources.lake import Lake
+from cartlake.session import overridden
+from cartlake.sources.lake import FORMAT_SETTING, Lake
 
 PAGES = {
     "overview": (reports.kpi_overview, reports.gmv_monthly_trend, reports.monthly_scorecard),
@@ -23,6 +25,9 @@ PAGES = {
     ),
 }
 
+# Tables that all pages share for filtering.
+SHARED_TABLES = ("dim_calendar",)
+
 
 def build_dashboard(lake: Lake) -> list[Outcome]:
     """Compute every page's reports from the stored lake, as tables ``dashboard_<report>``."""
@@ -30,6 +35,11 @@ def build_dashboard(lake: Lake) -> list[Outcome]:
     by_name = {report.__name__: report for page in PAGES.values() for report in page}
 
     def store(name: str) -> int:
-        return layer.replace(name, layer.stamped(by_name[name](lake.spark, lake.folder)))
+        if name in SHARED_TABLES:
+            rows = Tables.from_lake(lake)[name]
+        else:
+            rows = by_name[name](lake.spark, lake.folder)
+        return layer.replace(name, layer.stamped(rows))
 
-    return store_each(layer, list(by_name), store)
+    with overridden(lake.spark, {FORMAT_SETTING: lake.format}):
+        return store_each(layer, [*by_name, *SHARED_TABLES], store)

@@ -8,18 +8,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartlake.functions.times import wall_clock, year_month
-from cartlake.model import facts, marts
+from cartlake.model import facts
+from cartlake.model.columns import MONTH, PURCHASED
 from cartlake.model.history import VERSION_ORDER, newest_versions
+from cartlake.model.marts.sales import mart_sales
 from cartlake.model.tables import Tables
-from cartlake.operators.joins import matching
+from cartlake.operators.frames import stack
+from cartlake.operators.joins import matching, narrowed_to
 from cartlake.operators.upsert import upsert
 from cartlake.sources import storage
-from cartlake.sources.partitioned import HighWaterMark, PartitionedTable, in_partitions
+from cartlake.sources.partitioned import HighWaterMark, PartitionedTable, Partitions, in_partitions
 from cartlake.sources.schemas import SHOP_ORDERS
 from cartlake.sources.scratch import materialize
 
-MONTH = "order_year_month"
-
 
 @dataclass(frozen=True)
 class CurrentOrders:
@@ -62,6 +63,8 @@ class CurrentOrders:
             fresh = fresh.where(F.col("extracted_at") <= wall_clock(cut_off))
         (reached,) = fresh.agg(F.max("extracted_at")).first()
         if reached is not None:
+            # Whatever is extracted while the merge runs is left to the next one.
+            fresh = fresh.where(F.col("extracted_at") <= wall_clock(reached))
             upsert(self._table, self._storable(fresh), "order_id", VERSION_ORDER)
             self.mark.advance(reached)
 
@@ -81,7 +84,7 @@ class CurrentOrders:
 
     @staticmethod
     def _storable(versions: DataFrame) -> DataFrame:
-        month = year_month(facts.PURCHASED).alias(MONTH)
+        month = year_month(PURCHASED).alias(MONTH)
         return versions.select(*SHOP_ORDERS.columns, "update_id", "updated_at", month)
 
 
@@ -103,29 +106,34 @@ def refresh_sales_months(
     ``tables`` is the snapshot that the mart was built from, ``updates`` the feed since then. Any
     month that a version names is rebuilt, as an earlier refresh may have put the order there.
     """
-    orders = tables["shop_orders"]
-    month = year_month(facts.PURCHASED).alias(MONTH)
-    named = matching(orders, updates, "order_id").select(month).union(updates.select(month))
+    month = year_month(PURCHASED).alias(MONTH)
+    before = matching(tables.shop_orders, updates, "order_id")
+    named = before.select(month).union(updates.select(month))
     months = [value for (value,) in named.distinct().collect()]
-    stored.recover()
-    if not months:
-        return months
+    if months:
+        orders = _orders_of(months, tables.shop_orders, updates)
+        stored.replace(months, _sales_of(orders, tables))
+    return months
 
+
+def _orders_of(months: Partitions, orders: DataFrame, updates: DataFrame) -> DataFrame:
+    """The unchanged orders of the months, and the newest version of each changed one."""
     unchanged = (
-        orders.select("*", month)
+        orders.withColumn(MONTH, year_month(PURCHASED))
         .where(in_partitions(MONTH, months))
         .join(updates.select("order_id").distinct(), "order_id", "anti")
     )
-    current = unchanged.select(SHOP_ORDERS.columns).union(
-        newest_versions(updates).select(SHOP_ORDERS.columns)
-    )
-    sold = facts.sales_orders(facts.timed_orders(current))
+    return stack([unchanged, newest_versions(updates)]).select(SHOP_ORDERS.columns)
+
+
+def _sales_of(orders: DataFrame, tables: Tables) -> DataFrame:
+    """The sales mart over some raw orders. Other orders' details are dropped before any work."""
+    sold = facts.sales_orders(facts.timed_orders(orders))
     sold = materialize(sold.select("order_id", "customer_id", "order_status", MONTH))
-    payments = facts.payment_totals(matching(tables["order_payments"], sold, "order_id"))
-    rebuilt = marts.mart_sales(
+    payments = facts.payment_totals(narrowed_to(tables.order_payments, sold, "order_id"))
+    return mart_sales(
         sold.join(payments, "order_id", "left"),
-        matching(tables["fact_order_items"], sold, "order_id"),
-        *tables.each("customer_addresses", "dim_products"),
+        narrowed_to(tables.fact_order_items, sold, "order_id"),
+        narrowed_to(tables.customer_addresses, sold, "customer_id"),
+        tables.dim_products,
     )
-    stored.replace(months, rebuilt)
-    return months

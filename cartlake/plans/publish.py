@@ -1,11 +1,33 @@
-"""Offering the marts to consumers without giving them the lake."""
+"""Checking the marts, and offering them to consumers without giving them the lake."""
 
-from cartlake.model.tables import GOLD_TABLES
-from cartlake.sources.lake import Layer
+import logging
+
+from cartlake.model.tables import GOLD_TABLES, Tables
+from cartlake.quality.audit import control_totals
+from cartlake.sources.lake import Lake, Layer
+
+log = logging.getLogger(__name__)
 
 CONSUMER_SCHEMA = "analytics"
 
 
+class AuditFailed(RuntimeError):
+    """A mart repeats its key or disagrees with the facts."""
+
+
+def audit_marts(lake: Lake) -> None:
+    """Raise ``AuditFailed`` unless all control totals of the stored marts are as expected."""
+    tables = Tables.from_lake(lake)
+    controls = control_totals(tables.named(GOLD_TABLES), tables.fact_orders, tables.fact_reviews)
+    faults = [
+        f"{control.mart}.{control.control} is {control.found}, not {control.expected}"
+        for control in controls.where("NOT passed").collect()
+    ]
+    if faults:
+        raise AuditFailed("; ".join(sorted(faults)))
+    log.info("all marts agree with the facts")
+
+
 def publish(gold: Layer, schema: str = CONSUMER_SCHEMA) -> list[str]:
     """Expose each mart as the view ``<schema>.<mart>`` and return those names.
 

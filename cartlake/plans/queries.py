@@ -70,7 +70,7 @@ def products_schema_overwrite(
     products = ParquetFolder(spark, source_dir).read("products")
     staging.replace("products", products)
     staging.replace("products", respelt_products(products))
-    return spark.table(staging.catalog_name("products"))
+    return staging.read_registered("products")
 
 
 def orders_incremental_upsert(
@@ -90,6 +90,6 @@ def mart_sales_incremental(
     """Store the sales mart by month, then rebuild only the months that the change feed affects."""
     tables = Tables.from_folder(spark, source_dir)
     folder = Lake.at(spark, lake_dir).live.path("mart_sales")
-    stored = incremental.sales_by_month(tables["mart_sales"], folder)
-    incremental.refresh_sales_months(stored, tables, tables["order_updates"])
+    stored = incremental.sales_by_month(tables.mart_sales, folder)
+    incremental.refresh_sales_months(stored, tables, tables.order_updates)
     return stored.read()

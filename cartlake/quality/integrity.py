@@ -1,17 +1,21 @@
 """Keys, relationships, dates and coordinates that cannot be right. The lake enforces none."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions.geo import great_circle_km
+from cartlake.functions.measures import total
 from cartlake.functions.text import clean_label, clean_zip
 from cartlake.functions.times import HOUR, elapsed
-from cartlake.model.facts import APPROVED, PURCHASED, RECEIVED, SHIPPED
-from cartlake.operators.frames import stack
-from cartlake.operators.joins import condensed, lookup
+from cartlake.model.columns import APPROVED, PURCHASED, RECEIVED, SHIPPED
+from cartlake.operators.frames import aggregate_to_rows, stack
+from cartlake.operators.joins import lookup
 from cartlake.operators.medians import exact_medians
+from cartlake.operators.skew import condensed
 from cartlake.sources.schemas import SCHEMAS, SOURCE_TABLES
 
 OUTLIER_KM = 50
@@ -53,19 +57,20 @@ def key_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
 def _key_report(table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     # Rows are compared by a 64-bit hash, so that long texts are not shuffled. The hash skips nulls,
     # so whether each column is null is hashed too.
-    content = "xxhash64({})".format(", ".join(f"{name}, {name} IS NULL" for name in rows.columns))
-    keys = rows.groupBy(*key).agg(
-        F.expr(" AND ".join(f"{name} IS NOT NULL" for name in key) + " AS complete"),
-        F.expr("count(*) AS copies"),
-        F.expr(f"min({content}) <> max({content}) AS conflicting"),
+    content = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+    keys = (
+        rows.select(*key, content.alias("content"))
+        .groupBy(*key)
+        .agg(F.count("*").alias("copies"), (F.min("content") < F.max("content")).alias("differ"))
     )
-    return keys.selectExpr(
-        f"'{table}' AS table_name",
-        "coalesce(sum(copies), 0) AS row_count",
-        "coalesce(sum(if(complete, 0, copies)), 0) AS null_key_rows",
-        "count_if(complete AND copies > 1) AS repeated_keys",
-        "coalesce(sum(if(complete, copies - 1, 0)), 0) AS surplus_rows",
-        "count_if(complete AND conflicting) AS conflicting_keys",
+    is_complete, copies = reduce(and_, map(F.isnotnull, key)), F.col("copies")
+    return keys.agg(
+        F.lit(table).alias("table_name"),
+        total(copies).alias("row_count"),
+        total(copies, where=~is_complete).alias("null_key_rows"),
+        F.count_if(is_complete & (copies > 1)).alias("repeated_keys"),
+        total(copies - 1, where=is_complete).alias("surplus_rows"),
+        F.count_if(is_complete & F.col("differ")).alias("conflicting_keys"),
     )
 
 
@@ -87,20 +92,23 @@ def _orphans_by(
         for number, name in enumerate(names)
     )
     counts = mentions.groupBy("link").agg(
-        *[F.expr(f"count_if(side = {number}) AS {name}") for number, name in enumerate(names)]
+        *[F.count_if(F.col("side") == number).alias(name) for number, name in enumerate(names)]
     )
-    lines = ", ".join(
-        f"""(
-            '{child}' AS child_table,
-            '{parent}' AS parent_table,
-            coalesce(sum({child}), 0) AS child_rows,
-            coalesce(sum(if(link IS NULL, {child}, 0)), 0) AS null_rows,
-            coalesce(sum(if(link IS NOT NULL AND {parent} = 0, {child}, 0)), 0) AS orphan_rows,
-            count_if(link IS NOT NULL AND {parent} = 0 AND {child} > 0) AS orphan_values
-        )"""
-        for child, parent in pairs
+    return aggregate_to_rows(counts, [_orphan_line(child, parent) for child, parent in pairs])
+
+
+def _orphan_line(child: str, parent: str) -> Column:
+    """Aggregate over one row per ``link`` value, which has a column of counts for each table."""
+    is_null = F.col("link").isNull()
+    is_orphan = ~is_null & (F.col(parent) == 0) & (F.col(child) > 0)
+    return F.struct(
+        F.lit(child).alias("child_table"),
+        F.lit(parent).alias("parent_table"),
+        total(child).alias("child_rows"),
+        total(child, where=is_null).alias("null_rows"),
+        total(child, where=is_orphan).alias("orphan_rows"),
+        F.count_if(is_orphan).alias("orphan_values"),
     )
-    return counts.selectExpr(f"inline(array({lines}))")
 
 
 def _link(rows: DataFrame, column: str) -> Column:

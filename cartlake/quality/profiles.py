@@ -2,13 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.functions.measures import ratio
+from cartlake.functions.measures import ratio, total
 from cartlake.functions.text import has_text
-from cartlake.model.dimensions import CATEGORY
-from cartlake.operators.frames import stack, top_rows
+from cartlake.model.columns import CATEGORY
+from cartlake.operators.frames import aggregate_to_rows, stack, top_rows
 from cartlake.operators.sketches import distinct_sketch, frequent_values
 
 DOMINANT_SHARE = 0.005
@@ -16,8 +16,11 @@ DOMINANT_SHARE = 0.005
 
 def null_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """For each of the columns, how many rows lack a value and what percentage that is."""
-    lines = ", ".join(f"('{name}', count(*) - count({name}), count(*))" for name in columns)
-    counts = rows.selectExpr(f"inline(array({lines})) AS (column_name, null_count, total_rows)")
+    lines = [
+        F.struct(F.lit(name).alias("column_name"), _nulls(name), F.count("*").alias("total_rows"))
+        for name in columns
+    ]
+    counts = aggregate_to_rows(rows, lines)
     return counts.withColumn("null_pct", ratio(100 * F.col("null_count"), "total_rows"))
 
 
@@ -38,12 +41,13 @@ def comment_coverage(reviews: DataFrame) -> DataFrame:
 def category_coverage(products: DataFrame, category_translation: DataFrame) -> DataFrame:
     """How many product rows have no category, and how many have one without an English name."""
     categories = products.groupBy("product_category_name").agg(F.count("*").alias("products"))
-    untranslated = f"product_category_name IS NOT NULL AND {CATEGORY} IS NULL"
-    return categories.join(category_translation, "product_category_name", "left").selectExpr(
-        "coalesce(sum(products), 0) AS total_products",
-        "coalesce(sum(if(product_category_name IS NULL, products, 0)), 0) AS without_category",
-        f"coalesce(sum(if({untranslated}, products, 0)), 0) AS without_translation",
-        f"count_if({untranslated}) AS untranslated_categories",
+    is_missing = F.col("product_category_name").isNull()
+    is_untranslated = ~is_missing & F.col(CATEGORY).isNull()
+    return categories.join(category_translation, "product_category_name", "left").agg(
+        total("products").alias("total_products"),
+        total("products", where=is_missing).alias("without_category"),
+        total("products", where=is_untranslated).alias("without_translation"),
+        F.count_if(is_untranslated).alias("untranslated_categories"),
     )
 
 
@@ -53,29 +57,24 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _profile(table: str, rows: DataFrame) -> DataFrame:
-    columns = [
-        F.struct(
-            F.lit(name),
-            F.expr(f"count(*) - count(`{name}`)"),
-            F.expr(f"count_if(trim(`{name}`) = '')" if data_type == "string" else "0L"),
-            F.hll_sketch_estimate(distinct_sketch(name)),
-        )
-        for name, data_type in rows.dtypes
-    ]
-    return (
-        rows.agg(F.count("*").alias("row_count"), F.array(*columns).alias("columns"))
-        .selectExpr(
-            "row_count", "inline(columns) AS (column_name, null_count, blank_count, distinct_count)"
-        )
-        .select(
-            F.lit(table).alias("table_name"),
-            "column_name",
-            "row_count",
-            "null_count",
-            "blank_count",
-            "distinct_count",
+    table_name, row_count = F.lit(table).alias("table_name"), F.count("*").alias("row_count")
+
+    def line(column: str, data_type: str) -> Column:
+        blanks = F.count_if(F.trim(column) == "") if data_type == "string" else F.lit(0)
+        return F.struct(
+            table_name,
+            F.lit(column).alias("column_name"),
+            row_count,
+            _nulls(column),
+            blanks.cast("bigint").alias("blank_count"),
+            F.hll_sketch_estimate(distinct_sketch(column)).alias("distinct_count"),
         )
-    )
+
+    return aggregate_to_rows(rows, [line(*column) for column in rows.dtypes])
+
+
+def _nulls(column: str) -> Column:
+    return (F.count("*") - F.count(column)).alias("null_count")
 
 
 def dominant_keys(columns: Mapping[str, DataFrame], share: float = DOMINANT_SHARE) -> DataFrame:

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartlake.model.columns import APPROVED, RECEIVED, SHIPPED
 from cartlake.model.dimensions import observed_points
-from cartlake.model.facts import APPROVED, RECEIVED, SHIPPED
-from cartlake.model.tables import Tables
-from cartlake.quality import integrity, profiles, reconciliation
+from cartlake.model.tables import GOLD_TABLES, Tables
+from cartlake.quality import audit, integrity, profiles, reconciliation
 from cartlake.sources.schemas import SOURCE_TABLES
 
 # The join and grouping keys to watch for skew, each with its table.
@@ -19,30 +19,29 @@ _WATCHED_KEYS = {
 
 def order_date_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many raw orders lack an approval, carrier or delivery time."""
-    orders = Tables.at(spark, data_dir)["shop_orders"]
+    orders = Tables.at(spark, data_dir).shop_orders
     return profiles.null_counts(orders, [APPROVED, SHIPPED, RECEIVED])
 
 
 def order_status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty most frequent raw order statuses."""
-    return profiles.status_distribution(Tables.at(spark, data_dir)["shop_orders"])
+    return profiles.status_distribution(Tables.at(spark, data_dir).shop_orders)
 
 
 def reviews_without_comment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many raw reviews carry no comment."""
-    return profiles.comment_coverage(Tables.at(spark, data_dir)["order_reviews"])
+    return profiles.comment_coverage(Tables.at(spark, data_dir).order_reviews)
 
 
 def products_without_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many raw products have no category, or an untranslated one."""
     tables = Tables.at(spark, data_dir)
-    return profiles.category_coverage(*tables.each("products", "category_translation"))
+    return profiles.category_coverage(tables.products, tables.category_translation)
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, blanks and estimated distinct values of every raw column."""
-    tables = Tables.at(spark, data_dir)
-    return profiles.column_profile({name: tables[name] for name in SOURCE_TABLES})
+    return profiles.column_profile(Tables.at(spark, data_dir).named(SOURCE_TABLES))
 
 
 def approx_dominant_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,34 +52,44 @@ def approx_dominant_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null, repeated and conflicting keys in each raw table."""
-    tables = Tables.at(spark, data_dir)
-    return integrity.key_violations({name: tables[name] for name in integrity.KEYS})
+    return integrity.key_violations(Tables.at(spark, data_dir).named(integrity.KEYS))
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each relationship that the marts rely on, how many raw rows point to nothing."""
-    tables = Tables.at(spark, data_dir)
-    return integrity.orphans({name: tables[name] for name in SOURCE_TABLES})
+    return integrity.orphans(Tables.at(spark, data_dir).named(SOURCE_TABLES))
 
 
 def impossible_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders whose times cannot be true, including those the delivery mart leaves out."""
-    return integrity.impossible_dates(Tables.at(spark, data_dir)["shop_orders"])
+    return integrity.impossible_dates(Tables.at(spark, data_dir).shop_orders)
 
 
 def geolocation_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postal prefixes whose mean point is distorted by far-off coordinates."""
-    return integrity.stray_points(observed_points(Tables.at(spark, data_dir)["geolocation"]))
+    return integrity.stray_points(observed_points(Tables.at(spark, data_dir).geolocation))
 
 
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders where prices plus freight and the payments received disagree."""
-    return reconciliation.payment_findings(Tables.at(spark, data_dir)["fact_orders"])
+    tables = Tables.at(spark, data_dir)
+    return reconciliation.payment_findings(
+        tables.shop_orders, tables.order_items, tables.order_payments
+    )
 
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each month's revenue reaches the marts, and what the legacy formulas make of it."""
     tables = Tables.at(spark, data_dir)
     return reconciliation.revenue_by_stage(
-        *tables.each("fact_orders", "mart_sales", "mart_seller_performance", "mart_sales_fanout")
+        tables.fact_orders,
+        tables.mart_sales,
+        tables.mart_seller_performance,
+        tables.mart_sales_fanout,
     )
+
+
+def mart_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each mart holds its key once and its control totals agree with the facts."""
+    tables = Tables.at(spark, data_dir)
+    return audit.control_totals(tables.named(GOLD_TABLES), tables.fact_orders, tables.fact_reviews)

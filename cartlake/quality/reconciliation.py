@@ -1,35 +1,43 @@
 """Whether money adds up: between items and payments, and between raw tables and marts."""
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions.measures import MONEY, money_total
+from cartlake.model.columns import MONTH
 from cartlake.model.facts import SALES_STATUSES
 from cartlake.operators.frames import stack
 
-TOLERANCE = "0.01"
+TOLERANCE = Decimal("0.01")
+
+
+def payment_findings(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
+    """The orders that lack items or payments, or whose two totals disagree.
 
+    A missing amount counts as 0, so a total is null only if the order has no such rows at all.
+    """
+    charged = F.zeroifnull("price") + F.zeroifnull("freight_value")
+    bills = items.groupBy("order_id").agg(money_total(charged).alias("billed"))
+    receipts = payments.groupBy("order_id").agg(money_total("payment_value").alias("paid"))
 
-def payment_findings(orders: DataFrame) -> DataFrame:
-    """The rows of the order fact that lack items or payments, or whose two totals disagree."""
-    amounts = orders.selectExpr(
-        "order_id",
-        "if(total_items IS NULL, NULL, zeroifnull(total_price) + zeroifnull(total_freight)) billed",
-        "if(payment_types IS NULL, NULL, zeroifnull(total_payment_value)) paid",
+    billed, paid = F.col("billed"), F.col("paid")
+    difference = (paid - billed).cast(MONEY)
+    finding = (
+        F.when(billed.isNull() & paid.isNull(), "no_items_or_payments")
+        .when(billed.isNull(), "no_items")
+        .when(paid.isNull(), "no_payments")
+        .when(difference > TOLERANCE, "overpaid")
+        .when(difference < -TOLERANCE, "underpaid")
+    )
+    return (
+        orders.select("order_id")
+        .join(bills, "order_id", "left")
+        .join(receipts, "order_id", "left")
+        .withColumns({"difference": difference, "finding": finding})
+        .where("finding IS NOT NULL")
     )
-    return amounts.selectExpr(
-        "order_id",
-        f"cast(billed AS {MONEY}) AS billed",
-        f"cast(paid AS {MONEY}) AS paid",
-        f"cast(paid - billed AS {MONEY}) AS difference",
-        f"""CASE
-            WHEN billed IS NULL AND paid IS NULL THEN 'no_items_or_payments'
-            WHEN billed IS NULL THEN 'no_items'
-            WHEN paid IS NULL THEN 'no_payments'
-            WHEN paid - billed > {TOLERANCE} THEN 'overpaid'
-            WHEN billed - paid > {TOLERANCE} THEN 'underpaid'
-        END AS finding""",
-    ).where("finding IS NOT NULL")
 
 
 def revenue_by_stage(
@@ -40,22 +48,22 @@ def revenue_by_stage(
     A month is balanced if the sales mart holds exactly the revenue that its status filter lets
     through. ``orders`` is the order fact.
     """
-    month = "order_year_month"
     is_sale = F.col("order_status").isin(*SALES_STATUSES)
-    amounts = stack(
-        [
-            orders.select(
-                month,
-                F.col("total_price").alias("raw_revenue"),
-                F.when(is_sale, None).otherwise(F.col("total_price")).alias("excluded_revenue"),
-            ),
-            sales_mart.selectExpr(month, "total_revenue AS sales_mart_revenue"),
-            seller_mart.selectExpr(month, "total_revenue AS seller_mart_revenue"),
-            fanout_mart.selectExpr(month, "total_revenue AS fanout_revenue"),
-        ]
+    raw = orders.select(
+        MONTH,
+        F.col("total_price").alias("raw_revenue"),
+        F.when(is_sale, None).otherwise(F.col("total_price")).alias("excluded_revenue"),
     )
+    marts = {
+        "sales_mart_revenue": sales_mart,
+        "seller_mart_revenue": seller_mart,
+        "fanout_revenue": fanout_mart,
+    }
+    shown = [mart.select(MONTH, F.col("total_revenue").alias(name)) for name, mart in marts.items()]
+    amounts = stack([raw, *shown])
+    accounted_for = F.col("excluded_revenue") + F.col("sales_mart_revenue")
     return (
-        amounts.groupBy(month)
-        .agg(*[money_total(name).alias(name) for name in amounts.columns if name != month])
-        .selectExpr("*", "raw_revenue = excluded_revenue + sales_mart_revenue AS is_balanced")
+        amounts.groupBy(MONTH)
+        .agg(*[money_total(name).alias(name) for name in amounts.columns if name != MONTH])
+        .withColumn("is_balanced", F.col("raw_revenue") == accounted_for)
     )

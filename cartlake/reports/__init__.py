@@ -1,5 +1,5 @@
 """The figures behind the dashboard's pages: sales, logistics, satisfaction, sellers, customers.
 
 Windows without a partition appear here only over finished report lines: days, months, states,
-categories or classes. Rankings over products or persons use ``operators.ranges``.
+categories or classes. Rankings over products or persons use ``operators.windows``.
 """

@@ -1,25 +1,28 @@
 """Reports on buyers as persons. ``orders`` is the sales orders that have a known person."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlake.functions.measures import MONEY, money_total, ratio
+from cartlake.functions.classes import delay_bucket
+from cartlake.functions.measures import MONEY, money_total, rate, ratio
 from cartlake.functions.times import month_number
-from cartlake.model.facts import PURCHASED
-from cartlake.operators.ranges import SortedRanges
+from cartlake.model.columns import MONTH, PERSON, PURCHASED, RECEIVED
+from cartlake.model.enrich import with_item_sums
+from cartlake.model.facts import deliveries
 from cartlake.operators.sketches import distinct_sketch
-from cartlake.reports.sales import valued_orders
+from cartlake.operators.windows import SortedRanges
 from cartlake.sources.scratch import materialize_measuring
 
-MONTH = "order_year_month"
-PERSON = "customer_unique_id"
 TOP_SCORE = 5
 
 
 def cohort_retention(orders: DataFrame) -> DataFrame:
-    """How many of each month's first-time buyers order again so many months later."""
+    """How many of each month's first-time buyers order again so many months later.
+
+    Orders are first counted per person and month, so no person brings more than a row per month.
+    """
     active_months = (
-        orders.where(F.col(MONTH).isNotNull())
+        orders.dropna(subset=MONTH)
         .groupBy(PERSON, MONTH)
         .agg(F.count("*").alias("orders"))
         .withColumn("cohort_month", F.min(MONTH).over(Window.partitionBy(PERSON)))
@@ -35,6 +38,29 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
     )
 
 
+def repurchase_by_delay(orders: DataFrame) -> DataFrame:
+    """Per delay class of a person's first order, how many bought again after receiving it."""
+    first_order = F.struct(
+        PURCHASED, "order_id", "order_status", RECEIVED, "delivery_time_days", "delay_days"
+    )
+    persons = (
+        orders.dropna(subset=PURCHASED)
+        .groupBy(PERSON)
+        .agg(F.min(first_order).alias("first"), F.max(PURCHASED).alias("last_purchase"))
+        .select("first.*", "last_purchase")
+    )
+    came_back = F.col("last_purchase") > F.col(RECEIVED)
+    return (
+        deliveries(persons)
+        .groupBy(delay_bucket("delay_days").alias("delay_bucket"))
+        .agg(
+            F.count("*").alias("persons"),
+            F.count_if(came_back).alias("returning_persons"),
+            rate(came_back).alias("repurchase_rate"),
+        )
+    )
+
+
 def rfm_scores(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Each person's recency, frequency and spend, scored by the fifth of buyers they fall in.
 
@@ -42,7 +68,7 @@ def rfm_scores(orders: DataFrame, items: DataFrame) -> DataFrame:
     values score alike. Only the distinct values are sorted to find the twelve boundaries.
     """
     per_person = (
-        valued_orders(orders.where(F.col(PURCHASED).isNotNull()), items)
+        with_item_sums(orders.dropna(subset=PURCHASED), items)
         .groupBy(PERSON)
         .agg(
             F.unix_date(F.to_date(F.max(PURCHASED))).alias("last_day"),
@@ -75,15 +101,13 @@ def _boundaries(persons: DataFrame, measures: list[str], person_count: int) -> D
         .agg(F.count("*").alias("persons"))
     )
     ranked = SortedRanges.of(values, ["value"], group_by=["measure"])
-    steps = (
-        f"{TOP_SCORE} * so_far DIV {person_count}"
-        f" - {TOP_SCORE} * (so_far - persons) DIV {person_count} AS steps"
-    )
-    return (
-        ranked.with_running_sums(so_far=F.col("persons"))
-        .rows.selectExpr("measure", "value", steps)
-        .where("steps > 0")
-    )
+    counted = ranked.with_running_sums(so_far=F.col("persons")).rows
+
+    def fifths(count: Column) -> Column:
+        return F.floor(ratio(TOP_SCORE * count, F.lit(person_count)))
+
+    steps = fifths(F.col("so_far")) - fifths(F.col("so_far") - F.col("persons"))
+    return counted.select("measure", "value", steps.cast("int").alias("steps")).where("steps > 0")
 
 
 def buyer_sketches(orders: DataFrame) -> DataFrame:

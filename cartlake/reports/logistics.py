@@ -1,17 +1,29 @@
-"""Logistics reports. ``deliveries`` is the delivery mart, or rows with the columns used from it."""
+"""Logistics reports. ``deliveries`` is the validly delivered orders, from the mart or the fact."""
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.functions.classes import DELAY_BUCKETS, delay_bucket
 from cartlake.functions.geo import shipping_distance_km
-from cartlake.functions.measures import rate, share
-from cartlake.model.facts import PROMISED, PURCHASED, RECEIVED
+from cartlake.functions.measures import rate, ratio, share
+from cartlake.functions.times import DAY, elapsed
+from cartlake.model.columns import APPROVED, MONTH, PROMISED, PURCHASED, RECEIVED, SHIPPED
 from cartlake.operators.frames import top_rows
 
 BAND_KM = 100
 ROUTE_MIN_DELIVERIES = 10
 LEAD_TIME_PERCENTILES = (50, 90, 99)
+ON_TIME_TARGET_PERCENT = 90
+
+# The stages that make up a lead time, each with its start and its end.
+STAGES = {
+    "approval": (PURCHASED, APPROVED),
+    "handling": (APPROVED, SHIPPED),
+    "transit": (SHIPPED, RECEIVED),
+}
 
 # A percentile's rank is off by at most one delivery in this many.
 _PERCENTILE_ACCURACY = 2_000
@@ -19,7 +31,7 @@ _PERCENTILE_ACCURACY = 2_000
 
 def by_state_month(deliveries: DataFrame) -> DataFrame:
     """Lead time, promised time, delay and punctuality per customer state and purchase month."""
-    return deliveries.groupBy("customer_state", "order_year_month").agg(
+    return deliveries.groupBy("customer_state", MONTH).agg(
         F.count("*").alias("deliveries"),
         F.count_if(~F.col("is_on_time")).alias("late_deliveries"),
         rate("is_on_time").alias("on_time_rate"),
@@ -51,7 +63,8 @@ def worst_routes(
 ) -> DataFrame:
     """The least punctual routes between known states, among those with enough deliveries."""
     routes = (
-        deliveries.where("delay_days IS NOT NULL AND seller_state <> '' AND customer_state <> ''")
+        _between_known_states(deliveries)
+        .where("delay_days IS NOT NULL")
         .groupBy("delivery_route")
         .agg(
             F.count("*").alias("deliveries"),
@@ -65,6 +78,55 @@ def worst_routes(
     return top_rows(routes, count, *order)
 
 
+def route_promises(deliveries: DataFrame, percent: int = ON_TIME_TARGET_PERCENT) -> DataFrame:
+    """Per route, the fewest whole days within which ``percent`` of its deliveries arrived.
+
+    That is shown beside what was promised and how often it was kept. Deliveries are first counted
+    per day of lead time, so the percentile is exact without sorting a route's deliveries.
+    """
+    days = (
+        _between_known_states(deliveries)
+        .groupBy("delivery_route", F.ceil("delivery_time_days").cast("int").alias("days"))
+        .agg(
+            F.count("*").alias("deliveries"),
+            F.count("is_on_time").alias("promises"),
+            F.count_if("is_on_time").alias("promises_kept"),
+            F.sum("estimated_delivery_days").alias("promised_days"),
+        )
+    )
+    route = Window.partitionBy("delivery_route")
+    arrived = F.sum("deliveries").over(route.orderBy("days"))
+    return (
+        days.withColumn("suffices", 100 * arrived >= percent * F.sum("deliveries").over(route))
+        .groupBy("delivery_route")
+        .agg(
+            F.sum("deliveries").alias("deliveries"),
+            ratio(F.sum("promises_kept"), F.sum("promises")).alias("on_time_rate"),
+            ratio(F.sum("promised_days"), F.sum("promises")).alias("avg_promised_days"),
+            F.min(F.when(F.col("suffices"), F.col("days"))).alias("days_to_promise"),
+        )
+    )
+
+
+def _between_known_states(deliveries: DataFrame) -> DataFrame:
+    return deliveries.where("seller_state <> '' AND customer_state <> ''")
+
+
+def stages_by_month(deliveries: DataFrame) -> DataFrame:
+    """Per purchase month, the mean days that deliveries spent in each stage.
+
+    Only deliveries whose times are all present and in order count as traced and enter the means,
+    which therefore add up to those deliveries' mean lead time.
+    """
+    days = {stage: elapsed(start, end, DAY) for stage, (start, end) in STAGES.items()}
+    is_traced = reduce(and_, [duration >= 0 for duration in days.values()])
+    return deliveries.groupBy(MONTH).agg(
+        F.count("*").alias("deliveries"),
+        F.count_if(is_traced).alias("traced_deliveries"),
+        *[F.avg(F.when(is_traced, days[stage])).alias(f"avg_{stage}_days") for stage in STAGES],
+    )
+
+
 def by_distance(deliveries: DataFrame, band_km: int = BAND_KM) -> DataFrame:
     """Freight, lead time and punctuality by distance band; the band is null if a place is."""
     band = (F.floor(F.col("distance_km") / band_km) * band_km).cast("int")
@@ -98,22 +160,17 @@ def backlog(orders: DataFrame, calendar: DataFrame) -> DataFrame:
     An order changes the counts on at most three days. Those changes are summed per day and then
     accumulated, so orders are never paired with the days they were open.
     """
-    journeys = orders.selectExpr(
-        "order_status",
-        f"date({PURCHASED}) AS placed_on",
-        f"date({RECEIVED}) AS received_on",
-        f"if({PROMISED} IS NULL, NULL, greatest(date({PROMISED}) + 1, placed_on)) AS overdue_on",
-        "coalesce(overdue_on < received_on, overdue_on IS NOT NULL) AS gets_overdue",
-    ).where(
-        "placed_on IS NOT NULL AND coalesce(received_on >= placed_on, order_status <> 'delivered')"
-    )
-    changes = journeys.selectExpr(
-        """stack(3,
-            placed_on, 1, 0, 0,
-            overdue_on, 0, 0, int(gets_overdue),
-            received_on, 0, 1, -int(gets_overdue)
-        ) AS (date_reference, placed, received, overdue)"""
+    placed_on, received_on = F.to_date(PURCHASED), F.to_date(RECEIVED)
+    is_plausible = F.coalesce(received_on >= placed_on, F.col("order_status") != "delivered")
+    overdue_on = F.greatest(F.date_add(PROMISED, 1), placed_on)
+    gets_overdue = F.col(PROMISED).isNotNull() & (received_on.isNull() | (overdue_on < received_on))
+    events = F.array(
+        _change(placed_on, placed=1),
+        _change(overdue_on, overdue=gets_overdue.cast("int")),
+        _change(received_on, received=1, overdue=-gets_overdue.cast("int")),
     )
+    changes = orders.where(placed_on.isNotNull() & is_plausible).select(F.inline(events))
+
     counts = ("placed", "received", "overdue")
     days = changes.groupBy("date_reference").agg(*[F.sum(name).alias(name) for name in counts])
     so_far = Window.orderBy("date_reference")
@@ -128,3 +185,12 @@ def backlog(orders: DataFrame, calendar: DataFrame) -> DataFrame:
             F.sum("overdue").over(so_far).alias("overdue_orders"),
         )
     )
+
+
+def _change(day: Column, placed: int = 0, received: int = 0, overdue: Column | int = 0) -> Column:
+    return F.struct(
+        day.alias("date_reference"),
+        F.lit(placed).alias("placed"),
+        F.lit(received).alias("received"),
+        F.lit(overdue).alias("overdue"),
+    )

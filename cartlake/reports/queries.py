@@ -6,157 +6,194 @@ On a lake they read the stored facts and marts. On source tables they derive onl
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.model.tables import Tables
-from cartlake.reports import customers, logistics, sales, satisfaction, scorecard, sellers
+from cartlake.reports import customers, logistics, products, sales, satisfaction, scorecard, sellers
 from cartlake.sources.lake import Lake
 
-_SALES = ("sales_orders", "fact_order_items")
-
-
-def _read(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
-    return Tables.at(spark, data_dir).each(*tables)
-
 
 def kpi_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The executive cards: GMV, revenue, payments, orders, average ticket and customers."""
-    return sales.overview(*_read(spark, data_dir, *_SALES, "order_payments", "customer_addresses"))
+    tables = Tables.at(spark, data_dir)
+    return sales.overview(
+        tables.sales_orders,
+        tables.fact_order_items,
+        tables.order_payments,
+        tables.customer_addresses,
+    )
 
 
 def gmv_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """GMV by month with its growth and running total."""
-    return sales.monthly_trend(*_read(spark, data_dir, *_SALES))
+    tables = Tables.at(spark, data_dir)
+    return sales.monthly_trend(tables.sales_orders, tables.fact_order_items)
 
 
 def daily_sales_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and GMV for every day, with a seven-day mean and a month-to-date total."""
-    return sales.daily_trend(*_read(spark, data_dir, *_SALES, "dim_calendar"))
-
-
-def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten categories with the highest GMV and their share of the total."""
-    return sales.top_categories(*_read(spark, data_dir, *_SALES, "dim_products"))
+    tables = Tables.at(spark, data_dir)
+    return sales.daily_trend(tables.sales_orders, tables.fact_order_items, tables.dim_calendar)
 
 
 def gmv_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """GMV, orders and average ticket of every customer state, ranked."""
-    return sales.by_state(*_read(spark, data_dir, *_SALES, "customer_addresses"))
+    tables = Tables.at(spark, data_dir)
+    return sales.by_state(tables.sales_orders, tables.fact_order_items, tables.customer_addresses)
 
 
 def sales_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales at every drill level of month, state and category."""
-    return sales.breakdown(*_read(spark, data_dir, *_SALES, "customer_addresses", "dim_products"))
+    tables = Tables.at(spark, data_dir)
+    return sales.breakdown(
+        tables.sales_orders, tables.fact_order_items, tables.customer_addresses, tables.dim_products
+    )
 
 
 def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value, share and installments per payment type and month."""
-    return sales.payment_mix(*_read(spark, data_dir, "sales_orders", "order_payments"))
+    tables = Tables.at(spark, data_dir)
+    return sales.payment_mix(tables.sales_orders, tables.order_payments)
+
+
+def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten categories with the highest GMV and their share of the total."""
+    tables = Tables.at(spark, data_dir)
+    return products.top_categories(
+        tables.sales_orders, tables.fact_order_items, tables.dim_products
+    )
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """All products ranked by revenue and split into classes A, B and C."""
-    return sales.abc_classes(*_read(spark, data_dir, *_SALES))
+    tables = Tables.at(spark, data_dir)
+    return products.abc_classes(tables.sales_orders, tables.fact_order_items)
 
 
 def category_basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which categories are bought together, with support and lift."""
-    return sales.basket_pairs(*_read(spark, data_dir, *_SALES, "dim_products"))
+    tables = Tables.at(spark, data_dir)
+    return products.basket_pairs(tables.sales_orders, tables.fact_order_items, tables.dim_products)
 
 
 def logistics_by_state_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lead time, promised time, delay and on-time rate by customer state and month."""
-    return logistics.by_state_month(*_read(spark, data_dir, "addressed_deliveries"))
+    return logistics.by_state_month(Tables.at(spark, data_dir).addressed_deliveries)
 
 
 def delay_bucket_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How deliveries spread over the five delay classes."""
-    return logistics.delay_distribution(*_read(spark, data_dir, "deliveries"))
+    return logistics.delay_distribution(Tables.at(spark, data_dir).deliveries)
 
 
 def worst_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten routes from seller state to customer state with the lowest on-time rate."""
-    return logistics.worst_routes(*_read(spark, data_dir, "routed_deliveries"))
+    return logistics.worst_routes(Tables.at(spark, data_dir).routed_deliveries)
+
+
+def route_promises(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each route, the days to promise so that nine in ten deliveries are on time."""
+    return logistics.route_promises(Tables.at(spark, data_dir).routed_deliveries)
+
+
+def lead_time_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each month's lead time divides into approval, the seller's handling and transit."""
+    return logistics.stages_by_month(Tables.at(spark, data_dir).deliveries)
 
 
 def freight_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How freight, lead time and punctuality change with distance."""
-    return logistics.by_distance(*_read(spark, data_dir, "mart_delivery"))
+    return logistics.by_distance(Tables.at(spark, data_dir).mart_delivery)
 
 
 def approx_lead_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The approximate median, 90th and 99th percentile of lead time per customer state."""
-    return logistics.lead_time_percentiles(*_read(spark, data_dir, "addressed_deliveries"))
+    return logistics.lead_time_percentiles(Tables.at(spark, data_dir).addressed_deliveries)
 
 
 def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every day, the orders on their way and those past their promised date."""
-    return logistics.backlog(*_read(spark, data_dir, "sales_orders", "dim_calendar"))
+    tables = Tables.at(spark, data_dir)
+    return logistics.backlog(tables.sales_orders, tables.dim_calendar)
 
 
 def nps_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The net promoter score and its split, per month and overall."""
-    return satisfaction.nps_by_month(*_read(spark, data_dir, "order_ratings"))
+    return satisfaction.nps_by_month(Tables.at(spark, data_dir).order_ratings)
 
 
 def score_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean score, sentiment split and net promoter score per product category."""
-    return satisfaction.by_category(*_read(spark, data_dir, "category_ratings"))
+    return satisfaction.by_category(Tables.at(spark, data_dir).category_ratings)
 
 
 def score_by_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, score, comment rate, response time and punctuality of each sentiment."""
-    return satisfaction.by_sentiment(*_read(spark, data_dir, "order_ratings"))
+    return satisfaction.by_sentiment(Tables.at(spark, data_dir).order_ratings)
 
 
 def score_delay_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly delivery delay goes with review score, per customer state and overall."""
-    return satisfaction.delay_correlation(*_read(spark, data_dir, "addressed_ratings"))
+    return satisfaction.delay_correlation(Tables.at(spark, data_dir).addressed_ratings)
 
 
 def seller_tier_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How seller-months and revenue spread over the four tiers."""
-    return sellers.tier_distribution(*_read(spark, data_dir, "seller_months"))
+    return sellers.tier_distribution(Tables.at(spark, data_dir).seller_months)
 
 
 def seller_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best and ten worst sellers of every month by review score."""
-    return sellers.ranking(*_read(spark, data_dir, "seller_months"))
+    return sellers.ranking(Tables.at(spark, data_dir).seller_months)
 
 
 def seller_month_nps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each seller's monthly net promoter score beside its tier and revenue."""
-    return sellers.with_nps(*_read(spark, data_dir, "seller_months", "seller_ratings"))
+    tables = Tables.at(spark, data_dir)
+    return sellers.with_nps(tables.seller_months, tables.seller_ratings)
 
 
 def seller_tier_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How sellers move between tiers, or fall inactive, from one month to the next."""
-    return sellers.tier_transitions(*_read(spark, data_dir, "seller_months"))
+    return sellers.tier_transitions(Tables.at(spark, data_dir).seller_months)
 
 
 def seller_dispatch_sla(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each seller misses the hand-over deadline, and whether the customer then waits."""
-    return sellers.dispatch_sla(*_read(spark, data_dir, "fact_order_items", "timed_orders"))
+    tables = Tables.at(spark, data_dir)
+    return sellers.dispatch_sla(tables.fact_order_items, tables.timed_orders)
 
 
 def monthly_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per month with sales, punctuality, satisfaction and seller health."""
-    inputs = ("dim_calendar", "mart_sales", "deliveries", "order_ratings", "seller_months")
-    return scorecard.monthly_scorecard(*_read(spark, data_dir, *inputs))
+    tables = Tables.at(spark, data_dir)
+    return scorecard.monthly_scorecard(
+        tables.dim_calendar,
+        tables.sales_gmv,
+        tables.deliveries,
+        tables.order_ratings,
+        tables.seller_months,
+    )
 
 
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each month's first-time buyers order again in later months."""
-    return customers.cohort_retention(*_read(spark, data_dir, "person_orders"))
+    return customers.cohort_retention(Tables.at(spark, data_dir).person_orders)
+
+
+def repurchase_by_first_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often buyers come back, by how late their first order arrived."""
+    return customers.repurchase_by_delay(Tables.at(spark, data_dir).person_orders)
 
 
 def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's recency, frequency and spend, scored from 1 to 5 against all buyers."""
-    return customers.rfm_scores(*_read(spark, data_dir, "person_orders", "fact_order_items"))
+    tables = Tables.at(spark, data_dir)
+    return customers.rfm_scores(tables.person_orders, tables.fact_order_items)
 
 
 def approx_unique_customers(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Estimated buyers by month and state, from sketches stored in the lake at ``lake_dir``."""
-    gold = Lake.at(spark, lake_dir).gold
-    sketches = customers.buyer_sketches(*_read(spark, data_dir, "person_orders"))
-    gold.replace("buyer_sketches", gold.stamped(sketches))
-    return customers.unique_buyers(spark.table(gold.catalog_name("buyer_sketches")))
+    sketches = Lake.at(spark, lake_dir).layer("sketches")
+    buyers = customers.buyer_sketches(Tables.at(spark, data_dir).person_orders)
+    sketches.replace("buyers", sketches.stamped(buyers))
+    return customers.unique_buyers(sketches.read_registered("buyers"))

@@ -1,74 +1,47 @@
 """Sales reports. ``orders`` is always the sales orders and ``items`` the item fact."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlake.functions.measures import MONEY, money_total, ratio, share
+from cartlake.functions.measures import MONEY, money_total, ratio, share, total
 from cartlake.functions.text import clean_label
 from cartlake.functions.times import month_number
-from cartlake.model import facts
-from cartlake.model.enrich import items_of, with_category, with_customer
-from cartlake.operators.frames import top_rows
-from cartlake.operators.ranges import SortedRanges
-from cartlake.sources.scratch import materialize
-
-MONTH = "order_year_month"
-
-# The percentage of revenue that the products ahead of a class A or class B product stay under.
-CLASS_A_PERCENT, CLASS_B_PERCENT = 80, 95
-
-
-def _item_sums(items: DataFrame, *keys: str) -> DataFrame:
-    return items.groupBy(*keys).agg(
-        F.count("*").alias("units"),
-        F.sum("price").alias("revenue"),
-        F.sum("freight_value").alias("freight"),
-        F.sum("gmv").alias("gmv"),
-    )
-
-
-def valued_orders(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Each order with the ``units``, ``revenue``, ``freight`` and ``gmv`` of its items, if any."""
-    return orders.join(_item_sums(items, "order_id"), "order_id", "left")
-
-
-def category_entries(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
-    """Like ``valued_orders``, but with a row for each ``category`` that the order has items in."""
-    sums = _item_sums(with_category(items, products), "order_id", "category")
-    return orders.join(sums, "order_id")
-
-
-def _ticket() -> Column:
-    return ratio(money_total("revenue"), F.count("*")).alias("avg_ticket")
+from cartlake.model.columns import MONTH, PERSON, PURCHASED
+from cartlake.model.enrich import category_sums, with_customer, with_item_sums
+from cartlake.model.facts import payment_totals
+from cartlake.operators.skew import gathered
 
 
 def overview(
     orders: DataFrame, items: DataFrame, payments: DataFrame, addresses: DataFrame
 ) -> DataFrame:
-    """The headline figures: orders, revenue, freight, GMV, payments, ticket and buyers."""
-    paid = valued_orders(orders.select("order_id", "customer_id"), items).join(
-        facts.payment_totals(payments), "order_id", "left"
-    )
-    per_customer = paid.groupBy("customer_id").agg(
-        F.count("*").alias("orders"),
-        *[F.sum(name).alias(name) for name in ("revenue", "freight", "gmv", "total_payment_value")],
+    """The headline figures: orders, revenue, freight, GMV, payments, ticket and buyers.
+
+    Summing per customer first counts the customers, and leaves no hot key for the last join.
+    """
+    amounts = ("revenue", "freight", "gmv", "total_payment_value")
+    per_customer = (
+        with_item_sums(orders.select("order_id", "customer_id"), items)
+        .join(payment_totals(payments), "order_id", "left")
+        .groupBy("customer_id")
+        .agg(F.count("*").alias("orders"), *[F.sum(name).alias(name) for name in amounts])
     )
     return per_customer.join(addresses, "customer_id", "left").agg(
-        F.coalesce(F.sum("orders"), F.lit(0)).alias("total_orders"),
+        total("orders").alias("total_orders"),
         money_total("revenue").alias("total_revenue"),
         money_total("freight").alias("total_freight"),
         money_total("gmv").alias("total_gmv"),
         money_total("total_payment_value").alias("total_payment_value"),
         ratio(money_total("revenue"), F.sum("orders")).alias("avg_ticket"),
         F.count("customer_id").alias("unique_customers"),
-        F.count_distinct("customer_unique_id").alias("unique_persons"),
+        F.count_distinct(PERSON).alias("unique_persons"),
     )
 
 
 def monthly_trend(orders: DataFrame, items: DataFrame) -> DataFrame:
     """GMV per month, its growth over the calendar month before, and its running total."""
     months = (
-        valued_orders(orders.where(F.col(MONTH).isNotNull()), items)
+        with_item_sums(orders.dropna(subset=MONTH), items)
         .groupBy(MONTH)
         .agg(F.count("*").alias("total_orders"), money_total("gmv").alias("total_gmv"))
     )
@@ -86,8 +59,8 @@ def monthly_trend(orders: DataFrame, items: DataFrame) -> DataFrame:
 def daily_trend(orders: DataFrame, items: DataFrame, calendar: DataFrame) -> DataFrame:
     """Orders and GMV for every calendar day, with a seven-day mean and a month-to-date total."""
     days = (
-        valued_orders(orders, items)
-        .groupBy(F.to_date(facts.PURCHASED).alias("date_reference"))
+        with_item_sums(orders, items)
+        .groupBy(F.to_date(PURCHASED).alias("date_reference"))
         .agg(F.count("*").alias("total_orders"), money_total("gmv").alias("total_gmv"))
     )
     week = Window.orderBy("date_reference").rowsBetween(-6, 0)
@@ -103,38 +76,24 @@ def daily_trend(orders: DataFrame, items: DataFrame, calendar: DataFrame) -> Dat
     )
 
 
-def top_categories(
-    orders: DataFrame, items: DataFrame, products: DataFrame, count: int = 10
-) -> DataFrame:
-    """The categories with the highest GMV. Items without a category count toward the total."""
-    categories = (
-        category_entries(orders, items.where("gmv IS NOT NULL"), products)
-        .groupBy("category")
-        .agg(
-            money_total("gmv").alias("total_gmv"),
-            F.sum("units").alias("total_items"),
-            F.count("*").alias("total_orders"),
-        )
-        .withColumn("gmv_share", share("total_gmv"))
-        .where("category IS NOT NULL")
-    )
-    return top_rows(categories, count, F.desc("total_gmv"), F.asc("category"))
-
-
 def by_state(orders: DataFrame, items: DataFrame, addresses: DataFrame) -> DataFrame:
     """Orders, GMV, revenue and ticket per customer state, with the state's share and rank."""
     states = (
-        with_customer(valued_orders(orders, items), addresses, hot_in=orders)
+        with_customer(with_item_sums(orders, items), addresses, keys_from=orders)
         .groupBy("customer_state")
         .agg(
             F.count("*").alias("total_orders"),
             money_total("gmv").alias("total_gmv"),
             money_total("revenue").alias("total_revenue"),
-            _ticket(),
         )
     )
-    gmv_rank = F.rank().over(Window.orderBy(F.desc("total_gmv")))
-    return states.withColumns({"gmv_share": share("total_gmv"), "gmv_rank": gmv_rank})
+    return states.withColumns(
+        {
+            "avg_ticket": ratio("total_revenue", "total_orders"),
+            "gmv_share": share("total_gmv"),
+            "gmv_rank": F.rank().over(Window.orderBy(F.desc("total_gmv"))),
+        }
+    )
 
 
 def breakdown(
@@ -146,35 +105,38 @@ def breakdown(
     leaves a single distinct count, and the rows are expanded 8 times rather than 24.
     """
     one_per_order = F.row_number().over(Window.partitionBy("order_id").orderBy("category")) == 1
-    entries = category_entries(orders, items, products).withColumn("is_marked", one_per_order)
+    marked = category_sums(items, products).withColumn("is_marked", one_per_order)
+    entries = with_customer(marked.join(orders, "order_id"), addresses, keys_from=orders)
+
     dimensions = {"by_month": MONTH, "by_state": "customer_state", "by_category": "category"}
-    total_orders = F.expr("if(grouping(category) = 0, count(*), count_if(is_marked))")
+    is_used = {flag: F.grouping(column) == 0 for flag, column in dimensions.items()}
+    total_orders = F.when(is_used["by_category"], F.count("*")).otherwise(F.count_if("is_marked"))
     measures = {
         "total_items": F.sum("units"),
         "total_orders": total_orders,
-        "unique_persons": F.count_distinct("customer_unique_id"),
+        "unique_persons": F.count_distinct(PERSON),
         "total_revenue": money_total("revenue"),
         "total_gmv": money_total("gmv"),
         "avg_ticket": ratio(money_total("revenue"), total_orders),
     }
     return (
-        with_customer(entries, addresses, hot_in=orders)
-        .cube(*dimensions.values())
-        .agg(
-            *[(F.grouping(column) == 0).alias(flag) for flag, column in dimensions.items()],
-            *[measure.alias(name) for name, measure in measures.items()],
-        )
+        entries.cube(*dimensions.values())
+        .agg(*[column.alias(name) for name, column in (is_used | measures).items()])
         .select(*dimensions, *dimensions.values(), *measures)
     )
 
 
 def payment_mix(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Per month and payment type: payments, orders, value, share of the month and installments."""
-    per_order = payments.groupBy("order_id", clean_label("payment_type").alias("payment_type")).agg(
-        F.count("*").alias("payments"),
-        F.sum("payment_value").alias("value"),
-        F.sum("payment_installments").alias("installments"),
-        F.count("payment_installments").alias("plans"),
+    per_order = (
+        gathered(payments, "order_id")
+        .groupBy("order_id", clean_label("payment_type").alias("payment_type"))
+        .agg(
+            F.count("*").alias("payments"),
+            F.sum("payment_value").alias("value"),
+            F.sum("payment_installments").alias("installments"),
+            F.count("payment_installments").alias("plans"),
+        )
     )
     return (
         per_order.join(orders, "order_id")
@@ -195,74 +157,3 @@ def payment_mix(orders: DataFrame, payments: DataFrame) -> DataFrame:
             "avg_installments",
         )
     )
-
-
-def abc_classes(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """All products with revenue, ranked, and classed by the share of revenue ahead of them."""
-    products = (
-        items_of(orders.select("order_id"), items.where("product_id IS NOT NULL"))
-        .groupBy("product_id")
-        .agg(F.sum("price").alias("revenue"))
-        .where("revenue > 0")
-        .withColumn("highest_first", -F.col("revenue"))
-    )
-    ranked = SortedRanges.of(products, ["highest_first", "product_id"])
-    total = ranked.rows.agg(F.sum("revenue")).scalar()
-    running = ranked.with_running_sums(position=F.lit(1), so_far=F.col("revenue")).rows
-    return running.withColumn("total", total).select(
-        "product_id",
-        F.col("revenue").cast(MONEY),
-        "position",
-        ratio("so_far", "total").alias("cumulative_share"),
-        F.expr(
-            f"""CASE
-                WHEN (so_far - revenue) * 100 < total * {CLASS_A_PERCENT} THEN 'A'
-                WHEN (so_far - revenue) * 100 < total * {CLASS_B_PERCENT} THEN 'B'
-                ELSE 'C'
-            END AS abc_class"""
-        ),
-    )
-
-
-def basket_pairs(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
-    """The pairs of categories bought in one order, with their support and lift.
-
-    Items are never paired. Orders are reduced to their set of categories, equal sets are counted
-    together, and each distinct set adds its count to the result lines that it supports.
-    """
-    baskets = (
-        with_category(items, products)
-        .where("category IS NOT NULL")
-        .groupBy("order_id")
-        .agg(F.sort_array(F.collect_set("category")).alias("categories"))
-        .join(orders, "order_id", "semi")
-        .groupBy("categories")
-        .agg(F.count("*").alias("orders"))
-    )
-    # A leading null stands for "any category", so that one aggregate counts all baskets
-    # (null, null), those with a category (null, b) and those with a pair (a, b).
-    counts = (
-        baskets.selectExpr("orders", "array_prepend(categories, NULL) AS members")
-        .selectExpr("*", "posexplode(members) AS (place, category_a)")
-        .selectExpr(
-            "orders",
-            "category_a",
-            "explode(slice(members, if(place = 0, 1, place + 2), size(members))) AS category_b",
-        )
-        .groupBy("category_a", "category_b")
-        .agg(F.sum("orders").alias("pair_orders"))
-    )
-    counts = materialize(counts)
-    singles = counts.where("category_a IS NULL")
-    all_baskets = singles.agg(F.max("pair_orders")).scalar()
-    pairs = counts.where("category_a IS NOT NULL")
-    for side in ("a", "b"):
-        holding = singles.selectExpr(f"category_b category_{side}", f"pair_orders orders_{side}")
-        pairs = pairs.join(holding, f"category_{side}")
-    return pairs.select(
-        *counts.columns,
-        "orders_a",
-        "orders_b",
-        ratio("pair_orders", all_baskets).alias("support"),
-        (ratio("pair_orders", "orders_a") * ratio(all_baskets, "orders_b")).alias("lift"),
-    )

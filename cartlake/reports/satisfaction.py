@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.classes import NPS_CLASSES, SENTIMENTS
 from cartlake.functions.measures import rate, ratio, share
+from cartlake.model.columns import MONTH
 
 
 def net_promoter_score() -> Column:
@@ -14,14 +15,14 @@ def net_promoter_score() -> Column:
 
 def nps_by_month(reviews: DataFrame) -> DataFrame:
     """The net promoter score and its three classes per purchase month, and for the month "all"."""
-    months = reviews.rollup("order_year_month").agg(
-        F.expr("if(grouping_id() = 1, 'all', order_year_month) AS label"),
+    months = reviews.rollup(MONTH).agg(
+        F.when(F.grouping(MONTH) == 1, "all").otherwise(F.col(MONTH)).alias("label"),
         F.count("*").alias("reviews"),
         *[F.count_if(F.col("nps_category") == name).alias(f"{name}s") for name in NPS_CLASSES],
         net_promoter_score(),
         F.avg("review_score").alias("avg_score"),
     )
-    return months.drop("order_year_month").withColumnRenamed("label", "order_year_month")
+    return months.drop(MONTH).withColumnRenamed("label", MONTH)
 
 
 def by_category(reviews: DataFrame) -> DataFrame:

@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.classes import LOWEST_TIER
 from cartlake.functions.measures import money_total, rate
+from cartlake.model.columns import MONTH
 from cartlake.operators.frames import stack
 from cartlake.reports.satisfaction import net_promoter_score
 
-MONTH = "order_year_month"
-
 
 def monthly_scorecard(
     calendar: DataFrame,
@@ -32,7 +31,7 @@ def monthly_scorecard(
         ]
     )
     return (
-        rows.where(F.col(MONTH).isNotNull())
+        rows.dropna(subset=MONTH)
         .groupBy(MONTH)
         .agg(
             money_total("total_gmv").alias("total_gmv"),

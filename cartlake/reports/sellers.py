@@ -5,19 +5,17 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.measures import money_total, rate, share
 from cartlake.functions.times import HOUR, elapsed, month_number
-from cartlake.model.facts import SHIPPED
+from cartlake.model.columns import MONTH, SHIPPED
+from cartlake.model.enrich import items_of
 from cartlake.operators.frames import top_rows_per_group
-from cartlake.operators.joins import lookup
 from cartlake.reports.satisfaction import net_promoter_score
 
-MONTH = "order_year_month"
-
 # Scores that agree to this many decimals tie in the ranking.
 _RANKING_DECIMALS = 6
 
 
 def _identified(seller_months: DataFrame) -> DataFrame:
-    return seller_months.where(f"seller_id IS NOT NULL AND {MONTH} IS NOT NULL")
+    return seller_months.dropna(subset=["seller_id", MONTH])
 
 
 def tier_distribution(seller_months: DataFrame) -> DataFrame:
@@ -104,23 +102,19 @@ def dispatch_sla(items: DataFrame, orders: DataFrame) -> DataFrame:
 
     A shipment is a seller's part of an order, due by the earliest deadline of its items.
     """
+    due_items = items.dropna(subset=["seller_id", "shipping_limit_date"])
     shipments = (
-        items.where("seller_id IS NOT NULL AND shipping_limit_date IS NOT NULL")
-        .groupBy("order_id", "seller_id")
+        items_of(orders.dropna(subset=SHIPPED), due_items)
+        .groupBy("order_id", "seller_id", SHIPPED, "is_on_time")
         .agg(F.min("shipping_limit_date").alias("deadline"))
     )
-    handed_over = orders.where(F.col(SHIPPED).isNotNull())
     hours_late = elapsed("deadline", SHIPPED, HOUR)
     late_dispatch, late_delivery = hours_late > 0, ~F.col("is_on_time")
-    return (
-        lookup(shipments, handed_over, "order_id", "inner", hot_in=items)
-        .groupBy("seller_id")
-        .agg(
-            F.count("*").alias("shipments"),
-            F.count_if(late_dispatch).alias("late_dispatches"),
-            rate(late_dispatch).alias("late_dispatch_rate"),
-            F.avg(F.when(late_dispatch, hours_late)).alias("avg_hours_late"),
-            F.count_if(late_delivery).alias("late_deliveries"),
-            F.count_if(late_dispatch & late_delivery).alias("late_both"),
-        )
+    return shipments.groupBy("seller_id").agg(
+        F.count("*").alias("shipments"),
+        F.count_if(late_dispatch).alias("late_dispatches"),
+        rate(late_dispatch).alias("late_dispatch_rate"),
+        F.avg(F.when(late_dispatch, hours_late)).alias("avg_hours_late"),
+        F.count_if(late_delivery).alias("late_deliveries"),
+        F.count_if(late_dispatch & late_delivery).alias("late_both"),
     )

@@ -1,6 +1,7 @@
 """The lake: three layers of tables, each kept in its own folder and named in the catalog."""
 
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,9 @@ from pyspark.sql.types import StructType
 
 from cartlake.sources.scratch import new_folder
 
+FORMAT_SETTING = "spark.cartlake.format"
+SCHEMA_SETTING = "spark.cartlake.schema"
+
 
 @dataclass(frozen=True)
 class Layer:
@@ -36,6 +40,10 @@ class Layer:
         """A table exactly as it is stored, audit columns included."""
         return self.spark.read.format(self.format).load(self.path(table))
 
+    def read_registered(self, table: str) -> DataFrame:
+        """A table as SQL users get it from the catalog."""
+        return self.spark.table(self.catalog_name(table))
+
     def read(self, table: str) -> DataFrame:
         """A table without this layer's audit columns, as the next layer takes it."""
         stored = self.read_stored(table)
@@ -54,6 +62,11 @@ class Layer:
         )
         return written.get["rows"]
 
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Add rows to a table, which is created if it is new."""
+        rows.write.format(self.format).mode("append").save(self.path(table))
+        self.register(table, rows.schema)
+
     def register(self, table: str, columns: StructType) -> None:
         """Point the catalog at a table that was, or will be, written by other means."""
         self._create_schema()
@@ -76,16 +89,16 @@ class Lake:
     schema: str | None = None
 
     @classmethod
-    def at(cls, spark: SparkSession, folder: str | None) -> "Lake":
+    def at(cls, spark: SparkSession, folder: str | None) -> Self:
         """The lake at ``folder``, or a new and empty one in the shared folder.
 
-        Its format and catalog schema are ``spark.cartlake.format`` and ``spark.cartlake.schema``.
+        Its table format and its catalog schema are settings of the session.
         """
         return cls(
             spark,
             folder or new_folder(spark, "lake"),
-            spark.conf.get("spark.cartlake.format", "parquet"),
-            spark.conf.get("spark.cartlake.schema", None),
+            spark.conf.get(FORMAT_SETTING, "parquet"),
+            spark.conf.get(SCHEMA_SETTING, None),
         )
 
     def layer(self, name: str) -> Layer:
@@ -113,6 +126,11 @@ class Lake:
         """Tables that incremental and streaming jobs keep current between daily runs."""
         return self.layer("live")
 
+    @property
+    def audit(self) -> Layer:
+        """The log of all daily runs."""
+        return self.layer("audit")
+
     @property
     def quarantine(self) -> Layer:
         """Records that were refused on their way in."""

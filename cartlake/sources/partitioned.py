@@ -26,11 +26,7 @@ def in_partitions(column: str, partitions: Partitions) -> Column:
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A plain Parquet table, partitioned by a short label such as a month. One writer at a time.
-
-    Spark swaps partitions one by one, so a stop in the middle could lose rows that exist nowhere
-    else. New partitions are therefore first written aside, and ``recover`` finishes the swap.
-    """
+    """A plain Parquet table, partitioned by a short label such as a month. One writer at a time."""
 
     spark: SparkSession
     path: str
@@ -50,39 +46,52 @@ class PartitionedTable:
 
     def replace_all(self, rows: DataFrame) -> None:
         """Store ``rows`` as the whole table."""
-        self._write(rows.hint("rebalance", self.partition_by), "static")
+        self._write(self._in_even_files(rows), "static")
 
     def replace(self, partitions: Partitions, rows: DataFrame) -> None:
         """Make ``rows`` the content of ``partitions``, emptying those that get none."""
+        self._swap_in(partitions, self._in_even_files(rows))
+
+    def rewrite(self, partitions: Partitions, rows: DataFrame) -> None:
+        """``replace`` for rows that are computed from the very partitions they replace.
+
+        Spark swaps partitions one by one, so a stop in the middle could lose rows that exist
+        nowhere else. They are therefore first written aside, and ``recover`` finishes the swap.
+        """
         pending = storage.OwnFolder(self.spark, self._pending_folder, "change")
-        filled = Observation()
-        values = F.collect_set(F.struct(self.partition_by)).alias("values")
-        rows.hint("rebalance", self.partition_by).observe(filled, values).write.parquet(
-            pending.path
-        )
-        emptied = set(partitions) - {value for (value,) in filled.get["values"]}
-        storage.create_text(self.spark, f"{pending.path}/{_READY}", json.dumps(list(emptied)))
-        self._swap_in(pending.path, emptied)
+        self._in_even_files(rows).write.parquet(pending.path)
+        storage.create_text(self.spark, f"{pending.path}/{_READY}", json.dumps(list(partitions)))
+        self._swap_in_from(pending.path)
         pending.remove(first=_READY)
 
     def recover(self) -> None:
-        """Finish a replacement that was interrupted. Writers call this before they read."""
+        """Finish a rewrite that was interrupted. Writers call this before they read."""
         for name in storage.names_in(self.spark, self._pending_folder):
             folder = f"{self._pending_folder}/{name}"
             ready, applied = f"{folder}/{_READY}", f"{folder}/{_APPLIED}"
             if storage.exists(self.spark, ready) and not storage.exists(self.spark, applied):
-                self._swap_in(folder, json.loads(storage.read_text(self.spark, ready)))
+                self._swap_in_from(folder)
                 storage.create_text(self.spark, applied)
 
     @property
     def _pending_folder(self) -> str:
         return f"{self.path}/_pending"
 
-    def _swap_in(self, folder: str, emptied: Partitions) -> None:
-        rows = self.spark.read.schema(self.columns).parquet(folder)
-        self._write(rows, "dynamic")
+    def _in_even_files(self, rows: DataFrame) -> DataFrame:
+        """Gather each partition's rows; AQE splits a large partition over several tasks."""
+        return rows.hint("rebalance", self.partition_by)
+
+    def _swap_in_from(self, folder: str) -> None:
+        partitions = json.loads(storage.read_text(self.spark, f"{folder}/{_READY}"))
+        self._swap_in(partitions, self.spark.read.schema(self.columns).parquet(folder))
+
+    def _swap_in(self, partitions: Partitions, rows: DataFrame) -> None:
+        """A dynamic overwrite skips partitions without rows, so those get an empty file."""
+        written = Observation()
+        filled = F.collect_set(F.struct(self.partition_by)).alias("filled")
+        self._write(rows.observe(written, filled), "dynamic")
         nothing = rows.drop(self.partition_by).where(F.lit(False))
-        for value in emptied:
+        for value in set(partitions) - {value for (value,) in written.get["filled"]}:
             partition = f"{self.path}/{self.partition_by}={value or _NULL_PARTITION}"
             nothing.write.mode("overwrite").parquet(partition)
 

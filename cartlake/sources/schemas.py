@@ -17,12 +17,15 @@ class Field:
 
 @dataclass(frozen=True)
 class TableSchema:
-    """A table's columns in order, its primary key, and the column that parallel reads divide."""
+    """A table's columns in order and its primary key.
+
+    Parallel reads divide a table by its key or, if it has none, by the columns in ``slice_by``.
+    """
 
     name: str
     fields: tuple[Field, ...]
     key: tuple[str, ...] = ()
-    slice_by: str | None = None
+    slice_by: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -48,7 +51,7 @@ GEOLOCATION = TableSchema(
         Field("geolocation_city", width=100),
         Field("geolocation_state", width=2),
     ),
-    slice_by="geolocation_lat",
+    slice_by=("geolocation_lat",),
 )
 
 CATEGORY_TRANSLATION = TableSchema(
@@ -70,7 +73,6 @@ CUSTOMERS = TableSchema(
         Field("customer_state", width=2),
     ),
     key=("customer_id",),
-    slice_by="customer_id",
 )
 
 SELLERS = TableSchema(
@@ -82,7 +84,6 @@ SELLERS = TableSchema(
         Field("seller_state", width=2),
     ),
     key=("seller_id",),
-    slice_by="seller_id",
 )
 
 PRODUCTS = TableSchema(
@@ -99,7 +100,6 @@ PRODUCTS = TableSchema(
         Field("product_width_cm", "double"),
     ),
     key=("product_id",),
-    slice_by="product_id",
 )
 
 SHOP_ORDERS = TableSchema(
@@ -115,7 +115,6 @@ SHOP_ORDERS = TableSchema(
         Field("order_estimated_delivery_date", TIMESTAMP),
     ),
     key=("order_id",),
-    slice_by="order_id",
 )
 
 ORDER_ITEMS = TableSchema(
@@ -130,7 +129,6 @@ ORDER_ITEMS = TableSchema(
         Field("freight_value", AMOUNT),
     ),
     key=("order_id", "order_item_id"),
-    slice_by="order_id",
 )
 
 ORDER_PAYMENTS = TableSchema(
@@ -143,7 +141,6 @@ ORDER_PAYMENTS = TableSchema(
         Field("payment_value", AMOUNT),
     ),
     key=("order_id", "payment_sequential"),
-    slice_by="order_id",
 )
 
 ORDER_REVIEWS = TableSchema(
@@ -157,7 +154,7 @@ ORDER_REVIEWS = TableSchema(
         Field("review_creation_date", TIMESTAMP),
         Field("review_answer_timestamp", TIMESTAMP),
     ),
-    slice_by="review_creation_date",
+    slice_by=("review_answer_timestamp",),
 )
 
 # The change feed: whole order rows after each change, with when they changed and arrived.
@@ -169,6 +166,7 @@ ORDER_UPDATES = TableSchema(
         Field("updated_at", TIMESTAMP),
         Field("extracted_at", TIMESTAMP),
     ),
+    slice_by=("order_id",),
 )
 
 _IN_DATABASE = (

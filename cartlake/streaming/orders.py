@@ -7,7 +7,8 @@ from pyspark.sql.types import StructType
 
 from cartlake.functions.text import clean_label
 from cartlake.functions.times import DAY, elapsed_exactly, wall_clock, year_month
-from cartlake.model.facts import PROMISED, RECEIVED, timed_orders
+from cartlake.model.columns import MONTH, PROMISED, RECEIVED
+from cartlake.model.facts import timed_orders
 from cartlake.model.history import VERSION_ORDER
 from cartlake.operators.upsert import upsert
 from cartlake.sources.partitioned import HighWaterMark, PartitionedTable
@@ -32,7 +33,7 @@ class OrderState(StreamJob):
         return states.writeStream.foreachBatch(self._merge)
 
     def _merge(self, states: DataFrame, _batch_no: int) -> None:
-        table = PartitionedTable(states.sparkSession, self.path, states.schema, "order_year_month")
+        table = PartitionedTable(states.sparkSession, self.path, states.schema, MONTH)
         upsert(table, states, "order_id", VERSION_ORDER)
 
 

@@ -6,7 +6,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cartlake.functions.text import clean_label
 from cartlake.functions.times import HOUR, elapsed_exactly, year_month
-from cartlake.model.facts import RECEIVED, REVIEW_PRECEDENCE, described_reviews
+from cartlake.model.columns import RECEIVED
+from cartlake.model.facts import REVIEW_PRECEDENCE, described_reviews
 from cartlake.operators.upsert import upsert
 from cartlake.sources.partitioned import PartitionedTable
 from cartlake.sources.schemas import ORDER_REVIEWS

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cartlake.functions.measures import money_total
+from cartlake.model.columns import MONTH
 from cartlake.model.enrich import items_of, with_category
 from cartlake.model.facts import fact_order_items
-from cartlake.operators.joins import is_small, matching
+from cartlake.operators.joins import narrowed_to
 from cartlake.streaming.job import StreamJob
 
 
@@ -26,27 +27,29 @@ class CategoryGmv(StreamJob):
         " total_gmv decimal(30,2)"
     )
 
-    def __init__(self, spark: SparkSession, folder: str, orders: DataFrame, products: DataFrame):
+    def __init__(
+        self, spark: SparkSession, folder: str, sales_orders: DataFrame, dim_products: DataFrame
+    ):
         super().__init__(spark, folder)
-        self.orders, self.products = orders, products
+        self.orders, self.products = sales_orders, dim_products
 
     def _writer(self, items: DataFrame) -> DataStreamWriter:
         used = ["order_id", "product_id", "is_free_shipping", "gmv"]
         return fact_order_items(items).select(used).writeStream.foreachBatch(self._add)
 
     def _add(self, items: DataFrame, batch_no: int) -> None:
-        orders = _needed_by(items, self.orders, "order_id")
-        products = _needed_by(items, self.products, "product_id")
-        lines = with_category(items_of(orders, items), products, hot_in=items).selectExpr(
-            "order_year_month",
+        orders = narrowed_to(self.orders, items, "order_id")
+        products = narrowed_to(self.products, items, "product_id")
+        lines = with_category(items_of(orders, items), products, keys_from=items).select(
+            MONTH,
             "category",
-            "1L AS total_items",
-            "if(is_free_shipping, 1L, 0L) AS free_shipping_items",
-            "gmv AS total_gmv",
+            F.lit(1).alias("total_items"),
+            F.when(F.col("is_free_shipping"), 1).otherwise(0).alias("free_shipping_items"),
+            F.col("gmv").alias("total_gmv"),
         )
         if batch_no > 0:
             lines = lines.unionByName(self._totals_after(batch_no - 1))
-        totals = lines.groupBy("order_year_month", "category").agg(
+        totals = lines.groupBy(MONTH, "category").agg(
             F.sum("total_items").alias("total_items"),
             F.sum("free_shipping_items").alias("free_shipping_items"),
             money_total("total_gmv").alias("total_gmv"),
@@ -59,8 +62,3 @@ class CategoryGmv(StreamJob):
 
     def _totals_after(self, batch_no: int) -> DataFrame:
         return self.spark.read.schema(self.columns).parquet(self._turn(batch_no))
-
-
-def _needed_by(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """Filter a large table by a small batch's keys while it is scanned, ahead of any shuffle."""
-    return matching(stored, batch, key) if is_small(batch) and not is_small(stored) else stored

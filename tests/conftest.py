@@ -21,7 +21,8 @@ def spark(tmp_path_factory):
     session = start_session(
         "tests",
         {
-            "spark.master": "local[*]",
+            # A failed task is tried once more, as it would be on a cluster.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             # Tests run thousands of tiny jobs, for which the quick compiler tier is the faster one.
             "spark.driver.extraJavaOptions": (

@@ -86,7 +86,8 @@ def awkward_marketplace(seed: int = 7) -> dict[str, list[tuple]]:
         return dice.sample(rows, len(rows))
 
     measures = [0.0, 1.5, 2.0, 30.0, 400.0]
-    busiest = ("o0", "c1", "delivered", "2023-03-01", None, "2023-03-03", "2023-03-09", "2023-03-12")
+    busiest_times = ("2023-03-01", None, "2023-03-03", "2023-03-09", "2023-03-12")
+    busiest = ("o0", "c1", "delivered", *busiest_times)
     return {
         "geolocation": with_copies(
             [

@@ -4,6 +4,8 @@ import shutil
 import uuid
 from pathlib import Path
 
+import pytest
+
 from cartlake.cli import main
 from tests.support import write_export
 
@@ -14,7 +16,7 @@ def test_from_exports_to_published_marts(spark, tmp_path, monkeypatch, capsys):
     write_export(tmp_path, "order_items", ["a,1,p,s,,10.00,2.50", "a,2,p,s,,ten,2.50"])
     lake = ["--lake", str(tmp_path / "lake")]
     assert main(["load-csv", "--exports", str(tmp_path), *lake]) == 0
-    for command in ("bronze", "silver", "gold", "publish"):
+    for command in ("bronze", "silver", "gold", "audit", "publish"):
         assert main([command, *lake]) == 0
     assert spark.table("analytics.mart_sales").first().total_gmv == 12.5
 
@@ -27,8 +29,8 @@ def test_live_tables_follow_a_refreshed_lake(spark, awkward_dir, tmp_path):
     lake = ["--lake", str(tmp_path)]
     shutil.copytree(Path(awkward_dir, "order_items.parquet"), tmp_path / "landing" / "order_items")
     assert main(["refresh", "--source", awkward_dir, *lake]) == 0
-    assert main(["merge-orders", "--feed", awkward_dir, *lake]) == 0
-    assert main(["refresh-sales", "--feed", awkward_dir, *lake]) == 0
+    assert main(["merge-orders", "--source", awkward_dir, *lake]) == 0
+    assert main(["refresh-sales", "--source", awkward_dir, *lake]) == 0
     assert main(["stream", "category_gmv", "--landing", str(tmp_path / "landing"), *lake]) == 0
     for table in ("orders", "mart_sales", "category_gmv"):
         assert spark.read.parquet(str(tmp_path / "live" / table / "table")).count() > 0
@@ -37,3 +39,23 @@ def test_live_tables_follow_a_refreshed_lake(spark, awkward_dir, tmp_path):
 def test_a_failed_run_reports_and_exits_with_one(spark, tmp_path, capsys):
     assert main(["refresh", "--source", str(tmp_path), "--lake", str(tmp_path / "lake")]) == 1
     assert "not_run" in capsys.readouterr().out
+
+
+def test_an_unreachable_database_exits_with_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setenv("CARTLAKE_JDBC_URL", "jdbc:derby:memory:absent")
+    assert main(["load-csv", "--exports", str(tmp_path), "--lake", str(tmp_path / "lake")]) == 1
+
+
+def test_a_query_that_stores_must_be_told_where(spark, awkward_dir, tmp_path):
+    command = ["query", "dim_sellers", "--data", awkward_dir]
+    with pytest.raises(SystemExit):
+        main(command)
+    assert main([*command, "--lake", str(tmp_path)]) == 0
+    assert (tmp_path / "silver" / "dim_sellers" / "_SUCCESS").exists()
+
+
+def test_a_model_takes_its_cut_off_and_writes_its_whole_result(spark, awkward_dir, tmp_path):
+    command = ["query", "comment_sentiment_model", "--data", awkward_dir]
+    assert main([*command, "--cut-off", "2000-01-01", "--output", str(tmp_path / "out")]) == 0
+    untrained = spark.read.parquet(str(tmp_path / "out"))
+    assert {row.predicted_sentiment for row in untrained.collect()} == {"neutral"}

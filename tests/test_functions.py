@@ -20,7 +20,13 @@ def check(spark):
 
 
 def test_zips_are_padded_or_cut_but_not_trimmed(check):
-    cases = [("123", "00123"), ("12345-678", "12345"), (" 123", "0 123"), ("", "00000"), (None, None)]
+    cases = [
+        ("123", "00123"),
+        ("12345-678", "12345"),
+        (" 123", "0 123"),
+        ("", "00000"),
+        (None, None),
+    ]
     check(text.clean_zip("x"), "x string", cases)
 
 

@@ -81,7 +81,8 @@ def test_a_mark_never_moves_back(spark, tmp_path):
 
 
 def test_orders_resume_from_the_stored_mark(spark, awkward_dir, tmp_path, monkeypatch):
-    snapshot, feed = Tables.from_folder(spark, awkward_dir).each("shop_orders", "order_updates")
+    tables = Tables.from_folder(spark, awkward_dir)
+    snapshot, feed = tables.shop_orders, tables.order_updates
     orders = incremental.CurrentOrders(spark, str(tmp_path))
     with pytest.raises(ValueError, match="start_from"):
         orders.merge(feed)
@@ -137,10 +138,10 @@ def test_only_affected_months_are_rewritten_and_emptied_ones_vanish(spark, tmp_p
         ],
     )
     tables = Tables.from_folder(spark, folder)
-    stored = incremental.sales_by_month(tables["mart_sales"], str(tmp_path / "mart"))
+    stored = incremental.sales_by_month(tables.mart_sales, str(tmp_path / "mart"))
     january = data_files(f"{stored.path}/order_year_month=2023-01")
     for day, month in ((1, "2023-03"), (2, "2023-04"), (2, "2023-04")):
         arrived = F.col("extracted_at") <= wall_clock(datetime(2023, 6, day))
-        incremental.refresh_sales_months(stored, tables, tables["order_updates"].where(arrived))
+        incremental.refresh_sales_months(stored, tables, tables.order_updates.where(arrived))
         assert tuples(stored.read(), "order_year_month") == [("2023-01",), (month,)]
     assert data_files(f"{stored.path}/order_year_month=2023-01") == january

@@ -1,15 +1,17 @@
 """Building, failing, restarting and publishing the lake."""
 
+import shutil
+
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from cartlake.cli import QUERIES
 from cartlake.model.tables import GOLD_TABLES
 from cartlake.plans import layers, summaries
 from cartlake.plans.dashboard import build_dashboard
-from cartlake.plans.outcomes import RunFailed
-from cartlake.plans.publish import publish
+from cartlake.plans.outcomes import RUN_LOG, RunFailed
+from cartlake.plans.publish import AuditFailed, audit_marts, publish
+from cartlake.registry import QUERIES
 from cartlake.sources.files import ParquetFolder
 from cartlake.sources.lake import Lake
 from cartlake.sources.schemas import SOURCE_TABLES
@@ -47,11 +49,40 @@ def test_a_failed_table_stops_later_layers_but_not_its_own(spark, awkward_dir, t
         ("gold", "not_run", 4),
         ("silver", "not_run", 7),
     ]
-    assert [folder.name for folder in tmp_path.iterdir()] == ["bronze"]
+    assert {folder.name for folder in tmp_path.iterdir()} == {"bronze", "audit"}
     validation = summaries.bronze_summary(Lake(spark, str(tmp_path)).bronze)
     assert tuples(validation.where("row_count IS NULL"), "table_name") == [("order_payments",)]
 
 
+def test_the_run_log_keeps_failed_and_finished_runs(spark, lake):
+    runs = spark.table(f"shop.audit_{RUN_LOG}")
+    assert tuples(runs.groupBy("batch_id", "status").count()) == [
+        ("20231231_060000", "error", 1),
+        ("20231231_060000", "not_run", 11),
+        ("20231231_060000", "ok", 8),
+        (BATCH, "ok", 22),
+    ]
+    [failed] = runs.where("error IS NOT NULL").collect()
+    assert failed.table_name == "order_payments" and "connection lost" in failed.error
+
+
+def test_the_audit_passes_sound_marts_and_names_what_is_wrong_with_others(spark, lake, tmp_path):
+    audit_marts(lake)
+    damaged = Lake(spark, str(shutil.copytree(lake.folder, tmp_path / "lake")), schema="damaged")
+    deliveries, sales = lake.gold.read("mart_delivery"), lake.gold.read("mart_sales")
+    itemless = deliveries.where("total_items IS NULL").limit(1)
+    damaged.gold.replace("mart_delivery", deliveries.union(itemless))
+    damaged.gold.replace("mart_sales", sales.where("customer_state IS NOT NULL"))
+    with pytest.raises(AuditFailed) as failure:
+        audit_marts(damaged)
+    assert [fault.split()[0] for fault in str(failure.value).split("; ")] == [
+        "mart_delivery.surplus_rows",
+        "mart_sales.total_freight_revenue",
+        "mart_sales.total_items_sold",
+        "mart_sales.total_revenue",
+    ]
+
+
 @pytest.mark.parametrize("table", SOURCE_TABLES)
 def test_bronze_is_an_exact_labelled_copy(spark, lake, awkward_dir, table):
     assert_same_rows(lake.bronze.read(table), sql_rows(awkward_dir, f"FROM {table}"))

@@ -10,7 +10,7 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
-from cartlake.ml import comments, places, queries, trends
+from cartlake.ml import cities, freight, queries, sentiment, topics
 from cartlake.ml.queries import CUT_OFF
 from cartlake.model.facts import fact_reviews
 from cartlake.session import summary_table
@@ -103,7 +103,7 @@ def test_sentiment_reads_negation_and_the_end_of_long_texts(spark):
         for number, (score, text) in enumerate(reviews)
     ]
     reviews = fact_reviews(frame(spark, "order_reviews", rows))
-    found = tuples(comments.predicted_sentiments(reviews, CUT_OFF))
+    found = tuples(sentiment.predicted_sentiments(reviews, CUT_OFF))
     assert [row[2] for row in found] == ["positive", "negative", "negative"]
 
 
@@ -122,7 +122,7 @@ def test_topics_separate_distinct_themes(spark):
     themes = {"late": "entrega atrasada, rastreio parado", "broken": "a tampa rachada e o vidro"}
     rows = [(name, None, text) for name, text in themes.items()] * 50 + [("mute", None, "e o ?")]
     schema = "main_category string, review_comment_title string, review_comment_message string"
-    found = comments.topics_by_category(summary_table(spark, rows, schema), topics=2).collect()
+    found = topics.topics_by_category(summary_table(spark, rows, schema), topics=2).collect()
     terms = {row.category: row.topic_terms for row in found}
     assert terms.pop("mute") is None
     assert all(terms[name].split()[0] in text for name, text in themes.items())
@@ -192,7 +192,7 @@ def test_freight_tariff_equals_a_direct_fit(spark, source_dir):
 )
 def test_degenerate_tariffs(spark, rows, expected):
     observations = summary_table(spark, rows, "kg double, litres double, km double, freight double")
-    assert tuples(trends.freight_tariff(observations)) == [(len(rows), *expected)]
+    assert tuples(freight.freight_tariff(observations)) == [(len(rows), *expected)]
 
 
 def test_zones_cover_all_located_demand(spark, source_dir):
@@ -230,7 +230,7 @@ def test_city_variants_merge_and_different_cities_do_not(spark, as_if_large):
     ]
     customers = [(f"c{n}", None, "1001", city, "sp") for n, city in enumerate(variants)]
     sellers = [("s1", "2", "são joãa", "SP"), ("s2", "1001", "alta", None), ("s3", "1001", " ")]
-    found = places.city_spellings(
+    found = cities.city_spellings(
         frame(spark, "customers", customers),
         frame(spark, "sellers", [*sellers, ("s4",)]),
         frame(spark, "geolocation", [("01001", 0.0, 0.0, "são joão", "SP")] * 30),

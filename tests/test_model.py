@@ -62,20 +62,20 @@ def tables(spark, tmp_path_factory):
 
 
 def test_a_repeat_buyer_is_recognized_before_deduplication(tables):
-    assert tuples(tables["dim_customers"]) == [
+    assert tuples(tables.dim_customers) == [
         ("c2", "ana", "00002", "Baixa", "RJ", True),
         ("c4", None, "00004", "X", "RJ", False),
     ]
 
 
 def test_a_prefix_in_two_states_has_one_point(tables):
-    assert tables["dim_geolocation"].count() == 2
-    assert tuples(tables["zip_points"]) == [("01001", "SP", -11.0, -40.0, 2, 3, 2)]
+    assert tables.dim_geolocation.count() == 2
+    assert tuples(tables.zip_points) == [("01001", "SP", -11.0, -40.0, 2, 3, 2)]
 
 
 def test_order_totals_tell_missing_details_from_empty_ones(tables):
     columns = ("order_id", "total_items", "total_sellers", "payment_types", "avg_review_score")
-    assert tuples(tables["fact_orders"], *columns) == [
+    assert tuples(tables.fact_orders, *columns) == [
         ("a", 3, 1, "credit_card,voucher", 3.0),
         ("b", None, None, None, None),
         ("c", 1, 1, "", None),
@@ -84,12 +84,12 @@ def test_order_totals_tell_missing_details_from_empty_ones(tables):
 
 def test_sales_count_each_item_once_where_the_legacy_formulas_do_not(tables):
     columns = ("product_category_name_english", "customer_state", "total_revenue", "total_gmv")
-    assert tuples(tables["mart_sales"], *columns) == [
+    assert tuples(tables.mart_sales, *columns) == [
         (None, "RJ", None, None),
         ("pots", "SP", 20, 22),
         ("redes", "SP", 30, 33),
     ]
-    assert tuples(tables["mart_sales_fanout"], *columns) == [
+    assert tuples(tables.mart_sales_fanout, *columns) == [
         (None, "RJ", None, None),
         ("pots", "SP", 100, 110),
         ("redes", "SP", 50, 55),
@@ -98,12 +98,12 @@ def test_sales_count_each_item_once_where_the_legacy_formulas_do_not(tables):
 
 def test_a_delivery_takes_the_first_items_seller_even_if_unknown(tables):
     columns = ("order_id", "delay_days", "customer_lat", "seller_state", "delivery_route")
-    assert tuples(tables["mart_delivery"], *columns) == [("a", 2.5, -11.0, None, "SP")]
+    assert tuples(tables.mart_delivery, *columns) == [("a", 2.5, -11.0, None, "SP")]
 
 
 def test_reviews_keep_their_latest_answer_and_survive_an_unknown_order(tables):
     columns = ("review_id", "main_category", "response_time_hours", "nps_category")
-    assert tuples(tables["mart_satisfaction"], *columns) == [
+    assert tuples(tables.mart_satisfaction, *columns) == [
         ("r1", "redes", 48.0, "promoter"),
         ("r2", "redes", 24.0, "detractor"),
         ("r3", None, None, "detractor"),
@@ -122,7 +122,7 @@ def test_two_reviews_double_a_sellers_revenue_only_by_the_legacy_formulas(tables
 
 def test_a_returning_status_starts_a_new_period(tables):
     first, second, third = (datetime(2023, 1, day) for day in (1, 2, 3))
-    assert tuples(tables["order_status_history"]) == [
+    assert tuples(tables.order_status_history) == [
         ("a", 1, None, first, second, False, 1),
         ("a", 2, "shipped", second, third, False, 2),
         ("a", 3, None, third, None, True, 1),

@@ -4,6 +4,7 @@ import math
 import random
 import statistics
 from collections import Counter
+from itertools import groupby, zip_longest
 
 import numpy as np
 import pytest
@@ -13,11 +14,13 @@ from pyspark.sql import functions as F
 from cartlake.operators.components import connected_components
 from cartlake.operators.frames import keep_greatest
 from cartlake.operators.geometric_median import geometric_medians
-from cartlake.operators.joins import is_small, lookup
+from cartlake.operators.joins import lookup
 from cartlake.operators.kmeans import weighted_kmeans
 from cartlake.operators.medians import exact_medians
-from cartlake.operators.ranges import SortedRanges
+from cartlake.operators.periods import periods
 from cartlake.operators.sketches import frequent_values
+from cartlake.operators.skew import is_small
+from cartlake.operators.windows import SortedRanges
 from cartlake.session import overridden, summary_table
 from tests.support import assert_same_rows, assert_sound_clusters, tuples
 
@@ -89,6 +92,23 @@ def test_ranges_equal_ordinary_windows(spark, as_if_large, group_by):
     assert_same_rows(found, expected)
 
 
+@pytest.mark.parametrize("hot_share", [0, 0.4])
+def test_periods_equal_a_walk_through_the_versions(spark, as_if_large, hot_share):
+    dice = random.Random(4)
+    versions = [
+        (0 if dice.random() < hot_share else dice.randrange(60), time, dice.choice(["a", None]))
+        for time in range(900)
+    ]
+    expected = []
+    for key, own in groupby(sorted(versions), key=lambda version: version[0]):
+        runs = [list(run) for _, run in groupby(own, key=lambda version: version[2])]
+        for number, (run, following) in enumerate(zip_longest(runs, runs[1:]), start=1):
+            (_, start, state), end = run[0], following and following[0][1]
+            expected.append((key, number, state, start, end, following is None, len(run)))
+    table = summary_table(spark, versions, "key int, time int, state string")
+    assert tuples(periods(table, "key", "state", ["time"])) == expected
+
+
 @pytest.mark.parametrize("values_per_group", [3, 10_000])
 def test_medians_are_exact_however_far_they_are_narrowed(spark, values_per_group):
     dice = random.Random(1)
@@ -99,6 +119,7 @@ def test_medians_are_exact_however_far_they_are_narrowed(spark, values_per_group
         "mostly equal": [2.5] * 90 + [dice.random() * 5 for _ in range(30)],
         "unbounded": [-math.inf, -1e308, 1.0, 2.0, 4.0, 1e308, math.inf],
         "single": [3.0],
+        "constant": [7.0] * 20,
         None: [1.0, 2.0, 4.0, 8.0, None],
     }
     rows = [(key, value, None) for key, values in groups.items() for value in values]
@@ -136,7 +157,8 @@ def least_mean_distance(places: np.ndarray) -> float:
     best, reach = places.mean(), abs(places - places.mean()).max()
     for _ in range(90):
         candidates = best + reach * grid
-        best, reach = candidates[abs(places - candidates[:, None]).mean(axis=1).argmin()], reach * 0.8
+        best = candidates[abs(places - candidates[:, None]).mean(axis=1).argmin()]
+        reach *= 0.8
     return abs(places - best).mean()
 
 

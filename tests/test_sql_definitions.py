@@ -2,7 +2,7 @@
 
 import pytest
 
-from cartlake.cli import QUERIES
+from cartlake.registry import QUERIES
 from tests.support import SQL, assert_same_rows, sql_rows
 
 

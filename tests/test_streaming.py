@@ -154,11 +154,11 @@ def test_category_totals_survive_a_replayed_batch(spark, deliver, folder, awkwar
             raise RuntimeError("stopped")
 
     items = awkward_marketplace()["order_items"]
-    stored = Tables.from_folder(spark, awkward_dir).each(*CategoryGmv.stored_inputs)
-    deliver(CategoryGmv(spark, folder, *stored), items[0::3])
+    stored = Tables.from_folder(spark, awkward_dir).named(CategoryGmv.stored_inputs)
+    deliver(CategoryGmv(spark, folder, **stored), items[0::3])
     with pytest.raises(StreamingQueryException, match="stopped"):
-        deliver(StopsBeforeCommit(spark, folder, *stored), items[1::3])
-    totals = deliver(CategoryGmv(spark, folder, *stored), items[2::3])
+        deliver(StopsBeforeCommit(spark, folder, **stored), items[1::3])
+    totals = deliver(CategoryGmv(spark, folder, **stored), items[2::3])
 
     expected = {}
     for line in sql_rows(awkward_dir, SQL["sales_lines"]):
