@@ -5,9 +5,16 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.columns import ColumnLike, as_column
 
+# The type of an order's or a seller's amounts, and that of all larger totals.
+SUBTOTAL = "decimal(20,2)"
 MONEY = "decimal(30,2)"
 
 
+def sums(*columns: str) -> list[Column]:
+    """Aggregates: the sum of each column under its own name, null without values."""
+    return [F.sum(name).alias(name) for name in columns]
+
+
 def total(value: ColumnLike, where: Column | None = None) -> Column:
     """Aggregate: the sum over all rows or over those ``where`` a condition holds, 0 without any."""
     counted = value if where is None else F.when(where, as_column(value))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cartlake.functions.geo import shipping_distance_km
 from cartlake.model.enrich import items_of, with_customer, with_point, with_seller
 from cartlake.operators.joins import lookup
-from cartlake.operators.skew import condensed
+from cartlake.operators.sizes import condensed
 from cartlake.session import summary_table
 
 # Predictors count as collinear if their correlation matrix has an eigenvalue below this.

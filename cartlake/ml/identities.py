@@ -7,7 +7,7 @@ from cartlake.model.columns import PERSON
 from cartlake.model.enrich import person_orders
 from cartlake.operators.components import connected_components
 from cartlake.operators.joins import lookup
-from cartlake.operators.skew import condensed
+from cartlake.operators.sizes import condensed
 from cartlake.sources.scratch import materialize
 
 

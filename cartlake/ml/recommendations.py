@@ -1,86 +1,100 @@
-"""Recommending products from what people bought one after the other."""
+"""Recommending products from what people bought one after the other.
 
-from pyspark.sql import DataFrame, Window
+Every product has a chart of its companions: all products that someone bought directly before or
+after it, the most frequent first. That makes one link per purchase, however much a person buys. A
+person is offered the chart of their latest product, continued by the chart of bestsellers.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.model.columns import PERSON, PURCHASED
 from cartlake.model.enrich import items_of
 from cartlake.operators.frames import stack, top_rows_per_group
 from cartlake.operators.joins import lookup
+from cartlake.operators.sizes import condensed
 from cartlake.operators.windows import SortedRanges, sorted_within
 from cartlake.sources.scratch import materialize
 
 RECOMMENDATIONS = 5
 
-# The size of the model: how many companions it remembers for a product.
-_COMPANIONS = 20
+_PURCHASE_ORDER = ("first_bought", "first_place", "product_id")
+# Charts are fetched in pages of this many products. Most persons need only the first.
+_PAGE_SIZE = 16
 
 
 def recommend(orders: DataFrame, items: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
     """For every person in ``orders``, ``count`` products that only others bought, best first.
 
-    Two products are companions if someone bought one directly after the other, which makes one link
-    per purchase however much a person buys. Companions of a person's products come first. The rest
-    is filled by popularity from the whole catalog, so a list is short only if that runs out.
+    A list is shorter only if the person already has nearly every product.
     """
     purchases = materialize(
         items_of(orders, items.where("product_id IS NOT NULL"))
         .groupBy(PERSON, "product_id")
         .agg(F.min(PURCHASED).alias("first_bought"), F.min("order_item_id").alias("first_place"))
     )
-    history = materialize(
-        sorted_within(purchases, PERSON, ["first_bought", "first_place", "product_id"])
-        .with_running_sums(purchase_no=F.lit(1))
-        .with_previous("previous_id", F.col("product_id"))
-        .rows.drop("first_bought", "first_place")
-    )
-    owned = history.select(PERSON, "product_id", F.lit(True).alias("is_owned"))
-    candidates = (
-        stack([owned, _companion_candidates(history), _popular_candidates(history, count)])
+    owned = purchases.select(PERSON, "product_id", F.lit(True).alias("is_owned"))
+    unowned = (
+        stack([owned, _offers(purchases, count)])
         .groupBy(PERSON, "product_id")
-        .agg(
-            F.max("is_owned").alias("is_owned"),
-            F.sum("affinity").alias("affinity"),
-            F.min("popularity_rank").alias("popularity_rank"),
-        )
+        .agg(*[F.max(name).alias(name) for name in ("is_owned", "companion_rank", "sales_rank")])
         .where("is_owned IS NULL")
     )
-    order = (F.desc_nulls_last("affinity"), F.asc_nulls_last("popularity_rank"), "product_id")
-    best = top_rows_per_group(candidates, [PERSON], count, *order)
+    order = (F.asc_nulls_last("companion_rank"), F.asc("sales_rank"))
+    best = top_rows_per_group(unowned, [PERSON], count, *order)
     return best.select(PERSON, "position", "product_id")
 
 
-def _companion_candidates(history: DataFrame) -> DataFrame:
-    """The companions of each product bought, with the share of its links that lead to them."""
-    steps = history.where("previous_id IS NOT NULL")
-    links = (
-        steps.select("product_id", F.col("previous_id").alias("companion_id"))
-        .union(steps.select("previous_id", "product_id"))
-        .groupBy("product_id", "companion_id")
-        .agg(F.count("*").alias("links"))
+def _offers(purchases: DataFrame, count: int) -> DataFrame:
+    """For a person with n products, the first n + ``count`` places of both their charts.
+
+    At most n of those are owned, so no later place could be among the best new ones.
+    """
+    persons = purchases.groupBy(PERSON).agg(
+        F.max_by("product_id", F.struct(*_PURCHASE_ORDER)).alias("latest_id"),
+        (F.count("*") + count).alias("depth"),
     )
-    kept = top_rows_per_group(links, ["product_id"], _COMPANIONS, F.desc("links"), "companion_id")
-    # A decimal, so that sums, and with them ties, do not depend on the order of addition.
-    affinity = F.col("links") / F.sum("links").over(Window.partitionBy("product_id"))
-    companions = (
-        kept.withColumn("affinity", affinity.cast("decimal(8,7)"))
-        .groupBy("product_id")
-        .agg(F.collect_list(F.struct("companion_id", "affinity")).alias("companions"))
+    page_starts = F.sequence(F.lit(1), "depth", F.lit(_PAGE_SIZE))
+    requests = (
+        condensed(persons)
+        .withColumn("chart", F.explode(F.array("latest_id", F.lit(None))))
+        .withColumn("rank", F.explode(page_starts))
+        .select(PERSON, "depth", _page())
     )
-    return lookup(history, companions, "product_id", "inner").select(
-        PERSON, F.inline("companions").alias("product_id", "affinity")
+    return (
+        lookup(requests, _chart_pages(purchases), "page", "inner")
+        .select(PERSON, "depth", "page.chart", F.inline("places"))
+        .where("rank <= depth")
+        .selectExpr(
+            PERSON,
+            "product_id",
+            "if(chart IS NULL, NULL, rank) AS companion_rank",
+            "if(chart IS NULL, rank, NULL) AS sales_rank",
+        )
     )
 
 
-def _popular_candidates(history: DataFrame, count: int) -> DataFrame:
-    """For a person with n products the n + ``count`` most popular, of which ``count`` are new.
+def _chart_pages(purchases: DataFrame) -> DataFrame:
+    """The ``places`` on each ``page`` of every chart. The bestsellers are the null chart."""
+    steps = sorted_within(purchases, PERSON, _PURCHASE_ORDER)
+    sale = "struct(string(NULL) AS chart, product_id)"
+    forward = "struct(previous_id AS chart, product_id)"
+    backward = "struct(product_id AS chart, previous_id AS product_id)"
+    votes = f"if(previous_id IS NULL, array({sale}), array({sale}, {forward}, {backward}))"
+    tallies = (
+        steps.with_previous("previous_id", F.col("product_id"))
+        .rows.select(F.inline(F.expr(votes)))
+        .groupBy("chart", "product_id")
+        .agg((-F.count("*")).alias("most_votes_first"))
+    )
+    return (
+        SortedRanges.of(tallies, ["most_votes_first", "product_id"], group_by=["chart"])
+        .with_running_sums(rank=F.lit(1))
+        .rows.groupBy(_page())
+        .agg(F.collect_list(F.struct("product_id", "rank")).alias("places"))
+    )
 
-    A person's first purchase asks for the top of the chart, and each later one for one more place.
-    """
-    buyers = history.groupBy("product_id").agg((-F.count("*")).alias("most_buyers_first"))
-    ranked = SortedRanges.of(buyers, ["most_buyers_first", "product_id"])
-    chart = ranked.with_running_sums(popularity_rank=F.lit(1)).rows.drop("most_buyers_first")
-    last_place = F.col("purchase_no") + count
-    first_place = F.when(F.col("purchase_no") == 1, 1).otherwise(last_place)
-    places = F.explode(F.sequence(first_place, last_place)).alias("popularity_rank")
-    return lookup(history.select(PERSON, places), chart, "popularity_rank", "inner")
+
+def _page() -> Column:
+    """The page that holds a ``rank`` of a ``chart``."""
+    return F.expr(f"struct(chart, (rank - 1) DIV {_PAGE_SIZE} AS number)").alias("page")

@@ -10,7 +10,7 @@ from cartlake.functions.times import year_month
 from cartlake.model.columns import CATEGORY, MONTH, PERSON, PURCHASED
 from cartlake.operators.joins import lookup
 from cartlake.operators.medians import exact_medians
-from cartlake.operators.skew import condensed
+from cartlake.operators.sizes import condensed
 
 PRODUCT_MEASURES = (
     "product_weight_g",

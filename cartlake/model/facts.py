@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions.classes import sentiment
-from cartlake.functions.measures import freight_share
+from cartlake.functions.measures import SUBTOTAL, freight_share, sums
 from cartlake.functions.text import clean_label, has_text
 from cartlake.functions.times import DAY, HOUR, elapsed, year_month
 from cartlake.model.columns import APPROVED, MONTH, PROMISED, PURCHASED, RECEIVED
 from cartlake.operators.frames import keep_greatest
+from cartlake.operators.skew import gathered
 
 # Statuses of the orders that count as sales, and of those that a seller is judged on.
 SALES_STATUSES = ("delivered", "shipped", "invoiced", "approved")
@@ -65,13 +66,37 @@ def deliveries(orders: DataFrame) -> DataFrame:
 
 
 def item_totals(items: DataFrame) -> DataFrame:
-    """Per order with items: units, amounts, and how many sellers and products it involves."""
+    """Per order with items: its units and amounts."""
     return items.groupBy("order_id").agg(
         F.count("*").alias("total_items"),
         F.sum("price").alias("total_price"),
         F.sum("freight_value").alias("total_freight"),
-        F.count_distinct("seller_id").alias("total_sellers"),
-        F.count_distinct("product_id").alias("total_products"),
+    )
+
+
+def item_totals_and_variety(items: DataFrame) -> DataFrame:
+    """``item_totals`` with the number of sellers and of products that an order involves.
+
+    Two ``count_distinct`` would triple the items and shuffle them twice. Here they are shuffled
+    once, and only then listed under their seller and, without their amounts, under their product.
+    """
+    listings = gathered(items, "order_id").selectExpr(
+        "order_id",
+        """stack(
+            2,
+            seller_id, NULL, 1, price, freight_value,
+            NULL, product_id, 0, NULL, NULL
+        ) AS (seller_id, product_id, units, price, freight)""",
+    )
+    parties = listings.groupBy("order_id", "seller_id", "product_id").agg(
+        *sums("units", "price", "freight")
+    )
+    return parties.groupBy("order_id").agg(
+        F.sum("units").alias("total_items"),
+        F.sum("price").cast(SUBTOTAL).alias("total_price"),
+        F.sum("freight").cast(SUBTOTAL).alias("total_freight"),
+        F.count("seller_id").alias("total_sellers"),
+        F.count("product_id").alias("total_products"),
     )
 
 
@@ -98,9 +123,15 @@ def review_totals(reviews: DataFrame) -> DataFrame:
 
 def main_items(items: DataFrame) -> DataFrame:
     """Per order, the seller and product of its first item, even where they are null."""
-    first = F.min(F.struct("order_item_id", "seller_id", "product_id")).alias("first")
-    firsts = items.groupBy("order_id").agg(first)
-    return firsts.select("order_id", "first.seller_id", "first.product_id")
+    firsts = [F.min_by(name, "order_item_id").alias(name) for name in ("seller_id", "product_id")]
+    return items.groupBy("order_id").agg(*firsts)
+
+
+def totalled_orders(orders: DataFrame, *totals: DataFrame) -> DataFrame:
+    """``timed_orders`` with the columns of tables that have at most one row per order."""
+    for per_order in totals:
+        orders = orders.join(per_order, "order_id", "left")
+    return timed_orders(orders)
 
 
 def fact_orders(
@@ -111,9 +142,9 @@ def fact_orders(
     Each detail table is reduced to one row per order first. So nothing counts twice, no order is a
     hot join key, and all three joins share one partitioning.
     """
-    for totals in (item_totals(items), payment_totals(payments), review_totals(reviews)):
-        orders = orders.join(totals, "order_id", "left")
-    return timed_orders(orders)
+    return totalled_orders(
+        orders, item_totals_and_variety(items), payment_totals(payments), review_totals(reviews)
+    )
 
 
 def fact_order_items(items: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from cartlake.model.columns import PERSON, PURCHASED
 from cartlake.model.enrich import person_orders
 from cartlake.operators.frames import keep_greatest
 from cartlake.operators.periods import periods
-from cartlake.operators.skew import condensed
+from cartlake.operators.sizes import condensed
 
 # Versions of an order follow each other by time of change, whatever order they arrive in.
 VERSION_ORDER = ("updated_at", "update_id")

@@ -6,7 +6,7 @@ from cartlake.functions.classes import delay_bucket, delivery_route
 from cartlake.model.columns import MONTH, PROMISED, PURCHASED, RECEIVED
 from cartlake.model.enrich import with_customer, with_point, with_seller
 from cartlake.model.facts import deliveries, main_items
-from cartlake.operators.skew import condensed
+from cartlake.operators.sizes import condensed
 
 KEY = ("order_id",)
 

@@ -4,15 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions.classes import seller_tier
-from cartlake.functions.measures import rate, ratio, weighted_mean, weighted_sum
+from cartlake.functions.measures import SUBTOTAL, rate, ratio, weighted_mean, weighted_sum
 from cartlake.model.columns import MONTH
 from cartlake.model.enrich import items_of
 from cartlake.model.facts import dispatched_orders
 
 KEY = ("seller_id", MONTH)
 
-_SELLER_MONEY = "decimal(20,2)"
-
 
 def seller_months(items: DataFrame, orders: DataFrame, reviews: DataFrame) -> DataFrame:
     """Orders, revenue, rating, punctuality and tier per seller and month, each item counted once.
@@ -76,8 +74,8 @@ def _totals(
 ) -> DataFrame:
     totals = items.groupBy(*KEY).agg(
         F.count_distinct("order_id").alias("total_orders"),
-        revenue.cast(_SELLER_MONEY).alias("total_revenue"),
-        freight.cast(_SELLER_MONEY).alias("total_freight"),
+        revenue.cast(SUBTOTAL).alias("total_revenue"),
+        freight.cast(SUBTOTAL).alias("total_freight"),
         score.alias("avg_review_score"),
         on_time.alias("on_time_rate"),
         delay.alias("avg_delay_days"),

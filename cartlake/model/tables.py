@@ -204,21 +204,21 @@ class Tables:
     def mart_sales(self) -> DataFrame:
         """One row per month, customer state and city, category and status."""
         return sales.mart_sales(
-            self.fact_orders, self.fact_order_items, self.customer_addresses, self.dim_products
+            self.totalled_orders, self.fact_order_items, self.customer_addresses, self.dim_products
         )
 
     @cached_property
     def mart_sales_fanout(self) -> DataFrame:
         """The rows of ``mart_sales`` by the legacy formulas."""
         return sales.mart_sales_fanout(
-            self.fact_orders, self.fact_order_items, self.customer_addresses, self.dim_products
+            self.totalled_orders, self.fact_order_items, self.customer_addresses, self.dim_products
         )
 
     @_storable
     def mart_delivery(self) -> DataFrame:
         """One row per delivered order."""
         return delivery.mart_delivery(
-            self.fact_orders,
+            self.totalled_orders,
             self.fact_order_items,
             self.customer_addresses,
             self.dim_sellers,
@@ -230,7 +230,7 @@ class Tables:
         """One row per review."""
         return satisfaction.mart_satisfaction(
             self.fact_reviews,
-            self.fact_orders,
+            self.totalled_orders,
             self.fact_order_items,
             self.customer_addresses,
             self.dim_products,
@@ -258,6 +258,15 @@ class Tables:
         """Orders with their durations, without their totals."""
         return facts.timed_orders(self.shop_orders)
 
+    @_contained_in("fact_orders")
+    def totalled_orders(self) -> DataFrame:
+        """Orders with their durations and the amounts of their items and payments."""
+        return facts.totalled_orders(
+            self.shop_orders,
+            facts.item_totals(self.order_items),
+            facts.payment_totals(self.order_payments),
+        )
+
     @cached_property
     def sales_orders(self) -> DataFrame:
         """The orders that count as sales."""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cartlake.operators.frames import stack
 from cartlake.operators.joins import lookup
-from cartlake.operators.skew import condensed
+from cartlake.operators.sizes import condensed
 from cartlake.sources.scratch import materialize_measuring
 
 RELATIVE_TOLERANCE = 0.01

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.operators.skew import hot_key_test, is_small, shuffle_partitions
+from cartlake.operators.sizes import is_small
+from cartlake.operators.skew import hot_key_test, shuffle_partitions
 
 _SALT = "_salt"
 

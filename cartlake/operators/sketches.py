@@ -2,15 +2,31 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from cartlake.operators.sizes import input_bytes
+
+# The input whose sketches one task merges, and the most sections that a table is dealt into.
+SECTION_BYTES = 32 << 30
+_MOST_SECTIONS = 500
+
 # 2^15 registers give a standard error of 0.6%, so an error of 5% is more than eight deviations.
 _REGISTER_BITS = 15
 
-# Counters kept per value that may be reported. The sketch miscounts by at most 3.5 rows in every
-# ``counters``, which here is under a tenth of the reporting threshold.
-_COUNTERS_PER_VALUE = 40
+# Per value that may be frequent: the counters that a section keeps, and the values it passes on.
+# With these, a value is miscounted by less than a tenth of the reporting threshold.
+_COUNTERS_PER_VALUE = 60
+_CANDIDATES_PER_VALUE = 20
+
+
+def in_sections(rows: DataFrame) -> GroupedData:
+    """Group rows by arbitrary sections, so that sketches of a whole table merge in two steps.
+
+    A plain aggregate would send the sketch of each of several hundred thousand tasks to one.
+    """
+    sections = min(math.ceil(input_bytes(rows) / SECTION_BYTES), _MOST_SECTIONS)
+    return rows.groupBy(F.spark_partition_id() % sections) if sections > 1 else rows.groupBy()
 
 
 def distinct_sketch(column: str) -> Column:
@@ -19,18 +35,26 @@ def distinct_sketch(column: str) -> Column:
     return F.hll_sketch_agg(hashed, _REGISTER_BITS)
 
 
+def distinct_estimate(sketches: Column | str) -> Column:
+    """Aggregate: the number of distinct values in all the sketches together."""
+    return F.hll_sketch_estimate(F.hll_union_agg(sketches))
+
+
 def frequent_values(rows: DataFrame, value: Column, share: float) -> DataFrame:
     """The non-null values that fill at least ``share`` of the rows, found in one pass.
 
     Gives ``value``, ``estimated_rows`` and ``total_rows``. No such value is missed, and none under
     0.8 times the share is reported.
     """
-    most_values = math.ceil(1 / (0.8 * share))
     counters = math.ceil(_COUNTERS_PER_VALUE / share)
+    candidates = math.ceil(_CANDIDATES_PER_VALUE / share)
+    sections = in_sections(rows.select(value.alias("value")).dropna()).agg(
+        F.expr(f"approx_top_k(value, {candidates}, {counters}) AS top"), F.count("*").alias("rows")
+    )
     return (
-        rows.select(value.alias("value"))
-        .where("value IS NOT NULL")
-        .selectExpr(f"approx_top_k(value, {most_values}, {counters}) top", "count(*) total_rows")
-        .selectExpr("inline(top) AS (value, estimated_rows)", "total_rows")
+        sections.selectExpr("flatten(collect_list(top)) AS top", "sum(rows) AS total_rows")
+        .selectExpr("inline(top) AS (value, rows)", "total_rows")
+        .groupBy("value")
+        .agg(F.sum("rows").alias("estimated_rows"), F.max("total_rows").alias("total_rows"))
         .where(F.col("estimated_rows") >= F.col("total_rows") * (0.9 * share))
     )

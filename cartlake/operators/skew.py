@@ -1,14 +1,14 @@
-"""Measuring rows before they are shuffled: whether they are small, and which keys are hot.
+"""Finding the keys that would overload a task, before rows are shuffled by them.
 
-Finding hot keys takes a pass over the key column. Operators that need it accept ``keys_from``, the
-stored table that the keys originally come from, so that a costly input is not computed twice.
+That takes a pass over the key column. Operators that need it accept ``keys_from``, the stored table
+that the keys originally come from, so that a costly input is not computed twice.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartlake.operators.sizes import is_small
 from cartlake.operators.sketches import frequent_values
-from cartlake.sources.scratch import materialize
 
 # A key is hot if it would fill a shuffle partition alone, but the share is held within these
 # bounds. The lower one keeps the list of hot keys to 1,250; lesser skew is left to AQE.
@@ -21,22 +21,6 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether all the files behind ``rows`` together fit ``spark.sql.autoBroadcastJoinThreshold``.
-
-    That bounds rows made by filters, aggregates and lookups. Spark's own estimate does not: it
-    multiplies the sizes of joined tables.
-    """
-    room = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(inputs.apply(i).stats().sizeInBytes()) for i in range(inputs.size())) <= room
-
-
-def condensed(summary: DataFrame) -> DataFrame:
-    """Write out a summary of large input, so that what follows goes by its real size and keys."""
-    return summary if is_small(summary) else materialize(summary)
-
-
 def hot_key_test(rows: DataFrame, key: str, keys_from: DataFrame | None = None) -> Column | None:
     """A condition that holds for the rows with a hot ``key``, or None if no key is hot.
 

@@ -15,7 +15,7 @@ from cartlake.model.columns import APPROVED, PURCHASED, RECEIVED, SHIPPED
 from cartlake.operators.frames import aggregate_to_rows, stack
 from cartlake.operators.joins import lookup
 from cartlake.operators.medians import exact_medians
-from cartlake.operators.skew import condensed
+from cartlake.operators.sizes import condensed
 from cartlake.sources.schemas import SCHEMAS, SOURCE_TABLES
 
 OUTLIER_KM = 50

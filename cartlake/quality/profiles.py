@@ -5,11 +5,16 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.functions.measures import ratio, total
+from cartlake.functions.measures import ratio, sums, total
 from cartlake.functions.text import has_text
 from cartlake.model.columns import CATEGORY
 from cartlake.operators.frames import aggregate_to_rows, stack, top_rows
-from cartlake.operators.sketches import distinct_sketch, frequent_values
+from cartlake.operators.sketches import (
+    distinct_estimate,
+    distinct_sketch,
+    frequent_values,
+    in_sections,
+)
 
 DOMINANT_SHARE = 0.005
 
@@ -57,20 +62,26 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _profile(table: str, rows: DataFrame) -> DataFrame:
-    table_name, row_count = F.lit(table).alias("table_name"), F.count("*").alias("row_count")
-
     def line(column: str, data_type: str) -> Column:
         blanks = F.count_if(F.trim(column) == "") if data_type == "string" else F.lit(0)
         return F.struct(
-            table_name,
             F.lit(column).alias("column_name"),
-            row_count,
+            F.count("*").alias("row_count"),
             _nulls(column),
             blanks.cast("bigint").alias("blank_count"),
-            F.hll_sketch_estimate(distinct_sketch(column)).alias("distinct_count"),
+            distinct_sketch(column).alias("sketch"),
         )
 
-    return aggregate_to_rows(rows, [line(*column) for column in rows.dtypes])
+    lines = F.array(*[line(*column) for column in rows.dtypes])
+    sections = in_sections(rows).agg(lines.alias("lines"))
+    return (
+        sections.select(F.lit(table).alias("table_name"), F.inline("lines"))
+        .groupBy("table_name", "column_name")
+        .agg(
+            *sums("row_count", "null_count", "blank_count"),
+            distinct_estimate("sketch").alias("distinct_count"),
+        )
+    )
 
 
 def _nulls(column: str) -> Column:

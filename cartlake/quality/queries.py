@@ -82,7 +82,7 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each month's revenue reaches the marts, and what the legacy formulas make of it."""
     tables = Tables.at(spark, data_dir)
     return reconciliation.revenue_by_stage(
-        tables.fact_orders,
+        tables.totalled_orders,
         tables.mart_sales,
         tables.mart_seller_performance,
         tables.mart_sales_fanout,
@@ -92,4 +92,5 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each mart holds its key once and its control totals agree with the facts."""
     tables = Tables.at(spark, data_dir)
-    return audit.control_totals(tables.named(GOLD_TABLES), tables.fact_orders, tables.fact_reviews)
+    marts = tables.named(GOLD_TABLES)
+    return audit.control_totals(marts, tables.totalled_orders, tables.fact_reviews)

@@ -46,7 +46,7 @@ def revenue_by_stage(
     """Each month's item revenue beside what the marts show for it.
 
     A month is balanced if the sales mart holds exactly the revenue that its status filter lets
-    through. ``orders`` is the order fact.
+    through. ``orders`` carries the totals of the order fact.
     """
     is_sale = F.col("order_status").isin(*SALES_STATUSES)
     raw = orders.select(

@@ -9,7 +9,7 @@ from cartlake.functions.times import month_number
 from cartlake.model.columns import MONTH, PERSON, PURCHASED, RECEIVED
 from cartlake.model.enrich import with_item_sums
 from cartlake.model.facts import deliveries
-from cartlake.operators.sketches import distinct_sketch
+from cartlake.operators.sketches import distinct_estimate, distinct_sketch
 from cartlake.operators.windows import SortedRanges
 from cartlake.sources.scratch import materialize_measuring
 
@@ -128,7 +128,7 @@ def unique_buyers(sketches: DataFrame) -> DataFrame:
         .agg(
             level.alias("level"),
             F.sum("total_orders").alias("total_orders"),
-            F.hll_sketch_estimate(F.hll_union_agg("persons")).alias("unique_persons"),
+            distinct_estimate("persons").alias("unique_persons"),
         )
         .select("level", MONTH, "customer_state", "total_orders", "unique_persons")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.classes import DELAY_BUCKETS, delay_bucket
 from cartlake.functions.geo import shipping_distance_km
-from cartlake.functions.measures import rate, ratio, share
+from cartlake.functions.measures import rate, ratio, share, sums
 from cartlake.functions.times import DAY, elapsed
 from cartlake.model.columns import APPROVED, MONTH, PROMISED, PURCHASED, RECEIVED, SHIPPED
 from cartlake.operators.frames import top_rows
@@ -172,7 +172,7 @@ def backlog(orders: DataFrame, calendar: DataFrame) -> DataFrame:
     changes = orders.where(placed_on.isNotNull() & is_plausible).select(F.inline(events))
 
     counts = ("placed", "received", "overdue")
-    days = changes.groupBy("date_reference").agg(*[F.sum(name).alias(name) for name in counts])
+    days = changes.groupBy("date_reference").agg(*sums(*counts))
     so_far = Window.orderBy("date_reference")
     return (
         calendar.join(days, "date_reference", "left")

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlake.functions.measures import MONEY, money_total, ratio, share, total
+from cartlake.functions.measures import MONEY, money_total, ratio, share, sums, total
 from cartlake.functions.text import clean_label
 from cartlake.functions.times import month_number
 from cartlake.model.columns import MONTH, PERSON, PURCHASED
 from cartlake.model.enrich import category_sums, with_customer, with_item_sums
 from cartlake.model.facts import payment_totals
+from cartlake.operators.cubes import drill_levels
 from cartlake.operators.skew import gathered
 
 
@@ -24,7 +25,7 @@ def overview(
         with_item_sums(orders.select("order_id", "customer_id"), items)
         .join(payment_totals(payments), "order_id", "left")
         .groupBy("customer_id")
-        .agg(F.count("*").alias("orders"), *[F.sum(name).alias(name) for name in amounts])
+        .agg(F.count("*").alias("orders"), *sums(*amounts))
     )
     return per_customer.join(addresses, "customer_id", "left").agg(
         total("orders").alias("total_orders"),
@@ -101,28 +102,26 @@ def breakdown(
 ) -> DataFrame:
     """Sales at all eight drill levels of month, state and category, with exact distinct counts.
 
-    An order has one month and one state, so it is counted by marking one of its categories. That
-    leaves a single distinct count, and the rows are expanded 8 times rather than 24.
+    An order has one month and one state, so it is counted by marking one of its categories.
     """
     one_per_order = F.row_number().over(Window.partitionBy("order_id").orderBy("category")) == 1
-    marked = category_sums(items, products).withColumn("is_marked", one_per_order)
+    marked = category_sums(items, products).withColumns(
+        {"entries": F.lit(1), "orders": one_per_order.cast("int")}
+    )
     entries = with_customer(marked.join(orders, "order_id"), addresses, keys_from=orders)
-
     dimensions = {"by_month": MONTH, "by_state": "customer_state", "by_category": "category"}
-    is_used = {flag: F.grouping(column) == 0 for flag, column in dimensions.items()}
-    total_orders = F.when(is_used["by_category"], F.count("*")).otherwise(F.count_if("is_marked"))
-    measures = {
-        "total_items": F.sum("units"),
-        "total_orders": total_orders,
-        "unique_persons": F.count_distinct(PERSON),
-        "total_revenue": money_total("revenue"),
-        "total_gmv": money_total("gmv"),
-        "avg_ticket": ratio(money_total("revenue"), total_orders),
-    }
-    return (
-        entries.cube(*dimensions.values())
-        .agg(*[column.alias(name) for name, column in (is_used | measures).items()])
-        .select(*dimensions, *dimensions.values(), *measures)
+    measures = ("entries", "orders", "units", "revenue", "gmv")
+
+    total_orders = F.when(F.col("by_category"), F.col("entries")).otherwise(F.col("orders"))
+    return drill_levels(entries, dimensions, measures, counted=PERSON).select(
+        *dimensions,
+        *dimensions.values(),
+        F.col("units").alias("total_items"),
+        total_orders.alias("total_orders"),
+        F.col("distinct_count").alias("unique_persons"),
+        F.zeroifnull("revenue").cast(MONEY).alias("total_revenue"),
+        F.zeroifnull("gmv").cast(MONEY).alias("total_gmv"),
+        ratio(F.zeroifnull("revenue"), total_orders).alias("avg_ticket"),
     )
 
 

@@ -2,6 +2,7 @@
 
 import pytest
 
+from cartlake.operators import sketches
 from cartlake.session import overridden, start_session
 from tests.marketplace import awkward_marketplace
 from tests.support import dataset, write_sources
@@ -43,6 +44,12 @@ def as_if_large(spark):
         yield
 
 
+@pytest.fixture
+def many_sections(monkeypatch):
+    """Has sketches merged in two steps, as they are for terabytes."""
+    monkeypatch.setattr(sketches, "SECTION_BYTES", 1_000)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return dataset("sf0.01")

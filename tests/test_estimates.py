@@ -26,6 +26,11 @@ def test_column_profile(spark, source_dir):
     assert tuples(quality.approx_column_profile(spark, source_dir)) == sorted(expected)
 
 
+def test_profiles_merged_from_many_sections(spark, awkward_dir, many_sections):
+    test_column_profile(spark, awkward_dir)
+    test_dominant_keys(spark, awkward_dir)
+
+
 def test_dominant_keys(spark, source_dir):
     found = quality.approx_dominant_keys(spark, source_dir).collect()
     for table, column in (

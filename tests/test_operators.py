@@ -12,14 +12,15 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cartlake.operators.components import connected_components
+from cartlake.operators.cubes import drill_levels
 from cartlake.operators.frames import keep_greatest
 from cartlake.operators.geometric_median import geometric_medians
 from cartlake.operators.joins import lookup
 from cartlake.operators.kmeans import weighted_kmeans
 from cartlake.operators.medians import exact_medians
 from cartlake.operators.periods import periods
+from cartlake.operators.sizes import is_small
 from cartlake.operators.sketches import frequent_values
-from cartlake.operators.skew import is_small
 from cartlake.operators.windows import SortedRanges
 from cartlake.session import overridden, summary_table
 from tests.support import assert_same_rows, assert_sound_clusters, tuples
@@ -67,6 +68,26 @@ def test_frequent_values_among_more_keys_than_counters(spark):
     assert found.estimated_rows == pytest.approx(2_000, abs=400)
 
 
+def test_frequent_values_add_up_over_sections_where_they_are_rare(spark, many_sections):
+    """The value -1 crowds the first section only; the value -2 is too rare over all of them."""
+    value = "CASE WHEN id < 1602 OR id % 1000 = 0 THEN -1 WHEN id >= 398500 THEN -2 ELSE id END"
+    [found] = frequent_values(spark.range(0, 400_000, 1, 8), F.expr(value), 0.005).collect()
+    assert (found.value, found.total_rows) == (-1, 400_000)
+    assert found.estimated_rows == pytest.approx(2_000, abs=400)
+
+
+def test_drill_levels_equal_a_cube(spark, skewed_facts, as_if_large):
+    rows = skewed_facts.selectExpr("id", "key % 50 AS key", "nullif(id % 4, 0) AS a", "id % 7 AS b")
+    expected = rows.cube("a", "b").agg(
+        (F.grouping("a") == 0).alias("by_a"),
+        (F.grouping("b") == 0).alias("by_b"),
+        F.sum("id").alias("id"),
+        F.count_distinct("key").alias("distinct_count"),
+    )
+    found = drill_levels(rows, {"by_a": "a", "by_b": "b"}, ["id"], counted="key")
+    assert_same_rows(found, expected.select(found.columns))
+
+
 @pytest.mark.parametrize("group_by", [[], ["group"]])
 def test_ranges_equal_ordinary_windows(spark, as_if_large, group_by):
     rows = spark.range(2_000).selectExpr(
