@@ -96,7 +96,8 @@ def _gold(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 def _refresh(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """The daily run: bronze, silver and gold, stopping after a layer that fails."""
-    batch_id = layers.new_batch_id()
+    batch_id = arguments.batch_id or layers.new_batch_id()
+    log.info("running batch %s", batch_id)
     outcomes = layers.refresh(_source(spark, arguments), Lake.at(spark, arguments.lake), batch_id)
     return summaries.refresh_summary(spark, outcomes, batch_id)
 
@@ -186,7 +187,8 @@ def _parser() -> argparse.ArgumentParser:
     bronze.add_argument("--tables", nargs="+", choices=SCHEMAS, default=SOURCE_TABLES)
     add("silver", _silver, lake)
     add("gold", _gold, lake)
-    add("refresh", _refresh, lake, source)
+    refresh = add("refresh", _refresh, lake, source)
+    refresh.add_argument("--batch-id", help="the label of a failed run, to resume it")
 
     add("audit", _audit, lake)
     add("publish", _publish, lake).add_argument("--schema", default=CONSUMER_SCHEMA)

@@ -1,11 +1,12 @@
 """Storing the figures of the dashboard's pages and of the quality checks after a daily run."""
 
+from cartlake import settings
 from cartlake.model.tables import Tables
 from cartlake.plans.outcomes import Outcome, store_each
 from cartlake.quality import queries as quality
 from cartlake.reports import queries as reports
 from cartlake.session import overridden
-from cartlake.sources.lake import FORMAT_SETTING, Lake
+from cartlake.sources.lake import Lake
 
 PAGES = {
     "overview": (reports.kpi_overview, reports.gmv_monthly_trend, reports.monthly_scorecard),
@@ -41,5 +42,5 @@ def build_dashboard(lake: Lake) -> list[Outcome]:
             rows = by_name[name](lake.spark, lake.folder)
         return layer.replace(name, layer.stamped(rows))
 
-    with overridden(lake.spark, {FORMAT_SETTING: lake.format}):
+    with overridden(lake.spark, {settings.FORMAT: lake.format}):
         return store_each(layer, [*by_name, *SHARED_TABLES], store)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartlake.model.columns import APPROVED, RECEIVED, SHIPPED
 from cartlake.model.dimensions import observed_points
 from cartlake.model.tables import GOLD_TABLES, Tables
-from cartlake.quality import audit, integrity, profiles, reconciliation
+from cartlake.quality import audit, freshness, integrity, profiles, reconciliation
 from cartlake.sources.schemas import SOURCE_TABLES
 
 # The join and grouping keys to watch for skew, each with its table.
@@ -70,6 +70,18 @@ def geolocation_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.stray_points(observed_points(Tables.at(spark, data_dir).geolocation))
 
 
+def order_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days with far fewer or more orders than usual, as after a lost or doubled load."""
+    tables = Tables.at(spark, data_dir)
+    return freshness.unusual_days(tables.shop_orders, tables.dim_calendar)
+
+
+def stale_snapshot_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders on which the daily snapshot and the change feed disagree, and in which columns."""
+    tables = Tables.at(spark, data_dir)
+    return freshness.stale_orders(tables.shop_orders, tables.order_updates)
+
+
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders where prices plus freight and the payments received disagree."""
     tables = Tables.at(spark, data_dir)

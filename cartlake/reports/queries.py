@@ -6,7 +6,16 @@ On a lake they read the stored facts and marts. On source tables they derive onl
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.model.tables import Tables
-from cartlake.reports import customers, logistics, products, sales, satisfaction, scorecard, sellers
+from cartlake.reports import (
+    customers,
+    lifecycle,
+    logistics,
+    products,
+    sales,
+    satisfaction,
+    scorecard,
+    sellers,
+)
 from cartlake.sources.lake import Lake
 
 
@@ -111,7 +120,18 @@ def approx_lead_time_percentiles(spark: SparkSession, data_dir: str) -> DataFram
 def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every day, the orders on their way and those past their promised date."""
     tables = Tables.at(spark, data_dir)
-    return logistics.backlog(tables.sales_orders, tables.dim_calendar)
+    return lifecycle.backlog(tables.sales_orders, tables.dim_calendar)
+
+
+def delivery_arrival_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast each month's orders arrive, counting those that are still on their way."""
+    return lifecycle.arrival_curves(Tables.at(spark, data_dir).sales_orders)
+
+
+def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which status follows which in the change feed, how often, and how soon."""
+    tables = Tables.at(spark, data_dir)
+    return lifecycle.status_transitions(tables.order_status_history, tables.order_updates)
 
 
 def nps_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,6 +181,12 @@ def seller_dispatch_sla(spark: SparkSession, data_dir: str) -> DataFrame:
     return sellers.dispatch_sla(tables.fact_order_items, tables.timed_orders)
 
 
+def category_seller_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each category's revenue depends on a few sellers."""
+    tables = Tables.at(spark, data_dir)
+    return sellers.concentration(tables.sales_orders, tables.fact_order_items, tables.dim_products)
+
+
 def monthly_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per month with sales, punctuality, satisfaction and seller health."""
     tables = Tables.at(spark, data_dir)

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlake.functions.measures import money_total, rate, share
+from cartlake.functions.measures import money_total, rate, ratio, share
 from cartlake.functions.times import HOUR, elapsed, month_number
 from cartlake.model.columns import MONTH, SHIPPED
-from cartlake.model.enrich import items_of
+from cartlake.model.enrich import items_of, with_category
 from cartlake.operators.frames import top_rows_per_group
 from cartlake.reports.satisfaction import net_promoter_score
 
@@ -118,3 +118,26 @@ def dispatch_sla(items: DataFrame, orders: DataFrame) -> DataFrame:
         F.count_if(late_delivery).alias("late_deliveries"),
         F.count_if(late_dispatch & late_delivery).alias("late_both"),
     )
+
+
+def concentration(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+    """Per category, the sellers with revenue in ``orders`` and how unevenly they share it.
+
+    ``effective_sellers`` is the number of equal sellers that would be as concentrated: the inverse
+    of the Herfindahl index. It follows from two sums, so a category's sellers are never gathered.
+    """
+    per_seller = (
+        with_category(items_of(orders, items), products, keys_from=items)
+        .dropna(subset=["category", "seller_id"])
+        .groupBy("category", "seller_id")
+        .agg(F.sum("price").alias("revenue"))
+        .where("revenue > 0")
+    )
+    revenue = F.col("revenue")
+    return per_seller.groupBy("category").agg(
+        F.count("*").alias("sellers"),
+        money_total(revenue).alias("total_revenue"),
+        F.min_by("seller_id", F.struct(-revenue, "seller_id")).alias("top_seller_id"),
+        ratio(F.max(revenue), F.sum(revenue)).alias("top_seller_share"),
+        (F.sum(revenue) ** 2 / F.sum(revenue**2)).alias("effective_sellers"),
+    )

@@ -5,6 +5,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartlake.settings import source_name
 from cartlake.sources.schemas import SCHEMAS
 
 
@@ -24,7 +25,8 @@ class ParquetFolder:
 
     def read(self, table: str) -> DataFrame:
         """The table with its declared schema, so no file is opened to infer one."""
-        return self.spark.read.schema(SCHEMAS[table].ddl).parquet(f"{self.folder}/{table}.parquet")
+        path = f"{self.folder}/{source_name(self.spark, table)}.parquet"
+        return self.spark.read.schema(SCHEMAS[table].ddl).parquet(path)
 
 
 def landed_files(

@@ -7,25 +7,33 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cartlake import settings
+from cartlake.sources import storage
 from cartlake.sources.scratch import new_folder
 
-FORMAT_SETTING = "spark.cartlake.format"
-SCHEMA_SETTING = "spark.cartlake.schema"
-
 
 @dataclass(frozen=True)
 class Layer:
-    """Tables stored at ``<folder>/<table>`` and registered as ``[<schema>.]<name>_<table>``."""
+    """Tables stored at ``<folder>/<table>`` and registered as ``[<schema>.]<name>_<table>``.
+
+    Those that have the column ``partition_by`` get a subfolder for each of its values.
+    """
 
     spark: SparkSession
     name: str
     folder: str
     format: str = "parquet"
     schema: str | None = None
+    partition_by: str | None = None
+
+    @property
+    def stamp(self) -> str:
+        """The audit column that says when a row of this layer was built."""
+        return f"_{self.name}_processed_at"
 
     def stamped(self, rows: DataFrame) -> DataFrame:
-        """Add the audit column that says when a row of this layer was built."""
-        return rows.withColumn(f"_{self.name}_processed_at", F.current_timestamp())
+        """The rows with the current time as their ``stamp``."""
+        return rows.withColumn(self.stamp, F.current_timestamp())
 
     def path(self, table: str) -> str:
         """The folder of a table."""
@@ -36,6 +44,10 @@ class Layer:
         prefix = f"{self.schema}." if self.schema else ""
         return f"{prefix}{self.name}_{table}"
 
+    def has(self, table: str) -> bool:
+        """Whether a table's folder holds data, and not just the remains of an unfinished write."""
+        return storage.has_match(self.spark, self.path(table), "[!_.]*")
+
     def read_stored(self, table: str) -> DataFrame:
         """A table exactly as it is stored, audit columns included."""
         return self.spark.read.format(self.format).load(self.path(table))
@@ -51,16 +63,14 @@ class Layer:
 
     def replace(self, table: str, rows: DataFrame) -> int:
         """Replace a table's rows, schema and catalog entry; rows are counted while written."""
-        self._create_schema()
-        written = Observation()
-        (
-            rows.observe(written, F.count("*").alias("rows"))
-            .write.format(self.format)
-            .mode("overwrite")
-            .options(path=self.path(table), overwriteSchema=True, partitionOverwriteMode="static")
-            .saveAsTable(self.catalog_name(table))
+        if self.partition_by not in rows.columns:
+            return self._overwrite(table, rows)
+        # The hint gathers a partition's rows into few files, and splits a large one over tasks.
+        written = self._overwrite(
+            table, rows.hint("rebalance", self.partition_by), self.partition_by
         )
-        return written.get["rows"]
+        # Without rows there is no partition, and so no file that would tell the columns.
+        return written or self._overwrite(table, rows.limit(0))
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows to a table, which is created if it is new."""
@@ -74,6 +84,18 @@ class Layer:
         self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
         self.spark.catalog.createTable(name, self.path(table), self.format, columns)
 
+    def _overwrite(self, table: str, rows: DataFrame, partition_by: str | None = None) -> int:
+        self._create_schema()
+        written = Observation()
+        (
+            rows.observe(written, F.count("*").alias("rows"))
+            .write.format(self.format)
+            .mode("overwrite")
+            .options(path=self.path(table), overwriteSchema=True, partitionOverwriteMode="static")
+            .saveAsTable(self.catalog_name(table), partitionBy=partition_by)
+        )
+        return written.get["rows"]
+
     def _create_schema(self) -> None:
         if self.schema:
             self.spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:name)", {"name": self.schema})
@@ -81,30 +103,29 @@ class Layer:
 
 @dataclass(frozen=True)
 class Lake:
-    """The layers below one root folder. ``format`` may name any table format on the class path."""
+    """The layers below one root folder. ``partition_by`` applies to silver and gold."""
 
     spark: SparkSession
     folder: str
     format: str = "parquet"
     schema: str | None = None
+    partition_by: str | None = None
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str | None) -> Self:
-        """The lake at ``folder``, or a new and empty one in the shared folder.
-
-        Its table format and its catalog schema are settings of the session.
-        """
+        """The lake at ``folder``, or a new one in the shared folder, by the session's settings."""
         return cls(
             spark,
             folder or new_folder(spark, "lake"),
-            spark.conf.get(FORMAT_SETTING, "parquet"),
-            spark.conf.get(SCHEMA_SETTING, None),
+            spark.conf.get(settings.FORMAT, "parquet"),
+            spark.conf.get(settings.SCHEMA, None),
+            spark.conf.get(settings.PARTITION_BY, None),
         )
 
-    def layer(self, name: str) -> Layer:
+    def layer(self, name: str, partition_by: str | None = None) -> Layer:
         """The layer kept in the subfolder of that name."""
         folder = f"{self.folder.rstrip('/')}/{name}"
-        return Layer(self.spark, name, folder, self.format, self.schema)
+        return Layer(self.spark, name, folder, self.format, self.schema, partition_by)
 
     @property
     def bronze(self) -> Layer:
@@ -114,12 +135,12 @@ class Lake:
     @property
     def silver(self) -> Layer:
         """Cleaned dimensions and facts."""
-        return self.layer("silver")
+        return self.layer("silver", self.partition_by)
 
     @property
     def gold(self) -> Layer:
         """The analytical marts."""
-        return self.layer("gold")
+        return self.layer("gold", self.partition_by)
 
     @property
     def live(self) -> Layer:

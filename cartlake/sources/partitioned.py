@@ -35,7 +35,7 @@ class PartitionedTable:
 
     def has_data(self) -> bool:
         """Whether any partition has been written."""
-        return storage.has_match(self.spark, f"{self.path}/{self.partition_by}=*")
+        return storage.has_match(self.spark, self.path, f"{self.partition_by}=*")
 
     def read(self, partitions: Partitions | None = None) -> DataFrame:
         """The whole table or some of its partitions."""

@@ -1,5 +1,6 @@
 """Small file operations on any file system that Spark can reach."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -16,9 +17,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
-def has_match(spark: SparkSession, pattern: str) -> bool:
-    """Whether any file or folder matches a glob pattern."""
-    file_system, located = _locate(spark, pattern)
+def glob_in(folder: str, pattern: str) -> str:
+    """A glob for ``pattern`` below a folder whose own name is taken literally."""
+    literal_folder = re.sub(r"[][{}*?\\]", r"\\\g<0>", folder.rstrip("/"))
+    return f"{literal_folder}/{pattern}"
+
+
+def has_match(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether anything below a folder matches a glob pattern."""
+    file_system, located = _locate(spark, glob_in(folder, pattern))
     return bool(file_system.globStatus(located))
 
 

@@ -6,16 +6,19 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from cartlake import settings
+from cartlake.model.columns import MONTH
 from cartlake.model.tables import GOLD_TABLES
 from cartlake.plans import layers, summaries
 from cartlake.plans.dashboard import build_dashboard
 from cartlake.plans.outcomes import RUN_LOG, RunFailed
 from cartlake.plans.publish import AuditFailed, audit_marts, publish
 from cartlake.registry import QUERIES
+from cartlake.session import overridden
 from cartlake.sources.files import ParquetFolder
 from cartlake.sources.lake import Lake
 from cartlake.sources.schemas import SOURCE_TABLES
-from tests.support import SQL, assert_same_rows, sql_rows, tuples
+from tests.support import SQL, assert_same_rows, data_files, sql_rows, tuples
 
 BATCH = "20240101_060000"
 
@@ -54,6 +57,29 @@ def test_a_failed_table_stops_later_layers_but_not_its_own(spark, awkward_dir, t
     assert tuples(validation.where("row_count IS NULL"), "table_name") == [("order_payments",)]
 
 
+def test_a_resumed_batch_keeps_its_finished_tables_while_they_are_intact(
+    spark, awkward_dir, tmp_path
+):
+    lake = Lake(spark, str(tmp_path), schema="resumed")
+
+    def sellers_after_failing(batch_id):
+        with pytest.raises(RunFailed):
+            layers.refresh(FailingPayments(spark, awkward_dir), lake, batch_id)
+        return data_files(lake.bronze.path("sellers"))
+
+    of_another_batch, first = map(sellers_after_failing, ["20231231_060000", BATCH])
+    lake.bronze.replace("products", spark.range(1))
+    after_damage = sellers_after_failing(BATCH)
+    assert of_another_batch != first != after_damage
+
+    outcomes = layers.refresh(ParquetFolder(spark, awkward_dir), lake, BATCH)
+    assert data_files(lake.bronze.path("sellers")) == after_damage
+    assert [outcome.status for outcome in outcomes] == ["ok"] * 22
+    for outcome in outcomes:
+        assert lake.layer(outcome.layer).read_registered(outcome.table).count() == outcome.row_count
+    assert_same_rows(lake.gold.read("mart_sales"), sql_rows(awkward_dir, SQL["mart_sales"]))
+
+
 def test_the_run_log_keeps_failed_and_finished_runs(spark, lake):
     runs = spark.table(f"shop.audit_{RUN_LOG}")
     assert tuples(runs.groupBy("batch_id", "status").count()) == [
@@ -121,6 +147,20 @@ def test_replacing_a_table_replaces_its_schema_everywhere(spark, tmp_path, table
         assert (found.columns, tuples(found)) == (["new"], [("0",), ("1",)])
 
 
+@pytest.mark.parametrize("source_dir", ["awkward", "empty"], indirect=True)
+def test_consumers_of_a_partitioned_lake_scan_only_their_months(spark, source_dir, tmp_path):
+    with overridden(spark, {settings.PARTITION_BY: MONTH, settings.SCHEMA: "monthly"}):
+        lake = Lake.at(spark, str(tmp_path))
+    layers.build_silver(ParquetFolder(spark, source_dir), lake.silver)
+    layers.build_gold(lake.silver, lake.gold)
+    spark.sql("DROP TABLE monthly.gold_mart_sales")
+    for mart, view in zip(GOLD_TABLES, publish(lake.gold, "monthly_views"), strict=True):
+        expected = sql_rows(source_dir, f"SELECT * EXCLUDE ({MONTH}), {MONTH} FROM ({SQL[mart]})")
+        assert_same_rows(spark.table(view).drop(lake.gold.stamp), expected)
+        march = spark.table(view).where(F.col(MONTH) == "2023-03").select(F.input_file_name())
+        assert all(f"/{MONTH}=2023-03/" in file for (file,) in march.collect())
+
+
 def test_published_views_are_read_only_and_follow_gold(spark, tmp_path):
     gold = Lake(spark, str(tmp_path), schema="private").gold
     for mart in GOLD_TABLES:
