@@ -13,7 +13,7 @@ from cartlake.plans.dashboard import build_dashboard
 from cartlake.plans.outcomes import RunFailed
 from cartlake.plans.publish import CONSUMER_SCHEMA, AuditFailed, audit_marts, publish
 from cartlake.plans.source_load import load_exports
-from cartlake.registry import QUERIES, takes
+from cartlake.registry import QUERIES, catalog, takes
 from cartlake.session import start_session
 from cartlake.sources.csv_exports import CsvExports
 from cartlake.sources.database import Database
@@ -49,6 +49,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = parser.parse_args(argv)
     if arguments.command == "query" and takes(arguments.name, "lake_dir") and not arguments.lake:
         parser.error(f"{arguments.name} stores tables, so it needs --lake")
+    if arguments.command == "list":
+        print(catalog())
+        return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cartlake").setLevel(logging.INFO)
 
@@ -200,8 +203,9 @@ def _parser() -> argparse.ArgumentParser:
     add("stream", _stream, lake, landing).add_argument("job", choices=STREAMS)
     add("stream-bronze", _stream_bronze, lake, landing).add_argument("table", choices=SCHEMAS)
 
+    commands.add_parser("list", help="Name every query and say what it is for.")
     query = add("query", _query)
-    query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="%(choices)s")
+    query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="as shown by list")
     query.add_argument("--data", required=True, help="folder of Parquet source tables, or a lake")
     query.add_argument("--lake", help="root folder of the lake, for queries that store tables")
     query.add_argument("--cut-off", type=datetime.fromisoformat, help="end of a model's history")

@@ -158,7 +158,7 @@ def fact_order_items(items: DataFrame) -> DataFrame:
 
 
 def comment_text() -> Column:
-    """All that a reviewer wrote: the title and the message as one text."""
+    """All that the customer wrote: the title and the message as one text."""
     return F.concat_ws(". ", "review_comment_title", "review_comment_message")
 
 

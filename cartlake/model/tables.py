@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.model import dimensions, enrich, facts, history
 from cartlake.model.marts import delivery, sales, satisfaction, seller_performance
-from cartlake.sources import storage
 from cartlake.sources.files import ParquetFolder, TableSource
 from cartlake.sources.lake import Lake
 from cartlake.sources.schemas import SCHEMAS
@@ -64,11 +63,9 @@ class Tables:
 
     @classmethod
     def at(cls, spark: SparkSession, data_dir: str) -> Self:
-        """The tables of a folder that is either a refreshed lake or holds the source tables."""
-        lake = Lake.at(spark, data_dir)
-        if storage.exists(spark, lake.gold.folder):
-            return cls.from_lake(lake)
-        return cls.from_folder(spark, data_dir)
+        """The tables of a folder that either is a lake or holds the source tables."""
+        in_lake = cls.from_lake(Lake.at(spark, data_dir))
+        return in_lake if in_lake._stored else cls.from_folder(spark, data_dir)
 
     @classmethod
     def from_raw(cls, raw: TableSource) -> Self:
@@ -87,17 +84,13 @@ class Tables:
 
     @classmethod
     def from_lake(cls, lake: Lake) -> Self:
-        """Read every table that a refreshed lake holds."""
-        return cls(
-            dict.fromkeys(SCHEMAS, lake.bronze)
-            | dict.fromkeys(SILVER_TABLES + SILVER_HELPERS, lake.silver)
-            | dict.fromkeys(GOLD_TABLES, lake.gold)
-        )
-
-    @classmethod
-    def names(cls) -> list[str]:
-        """The names of all tables and views."""
-        return [name for name, value in vars(cls).items() if isinstance(value, cached_property)]
+        """Read the layers that a lake has so far, and derive the later ones."""
+        layers = [
+            (lake.bronze, SCHEMAS),
+            (lake.silver, SILVER_TABLES + SILVER_HELPERS),
+            (lake.gold, GOLD_TABLES),
+        ]
+        return cls({name: layer for layer, names in layers if layer.exists() for name in names})
 
     def __getitem__(self, name: str) -> DataFrame:
         return getattr(self, name)
@@ -112,6 +105,8 @@ class Tables:
 
     def read(self, name: str) -> DataFrame:
         """A stored table."""
+        if not self.is_stored(name):
+            raise LookupError(f"{name} is a source table, and the lake has no bronze layer")
         return self._stored[name].read(name)
 
     # Source tables

@@ -1,13 +1,18 @@
 """Many-to-one joins that stay balanced when a few keys, or null, fill much of the many side."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.operators.sizes import is_small
-from cartlake.operators.skew import hot_key_test, shuffle_partitions
+from cartlake.operators.skew import hot_keys, shuffle_partitions
 
 _SALT = "_salt"
 
+# A hot key is cut into pieces of which this many fill a partition, so that they spread evenly.
+_PIECES_PER_PARTITION = 128
+
 
 def lookup(
     facts: DataFrame,
@@ -19,18 +24,19 @@ def lookup(
     """Join facts to a dimension that has each ``key`` once. ``how`` is left, inner, semi or anti.
 
     A dimension that is checked to be small is broadcast. Otherwise both sides are shuffled, and the
-    facts of a hot key are spread over all partitions, each with a copy of its one dimension row.
+    facts of a hot key are salted into small pieces, each with a copy of its one dimension row.
     """
     if is_small(dimension):
         return facts.join(F.broadcast(dimension), key, how)
-    is_hot = hot_key_test(facts, key, keys_from)
-    if is_hot is None:
+    shares = hot_keys(facts, key, keys_from)
+    if not shares:
         return facts.join(dimension, key, how)
 
-    # The salt is the row's input partition, so a task that is run again repeats it exactly.
-    salts = shuffle_partitions(facts)
-    own_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    # The salt comes from the input partition and the first other column, which is usually the row's
+    # id. Unlike a random one, it is the same when a lost task is run again.
+    pieces = _piece_count(key, shares, shuffle_partitions(facts))
+    own_salt = F.pmod(F.hash(F.spark_partition_id(), *facts.drop(key).columns[:1]), pieces)
+    every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
     return (
         facts.withColumn(_SALT, own_salt)
         .join(dimension.withColumn(_SALT, every_salt), [key, _SALT], how)
@@ -38,6 +44,14 @@ def lookup(
     )
 
 
+def _piece_count(key: str, shares: dict[int, float], partitions: int) -> Column:
+    """Into how many pieces a row's key is cut: in proportion to its share if it is hot, else 1."""
+    all_pieces = partitions * _PIECES_PER_PARTITION
+    entries = [f"{hashed}L, {math.ceil(share * all_pieces)}" for hashed, share in shares.items()]
+    own_hash, counts = F.xxhash64(key), F.expr(f"map({', '.join(entries)})")
+    return F.when(own_hash.isin(*shares), counts[own_hash]).otherwise(1)
+
+
 def matching(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` occurs in ``wanted``; ``rows`` is not shuffled if that is small."""
     return lookup(rows, wanted.select(key).distinct(), key, "semi")

@@ -27,7 +27,7 @@ def exact_medians(
     No task holds more than ``values_per_group`` values of a group and column.
     """
     # Boxed in a struct, a null key can be joined like any other.
-    rows = rows.select(key, F.struct(key).alias("group"), *columns)
+    rows = rows.select(*columns, key, F.struct(key).alias("group"))
     spans = _middle_spans(rows, key, columns, values_per_group)
     if spans is None:
         spanned = rows.withColumn("spans", F.lit(None).cast("map<string, array<double>>"))

@@ -21,17 +21,17 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_key_test(rows: DataFrame, key: str, keys_from: DataFrame | None = None) -> Column | None:
-    """A condition that holds for the rows with a hot ``key``, or None if no key is hot.
+def hot_keys(rows: DataFrame, key: str, keys_from: DataFrame | None = None) -> dict[int, float]:
+    """The share of the rows that each hot ``key`` holds, the hottest first.
 
-    Keys are listed by their hashes, so null and keys of any type can be among them.
+    Keys are listed by their ``xxhash64``, so null and keys of any type can be among them.
     """
     if is_small(rows):
-        return None
+        return {}
     share = min(max(1 / shuffle_partitions(rows), _LEAST_HOT_SHARE), _GREATEST_HOT_SHARE)
     frequent = frequent_values(rows if keys_from is None else keys_from, F.xxhash64(key), share)
-    hashes = [row.value for row in frequent.collect()]
-    return F.xxhash64(key).isin(hashes) if hashes else None
+    hottest_first = sorted(frequent.collect(), key=lambda found: -found.estimated_rows)
+    return {found.value: found.estimated_rows / found.total_rows for found in hottest_first}
 
 
 def gathered(rows: DataFrame, key: str, keys_from: DataFrame | None = None) -> DataFrame:
@@ -39,4 +39,4 @@ def gathered(rows: DataFrame, key: str, keys_from: DataFrame | None = None) -> D
 
     If a key is hot the rows are left as they are, and the grouping shrinks it before any shuffle.
     """
-    return rows.repartition(key) if hot_key_test(rows, key, keys_from) is None else rows
+    return rows if hot_keys(rows, key, keys_from) else rows.repartition(key)

@@ -12,8 +12,8 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cartlake.operators.skew import hot_key_test
-from cartlake.sources.scratch import materialize
+from cartlake.operators.skew import hot_keys
+from cartlake.sources.scratch import materialize_measuring
 
 _RANGE = "_range"
 _CARRY = "_carry"
@@ -50,14 +50,20 @@ class SortedGroups:
         return F.sum(value).over(up_to_row)
 
 
+@dataclass(frozen=True)
 class SortedRanges(SortedGroups):
     """Rows cut into consecutive ranges by group and order, so that a group may span many tasks."""
 
+    range_count: int
+
     @classmethod
     def of(cls, rows: DataFrame, order_by: Sequence[str], group_by: Sequence[str] = ()) -> Self:
         """Cut the rows and store them, since Spark would choose other cuts on every use."""
         cut = rows.repartitionByRange(*group_by, *order_by)
-        return cls(materialize(cut.withColumn(_RANGE, F.spark_partition_id())), group_by, order_by)
+        stored, last_range = materialize_measuring(
+            cut.withColumn(_RANGE, F.spark_partition_id()), F.zeroifnull(F.max(_RANGE))
+        )
+        return cls(stored, group_by, order_by, last_range + 1)
 
     @property
     def rows(self) -> DataFrame:
@@ -105,9 +111,13 @@ class SortedRanges(SortedGroups):
         return Window.partitionBy(_RANGE, *self.group_by).orderBy(*self.order_by)
 
     def _with_carry(self, endings: DataFrame) -> DataFrame:
-        """Hand each range's ending to the next. There is one ending per shuffle partition."""
+        """Hand each range's ending to the next. There is one ending per shuffle partition.
+
+        Each range gets a task of its own, whereas hashing would put several into some tasks.
+        """
         handed_on = F.lag(_CARRY).over(Window.orderBy(_RANGE)).alias(_CARRY)
-        return self.frame.join(F.broadcast(endings.select(_RANGE, handed_on)), _RANGE, "left")
+        ranges = self.frame.repartitionById(self.range_count, _RANGE)
+        return ranges.join(F.broadcast(endings.select(_RANGE, handed_on)), _RANGE, "left")
 
     def _carried(self, field: str) -> Column:
         return F.when(F.col(f"{_CARRY}.group") == self._group, F.col(f"{_CARRY}.{field}"))
@@ -117,6 +127,6 @@ def sorted_within(
     rows: DataFrame, key: str, order_by: Sequence[str], keys_from: DataFrame | None = None
 ) -> SortedGroups:
     """The rows of each ``key`` in order, cut into ranges only if a key is hot."""
-    if hot_key_test(rows, key, keys_from) is None:
-        return SortedGroups(rows, [key], order_by)
-    return SortedRanges.of(rows, order_by, [key])
+    if hot_keys(rows, key, keys_from):
+        return SortedRanges.of(rows, order_by, [key])
+    return SortedGroups(rows, [key], order_by)

@@ -19,7 +19,7 @@ from cartlake.operators.upsert import upsert
 from cartlake.sources import storage
 from cartlake.sources.partitioned import HighWaterMark, PartitionedTable, Partitions, in_partitions
 from cartlake.sources.schemas import SHOP_ORDERS
-from cartlake.sources.scratch import materialize
+from cartlake.sources.scratch import materialize, materialize_measuring
 
 
 @dataclass(frozen=True)
@@ -61,12 +61,11 @@ class CurrentOrders:
         fresh = updates.where(F.col("extracted_at") > wall_clock(mark))
         if cut_off is not None:
             fresh = fresh.where(F.col("extracted_at") <= wall_clock(cut_off))
-        (reached,) = fresh.agg(F.max("extracted_at")).first()
+        # The feed is read only once, so what is extracted during the merge is left to the next one.
+        fresh, reached = materialize_measuring(fresh, F.max("extracted_at").cast("string"))
         if reached is not None:
-            # Whatever is extracted while the merge runs is left to the next one.
-            fresh = fresh.where(F.col("extracted_at") <= wall_clock(reached))
             upsert(self._table, self._storable(fresh), "order_id", VERSION_ORDER)
-            self.mark.advance(reached)
+            self.mark.advance(datetime.fromisoformat(reached))
 
     def catch_up(self, updates: DataFrame, runs: int) -> None:
         """Work off a long feed in ``runs`` merges over equal stretches of time."""

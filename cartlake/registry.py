@@ -23,3 +23,9 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
 def takes(name: str, parameter: str) -> bool:
     """Whether the query of that name has the parameter."""
     return parameter in inspect.signature(QUERIES[name]).parameters
+
+
+def catalog() -> str:
+    """A line for each query with its name and purpose."""
+    width = max(map(len, QUERIES))
+    return "\n".join(f"{name:{width}}  {query.__doc__}" for name, query in QUERIES.items())

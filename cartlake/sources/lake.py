@@ -44,6 +44,10 @@ class Layer:
         prefix = f"{self.schema}." if self.schema else ""
         return f"{prefix}{self.name}_{table}"
 
+    def exists(self) -> bool:
+        """Whether the layer has been written to at all."""
+        return storage.exists(self.spark, self.folder)
+
     def has(self, table: str) -> bool:
         """Whether a table's folder holds data, and not just the remains of an unfinished write."""
         return storage.has_match(self.spark, self.path(table), "[!_.]*")

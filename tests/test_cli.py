@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from cartlake.cli import main
+from cartlake.registry import QUERIES
 from tests.support import write_export
 
 
@@ -16,13 +17,22 @@ def test_from_exports_to_published_marts(spark, tmp_path, monkeypatch, capsys):
     write_export(tmp_path, "order_items", ["a,1,p,s,,10.00,2.50", "a,2,p,s,,ten,2.50"])
     lake = ["--lake", str(tmp_path / "lake")]
     assert main(["load-csv", "--exports", str(tmp_path), *lake]) == 0
-    for command in ("bronze", "silver", "gold", "audit", "publish"):
+    for layer in ("bronze", "silver", "gold"):
+        assert main([layer, *lake]) == 0
+        capsys.readouterr()
+        assert main(["query", "kpi_overview", "--data", lake[1]]) == 0
+        assert "12.50" in capsys.readouterr().out
+
+    for command in ("audit", "publish"):
         assert main([command, *lake]) == 0
     assert spark.table("analytics.mart_sales").first().total_gmv == 12.5
 
-    capsys.readouterr()
-    assert main(["query", "kpi_overview", "--data", lake[1]]) == 0
-    assert "12.50" in capsys.readouterr().out
+
+def test_every_query_is_listed_with_its_purpose(capsys):
+    assert main(["list"]) == 0
+    lines = capsys.readouterr().out.splitlines()
+    assert [line.split()[0] for line in lines] == list(QUERIES)
+    assert all(line.endswith(".") for line in lines)
 
 
 def test_live_tables_follow_a_refreshed_lake(spark, awkward_dir, tmp_path):

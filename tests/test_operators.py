@@ -46,6 +46,12 @@ def test_lookup_spreads_hot_and_null_keys_evenly(spark, skewed_facts, as_if_larg
     assert max(sizes.values()) < 1.2 * 6_000 / 8
 
 
+def test_lookup_spreads_a_hot_key_that_comes_from_a_single_task(spark, skewed_facts, as_if_large):
+    joined = lookup(skewed_facts.coalesce(1), spark.range(3_000).toDF("key"), "key")
+    sizes = Counter(value for (value,) in joined.select(F.spark_partition_id()).collect())
+    assert max(sizes.values()) < 1.2 * 6_000 / 8
+
+
 def test_smallness_goes_by_the_inputs_and_the_session_limit(spark):
     joined = spark.range(1_000).join(spark.range(1_000), "id")
     for limit, expected in (("20k", True), ("10k", False), ("-1", False)):

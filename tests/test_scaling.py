@@ -8,6 +8,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from cartlake.model.enrich import category_sums
+from cartlake.model.facts import item_totals_and_variety
 from cartlake.model.tables import GOLD_TABLES, SILVER_TABLES, Tables
 from cartlake.operators.joins import lookup
 from cartlake.operators.windows import SortedRanges
@@ -92,6 +93,16 @@ def test_a_much_reviewed_order_overloads_no_task(spark, tmp_path):
     assert largest_share(Tables.from_folder(spark, folder).mart_satisfaction) < 0.3
 
 
+def test_a_ranking_of_a_whole_table_overloads_no_task(spark):
+    ranked = SortedRanges.of(spark.range(8_000), ["id"]).with_running_sums(position=F.lit(1))
+    assert largest_share(ranked.rows) < 0.2
+
+
+def test_items_are_shuffled_once_for_all_their_totals(spark, sample_dir, plan_of):
+    items = Tables.from_folder(spark, sample_dir).order_items
+    assert shuffles(plan_of(item_totals_and_variety(items))) == 1
+
+
 def test_results_and_counts_survive_tasks_that_fail_once(spark, tmp_path):
     @F.udf("bigint", useArrow=False)
     def unreliable(value):
