@@ -132,10 +132,9 @@ def _merge_orders(spark: SparkSession, arguments: Arguments) -> None:
 def _refresh_sales(spark: SparkSession, arguments: Arguments) -> None:
     """Rebuild the months of the live sales mart that the change feed affects."""
     lake = Lake.at(spark, arguments.lake)
-    tables = Tables.from_lake(lake)
-    stored = incremental.sales_by_month(tables.mart_sales, lake.live.path("mart_sales"))
-    updates = _source(spark, arguments).read("order_updates")
-    log.info("rebuilt months: %s", incremental.refresh_sales_months(stored, tables, updates))
+    sales = incremental.CurrentSales(spark, lake.live.path("mart_sales"), Tables.from_lake(lake))
+    sales.start()
+    log.info("rebuilt months: %s", sales.refresh(_source(spark, arguments).read("order_updates")))
 
 
 def _stream(spark: SparkSession, arguments: Arguments) -> None:
@@ -170,7 +169,7 @@ def _source(spark: SparkSession, arguments: Arguments) -> TableSource:
 
 def _follow(job: StreamJob, arguments: Arguments) -> None:
     streams = [landed_files(job.spark, f"{arguments.landing}/{name}", name) for name in job.inputs]
-    job.start(*streams, every=arguments.every).awaitTermination()
+    job.start(*streams, every=arguments.every, partitions=arguments.partitions).awaitTermination()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -225,4 +224,5 @@ def _shared_options() -> tuple[argparse.ArgumentParser, ...]:
     landing = argparse.ArgumentParser(add_help=False)
     landing.add_argument("--landing", required=True, help="folder with a subfolder per table")
     landing.add_argument("--every", help='an interval such as "5 minutes"; by default, run once')
+    landing.add_argument("--partitions", type=int, help="shuffle and state partitions of the job")
     return lake, database, source, landing

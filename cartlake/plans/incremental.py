@@ -16,7 +16,6 @@ from cartlake.model.tables import Tables
 from cartlake.operators.frames import stack
 from cartlake.operators.joins import matching, narrowed_to
 from cartlake.operators.upsert import upsert
-from cartlake.sources import storage
 from cartlake.sources.partitioned import HighWaterMark, PartitionedTable, Partitions, in_partitions
 from cartlake.sources.schemas import SHOP_ORDERS
 from cartlake.sources.scratch import materialize, materialize_measuring
@@ -55,17 +54,12 @@ class CurrentOrders:
 
         A run that stops before the mark moves is redone by the next one, with the same result.
         """
-        mark = self.mark.read()
-        if mark is None:
-            raise ValueError(f"{self.folder} holds no orders yet; call start_from first")
-        fresh = updates.where(F.col("extracted_at") > wall_clock(mark))
         if cut_off is not None:
-            fresh = fresh.where(F.col("extracted_at") <= wall_clock(cut_off))
-        # The feed is read only once, so what is extracted during the merge is left to the next one.
-        fresh, reached = materialize_measuring(fresh, F.max("extracted_at").cast("string"))
+            updates = updates.where(F.col("extracted_at") <= wall_clock(cut_off))
+        fresh, reached = _beyond(self.mark, updates)
         if reached is not None:
             upsert(self._table, self._storable(fresh), "order_id", VERSION_ORDER)
-            self.mark.advance(datetime.fromisoformat(reached))
+            self.mark.advance(reached)
 
     def catch_up(self, updates: DataFrame, runs: int) -> None:
         """Work off a long feed in ``runs`` merges over equal stretches of time."""
@@ -87,42 +81,76 @@ class CurrentOrders:
         return versions.select(*SHOP_ORDERS.columns, "update_id", "updated_at", month)
 
 
-def sales_by_month(initial: DataFrame, folder: str) -> PartitionedTable:
-    """The sales mart below ``folder``, a partition per month; at first it is ``initial``."""
-    spark = initial.sparkSession
-    stored = PartitionedTable(spark, f"{folder}/table", initial.schema, MONTH)
-    if not storage.exists(spark, f"{folder}/started"):
-        stored.replace_all(initial)
-        storage.create_text(spark, f"{folder}/started")
-    return stored
+@dataclass(frozen=True)
+class CurrentSales:
+    """The sales mart as of the latest changes, stored below ``folder`` in a partition per month.
+
+    ``snapshot`` has the orders as they stood before the changes, and all other tables.
+    """
+
+    spark: SparkSession
+    folder: str
+    snapshot: Tables
 
+    @property
+    def mark(self) -> HighWaterMark:
+        """The ``extracted_at`` up to which the mart reflects the feed."""
+        return HighWaterMark(self.spark, f"{self.folder}/mark")
 
-def refresh_sales_months(
-    stored: PartitionedTable, tables: Tables, updates: DataFrame
-) -> list[str | None]:
-    """Rebuild the months that changed orders were in or are in now, and return those months.
+    def read(self) -> DataFrame:
+        """The mart."""
+        return self._table.read()
 
-    ``tables`` is the snapshot that the mart was built from, ``updates`` the feed since then. Any
-    month that a version names is rebuilt, as an earlier refresh may have put the order there.
+    def start(self) -> None:
+        """Store the snapshot's mart; nothing happens if the table has been started before."""
+        if self.mark.read() is None:
+            self._table.replace_all(self.snapshot.mart_sales)
+            self.mark.advance(datetime.min)
+
+    def refresh(self, updates: DataFrame) -> list[str | None]:
+        """Rebuild the months that newly changed orders were in or are in now, and return them.
+
+        Every month that one of their versions names counts, as an earlier refresh may have put the
+        order there. A run that stops before the mark moves is redone by the next one.
+        """
+        fresh, reached = _beyond(self.mark, updates.select("order_id", "extracted_at"))
+        if reached is None:
+            return []
+        orders = self.snapshot.shop_orders
+        updates = updates.where(F.col("extracted_at") <= wall_clock(reached))
+        versions = stack(rows.select("order_id", PURCHASED) for rows in (orders, updates))
+        named = matching(versions, fresh, "order_id").select(year_month(PURCHASED))
+        months = [month for (month,) in named.distinct().collect()]
+        self._table.replace(months, _sales_of(_orders_of(months, orders, updates), self.snapshot))
+        self.mark.advance(reached)
+        return months
+
+    @property
+    def _table(self) -> PartitionedTable:
+        columns = self.snapshot.mart_sales.schema
+        return PartitionedTable(self.spark, f"{self.folder}/table", columns, MONTH)
+
+
+def _beyond(mark: HighWaterMark, updates: DataFrame) -> tuple[DataFrame, datetime | None]:
+    """A copy of the changes extracted after the mark, and the time of the last one, if any.
+
+    Whatever is extracted while the copy is being worked on is left to the next run.
     """
-    month = year_month(PURCHASED).alias(MONTH)
-    before = matching(tables.shop_orders, updates, "order_id")
-    named = before.select(month).union(updates.select(month))
-    months = [value for (value,) in named.distinct().collect()]
-    if months:
-        orders = _orders_of(months, tables.shop_orders, updates)
-        stored.replace(months, _sales_of(orders, tables))
-    return months
+    since = mark.read()
+    if since is None:
+        raise ValueError(f"there is no mark in {mark.folder}; call start or start_from first")
+    fresh, reached = materialize_measuring(
+        updates.where(F.col("extracted_at") > wall_clock(since)),
+        F.max("extracted_at").cast("string"),
+    )
+    return fresh, reached and datetime.fromisoformat(reached)
 
 
 def _orders_of(months: Partitions, orders: DataFrame, updates: DataFrame) -> DataFrame:
-    """The unchanged orders of the months, and the newest version of each changed one."""
-    unchanged = (
-        orders.withColumn(MONTH, year_month(PURCHASED))
-        .where(in_partitions(MONTH, months))
-        .join(updates.select("order_id").distinct(), "order_id", "anti")
-    )
-    return stack([unchanged, newest_versions(updates)]).select(SHOP_ORDERS.columns)
+    """The orders that lie in the months once each changed one has taken its newest version."""
+    unchanged = orders.join(updates.select("order_id").distinct(), "order_id", "anti")
+    current = stack([unchanged, newest_versions(updates)]).withColumn(MONTH, year_month(PURCHASED))
+    return current.where(in_partitions(MONTH, months)).select(SHOP_ORDERS.columns)
 
 
 def _sales_of(orders: DataFrame, tables: Tables) -> DataFrame:

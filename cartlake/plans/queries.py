@@ -90,6 +90,7 @@ def mart_sales_incremental(
     """Store the sales mart by month, then rebuild only the months that the change feed affects."""
     tables = Tables.from_folder(spark, source_dir)
     folder = Lake.at(spark, lake_dir).live.path("mart_sales")
-    stored = incremental.sales_by_month(tables.mart_sales, folder)
-    incremental.refresh_sales_months(stored, tables, tables.order_updates)
-    return stored.read()
+    sales = incremental.CurrentSales(spark, folder, tables)
+    sales.start()
+    sales.refresh(tables.order_updates)
+    return sales.read()

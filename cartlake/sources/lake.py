@@ -86,7 +86,7 @@ class Layer:
         self._create_schema()
         name = self.catalog_name(table)
         self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
-        self.spark.catalog.createTable(name, self.path(table), self.format, columns)
+        self.spark.catalog.createTable(name, self._location(table), self.format, columns)
 
     def _overwrite(self, table: str, rows: DataFrame, partition_by: str | None = None) -> int:
         self._create_schema()
@@ -95,11 +95,16 @@ class Layer:
             rows.observe(written, F.count("*").alias("rows"))
             .write.format(self.format)
             .mode("overwrite")
-            .options(path=self.path(table), overwriteSchema=True, partitionOverwriteMode="static")
+            .options(overwriteSchema=True, partitionOverwriteMode="static")
+            .option("path", self._location(table))
             .saveAsTable(self.catalog_name(table), partitionBy=partition_by)
         )
         return written.get["rows"]
 
+    def _location(self, table: str) -> str:
+        """The catalog would look for a relative path below its own warehouse folder."""
+        return storage.absolute(self.spark, self.path(table))
+
     def _create_schema(self) -> None:
         if self.schema:
             self.spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:name)", {"name": self.schema})

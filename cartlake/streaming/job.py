@@ -36,11 +36,18 @@ class StreamJob(ABC):
         self.folder = folder
         self.path = f"{folder}/table"
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Process what has arrived and stop, or keep going at an interval such as "5 minutes"."""
+    def start(
+        self, *streams: DataFrame, every: str | None = None, partitions: int | None = None
+    ) -> StreamingQuery:
+        """Process what has arrived and stop, or keep going at an interval such as "5 minutes".
+
+        ``partitions`` replaces the session's number of shuffle partitions. A job with state keeps
+        the number of its first start, and commits every one of them in every batch.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
+        sizing = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
         writer = self._writer(*streams).option("checkpointLocation", f"{self.folder}/checkpoint")
-        with overridden(self.spark, _STATE_SETTINGS):
+        with overridden(self.spark, _STATE_SETTINGS | sizing):
             return writer.trigger(**trigger).start()
 
     def read(self) -> DataFrame:

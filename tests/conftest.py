@@ -5,15 +5,7 @@ import pytest
 from cartlake.operators import sketches
 from cartlake.session import overridden, start_session
 from tests.marketplace import awkward_marketplace
-from tests.support import dataset, write_sources
-
-# Makes small data take the paths of large data: no table counts as small, and shuffles keep all
-# their partitions. The zone has daylight saving time, which must not show in any result.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.session.timeZone": "America/New_York",
-}
+from tests.support import AS_IF_LARGE, MARKETPLACES, dataset, write_sources
 
 
 @pytest.fixture(scope="session")
@@ -65,7 +57,7 @@ def empty_dir(tmp_path_factory):
     return write_sources(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
+@pytest.fixture(params=MARKETPLACES)
 def source_dir(request):
     """Each marketplace in turn; the awkward one is treated as if it were large."""
     if request.param == "awkward":

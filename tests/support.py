@@ -18,6 +18,15 @@ from cartlake.sources.schemas import AMOUNT, SCHEMAS, TIMESTAMP
 from cartlake.sql_definitions import definitions
 
 SQL = definitions()
+MARKETPLACES = ("sample", "awkward", "empty")
+
+# Makes small data take the paths of large data: no table counts as small, and shuffles keep all
+# their partitions. The zone has daylight saving time, which must not show in any result.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.session.timeZone": "America/New_York",
+}
 
 _ARROW_TYPES = {
     "string": pa.string(),

@@ -138,10 +138,16 @@ def test_only_affected_months_are_rewritten_and_emptied_ones_vanish(spark, tmp_p
         ],
     )
     tables = Tables.from_folder(spark, folder)
-    stored = incremental.sales_by_month(tables.mart_sales, str(tmp_path / "mart"))
-    january = data_files(f"{stored.path}/order_year_month=2023-01")
-    for day, month in ((1, "2023-03"), (2, "2023-04"), (2, "2023-04")):
+    sales = incremental.CurrentSales(spark, str(tmp_path / "mart"), tables)
+    sales.start()
+    january = tmp_path / "mart" / "table" / "order_year_month=2023-01"
+    january_files = data_files(january)
+    for day, rebuilt, month in (
+        (1, {None, "2023-02", "2023-03"}, "2023-03"),
+        (2, {None, "2023-03", "2023-04"}, "2023-04"),
+        (2, set(), "2023-04"),
+    ):
         arrived = F.col("extracted_at") <= wall_clock(datetime(2023, 6, day))
-        incremental.refresh_sales_months(stored, tables, tables.order_updates.where(arrived))
-        assert tuples(stored.read(), "order_year_month") == [("2023-01",), (month,)]
-    assert data_files(f"{stored.path}/order_year_month=2023-01") == january
+        assert set(sales.refresh(tables.order_updates.where(arrived))) == rebuilt
+        assert tuples(sales.read(), "order_year_month") == [("2023-01",), (month,)]
+    assert january_files and data_files(january) == january_files

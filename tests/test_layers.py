@@ -1,5 +1,6 @@
 """Building, failing, restarting and publishing the lake."""
 
+import os
 import shutil
 
 import pytest
@@ -147,6 +148,14 @@ def test_replacing_a_table_replaces_its_schema_everywhere(spark, tmp_path, table
         assert (found.columns, tuples(found)) == (["new"], [("0",), ("1",)])
 
 
+def test_a_relative_folder_means_the_same_to_readers_and_the_catalog(spark, tmp_path):
+    layer = Lake(spark, os.path.relpath(tmp_path / "my lake")).layer("relative")
+    layer.replace("replaced", spark.range(2))
+    layer.append("appended", spark.range(2))
+    for table in ("replaced", "appended"):
+        assert tuples(layer.read(table)) == tuples(layer.read_registered(table)) == [(0,), (1,)]
+
+
 @pytest.mark.parametrize("source_dir", ["awkward", "empty"], indirect=True)
 def test_consumers_of_a_partitioned_lake_scan_only_their_months(spark, source_dir, tmp_path):
     with overridden(spark, {settings.PARTITION_BY: MONTH, settings.SCHEMA: "monthly"}):

@@ -1,11 +1,37 @@
 """Every query that has a SQL definition gives its rows, on ordinary, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from cartlake import settings
 from cartlake.registry import QUERIES
-from tests.support import SQL, assert_same_rows, sql_rows
+from cartlake.session import SQL_DEFAULTS, overridden
+from tests.support import AS_IF_LARGE, MARKETPLACES, SQL, assert_same_rows, rows_of, sql_rows
+
+
+@pytest.fixture(scope="module", params=MARKETPLACES)
+def folder(request):
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture(scope="module")
+def running(request, spark, folder, awkward_dir):
+    """The selected queries' future rows. Several run at once, as each leaves most cores idle."""
+    chosen = SQL_DEFAULTS | (AS_IF_LARGE if folder == awkward_dir else {})
+
+    def run(name):
+        session = spark.newSession()
+        with overridden(session, chosen | {settings.SCHEMA: name}):
+            return rows_of(QUERIES[name](session, folder))
+
+    tests = [test for test in request.session.items if test.module is request.module]
+    names = sorted({test.callspec.params["name"] for test in tests})
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() & SQL.keys()))
-def test_query_matches_its_definition(spark, name, source_dir):
-    assert_same_rows(QUERIES[name](spark, source_dir), sql_rows(source_dir, SQL[name]))
+def test_query_matches_its_definition(name, folder, running):
+    assert_same_rows(running[name].result(), sql_rows(folder, SQL[name]))
