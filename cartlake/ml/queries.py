@@ -19,7 +19,6 @@ from cartlake.ml import (
 )
 from cartlake.model.columns import PURCHASED
 from cartlake.model.dimensions import observed_points
-from cartlake.model.marts.satisfaction import with_order_details
 from cartlake.model.tables import Tables
 from cartlake.operators.geometric_median import geometric_medians
 
@@ -51,10 +50,7 @@ def comment_sentiment_model(
 def complaint_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recurring themes of negative comments, and their share in each product category."""
     tables = Tables.at(spark, data_dir)
-    complaints = topics.complaints(tables.fact_reviews)
-    return topics.topics_by_category(
-        with_order_details(complaints, tables.main_categories, keys_from=tables.order_reviews)
-    )
+    return topics.topics_by_category(tables.fact_reviews, tables.main_categories)
 
 
 def product_recommendations(

@@ -4,20 +4,13 @@ from datetime import datetime
 
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.functions.text import fold
 from cartlake.functions.times import wall_clock
-from cartlake.model.facts import comment_text
+from cartlake.ml.words import with_terms
 from cartlake.sources.scratch import materialize_measuring
 
-# Portuguese words, without their accents, that reverse the rest of their clause.
-NEGATIONS = ("nao", "nem", "nunca", "jamais")
-
-_NEGATED_CLAUSE = rf"\b(?:{'|'.join(NEGATIONS)})\b([^.,;!?\n]*)"
-_WORD_OR_EMOJI = r"([\p{L}\p{N}]+|\p{So})"
-
 _HASHED_TERMS = 1 << 16
 # Most hash buckets stay empty, so the usual smoothing of 1 would drown the words seen.
 _SMOOTHING = 0.01
@@ -51,23 +44,10 @@ def predicted_sentiments(reviews: DataFrame, cut_off: datetime) -> DataFrame:
 
 def _comments(reviews: DataFrame, cut_off: datetime) -> DataFrame:
     """The identified and dated reviews that have a comment and a valid score, split into terms."""
-    return (
-        reviews.dropna(subset=["review_id", "review_creation_date"])
-        .where("has_comment AND review_score BETWEEN 1 AND 5")
-        .withColumn("text", fold(comment_text()))
-        .select(
-            "review_id",
-            "review_sentiment",
-            (F.col("review_creation_date") < wall_clock(cut_off)).alias("is_past"),
-            _terms("text").alias("terms"),
-        )
+    usable = reviews.dropna(subset=["review_id", "review_creation_date"])
+    return with_terms(usable.where("has_comment AND review_score BETWEEN 1 AND 5")).select(
+        "review_id",
+        "review_sentiment",
+        (F.col("review_creation_date") < wall_clock(cut_off)).alias("is_past"),
+        "terms",
     )
-
-
-def _terms(text: str) -> Column:
-    """The words of a folded text. Those after a negation in the same clause are marked."""
-    word = F.lit(_WORD_OR_EMOJI)
-    plain = F.regexp_extract_all(F.regexp_replace(text, _NEGATED_CLAUSE, " "), word)
-    negated = F.array_join(F.regexp_extract_all(text, F.lit(_NEGATED_CLAUSE)), " ")
-    marked = F.transform(F.regexp_extract_all(negated, word), lambda w: F.concat(F.lit("not "), w))
-    return F.concat(plain, marked)

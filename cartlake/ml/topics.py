@@ -1,88 +1,118 @@
-"""Finding what the negative reviews are about."""
+"""Finding what the negative reviews are about.
+
+Most words of a complaint occur just as often in praise, and themes made of those say nothing. So
+the words that set complaints apart are found first, and latent Dirichlet allocation groups these.
+"""
 
 import numpy as np
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, StopWordsRemover
+from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions.measures import share
-from cartlake.model.facts import comment_text
+from cartlake.functions.text import fold
+from cartlake.ml.words import NEGATED, with_terms
+from cartlake.operators.joins import lookup
 from cartlake.sources.scratch import materialize_measuring
 
 TOPICS = 6
 TERMS_PER_TOPIC = 6
 
-_WORD = r"([\p{L}\p{M}]{3,})"
+# A complaint word is this many times as common in complaints as in praise, and that is this many
+# standard deviations more than chance would give.
+_LEAST_LIFT = 2
+_LEAST_DEVIATIONS = 3
 _VOCABULARY_SIZE = 20_000
 
-# Online LDA learns in mini-batches, which together amount to at least one pass over the comments.
+# Online LDA learns in mini-batches, which together amount to at least one pass over the complaints.
 _LDA_STEPS = 15
 _LDA_LEAST_BATCH = 1_000
 
 
-def complaints(reviews: DataFrame) -> DataFrame:
-    """The reviews that have a comment and a negative score, not merely a missing one."""
-    return reviews.where(
-        "has_comment AND review_sentiment = 'negative' AND review_score IS NOT NULL"
-    )
-
+def topics_by_category(
+    reviews: DataFrame, main_categories: DataFrame, topics: int = TOPICS
+) -> DataFrame:
+    """The themes of comments with a negative score, and their share in each order's category.
 
-def topics_by_category(reviews: DataFrame, topics: int = TOPICS) -> DataFrame:
-    """Themes that latent Dirichlet allocation finds in comments, and their share per category.
-
-    Every review counts under its strongest theme, which ``topic_terms`` names by its most telling
-    words. Reviews without any content word count under the null theme.
+    Every complaint counts under its strongest theme, which ``topic_terms`` names by its most
+    telling words. Those without any complaint word count under the null theme.
     """
-    documents, worded = materialize_measuring(_documents(reviews), F.count_if(F.size("terms") > 0))
+    comments, (complaint_count, praise_count) = materialize_measuring(
+        _comments(reviews), F.expr("struct(count_if(is_complaint), count_if(NOT is_complaint))")
+    )
+    complaints = comments.where("is_complaint")
     topic_id, names = F.lit(None).cast("int"), [""]
-    if worded:
-        documents, names = _with_topic_mix(documents, worded, topics)
+    if complaint_count and (words := _complaint_words(comments, complaint_count, praise_count)):
+        complaints, names = _with_topic_mix(complaints, complaint_count, words, topics)
         topic_id = _strongest("mix")
+
+    themed = complaints.select("review_id", "order_id", topic_id.alias("topic_id"))
     return (
-        documents.groupBy("main_category", topic_id.alias("topic_id"))
-        .agg(F.count("*").alias("reviews"))
-        .select(
-            F.col("main_category").alias("category"),
-            "topic_id",
-            F.get(F.lit(names), "topic_id").alias("topic_terms"),
-            "reviews",
-            share("reviews", "main_category").alias("share"),
-        )
+        lookup(themed, main_categories, "order_id")
+        .groupBy(F.col("main_category").alias("category"), "topic_id")
+        .agg(F.get(F.lit(names), "topic_id").alias("topic_terms"), F.count("*").alias("reviews"))
+        .withColumn("share", share("reviews", "category"))
     )
 
 
-def _documents(reviews: DataFrame) -> DataFrame:
-    """Each review's category and the ``terms`` of its comment, without stop words."""
-    words = F.regexp_extract_all(F.lower(comment_text()), F.lit(_WORD))
-    stop_words = StopWordsRemover.loadDefaultStopWords("portuguese")
-    terms = F.array_except(words, F.split(F.lit(" ".join(stop_words)), " "))
-    return reviews.select("main_category", terms.alias("terms"))
+def _comments(reviews: DataFrame) -> DataFrame:
+    """The different ``terms`` of each comment that is praise or, by its score, a complaint."""
+    decided = reviews.where(
+        "has_comment AND review_score IS NOT NULL AND review_sentiment <> 'neutral'"
+    )
+    return with_terms(decided).selectExpr(
+        "review_id",
+        "order_id",
+        "review_sentiment = 'negative' AS is_complaint",
+        "array_distinct(terms) AS terms",
+    )
 
 
-def _with_topic_mix(documents: DataFrame, count: int, topics: int) -> tuple[DataFrame, list[str]]:
-    """The documents with their ``mix`` of topic weights, and a name for each topic."""
-    vectorizer = CountVectorizer(
-        inputCol="terms", outputCol="features", vocabSize=_VOCABULARY_SIZE
-    ).fit(documents)
-    counted = vectorizer.transform(documents)
+def _complaint_words(comments: DataFrame, complaint_count: int, praise_count: int) -> list[str]:
+    """The vocabulary of the model: the commonest content words that are typical of complaints."""
+    uses = (
+        comments.select("is_complaint", F.explode("terms").alias("word"))
+        .groupBy("word")
+        .agg(F.count_if("is_complaint").alias("complaints"), F.count("*").alias("comments"))
+    )
+    stop_words = fold(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("portuguese"))))
+    is_stop_word = F.array_contains(F.split(stop_words, " "), F.replace("word", F.lit(NEGATED)))
+
+    complaints, praise = F.col("complaints"), F.col("comments") - F.col("complaints")
+    is_typical = complaints / complaint_count >= _LEAST_LIFT * praise / max(praise_count, 1)
+    chance = complaint_count / (complaint_count + praise_count)
+    expected = F.col("comments") * chance
+    is_certain = complaints >= expected + _LEAST_DEVIATIONS * F.sqrt(expected * (1 - chance))
+    words = uses.where(is_typical & is_certain & ~is_stop_word).orderBy(complaints.desc(), "word")
+    return [row.word for row in words.take(_VOCABULARY_SIZE)]
+
+
+def _with_topic_mix(
+    complaints: DataFrame, count: int, vocabulary: list[str], topics: int
+) -> tuple[DataFrame, list[str]]:
+    """The complaints with their ``mix`` of topic weights, and a name for each topic."""
+    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
+    counted = vectorizer.transform(complaints)
     batch_share = min(1.0, max(1 / _LDA_STEPS, _LDA_LEAST_BATCH / count))
     model = LDA(
         k=topics, maxIter=_LDA_STEPS, subsamplingRate=batch_share, learningOffset=1.0, seed=1
     ).fit(counted)
     mixed = model.transform(counted).withColumn("mix", vector_to_array("topicDistribution"))
-    return mixed, _names(model.topicsMatrix().toArray(), vectorizer.vocabulary)
+    return mixed, _names(model.topicsMatrix().toArray(), vocabulary)
 
 
 def _names(uses: np.ndarray, vocabulary: list[str]) -> list[str]:
     """Name each topic by words that are both frequent in it and rare in the others.
 
-    ``uses`` has a row per word and a column per topic.
+    ``uses`` has a row per word and a column per topic. Words far behind the first are left out.
     """
-    telling = uses * (uses / uses.sum(axis=1, keepdims=True)) ** 2
-    leading = np.argsort(-telling, axis=0, kind="stable")[:TERMS_PER_TOPIC]
-    return [" ".join(vocabulary[word] for word in words) for words in leading.T]
+    names = []
+    for telling in (uses * (uses / uses.sum(axis=1, keepdims=True)) ** 2).T:
+        leading = np.argsort(-telling, kind="stable")[:TERMS_PER_TOPIC]
+        names.append(" ".join(vocabulary[i] for i in leading if telling[i] >= telling.max() / 10))
+    return names
 
 
 def _strongest(mix: str) -> Column:

@@ -10,8 +10,9 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
-from cartlake.ml import cities, freight, queries, sentiment, topics
+from cartlake.ml import cities, freight, queries, recommendations, sentiment, topics
 from cartlake.ml.queries import CUT_OFF
+from cartlake.model.columns import PERSON
 from cartlake.model.facts import fact_reviews
 from cartlake.session import summary_table
 from cartlake.sources.schemas import SOURCE_TABLES
@@ -118,14 +119,27 @@ def test_topics_account_for_every_complaint(spark, source_dir):
     assert all(row.share == row.reviews / expected[row.category] for row in found)
 
 
-def test_topics_separate_distinct_themes(spark):
+def test_topics_separate_distinct_themes_and_skip_what_everyone_says(spark):
     themes = {"late": "entrega atrasada, rastreio parado", "broken": "a tampa rachada e o vidro"}
-    rows = [(name, None, text) for name, text in themes.items()] * 50 + [("mute", None, "e o ?")]
-    schema = "main_category string, review_comment_title string, review_comment_message string"
-    found = topics.topics_by_category(summary_table(spark, rows, schema), topics=2).collect()
-    terms = {row.category: row.topic_terms for row in found}
-    assert terms.pop("mute") is None
-    assert all(terms[name].split()[0] in text for name, text in themes.items())
+    comments = [(name, 1, text) for name, text in themes.items()] + [("late", 5, "tudo perfeito")]
+    rows = [
+        (str(number), order_id, score, "Comprei ontem", text)
+        for number, (order_id, score, text) in enumerate(comments * 50 + [("mute", 2, "e o ?")])
+    ]
+    categories = [(name, name) for name in (*themes, "mute")]
+    found = topics.topics_by_category(
+        fact_reviews(frame(spark, "order_reviews", rows)),
+        summary_table(spark, categories, "order_id string, main_category string"),
+        topics=2,
+    )
+    assert [
+        (category, terms and sorted(terms.split()), reviews)
+        for category, terms, reviews in tuples(found, "category", "topic_terms", "reviews")
+    ] == [
+        ("broken", ["rachada", "tampa", "vidro"], 50),
+        ("late", ["atrasada", "entrega", "parado", "rastreio"], 50),
+        ("mute", None, 1),
+    ]
 
 
 def purchases(source_dir):
@@ -156,6 +170,20 @@ def test_everyone_gets_five_new_products_unless_the_catalog_runs_out(spark, sour
         assert len(lists[person]) == len(set(lists[person])) == min(5, len(catalog - owned))
 
 
+def test_a_chart_is_followed_past_everything_that_a_person_owns(spark, as_if_large):
+    """Everyone buys the hub last. The collector owns its 40 commonest companions, but not all."""
+    baskets = {f"{n} {copy}": [f"p{n:02}"] for n in range(43) for copy in range(1 + (n < 42))}
+    baskets["collector"] = [f"p{n:02}" for n in range(40)]
+    lines = [(who, *line) for who, own in baskets.items() for line in enumerate([*own, "hub"])]
+    lines += [(f"loner {n}", 0, "bestseller" if n else "rarity") for n in range(9)]
+    orders = frame(spark, "shop_orders", {(who, who, None, "2023-01-01") for who, *_ in lines})
+    found = recommendations.recommend(
+        orders.withColumnRenamed("customer_id", PERSON), frame(spark, "order_items", lines)
+    )
+    offered = [product for person, _, product in tuples(found) if person == "collector"]
+    assert offered == ["p40", "p41", "p42", "bestseller", "rarity"]
+
+
 def test_recommendations_beat_the_bestsellers(spark):
     past, future = purchases(dataset("sf0.1"))
     buyers = Counter(product for owned in past.values() for product in owned)
