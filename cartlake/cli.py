@@ -1,7 +1,7 @@
 """The command line that a scheduler calls. The exit status is 1 if a table or a check failed."""
 
-import argparse
 import logging
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
@@ -12,7 +12,7 @@ from cartlake.plans import incremental, layers, summaries
 from cartlake.plans.dashboard import build_dashboard
 from cartlake.plans.outcomes import RunFailed
 from cartlake.plans.publish import CONSUMER_SCHEMA, AuditFailed, audit_marts, publish
-from cartlake.plans.source_load import load_exports
+from cartlake.plans.source_load import AcceptedRecords, load_exports, screen_exports
 from cartlake.registry import QUERIES, catalog, takes
 from cartlake.session import start_session
 from cartlake.sources.csv_exports import CsvExports
@@ -28,8 +28,7 @@ from cartlake.streaming.sales import CategoryGmv
 
 log = logging.getLogger(__name__)
 
-Arguments = argparse.Namespace
-Command = Callable[[SparkSession, Arguments], DataFrame | None]
+Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
 STREAMS: dict[str, type[StreamJob]] = {
     "order_state": OrderState,
@@ -61,7 +60,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     except RunFailed as failure:
         log.error("%s", failure)
         report, status = summaries.outcome_table(spark, failure.outcomes), 1
-    except (AuditFailed, ConnectionError) as failure:
+    except (AuditFailed, OSError) as failure:
         log.error("%s", failure)
         report, status = None, 1
     if report is not None:
@@ -69,59 +68,61 @@ def main(argv: Sequence[str] | None = None) -> int:
     return status
 
 
-def _load_csv(spark: SparkSession, arguments: Arguments) -> DataFrame:
+def _load_csv(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Refresh the source database from CSV exports, quarantining what it would refuse."""
     exports = CsvExports(spark, arguments.exports, arguments.pattern)
     database = Database.from_environment(spark, arguments.slices)
     return load_exports(exports, database, Lake.at(spark, arguments.lake).quarantine)
 
 
-def _bronze(spark: SparkSession, arguments: Arguments) -> DataFrame:
+def _bronze(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Copy source tables into bronze."""
     bronze = Lake.at(spark, arguments.lake).bronze
-    layers.ingest_bronze(_source(spark, arguments), bronze, layers.new_batch_id(), arguments.tables)
+    source = _full_source(spark, arguments)
+    layers.ingest_bronze(source, bronze, layers.new_batch_id(), arguments.tables)
     return summaries.bronze_summary(bronze, arguments.tables)
 
 
-def _silver(spark: SparkSession, arguments: Arguments) -> DataFrame:
+def _silver(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Build the dimensions and facts from bronze."""
     lake = Lake.at(spark, arguments.lake)
     layers.build_silver(lake.bronze, lake.silver)
     return summaries.silver_summary(lake.silver)
 
 
-def _gold(spark: SparkSession, arguments: Arguments) -> DataFrame:
+def _gold(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Build the marts from silver."""
     lake = Lake.at(spark, arguments.lake)
     layers.build_gold(lake.silver, lake.gold)
     return summaries.gold_summary(lake.gold)
 
 
-def _refresh(spark: SparkSession, arguments: Arguments) -> DataFrame:
+def _refresh(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """The daily run: bronze, silver and gold, stopping after a layer that fails."""
     batch_id = arguments.batch_id or layers.new_batch_id()
     log.info("running batch %s", batch_id)
-    outcomes = layers.refresh(_source(spark, arguments), Lake.at(spark, arguments.lake), batch_id)
+    source = _full_source(spark, arguments)
+    outcomes = layers.refresh(source, Lake.at(spark, arguments.lake), batch_id)
     return summaries.refresh_summary(spark, outcomes, batch_id)
 
 
-def _audit(spark: SparkSession, arguments: Arguments) -> None:
+def _audit(spark: SparkSession, arguments: Namespace) -> None:
     """Check the stored marts' keys and control totals against the facts."""
     audit_marts(Lake.at(spark, arguments.lake))
 
 
-def _publish(spark: SparkSession, arguments: Arguments) -> DataFrame:
+def _publish(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Expose the marts as read-only views in a consumer schema."""
     views = publish(Lake.at(spark, arguments.lake).gold, arguments.schema)
     return summaries.published_summary(spark, views)
 
 
-def _dashboard(spark: SparkSession, arguments: Arguments) -> DataFrame:
+def _dashboard(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Store the dashboard's figures from the refreshed lake."""
     return summaries.outcome_table(spark, build_dashboard(Lake.at(spark, arguments.lake)))
 
 
-def _merge_orders(spark: SparkSession, arguments: Arguments) -> None:
+def _merge_orders(spark: SparkSession, arguments: Namespace) -> None:
     """Merge newly extracted changes into the current orders, which start from bronze."""
     lake = Lake.at(spark, arguments.lake)
     orders = incremental.CurrentOrders(spark, lake.live.path("orders"))
@@ -129,7 +130,7 @@ def _merge_orders(spark: SparkSession, arguments: Arguments) -> None:
     orders.merge(_source(spark, arguments).read("order_updates"), arguments.cut_off)
 
 
-def _refresh_sales(spark: SparkSession, arguments: Arguments) -> None:
+def _refresh_sales(spark: SparkSession, arguments: Namespace) -> None:
     """Rebuild the months of the live sales mart that the change feed affects."""
     lake = Lake.at(spark, arguments.lake)
     sales = incremental.CurrentSales(spark, lake.live.path("mart_sales"), Tables.from_lake(lake))
@@ -137,7 +138,7 @@ def _refresh_sales(spark: SparkSession, arguments: Arguments) -> None:
     log.info("rebuilt months: %s", sales.refresh(_source(spark, arguments).read("order_updates")))
 
 
-def _stream(spark: SparkSession, arguments: Arguments) -> None:
+def _stream(spark: SparkSession, arguments: Namespace) -> None:
     """Keep a live table current from landed files."""
     lake = Lake.at(spark, arguments.lake)
     job = STREAMS[arguments.job]
@@ -145,12 +146,12 @@ def _stream(spark: SparkSession, arguments: Arguments) -> None:
     _follow(job(spark, lake.live.path(arguments.job), **stored), arguments)
 
 
-def _stream_bronze(spark: SparkSession, arguments: Arguments) -> None:
+def _stream_bronze(spark: SparkSession, arguments: Namespace) -> None:
     """Append a table's landed files to bronze."""
     _follow(BronzeAppend(Lake.at(spark, arguments.lake).bronze, arguments.table), arguments)
 
 
-def _query(spark: SparkSession, arguments: Arguments) -> DataFrame | None:
+def _query(spark: SparkSession, arguments: Namespace) -> DataFrame | None:
     """Run any table, check, report or model by name."""
     offered = {"lake_dir": arguments.lake, "cut_off": arguments.cut_off}
     options = {key: value for key, value in offered.items() if value and takes(arguments.name, key)}
@@ -161,36 +162,44 @@ def _query(spark: SparkSession, arguments: Arguments) -> DataFrame | None:
     return None
 
 
-def _source(spark: SparkSession, arguments: Arguments) -> TableSource:
+def _source(spark: SparkSession, arguments: Namespace) -> TableSource:
     if arguments.source:
         return ParquetFolder(spark, arguments.source)
     return Database.from_environment(spark, arguments.slices)
 
 
-def _follow(job: StreamJob, arguments: Arguments) -> None:
+def _full_source(spark: SparkSession, arguments: Namespace) -> TableSource:
+    """Whole tables may also come from exports, which carry no change feed."""
+    if not arguments.exports:
+        return _source(spark, arguments)
+    exports = CsvExports(spark, arguments.exports, arguments.pattern)
+    if not any(map(exports.has_files, SOURCE_TABLES)):
+        raise FileNotFoundError(f"there are no exports in {exports.folder}")
+    return AcceptedRecords(screen_exports(exports, Lake.at(spark, arguments.lake).quarantine))
+
+
+def _follow(job: StreamJob, arguments: Namespace) -> None:
     streams = [landed_files(job.spark, f"{arguments.landing}/{name}", name) for name in job.inputs]
     job.start(*streams, every=arguments.every, partitions=arguments.partitions).awaitTermination()
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="cartlake", description=__doc__)
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="cartlake", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     lake, database, source, landing = _shared_options()
 
-    def add(name: str, run: Command, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def add(name: str, run: Command, *shared: ArgumentParser) -> ArgumentParser:
         added = commands.add_parser(name, parents=shared, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
         return added
 
-    load_csv = add("load-csv", _load_csv, lake, database)
-    load_csv.add_argument("--exports", required=True, help="folder of CSV files")
-    load_csv.add_argument("--pattern", default=CsvExports.pattern, help="glob of a table's files")
-    bronze = add("bronze", _bronze, lake, source)
+    _add_exports(add("load-csv", _load_csv, lake, database), required=True)
+    bronze = _add_exports(add("bronze", _bronze, lake, source))
     bronze.add_argument("--tables", nargs="+", choices=SCHEMAS, default=SOURCE_TABLES)
     add("silver", _silver, lake)
     add("gold", _gold, lake)
-    refresh = add("refresh", _refresh, lake, source)
-    refresh.add_argument("--batch-id", help="the label of a failed run, to resume it")
+    refresh = _add_exports(add("refresh", _refresh, lake, source))
+    refresh.add_argument("--batch-id", help="the run's label; that of a failed run resumes it")
 
     add("audit", _audit, lake)
     add("publish", _publish, lake).add_argument("--schema", default=CONSUMER_SCHEMA)
@@ -212,16 +221,22 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _shared_options() -> tuple[argparse.ArgumentParser, ...]:
-    lake = argparse.ArgumentParser(add_help=False)
+def _add_exports(command: ArgumentParser, required: bool = False) -> ArgumentParser:
+    command.add_argument("--exports", required=required, help="read this folder of CSV files")
+    command.add_argument("--pattern", default=CsvExports.pattern, help="glob of a table's files")
+    return command
+
+
+def _shared_options() -> tuple[ArgumentParser, ...]:
+    lake = ArgumentParser(add_help=False)
     lake.add_argument("--lake", required=True, help="root folder of the lake")
-    database = argparse.ArgumentParser(add_help=False)
+    database = ArgumentParser(add_help=False)
     database.add_argument(
         "--slices", type=int, default=Database.slices, help="database connections per table"
     )
-    source = argparse.ArgumentParser(add_help=False, parents=[database])
+    source = ArgumentParser(add_help=False, parents=[database])
     source.add_argument("--source", help="folder of Parquet tables; by default, the database")
-    landing = argparse.ArgumentParser(add_help=False)
+    landing = ArgumentParser(add_help=False)
     landing.add_argument("--landing", required=True, help="folder with a subfolder per table")
     landing.add_argument("--every", help='an interval such as "5 minutes"; by default, run once')
     landing.add_argument("--partitions", type=int, help="shuffle and state partitions of the job")

@@ -1,7 +1,7 @@
 """Predicting at purchase how long a delivery will take and whether it will be late.
 
-Both models learn from deliveries received before a cut-off and score those purchased from then on.
-Nothing that happens to a scored order after its purchase is used.
+The models learn from past deliveries and score either open orders or, to see how good they are, the
+deliveries purchased since a cut-off. Nothing that happens to a scored order after purchase is used.
 """
 
 from datetime import datetime
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cartlake.functions.geo import shipping_distance_km
 from cartlake.functions.times import wall_clock
 from cartlake.model.columns import PURCHASED, RECEIVED
+from cartlake.model.facts import is_delivery
 from cartlake.operators.joins import lookup
 from cartlake.sources.scratch import materialize, materialize_measuring
 
@@ -31,18 +32,20 @@ _FOLDS = 5
 
 
 def late_risk(deliveries: DataFrame, cut_off: datetime) -> DataFrame:
-    """The probability that each later delivery misses its promised date, beside whether it did.
+    """The probability that each later delivery misses its promised date, beside whether it did."""
+    promised = _split_at(deliveries.where("delay_days IS NOT NULL"), cut_off)
+    return _with_late_probability(promised).select("order_id", "is_late", "late_probability")
 
-    With nothing to learn from, the probability is one half.
+
+def open_order_risk(orders: DataFrame) -> DataFrame:
+    """The probability that each open order misses its promised date, learned from all deliveries.
+
+    ``orders`` is the sales orders with their seller and the points of both ends.
     """
-    scored = _scored(
-        _examples(deliveries.where("delay_days IS NOT NULL"), cut_off),
-        LogisticRegression(family="binomial", regParam=_REGULARIZATION, tol=1e-4),
-        label=F.col("is_late").cast("double"),
-        untrained=F.lit(0.0),
-    )
-    probability = 1 / (1 + F.exp(-F.col("score")))
-    return scored.select("order_id", "is_late", probability.alias("late_probability"))
+    is_open = F.col(RECEIVED).isNull() & (F.col("order_status") != "delivered")
+    promised = orders.dropna(subset="estimated_delivery_days").where(is_open | is_delivery())
+    scored = _with_late_probability(promised.withColumn("is_past", ~is_open))
+    return scored.select("order_id", *_TRACKED, "late_probability")
 
 
 def lead_times(deliveries: DataFrame, cut_off: datetime) -> DataFrame:
@@ -52,7 +55,7 @@ def lead_times(deliveries: DataFrame, cut_off: datetime) -> DataFrame:
     With nothing to learn from, the prediction is the promise.
     """
     scored = _scored(
-        _examples(deliveries, cut_off),
+        _examples(_split_at(deliveries, cut_off)),
         LinearRegression(regParam=_REGULARIZATION, solver="normal"),
         label=F.col("log_days"),
         untrained=F.zeroifnull("log_promised_days"),
@@ -61,16 +64,33 @@ def lead_times(deliveries: DataFrame, cut_off: datetime) -> DataFrame:
     return scored.select("order_id", "delivery_time_days", days.alias("predicted_days"))
 
 
-def _examples(deliveries: DataFrame, cut_off: datetime) -> DataFrame:
+def _split_at(deliveries: DataFrame, cut_off: datetime) -> DataFrame:
     """The past and the later deliveries; those under way at the cut-off are neither."""
     is_past = F.col(RECEIVED) < wall_clock(cut_off)
     is_later = F.col(PURCHASED) >= wall_clock(cut_off)
-    return deliveries.where(is_past | is_later).select(
+    return deliveries.where(is_past | is_later).withColumn("is_past", is_past)
+
+
+def _with_late_probability(orders: DataFrame) -> DataFrame:
+    """With nothing to learn from, the probability is one half."""
+    scored = _scored(
+        _examples(orders),
+        LogisticRegression(family="binomial", regParam=_REGULARIZATION, tol=1e-4),
+        label=F.col("is_late").cast("double"),
+        untrained=F.lit(0.0),
+    )
+    return scored.withColumn("late_probability", 1 / (1 + F.exp(-F.col("score"))))
+
+
+def _examples(orders: DataFrame) -> DataFrame:
+    """What the models need of each order. They learn from those that are marked ``is_past``."""
+    is_past = F.col("is_past")
+    return orders.select(
         "order_id",
         "delivery_time_days",
         "seller_state",
         *_TRACKED,
-        is_past.alias("is_past"),
+        is_past,
         shipping_distance_km().alias("km"),
         (~F.col("is_on_time")).alias("is_late"),
         F.log1p("delivery_time_days").alias("log_days"),

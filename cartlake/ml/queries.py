@@ -33,6 +33,11 @@ def late_delivery_risk(
     return delivery.late_risk(Tables.at(spark, data_dir).located_deliveries, cut_off)
 
 
+def open_order_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each order that is still on its way is to miss its promised date."""
+    return delivery.open_order_risk(Tables.at(spark, data_dir).located_orders)
+
+
 def delivery_time_prediction(
     spark: SparkSession, data_dir: str, cut_off: datetime = CUT_OFF
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """Facts: orders, the units sold in them, and their reviews."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions.classes import sentiment
@@ -60,9 +60,14 @@ def dispatched_orders(orders: DataFrame) -> DataFrame:
     return orders.where(F.col("order_status").isin(*DISPATCHED_STATUSES))
 
 
+def is_delivery() -> Column:
+    """Whether a cleaned order was delivered, with a known lead time that is not negative."""
+    return F.expr("order_status = 'delivered' AND delivery_time_days >= 0")
+
+
 def deliveries(orders: DataFrame) -> DataFrame:
-    """The cleaned orders that were delivered, with a known lead time that is not negative."""
-    return orders.where("order_status = 'delivered' AND delivery_time_days >= 0")
+    """The cleaned orders that were validly delivered."""
+    return orders.where(is_delivery())
 
 
 def item_totals(items: DataFrame) -> DataFrame:

@@ -296,16 +296,21 @@ class Tables:
         )
 
     @cached_property
-    def located_deliveries(self) -> DataFrame:
-        """Deliveries with their seller, both addresses and both points."""
+    def located_orders(self) -> DataFrame:
+        """Sales orders with their seller, both addresses and both points."""
         return delivery.located_orders(
-            self.deliveries,
+            self.sales_orders,
             self.fact_order_items,
             self.customer_addresses,
             self.dim_sellers,
             self.zip_points,
         )
 
+    @cached_property
+    def located_deliveries(self) -> DataFrame:
+        """The ``located_orders`` that were validly delivered."""
+        return facts.deliveries(self.located_orders)
+
     @_contained_in("mart_satisfaction")
     def order_ratings(self) -> DataFrame:
         """Rated reviews with their order's month and durations."""

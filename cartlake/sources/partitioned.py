@@ -1,6 +1,7 @@
 """Parquet tables that change a few partitions at a time, and marks of how far they have got."""
 
 import json
+import re
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import datetime
@@ -92,8 +93,14 @@ class PartitionedTable:
         self._write(rows.observe(written, filled), "dynamic")
         nothing = rows.drop(self.partition_by).where(F.lit(False))
         for value in set(partitions) - {value for (value,) in written.get["filled"]}:
-            partition = f"{self.path}/{self.partition_by}={value or _NULL_PARTITION}"
-            nothing.write.mode("overwrite").parquet(partition)
+            nothing.write.mode("overwrite").parquet(self._folder_of(value))
+
+    def _folder_of(self, partition: str | None) -> str:
+        """Only a plain label is sure to name its own folder and no other."""
+        label = _NULL_PARTITION if partition is None else partition
+        if not re.fullmatch(r"[\w+-]+", label):
+            raise ValueError(f"{label!r} cannot be the label of a partition")
+        return f"{self.path}/{self.partition_by}={label}"
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)

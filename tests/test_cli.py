@@ -8,7 +8,7 @@ import pytest
 
 from cartlake.cli import main
 from cartlake.registry import QUERIES
-from tests.support import write_export
+from tests.support import tuples, write_export
 
 
 def test_from_exports_to_published_marts(spark, tmp_path, monkeypatch, capsys):
@@ -28,6 +28,18 @@ def test_from_exports_to_published_marts(spark, tmp_path, monkeypatch, capsys):
     assert spark.table("analytics.mart_sales").first().total_gmv == 12.5
 
 
+def test_exports_reach_bronze_without_a_database(spark, tmp_path):
+    command = ["bronze", "--exports", str(tmp_path), "--lake", str(tmp_path / "lake")]
+    assert main(command) == 1
+    assert not (tmp_path / "lake").exists()
+
+    write_export(tmp_path, "sellers", ["s1,1,alta,SP", "s1,2,baixa,RJ", "s2,1"])
+    assert main([*command, "--tables", "sellers", "products"]) == 0
+    assert tuples(spark.table("bronze_sellers"), "seller_id", "seller_city") == [("s1", "alta")]
+    assert spark.table("bronze_products").count() == 0
+    assert spark.table("quarantine_csv_records").count() == 2
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     assert main(["list"]) == 0
     lines = capsys.readouterr().out.splitlines()

@@ -68,6 +68,12 @@ def test_rows_survive_a_stop_in_the_middle_of_a_swap(table, versions, monkeypatc
     assert tuples(table.read(["x"])) == [("a", "x", 3), ("d", "x", 1)]
 
 
+def test_emptying_a_partition_cannot_reach_another_folder(table, versions):
+    with pytest.raises(ValueError, match="label"):
+        table.replace(["x/../part=z"], versions(("a", "x", 2)))
+    assert tuples(table.read(["z"])) == [("c", "z", 1)]
+
+
 def test_a_mark_never_moves_back(spark, tmp_path):
     mark = HighWaterMark(spark, str(tmp_path / "mark"))
     late = datetime(2023, 5, 1, 6, 0, 0, 17)

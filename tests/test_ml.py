@@ -46,6 +46,26 @@ def test_late_risk_scores_every_promised_delivery_and_ranks_well(spark, source_d
         assert (np.array(late)[:, None] > punctual).mean() >= 0.8
 
 
+def test_open_orders_are_ranked_by_how_they_will_turn_out(spark, sample_dir, tmp_path):
+    """The later deliveries are turned back into shipped orders, whose outcome the test knows."""
+    outcomes = {row["order_id"]: row["is_on_time"] for row in later_deliveries(sample_dir)}
+    rows = {table: sql_rows(sample_dir, f"FROM {table}") for table in SOURCE_TABLES}
+    for order in rows["shop_orders"]:
+        if order["order_id"] in outcomes:
+            order.update(order_status="shipped", order_delivered_customer_date=None)
+    folder = write_sources(tmp_path, **rows)
+
+    risks = dict(tuples(queries.open_order_risk(spark, folder), "order_id", "late_probability"))
+    assert risks.keys() == {
+        order["order_id"]
+        for order in sql_rows(folder, SQL["sales_orders"])
+        if order["order_status"] != "delivered" and not order["order_delivered_customer_date"]
+        if order["estimated_delivery_days"] is not None
+    }
+    late, punctual = ([risks[o] for o in risks if outcomes.get(o) == side] for side in (0, 1))
+    assert (np.array(late)[:, None] > punctual).mean() >= 0.8
+
+
 def test_lead_times_cover_every_delivery_and_beat_the_median(spark, source_dir, sample_dir):
     found = tuples(queries.delivery_time_prediction(spark, source_dir))
     assert [row[:2] for row in found] == sorted(
