@@ -44,10 +44,7 @@ _SHOWN_ROWS = 60
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and print its report."""
-    parser = _parser()
-    arguments = parser.parse_args(argv)
-    if arguments.command == "query" and takes(arguments.name, "lake_dir") and not arguments.lake:
-        parser.error(f"{arguments.name} stores tables, so it needs --lake")
+    arguments = _parse(argv)
     if arguments.command == "list":
         print(catalog())
         return 0
@@ -164,7 +161,7 @@ def _query(spark: SparkSession, arguments: Namespace) -> DataFrame | None:
 
 def _source(spark: SparkSession, arguments: Namespace) -> TableSource:
     if arguments.source:
-        return ParquetFolder(spark, arguments.source)
+        return ParquetFolder(spark, arguments.source, check_columns=True)
     return Database.from_environment(spark, arguments.slices)
 
 
@@ -183,6 +180,16 @@ def _follow(job: StreamJob, arguments: Namespace) -> None:
     job.start(*streams, every=arguments.every, partitions=arguments.partitions).awaitTermination()
 
 
+def _parse(argv: Sequence[str] | None) -> Namespace:
+    parser = _parser()
+    arguments = parser.parse_args(argv)
+    if arguments.command == "query" and takes(arguments.name, "lake_dir") and not arguments.lake:
+        parser.error(f"{arguments.name} stores tables, so it needs --lake")
+    if arguments.command in ("bronze", "refresh") and arguments.source and arguments.exports:
+        parser.error("give either --source or --exports")
+    return arguments
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="cartlake", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)

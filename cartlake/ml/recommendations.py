@@ -13,6 +13,7 @@ from cartlake.model.enrich import items_of
 from cartlake.operators.frames import stack, top_rows_per_group
 from cartlake.operators.joins import lookup
 from cartlake.operators.sizes import condensed
+from cartlake.operators.skew import gathered
 from cartlake.operators.windows import SortedRanges, sorted_within
 from cartlake.sources.scratch import materialize
 
@@ -35,7 +36,7 @@ def recommend(orders: DataFrame, items: DataFrame, count: int = RECOMMENDATIONS)
     )
     owned = purchases.select(PERSON, "product_id", F.lit(True).alias("is_owned"))
     unowned = (
-        stack([owned, _offers(purchases, count)])
+        gathered(stack([owned, _offers(purchases, count)]), PERSON, keys_from=purchases)
         .groupBy(PERSON, "product_id")
         .agg(*[F.max(name).alias(name) for name in ("is_owned", "companion_rank", "sales_rank")])
         .where("is_owned IS NULL")

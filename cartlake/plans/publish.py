@@ -2,7 +2,7 @@
 
 import logging
 
-from cartlake.model.tables import GOLD_TABLES, Tables
+from cartlake.model.tables import GOLD_TABLES
 from cartlake.quality.audit import control_totals
 from cartlake.sources.lake import Lake, Layer
 
@@ -17,8 +17,8 @@ class AuditFailed(RuntimeError):
 
 def audit_marts(lake: Lake) -> None:
     """Raise ``AuditFailed`` unless all control totals of the stored marts are as expected."""
-    tables = Tables.from_lake(lake)
-    controls = control_totals(tables.named(GOLD_TABLES), tables.fact_orders, tables.fact_reviews)
+    marts, facts = {mart: lake.gold.read(mart) for mart in GOLD_TABLES}, lake.silver
+    controls = control_totals(marts, facts.read("fact_orders"), facts.read("fact_reviews"))
     faults = [
         f"{control.mart}.{control.control} is {control.found}, not {control.expected}"
         for control in controls.where("NOT passed").collect()

@@ -18,15 +18,24 @@ class TableSource(Protocol):
 
 @dataclass(frozen=True)
 class ParquetFolder:
-    """A folder that holds each source table as ``<table>.parquet``."""
+    """A folder that holds each source table as ``<table>.parquet``.
+
+    Spark reads a column that the files lack as nulls. With ``check_columns``, one file of a table
+    is opened first, and a column that the source has dropped or renamed is an error.
+    """
 
     spark: SparkSession
     folder: str
+    check_columns: bool = False
 
     def read(self, table: str) -> DataFrame:
-        """The table with its declared schema, so no file is opened to infer one."""
-        path = f"{self.folder}/{source_name(self.spark, table)}.parquet"
-        return self.spark.read.schema(SCHEMAS[table].ddl).parquet(path)
+        """The table with its declared schema."""
+        schema, path = SCHEMAS[table], f"{self.folder}/{source_name(self.spark, table)}.parquet"
+        if self.check_columns:
+            found = self.spark.read.parquet(path).columns
+            if missing := [name for name in schema.columns if name not in found]:
+                raise ValueError(f"{path} lacks {', '.join(missing)}")
+        return self.spark.read.schema(schema.ddl).parquet(path)
 
 
 def landed_files(

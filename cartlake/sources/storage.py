@@ -3,10 +3,12 @@
 import re
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that a path lies on, and the path as Hadoop takes it."""
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
@@ -53,6 +55,12 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def create_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless it exists."""
+    file_system, located = _locate(spark, path)
+    file_system.mkdirs(located)
+
+
 def create_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small text file that appears whole or not at all."""
     folder, _, _ = path.rpartition("/")

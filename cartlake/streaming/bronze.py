@@ -35,5 +35,6 @@ class BronzeAppend(StreamJob):
         batch_start = F.convert_timezone(None, F.lit("UTC"), F.current_timestamp())
         batch_id = F.date_format(batch_start, "yyyyMMdd_HHmmss_SSS")
         loaded = with_control_columns(rows, self.table, batch_id)
+        storage.create_folder(self.spark, self.path)
         self.bronze.register(self.table, loaded.schema)
         return loaded.writeStream.format(self.bronze.format).option("path", self.path)

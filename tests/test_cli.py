@@ -8,7 +8,7 @@ import pytest
 
 from cartlake.cli import main
 from cartlake.registry import QUERIES
-from tests.support import tuples, write_export
+from tests.support import frame, tuples, write_export
 
 
 def test_from_exports_to_published_marts(spark, tmp_path, monkeypatch, capsys):
@@ -63,6 +63,14 @@ def test_a_failed_run_reports_and_exits_with_one(spark, tmp_path, capsys):
     assert "not_run" in capsys.readouterr().out
 
 
+def test_a_renamed_source_column_fails_its_table(spark, tmp_path, caplog):
+    sellers = frame(spark, "sellers", [("s1",)]).withColumnRenamed("seller_city", "town")
+    sellers.write.parquet(str(tmp_path / "sellers.parquet"))
+    command = ["bronze", "--source", str(tmp_path), "--lake", str(tmp_path / "lake")]
+    assert main([*command, "--tables", "sellers"]) == 1
+    assert "lacks seller_city" in caplog.text
+
+
 def test_an_unreachable_database_exits_with_one(spark, tmp_path, monkeypatch):
     monkeypatch.setenv("CARTLAKE_JDBC_URL", "jdbc:derby:memory:absent")
     assert main(["load-csv", "--exports", str(tmp_path), "--lake", str(tmp_path / "lake")]) == 1

@@ -110,6 +110,12 @@ def test_the_audit_passes_sound_marts_and_names_what_is_wrong_with_others(spark,
     ]
 
 
+def test_the_audit_does_not_pass_marts_that_were_never_stored(spark, lake, tmp_path):
+    shutil.copytree(lake.silver.folder, tmp_path / "silver")
+    with pytest.raises(AnalysisException, match="mart_sales"):
+        audit_marts(Lake(spark, str(tmp_path)))
+
+
 @pytest.mark.parametrize("table", SOURCE_TABLES)
 def test_bronze_is_an_exact_labelled_copy(spark, lake, awkward_dir, table):
     assert_same_rows(lake.bronze.read(table), sql_rows(awkward_dir, f"FROM {table}"))
