@@ -35,8 +35,8 @@ def periods(
     both = F.when(starts_period & (own_period > 1), F.array(own_period, own_period - 1))
     reports = numbered.withColumn("period_no", F.explode(both.otherwise(F.array(own_period))))
     is_member = F.col("period_no") == own_period
-    return reports.groupBy(key, "period_no").agg(
-        F.max(F.when(is_member, F.col(state))).alias(state),
+    period_state = F.when(is_member, F.col(state)).otherwise(F.col("previous")[state])
+    return reports.groupBy(key, "period_no", period_state.alias(state)).agg(
         F.min(time).alias("valid_from"),
         F.max(F.when(~is_member, time)).alias("valid_to"),
         F.every(is_member).alias("is_current"),

@@ -12,7 +12,8 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cartlake.operators.skew import hot_keys
+from cartlake.operators.sizes import is_small
+from cartlake.operators.skew import hot_keys, shuffle_partitions
 from cartlake.sources.scratch import materialize_measuring
 
 _RANGE = "_range"
@@ -59,7 +60,9 @@ class SortedRanges(SortedGroups):
     @classmethod
     def of(cls, rows: DataFrame, order_by: Sequence[str], group_by: Sequence[str] = ()) -> Self:
         """Cut the rows and store them, since Spark would choose other cuts on every use."""
-        cut = rows.repartitionByRange(*group_by, *order_by)
+        # Without a count, ranges are merged by compressed size, which understates a hot group.
+        count = [] if is_small(rows) else [shuffle_partitions(rows)]
+        cut = rows.repartitionByRange(*count, *group_by, *order_by)
         stored, last_range = materialize_measuring(
             cut.withColumn(_RANGE, F.spark_partition_id()), F.zeroifnull(F.max(_RANGE))
         )
