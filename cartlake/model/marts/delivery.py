@@ -14,10 +14,12 @@ KEY = ("order_id",)
 def routed_orders(
     orders: DataFrame, items: DataFrame, addresses: DataFrame, sellers: DataFrame
 ) -> DataFrame:
-    """Orders with their customer, the seller of their first item, and the route between them."""
-    routed = orders.join(main_items(items), "order_id", "left")
-    routed = with_customer(routed, addresses, keys_from=orders)
-    routed = with_seller(routed, sellers, keys_from=items)
+    """Orders with their customer, the seller of their first item, and the route between them.
+
+    Sellers are looked up first. Afterwards, all orders without items would share the null seller.
+    """
+    senders = with_seller(main_items(items), sellers, keys_from=items)
+    routed = with_customer(orders.join(senders, "order_id", "left"), addresses, keys_from=orders)
     return routed.withColumn("delivery_route", delivery_route("seller_state", "customer_state"))
 
 

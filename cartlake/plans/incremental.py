@@ -154,7 +154,7 @@ def _orders_of(months: Partitions, orders: DataFrame, updates: DataFrame) -> Dat
 
 
 def _sales_of(orders: DataFrame, tables: Tables) -> DataFrame:
-    """The sales mart over some raw orders. Other orders' details are dropped before any work."""
+    """The sales mart over some raw orders. If they are few, only their details are shuffled."""
     sold = facts.sales_orders(facts.timed_orders(orders))
     sold = materialize(sold.select("order_id", "customer_id", "order_status", MONTH))
     payments = facts.payment_totals(narrowed_to(tables.order_payments, sold, "order_id"))

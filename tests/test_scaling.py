@@ -93,6 +93,18 @@ def test_a_much_reviewed_order_overloads_no_task(spark, tmp_path):
     assert largest_share(Tables.from_folder(spark, folder).mart_satisfaction) < 0.3
 
 
+def test_orders_without_a_seller_overload_no_task(spark, tmp_path):
+    numbers, journey = range(2_000), ("delivered", "2023-01-01", None, None, "2023-01-05")
+    folder = write_sources(
+        tmp_path,
+        customers=[(f"c{n}",) for n in numbers],
+        sellers=[(f"s{n}",) for n in numbers],
+        shop_orders=[(f"o{n}", f"c{n}", *journey) for n in numbers],
+        order_items=[(f"o{n}", 1, None, f"s{n}") for n in numbers[::2]],
+    )
+    assert largest_share(Tables.from_folder(spark, folder).mart_delivery) < 0.3
+
+
 def test_a_ranking_of_a_whole_table_overloads_no_task(spark):
     ranked = SortedRanges.of(spark.range(8_000), ["id"]).with_running_sums(position=F.lit(1))
     assert largest_share(ranked.rows) < 0.2
