@@ -7,6 +7,7 @@ from cartlake.functions.text import fold
 
 # Portuguese words, without their accents, that reverse the rest of their clause.
 NEGATIONS = ("nao", "nem", "nunca", "jamais")
+
 NEGATED = "nao_"
 
 _NEGATED_CLAUSE = rf"\b(?:{'|'.join(NEGATIONS)})\b([^.,;!?\n]*)"

@@ -32,9 +32,9 @@ def _shorten(edges: DataFrame) -> DataFrame:
     lifted = lookup(edges, _smallest_neighbours(edges, "low"), "low").selectExpr(
         "high", "coalesce(smallest, low) AS low", "smallest IS NOT NULL AS moved"
     )
-    gathered = lookup(lifted, _smallest_neighbours(lifted, "high"), "high", keys_from=edges)
+    pulled = lookup(lifted, _smallest_neighbours(lifted, "high"), "high", keys_from=edges)
     return (
-        gathered.selectExpr(
+        pulled.selectExpr(
             "if(low = smallest, high, low) AS high",
             "smallest AS low",
             "moved OR low <> smallest AS moved",

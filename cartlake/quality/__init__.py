@@ -1 +1 @@
-"""Data quality: profiles of the raw tables, broken keys and dates, and reconciliations."""
+"""Data quality: profiles of the raw tables, broken keys and dates, freshness and totals."""

@@ -1,4 +1,4 @@
-"""The lake: three layers of tables, each kept in its own folder and named in the catalog."""
+"""The lake: layers of tables, each kept in its own folder and named in the catalog."""
 
 from dataclasses import dataclass
 from typing import Self

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from cartlake.functions.measures import money_total
+from cartlake.functions.measures import money_total, sums
 from cartlake.model.columns import MONTH
 from cartlake.model.enrich import items_of, with_category
 from cartlake.model.facts import fact_order_items
@@ -50,9 +50,7 @@ class CategoryGmv(StreamJob):
         if batch_no > 0:
             lines = lines.unionByName(self._totals_after(batch_no - 1))
         totals = lines.groupBy(MONTH, "category").agg(
-            F.sum("total_items").alias("total_items"),
-            F.sum("free_shipping_items").alias("free_shipping_items"),
-            money_total("total_gmv").alias("total_gmv"),
+            *sums("total_items", "free_shipping_items"), money_total("total_gmv").alias("total_gmv")
         )
         totals.write.mode("overwrite").parquet(self._turn(batch_no))
         self._overwrite(self._totals_after(batch_no))
