@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.operators.joins import lookup
-from cartlake.sources.scratch import materialize_measuring
+from cartlake.sources.scratch import discard, materialize_measuring
 
 
 def connected_components(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
@@ -19,7 +19,9 @@ def connected_components(links: DataFrame, one_end: str, other_end: str) -> Data
     )
     edges, moved = materialize_measuring(edges.distinct(), F.count("*"))
     while moved:
-        edges, moved = materialize_measuring(_shorten(edges), F.count_if("moved"))
+        shorter, moved = materialize_measuring(_shorten(edges), F.count_if("moved"))
+        discard(edges)
+        edges = shorter
 
     members = edges.selectExpr("high AS node", "low AS component")
     sizes = members.groupBy("component").agg((F.count("*") + 1).alias("size"))

@@ -1,10 +1,13 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from cartlake.sources.storage import OwnFolder
+from cartlake.sources.storage import OwnFolder, create_folder
+
+_FOLDERS: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -24,17 +27,27 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return OwnFolder(spark, shared_folder(spark), f"cartlake-{label}").path
 
 
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new, empty folder in the shared folder, which is removed when the application ends."""
+    folder = OwnFolder(spark, shared_folder(spark), f"cartlake-{label}")
+    create_folder(spark, folder.path)
+    folder.remove_at_exit()
+    return folder.path
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write rows once and read them back, which cuts their lineage.
 
     Unlike ``checkpoint()``, the copy is columnar and its true size is known to later joins.
-    It is removed when the application ends.
+    It is removed by ``discard``, or else when the application ends.
     """
     spark = rows.sparkSession
     folder = OwnFolder(spark, shared_folder(spark), "cartlake-scratch")
     rows.write.parquet(folder.path)
     folder.remove_at_exit()
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    stored = spark.read.schema(rows.schema).parquet(folder.path)
+    _FOLDERS[stored] = folder
+    return stored
 
 
 def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame, object]:
@@ -42,3 +55,8 @@ def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame,
     observation = Observation()
     stored = materialize(rows.observe(observation, measure.alias("measure")))
     return stored, observation.get["measure"]
+
+
+def discard(stored: DataFrame) -> None:
+    """Free the disk of a result of ``materialize`` that nothing will read again."""
+    _FOLDERS.pop(stored).remove()
