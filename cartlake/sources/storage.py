@@ -63,11 +63,16 @@ def create_folder(spark: SparkSession, path: str) -> None:
 
 def create_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small text file that appears whole or not at all."""
+    create_file(spark, path, text.encode())
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that appears whole or not at all."""
     folder, _, _ = path.rpartition("/")
     file_system, draft = _locate(spark, f"{folder}/.{uuid.uuid4().hex}")
     stream = file_system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if not file_system.rename(draft, _locate(spark, path)[1]):
