@@ -14,6 +14,14 @@ from cartlake.sources.scratch import discard, materialize_measuring
 
 def connected_components(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """Each ``node`` linked to another, with its ``component`` (the smallest node) and ``size``."""
+    members = component_members(links, one_end, other_end)
+    sizes = members.groupBy("component").agg((F.count("*") + 1).alias("size"))
+    roots = sizes.selectExpr("component AS node", "component", "size")
+    return roots.unionByName(lookup(members, sizes, "component"))
+
+
+def component_members(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
+    """Each ``node`` but the smallest of its ``component``, as a stored table."""
     edges = links.where(F.col(one_end) != F.col(other_end)).select(
         F.greatest(one_end, other_end).alias("high"), F.least(one_end, other_end).alias("low")
     )
@@ -22,11 +30,7 @@ def connected_components(links: DataFrame, one_end: str, other_end: str) -> Data
         shorter, moved = materialize_measuring(_shorten(edges), F.count_if("moved"))
         discard(edges)
         edges = shorter
-
-    members = edges.selectExpr("high AS node", "low AS component")
-    sizes = members.groupBy("component").agg((F.count("*") + 1).alias("size"))
-    roots = sizes.selectExpr("component AS node", "component", "size")
-    return roots.unionByName(lookup(members, sizes, "component"))
+    return edges.selectExpr("high AS node", "low AS component")
 
 
 def _shorten(edges: DataFrame) -> DataFrame:

@@ -23,11 +23,24 @@ def lookup(
 ) -> DataFrame:
     """Join facts to a dimension that has each ``key`` once. ``how`` is left, inner, semi or anti.
 
-    A dimension that is checked to be small is broadcast. Otherwise both sides are shuffled, and the
-    facts of a hot key are salted into small pieces, each with a copy of its one dimension row.
+    A dimension that is checked to be small is broadcast. Otherwise this is a ``shuffled_lookup``.
     """
     if is_small(dimension):
         return facts.join(F.broadcast(dimension), key, how)
+    return shuffled_lookup(facts, dimension, key, how, keys_from)
+
+
+def shuffled_lookup(
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    how: str = "left",
+    keys_from: DataFrame | None = None,
+) -> DataFrame:
+    """``lookup`` by shuffling both sides.
+
+    The facts of a hot key are salted into small pieces, each with a copy of its one dimension row.
+    """
     shares = hot_keys(facts, key, keys_from)
     if not shares:
         return facts.join(dimension, key, how)
