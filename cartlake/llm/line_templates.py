@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.llm.documents import WORD, spread, whole_text
-from cartlake.operators.joins import lookup
+from cartlake.operators.joins import lookup, shuffled_lookup
 from cartlake.sources.scratch import materialize
 
 FIELD = "<*>"
@@ -66,7 +66,7 @@ class TemplateTree:
             .groupBy("document")
             .agg(F.sort_array(F.collect_set("number")).alias("dropped"))
         )
-        return _without_lines(lookup(keyed, materialize(dropped), "document"))
+        return _without_lines(_joined_to_text(keyed, dropped, "document", "left", keyed))
 
     def _leaf(self) -> Column:
         leading = F.transform(F.slice("tokens", 1, self.depth), _mask_digits)
@@ -80,11 +80,10 @@ class TemplateTree:
             .agg(F.count("*").alias("lines"), F.sum("repeats").alias("repeats"))
             .where((F.col("lines") > 1) & (F.col("repeats") >= self.min_documents))
         )
-        wanted = materialize(lookup(distinct, varied_leaves, "leaf", "semi", keys_from=routed))
+        wanted = lookup(distinct, varied_leaves, "leaf", "semi", keys_from=routed)
         contents = lines.select("number", "line", "content")
-        return materialize(
-            lookup(contents, wanted, "line", "inner", keys_from=routed).drop("number").distinct()
-        )
+        found = _joined_to_text(contents, wanted, "line", "inner", routed)
+        return materialize(found.drop("number").distinct())
 
     def _templates(self, lines: DataFrame) -> DataFrame:
         """The ``template`` of each ``line`` that can be generalised."""
@@ -118,6 +117,13 @@ class TemplateTree:
         )
 
 
+def _joined_to_text(
+    texts: DataFrame, findings: DataFrame, key: str, how: str, keys_from: DataFrame
+) -> DataFrame:
+    """Findings grow with the corpus, so they are never broadcast. Hashing spares a text sort."""
+    return shuffled_lookup(texts, findings.hint("shuffle_hash"), key, how, keys_from)
+
+
 def _tokens(line: str) -> Column:
     return F.regexp_extract_all(line, F.lit(WORD), 0)
 
