@@ -66,25 +66,48 @@ def distinct_pairs(major: np.ndarray, minor: np.ndarray) -> tuple[np.ndarray, np
 
 
 def row_order(columns: Sequence[np.ndarray]) -> np.ndarray:
-    """The stable order of rows of small non-negative integers, by their first column first.
+    """The stable order of rows of non-negative integers, by their first column first.
 
-    Positions ride in the low bits of a plain sort, which is several times as fast as ``lexsort``.
+    The rows are sorted as long numbers, digit by digit. Positions ride in the low bits of a plain
+    sort, which is several times as fast as ``lexsort``.
     """
     positions = np.arange(len(columns[0]))
-    order, bits = positions, len(positions).bit_length()
-    if max(int(column.max(initial=0)) for column in columns).bit_length() + bits > 63:
-        return np.lexsort(columns[::-1])
-    for column in reversed(columns):
-        order = order[np.sort(column[order] << bits | positions) & ((1 << bits) - 1)]
+    order, position_bits = positions, len(positions).bit_length()
+    for digit in _digits(columns, 63 - position_bits):
+        keys = (digit if order is positions else digit.take(order)) << position_bits
+        keys |= positions
+        keys.sort()
+        keys &= (1 << position_bits) - 1
+        order = keys if order is positions else order.take(keys)
     return order
 
 
-def summed(columns: Sequence[np.ndarray], values: np.ndarray) -> np.ndarray:
-    """The distinct rows in ``row_order``, with the sum of their values as one more column."""
+def _digits(columns: Sequence[np.ndarray], digit_bits: int) -> Iterator[np.ndarray]:
+    """The bits that the columns use, strung together and cut into digits, the lowest first."""
+    digit, filled = 0, 0
+    for column in reversed(columns):
+        left = int(column.max(initial=1)).bit_length()
+        while filled + left > digit_bits:
+            room = digit_bits - filled
+            yield (column & ((1 << room) - 1)) << filled | digit
+            column, left, digit, filled = column >> room, left - room, 0, 0
+        digit, filled = (column << filled | digit) if filled else column, filled + left
+    yield digit
+
+
+def summed(columns: Sequence[np.ndarray], values: np.ndarray | None = None) -> list[np.ndarray]:
+    """The distinct rows in ``row_order``, then the sum of their values or else their number."""
     order = row_order(columns)
-    columns = [column[order] for column in columns]
-    starts, lengths = runs(*columns)
-    return np.stack([*(column[starts] for column in columns), row_sums(values[order], lengths)])
+    columns = [column.take(order) for column in columns]
+    starts, counts = runs(*columns)
+    sums = counts if values is None else row_sums(values.take(order), counts)
+    return [*(column.take(starts) for column in columns), sums]
+
+
+def factorised(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in no particular order, and each value's index among them."""
+    coded = pa.array(values).dictionary_encode()
+    return coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.int64)
 
 
 def mix(values: np.ndarray) -> np.ndarray:

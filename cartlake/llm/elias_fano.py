@@ -37,6 +37,8 @@ class BitArray:
         return cls(*bits.shape, np.pad(np.packbits(bits, bitorder="little"), (0, 8)))
 
     def __getitem__(self, indexes: np.ndarray) -> np.ndarray:
+        if not self.width:
+            return np.zeros_like(indexes)
         from_every_byte = np.ndarray(len(self.data) - 7, "<i8", self.data, strides=1)
         first_bits = indexes * self.width
         return from_every_byte[first_bits >> 3] >> (first_bits & 7) & ((1 << self.width) - 1)
@@ -62,7 +64,7 @@ class EliasFano:
         return self.low.count
 
     def __getitem__(self, indexes: np.ndarray) -> np.ndarray:
-        return (self._ones[indexes] - indexes) << self.low.width | self.low[indexes]
+        return (self._ones.take(indexes) - indexes) << self.low.width | self.low[indexes]
 
     def successor(self, targets: np.ndarray, first: np.ndarray, stop: np.ndarray) -> np.ndarray:
         """The first index from ``first`` on whose value is at least the target, or else ``stop``.
@@ -71,8 +73,8 @@ class EliasFano:
         run are bisected.
         """
         run = np.minimum(targets >> self.low.width, len(self._run_starts) - 2)
-        found = np.clip(self._run_starts[run], first, stop)
-        ends = np.clip(self._run_starts[run + 1], first, stop)
+        found = np.clip(self._run_starts.take(run), first, stop)
+        ends = np.clip(self._run_starts.take(run + 1), first, stop)
         open_ones = np.flatnonzero(found < ends)
         lower, upper = found[open_ones], ends[open_ones]
         wanted = targets[open_ones] & ((1 << self.low.width) - 1)
@@ -83,8 +85,9 @@ class EliasFano:
             upper = middle + too_low * (upper - middle)
             found[open_ones] = lower
             going = np.flatnonzero(lower < upper)
-            open_ones, lower, upper = open_ones[going], lower[going], upper[going]
-            wanted = wanted[going]
+            if len(going) < len(open_ones):
+                open_ones, wanted = open_ones.take(going), wanted.take(going)
+                lower, upper = lower.take(going), upper.take(going)
         return found
 
     @cached_property

@@ -11,6 +11,7 @@ the most that has to lie together is the distinct successors of one word.
 """
 
 import json
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 from typing import Self
@@ -37,11 +38,15 @@ COST_STEP = 1 / 64
 # Every step stores its result, so its shuffle files can go as soon as it has ended.
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-_LOOKUPS_AT_ONCE = 1 << 16
+# Few enough for their arrays to stay in the processor's cache.
+_LOOKUPS_AT_ONCE = 1 << 14
 
 # A block's lookups for one shard are spread over tasks only beyond this many.
 _LEAST_LANE_LOAD = 64
 
+# N-grams as one array of word ids for each level of the trie.
+Paths = Sequence[np.ndarray]
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -109,7 +114,8 @@ class LanguageModel:
         """Count trigrams, then in how many of them each bigram ends; write from the bottom up."""
 
         def trigrams_of(documents, ids):
-            return _trigrams(documents.values, ids)[:, learned_tokens(documents.values)]
+            learned = learned_tokens(documents.values)
+            return [words[learned] for words in _trigrams(documents.values, ids)]
 
         def bigrams_of(counted):
             return _shortened(unpack([counted])[:-1])
@@ -121,12 +127,11 @@ class LanguageModel:
             written.agg(F.sum("ngrams")).collect()
             discard(counted)
 
-    def _counted(self, rows: DataFrame, paths_of) -> DataFrame:
+    def _counted(self, rows: DataFrame, paths_of: Callable[..., Paths]) -> DataFrame:
         """Stored packets of distinct paths and counts, summed within each row and then by hash."""
 
         def tally(*row):
-            paths = paths_of(*row)
-            counted = arrays.summed(paths, np.ones(paths.shape[1], np.int64))
+            counted = arrays.summed(paths_of(*row))
             return deal(arrays.hash_rows(counted[:-1]) % self.shards, *counted)
 
         def total(_, tallies):
@@ -138,15 +143,14 @@ class LanguageModel:
         counted = unpack([packet])
         return deal(self._shard_of(counted[:-1]), *counted)
 
-    def _shard_of(self, paths: np.ndarray) -> np.ndarray:
+    def _shard_of(self, paths: Paths) -> np.ndarray:
         """A trigram's shard, modulo ``shards``, is the shard of its bigram."""
-        starts, repeats = arrays.runs(paths[0])
-        latest = paths[0][starts]
-        shards = np.repeat(arrays.mix(latest) % self.shards, repeats)
+        latest, indexes = arrays.factorised(paths[0])
+        shards = (arrays.mix(latest) % self.shards).take(indexes)
         if len(paths) == 2:
             return shards
         pieces = np.ceil(2 * self.shards * self.vocabulary.probabilities(latest)).astype(np.int64)
-        return arrays.mix(paths[1]) % np.repeat(pieces, repeats) * self.shards + shards
+        return arrays.mix(paths[1]) % pieces.take(indexes) * self.shards + shards
 
     def _path(self, order: int, shard: int) -> str:
         return f"{self.vocabulary.folder}/{order}-grams-{shard}.arrow"
@@ -164,21 +168,22 @@ class LanguageModel:
         write_trie(self._path(len(paths), shard), Trie.of(paths), values)
         return pa.record_batch({"ngrams": [len(counts)]})
 
-    def _costs(self, shard: int, paths: np.ndarray) -> np.ndarray:
+    def _costs(self, shard: int, paths: Paths) -> np.ndarray:
         """The cost of each n-gram's last word in its context, backing off where it is unseen."""
         if len(paths) == 1:
             return _cost(self.vocabulary.probabilities(paths[0]))
-        costs, unseen = np.zeros(paths.shape[1], np.int64), np.ones(paths.shape[1], bool)
+        costs, unseen = np.zeros(len(paths[0]), np.int64), np.ones(len(paths[0]), bool)
         if stored := open_trie(self._path(len(paths), shard)):
             trie, (backoffs, probabilities) = stored
-            for start in range(0, paths.shape[1], _LOOKUPS_AT_ONCE):
+            for start in range(0, len(costs), _LOOKUPS_AT_ONCE):
                 part = slice(start, start + _LOOKUPS_AT_ONCE)
-                *_, contexts, leaves = trie.walk(paths[:, part])
+                *_, contexts, leaves = trie.walk([words[part] for words in paths])
                 unseen[part] = leaves < 0
                 seen, backing_off = leaves >= 0, (contexts >= 0) & (leaves < 0)
                 costs[part][seen] = probabilities[leaves[seen]]
                 costs[part][backing_off] = backoffs[contexts[backing_off]]
-        costs[unseen] += self._costs(shard % self.shards, _shortened(paths[:, unseen]))
+        shorter = [words[unseen] for words in _shortened(paths)]
+        costs[unseen] += self._costs(shard % self.shards, shorter)
         return costs
 
     def _score_encoded(self, encoded: DataFrame) -> DataFrame:
@@ -190,22 +195,22 @@ class LanguageModel:
         """Any task can map a shard, so the lookups of a busy one are salted into several lanes."""
         owners = arrays.owners_of(documents.values.field("n_tokens").to_numpy())
         paths = _trigrams(documents.values, ids)
-        order = arrays.row_order(paths[:2])
-        paths, owners = paths[:, order], owners[order]
-
         shards = self._shard_of(paths)
-        coded = pa.array(shards).dictionary_encode().indices.to_numpy()
+        _, coded = arrays.factorised(shards)
         lanes = np.bincount(coded) // max(len(shards) // self.shards, _LEAST_LANE_LOAD) + 1
-        lane = (arrays.mix(np.array([block.as_py()])) % lanes)[coded]
+        lane = (arrays.mix(np.array([block.as_py()])) % lanes).take(coded)
         askers = np.full(len(lane), block.as_py())
         return deal(lane * self._lane_size + shards, askers, owners, *paths)
 
     def _answer(self, bucket: int, questions: np.ndarray) -> pa.RecordBatch:
         """Send each block the sum of costs that this shard has for each of its documents."""
-        costs = self._costs(bucket % self._lane_size, questions[2:])
-        starts, sizes = arrays.runs(questions[0])
-        packets, owners, sums = arrays.summed([arrays.owners_of(sizes), questions[1]], costs)
-        return deal(questions[0][starts][packets], owners, sums)
+        blocks, owners, *paths = questions
+        by_context = arrays.row_order(paths[:2])
+        in_order = [words.take(by_context) for words in paths]
+        costs = np.empty_like(by_context)
+        costs[by_context] = self._costs(bucket % self._lane_size, in_order)
+        starts, sizes = arrays.runs(blocks, owners)
+        return deal(blocks[starts], owners[starts], arrays.row_sums(costs, sizes))
 
     @property
     def _lane_size(self) -> int:
@@ -213,18 +218,18 @@ class LanguageModel:
         return 2 * self.shards * self.shards
 
 
-def _trigrams(documents: pa.StructArray, packed_ids: pa.Scalar) -> np.ndarray:
+def _trigrams(documents: pa.StructArray, packed_ids: pa.Scalar) -> Paths:
     """The path of each token of a block. End tokens stand in for what lies before a text."""
     [ids] = unpack([packed_ids])
     starts = arrays.offsets_of(documents.field("n_tokens").to_numpy())[:-1]
     latest, earlier = np.roll(ids, 1), np.roll(ids, 2)
     earlier[starts] = ids[-1]
-    return np.stack([latest, earlier, ids])
+    return latest, earlier, ids
 
 
-def _shortened(paths: np.ndarray) -> np.ndarray:
+def _shortened(paths: Paths) -> Paths:
     """The paths without the earliest word of their context."""
-    return np.delete(paths, -2, axis=0)
+    return [*paths[:-2], paths[-1]]
 
 
 def _cost(probabilities: np.ndarray) -> np.ndarray:

@@ -36,8 +36,8 @@ def deal(buckets: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
     """A row of ``PACKETS`` for each bucket that occurs, with its entries in their given order."""
     narrow = buckets.astype(np.min_scalar_type(buckets.max(initial=0)))
     order = np.argsort(narrow, kind="stable")
-    starts, lengths = runs(narrow[order])
-    widths, planes = _byte_planes(column[order] for column in columns)
+    starts, lengths = runs(narrow.take(order))
+    widths, planes = _byte_planes(column.take(order) for column in columns)
     compressor = zstandard.ZstdCompressor(1)
     packets = [
         _compress(compressor, widths, [plane[start:stop] for plane in planes])

@@ -114,7 +114,7 @@ class Vocabulary:
     def _encode_block(self, block: pa.Table, answers: pa.Table) -> pa.Table:
         # Shards are ranges of hashes, so the answers in shard order are in the block's word order.
         answered = unpack(answers["packet"])
-        _, ids, counts = answered[:, np.argsort(answered[0], kind="stable")]
+        _, ids, counts = answered.take(np.argsort(answered[0], kind="stable"), axis=1)
         [indexes], documents = unpack(block["indexes"]), block["documents"][0].values
         starts = arrays.offsets_of(documents.field("n_tokens").to_numpy())[:-1]
         known = np.add.reduceat((counts > 0)[indexes], starts, dtype=np.int64)
@@ -182,7 +182,7 @@ def _tally(
 
 def _write_shard(folder: str, shard: int, tallies: np.ndarray) -> pa.RecordBatch:
     """Store each word's count and its place in its band; report the types and tokens by band."""
-    hashes, counts = tallies[:, np.argsort(tallies[0])]
+    hashes, counts = tallies.take(np.argsort(tallies[0]), axis=1)
     starts, _ = arrays.runs(hashes)
     hashes, counts = hashes[starts], np.add.reduceat(counts, starts)
     by_band = np.argsort(_band_of(counts), kind="stable")

@@ -31,7 +31,7 @@ def test_equal_rows_are_summed_in_order(rows):
     *keys, values = np.array(rows, np.int64).reshape(-1, 3).T
     distinct = sorted({row[:2] for row in rows})
     expected = [[*key, sum(row[2] for row in rows if row[:2] == key)] for key in distinct]
-    assert arrays.summed(keys, values).T.tolist() == expected
+    assert np.transpose(arrays.summed(keys, values)).tolist() == expected
 
 
 @given(st.lists(st.integers(0, 50)), st.integers(1, 60))
