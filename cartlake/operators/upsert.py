@@ -1,31 +1,56 @@
 """Merging new versions of rows into a stored table."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.operators.frames import keep_greatest
-from cartlake.sources.partitioned import PartitionedTable
+from cartlake.operators.joins import lookup
+from cartlake.sources.partitioned import PartitionedTable, Partitions
+from cartlake.sources.scratch import discard, materialize, materialize_measuring
+
+# The key inside a struct, in which null equals null.
+_KEY = "_key"
 
 
 def upsert(
-    table: PartitionedTable, changes: DataFrame, key: str, precedence: Sequence[str]
+    table: PartitionedTable,
+    changes: DataFrame,
+    key: str,
+    precedence: Sequence[str],
+    announce: Callable[[Partitions], None] | None = None,
 ) -> None:
     """Keep for every ``key`` the greatest row by ``precedence``, stored or new. Null is a key.
 
-    Only partitions that gain a row or hold a changed key are rewritten; of the others just the key
-    column is read. Late and repeated changes lose to what is stored, so a merge can be redone.
+    The changes are evaluated once, and compared only with the stored rows of their keys. Just the
+    partitions that a winning change enters or leaves are written, after ``announce`` has been told
+    of them; while the winners are few, the other rows there are not shuffled. Late and repeated
+    changes lose and write nothing, so a merge can be redone.
     """
+
+    def keyed(rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_KEY, F.struct(key))
+
+    def rivals(stored: DataFrame) -> DataFrame:
+        return lookup(keyed(stored), keyed(newest).select(_KEY), _KEY, "semi")
+
     table.recover()
-    if not table.has_data():
-        table.replace_all(keep_greatest(changes, key, precedence))
-        return
-
-    changed_keys = changes.select(F.col(key).alias("changed_key")).distinct()
-    outdated = table.read().join(changed_keys, F.col(key).eqNullSafe(F.col("changed_key")), "semi")
-    touched = outdated.select(table.partition_by).union(changes.select(table.partition_by))
-    partitions = [value for (value,) in touched.distinct().collect()]
-    if partitions:
-        candidates = table.read(partitions).unionByName(changes)
-        table.rewrite(partitions, keep_greatest(candidates, key, precedence))
+    newest, part = materialize(keep_greatest(changes, key, precedence)), table.partition_by
+    holding = [value for (value,) in rivals(table.read()).select(part).distinct().collect()]
+
+    rank = F.struct(*precedence, *[name for name in newest.columns if name not in precedence])
+    held = rivals(table.read(holding)).select(_KEY, rank.alias("held"))
+    contest = keyed(newest).join(held, _KEY, "left")
+    moves = F.collect_set(F.expr(f"array({part}, nvl2(held, held.{part}, {part}))"))
+    winners, moved = materialize_measuring(
+        contest.where(F.col("held").isNull() | (rank > F.col("held"))), moves
+    )
+    if partitions := {value for move in moved for value in move}:
+        if announce:
+            announce(partitions)
+        unchanged = lookup(keyed(table.read(partitions)), winners.select(_KEY), _KEY, "anti")
+        arriving = table.in_even_files(winners.select(newest.columns))
+        table.replace(partitions, unchanged.drop(_KEY).unionByName(arriving), rebalance=False)
+    discard(newest)
+    discard(winners)

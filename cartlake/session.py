@@ -60,10 +60,10 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 
 
 def concurrently(
-    spark: SparkSession, job: Callable[[Item], Result], items: Sequence[Item]
+    spark: SparkSession, job: Callable[[Item], Result], items: Sequence[Item], at_once: int = 64
 ) -> list[Result]:
     """Submit independent Spark jobs together, so that one's tail leaves no executors idle."""
-    with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in running]
 

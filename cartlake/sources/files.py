@@ -6,16 +6,24 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.settings import source_name
+from cartlake.sources import storage
 from cartlake.sources.schemas import SCHEMAS
 
 
 class TableSource(Protocol):
     """Anything that gives tables by name: a folder, a database or a layer of the lake."""
 
+    def has(self, table: str) -> bool:
+        """Whether there is a table of that name."""
+
     def read(self, table: str) -> DataFrame:
         """The table of that name."""
 
 
+class NotDelivered(LookupError):
+    """A source has left out a table this time, as it may."""
+
+
 @dataclass(frozen=True)
 class ParquetFolder:
     """A folder that holds each source table as ``<table>.parquet``.
@@ -28,15 +36,22 @@ class ParquetFolder:
     folder: str
     check_columns: bool = False
 
+    def has(self, table: str) -> bool:
+        """Whether the folder holds the table."""
+        return storage.exists(self.spark, self._path(table))
+
     def read(self, table: str) -> DataFrame:
         """The table with its declared schema."""
-        schema, path = SCHEMAS[table], f"{self.folder}/{source_name(self.spark, table)}.parquet"
+        schema, path = SCHEMAS[table], self._path(table)
         if self.check_columns:
             found = self.spark.read.parquet(path).columns
             if missing := [name for name in schema.columns if name not in found]:
                 raise ValueError(f"{path} lacks {', '.join(missing)}")
         return self.spark.read.schema(schema.ddl).parquet(path)
 
+    def _path(self, table: str) -> str:
+        return f"{self.folder}/{source_name(self.spark, table)}.parquet"
+
 
 def landed_files(
     spark: SparkSession, folder: str, table: str, files_per_batch: int = 1_000

@@ -1,6 +1,7 @@
 """The lake: layers of tables, each kept in its own folder and named in the catalog."""
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -9,7 +10,9 @@ from pyspark.sql.types import StructType
 
 from cartlake import settings
 from cartlake.sources import storage
+from cartlake.sources.partitioned import NULL_PARTITION, PartitionedTable, Partitions
 from cartlake.sources.scratch import new_folder
+from cartlake.sources.standby import successor_of
 
 
 @dataclass(frozen=True)
@@ -54,7 +57,7 @@ class Layer:
 
     def read_stored(self, table: str) -> DataFrame:
         """A table exactly as it is stored, audit columns included."""
-        return self.spark.read.format(self.format).load(self.path(table))
+        return self._load(self.path(table))
 
     def read_registered(self, table: str) -> DataFrame:
         """A table as SQL users get it from the catalog."""
@@ -65,42 +68,77 @@ class Layer:
         stored = self.read_stored(table)
         return stored.drop(*[name for name in stored.columns if name.startswith(f"_{self.name}_")])
 
-    def replace(self, table: str, rows: DataFrame) -> int:
-        """Replace a table's rows, schema and catalog entry; rows are counted while written."""
-        if self.partition_by not in rows.columns:
-            return self._overwrite(table, rows)
-        # The hint gathers a partition's rows into few files, and splits a large one over tasks.
-        written = self._overwrite(
-            table, rows.hint("rebalance", self.partition_by), self.partition_by
+    def replace(
+        self, table: str, rows: DataFrame, check: Callable[[DataFrame, int], None] | None = None
+    ) -> int:
+        """Replace a table's rows, schema and catalog entry; rows are counted while written.
+
+        Readers keep the old table until the new one is complete and has passed ``check``, which is
+        given it as stored and the number of rows written. After any failure they still have it.
+        """
+        partition_by = self.partition_by if self.partition_by in rows.columns else None
+        with successor_of(self.spark, self.path(table)) as standby:
+            written = self._write(rows, standby, partition_by)
+            if check:
+                check(self._load(standby), written)
+        self.register(table, rows.schema, partition_by)
+        return written
+
+    def partitioned(self, table: str) -> PartitionedTable:
+        """A table made ready for changes by partition, with any interrupted one finished."""
+        stored = PartitionedTable(
+            self.spark, self.path(table), StructType(), self.partition_by, self.format
         )
-        # Without rows there is no partition, and so no file that would tell the columns.
-        return written or self._overwrite(table, rows.limit(0))
+        stored.recover()
+        if not storage.has_match(self.spark, self.path(table), f"{self.partition_by}=*"):
+            self.replace(table, self.read_stored(table))
+        return replace(stored, columns=self.read_stored(table).schema)
+
+    def replace_partitions(self, table: str, partitions: Partitions, rows: DataFrame) -> int:
+        """Replace some partitions of a table, and leave the files of the others as they are."""
+        stored = self.partitioned(table)
+        written = stored.replace(partitions, rows.select(stored.columns.names))
+        self.register(table, stored.columns, self.partition_by)
+        return written
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows to a table, which is created if it is new."""
         rows.write.format(self.format).mode("append").save(self.path(table))
         self.register(table, rows.schema)
 
-    def register(self, table: str, columns: StructType) -> None:
-        """Point the catalog at a table that was, or will be, written by other means."""
+    def register(self, table: str, columns: StructType, partition_by: str | None = None) -> None:
+        """Point the catalog at a table's folder."""
         self._create_schema()
-        name = self.catalog_name(table)
-        self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
-        self.spark.catalog.createTable(name, self._location(table), self.format, columns)
+        names = {"name": self.catalog_name(table), "folder": self._location(table)}
+        layout = f"PARTITIONED BY (`{partition_by}`)" if partition_by else ""
+        self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", names)
+        self.spark.sql(
+            f"CREATE TABLE IDENTIFIER(:name) ({columns.toNullable().toDDL()})"
+            f" USING {self.format} {layout} LOCATION :folder",
+            names,
+        )
+        if partition_by:
+            self.spark.catalog.recoverPartitions(names["name"])
 
-    def _overwrite(self, table: str, rows: DataFrame, partition_by: str | None = None) -> int:
-        self._create_schema()
+    def _write(self, rows: DataFrame, folder: str, partition_by: str | None) -> int:
+        # The hint gathers a partition's rows into few files, and splits a large one over tasks.
+        arranged = rows.hint("rebalance", partition_by) if partition_by else rows
         written = Observation()
-        (
-            rows.observe(written, F.count("*").alias("rows"))
-            .write.format(self.format)
-            .mode("overwrite")
-            .options(overwriteSchema=True, partitionOverwriteMode="static")
-            .option("path", self._location(table))
-            .saveAsTable(self.catalog_name(table), partitionBy=partition_by)
-        )
+        writer = arranged.observe(written, F.count("*").alias("rows")).write
+        options = {"overwriteSchema": True, "partitionOverwriteMode": "static"}
+        writer.save(folder, self.format, "overwrite", partition_by, **options)
+        if partition_by and not written.get["rows"]:
+            # Without rows there is no partition, and so no file that would tell the columns.
+            nothing = rows.drop(partition_by).limit(0)
+            nothing.write.save(f"{folder}/{partition_by}={NULL_PARTITION}", self.format)
         return written.get["rows"]
 
+    def _load(self, folder: str) -> DataFrame:
+        """A partition column without any value has no type in the files; it is a text label."""
+        stored = self.spark.read.load(folder, self.format)
+        name, kind = stored.dtypes[-1]
+        return stored.withColumn(name, F.col(name).cast("string")) if kind == "void" else stored
+
     def _location(self, table: str) -> str:
         """The catalog would look for a relative path below its own warehouse folder."""
         return storage.absolute(self.spark, self.path(table))

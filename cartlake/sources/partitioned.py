@@ -1,6 +1,5 @@
-"""Parquet tables that change a few partitions at a time, and marks of how far they have got."""
+"""Tables that change a few partitions at a time, and marks of how far they have got."""
 
-import json
 import re
 from collections.abc import Collection
 from dataclasses import dataclass
@@ -10,13 +9,14 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cartlake.session import summary_table
 from cartlake.sources import storage
+from cartlake.sources.standby import successor_of
 
 Partitions = Collection[str | None]
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _READY = "_READY"
-_APPLIED = "_APPLIED"
 
 
 def in_partitions(column: str, partitions: Partitions) -> Column:
@@ -27,84 +27,77 @@ def in_partitions(column: str, partitions: Partitions) -> Column:
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A plain Parquet table, partitioned by a short label such as a month. One writer at a time."""
+    """A table of plain files, partitioned by a short label such as a month. It has one writer."""
 
     spark: SparkSession
     path: str
     columns: StructType
     partition_by: str
-
-    def has_data(self) -> bool:
-        """Whether any partition has been written."""
-        return storage.has_match(self.spark, self.path, f"{self.partition_by}=*")
+    format: str = "parquet"
 
     def read(self, partitions: Partitions | None = None) -> DataFrame:
-        """The whole table or some of its partitions."""
-        rows = self.spark.read.schema(self.columns).parquet(self.path).select(self.columns.names)
+        """The whole table or some of its partitions; empty before the first write."""
+        if not storage.exists(self.spark, self.path):
+            return summary_table(self.spark, [], self.columns.toDDL())
+        rows = self.spark.read.load(self.path, self.format, self.columns).select(self.columns.names)
         if partitions is None:
             return rows
         return rows.where(in_partitions(self.partition_by, partitions))
 
+    def in_even_files(self, rows: DataFrame) -> DataFrame:
+        """Gather each partition's rows; AQE splits a large partition over several tasks."""
+        return rows.hint("rebalance", self.partition_by)
+
     def replace_all(self, rows: DataFrame) -> None:
         """Store ``rows`` as the whole table."""
-        self._write(self._in_even_files(rows), "static")
+        with successor_of(self.spark, self.path) as standby:
+            self._write(self.in_even_files(rows), standby)
 
-    def replace(self, partitions: Partitions, rows: DataFrame) -> None:
-        """Make ``rows`` the content of ``partitions``, emptying those that get none."""
-        self._swap_in(partitions, self._in_even_files(rows))
+    def replace(self, partitions: Partitions, rows: DataFrame, rebalance: bool = True) -> int:
+        """Make ``rows`` the content of ``partitions``, emptying those that get none; count them.
 
-    def rewrite(self, partitions: Partitions, rows: DataFrame) -> None:
-        """``replace`` for rows that are computed from the very partitions they replace.
-
-        Spark swaps partitions one by one, so a stop in the middle could lose rows that exist
-        nowhere else. They are therefore first written aside, and ``recover`` finishes the swap.
+        The rows may come from those very partitions. They are written once, aside, and their
+        folders are then moved into place. If that is interrupted, ``recover`` finishes it.
         """
-        pending = storage.OwnFolder(self.spark, self._pending_folder, "change")
-        self._in_even_files(rows).write.parquet(pending.path)
-        storage.create_text(self.spark, f"{pending.path}/{_READY}", json.dumps(list(partitions)))
-        self._swap_in_from(pending.path)
-        pending.remove(first=_READY)
+        folders = [f"{self._standby}/{self._folder_name(value)}" for value in partitions]
+        written = Observation()
+        arranged = self.in_even_files(rows) if rebalance else rows
+        self.recover()
+        self._write(arranged.observe(written, F.count("*").alias("rows")), self._standby)
+        nothing = rows.drop(self.partition_by).where(F.lit(False))
+        for folder in folders:
+            if not storage.exists(self.spark, folder):
+                nothing.write.save(folder, self.format)
+        storage.create_text(self.spark, f"{self._standby}/{_READY}")
+        self.recover()
+        return written.get["rows"]
 
     def recover(self) -> None:
-        """Finish a rewrite that was interrupted. Writers call this before they read."""
-        for name in storage.names_in(self.spark, self._pending_folder):
-            folder = f"{self._pending_folder}/{name}"
-            ready, applied = f"{folder}/{_READY}", f"{folder}/{_APPLIED}"
-            if storage.exists(self.spark, ready) and not storage.exists(self.spark, applied):
-                self._swap_in_from(folder)
-                storage.create_text(self.spark, applied)
+        """Move in the partitions that are ready on standby. Writers call this before they read."""
+        waiting = storage.names_in(self.spark, self._standby)
+        if _READY not in waiting:
+            return
+        for name in (name for name in waiting if name.startswith(f"{self.partition_by}=")):
+            if storage.exists(self.spark, f"{self.path}/{name}"):
+                storage.move(self.spark, f"{self.path}/{name}", f"{self._standby}/before/{name}")
+            storage.move(self.spark, f"{self._standby}/{name}", f"{self.path}/{name}")
 
     @property
-    def _pending_folder(self) -> str:
-        return f"{self.path}/_pending"
-
-    def _in_even_files(self, rows: DataFrame) -> DataFrame:
-        """Gather each partition's rows; AQE splits a large partition over several tasks."""
-        return rows.hint("rebalance", self.partition_by)
-
-    def _swap_in_from(self, folder: str) -> None:
-        partitions = json.loads(storage.read_text(self.spark, f"{folder}/{_READY}"))
-        self._swap_in(partitions, self.spark.read.schema(self.columns).parquet(folder))
-
-    def _swap_in(self, partitions: Partitions, rows: DataFrame) -> None:
-        """A dynamic overwrite skips partitions without rows, so those get an empty file."""
-        written = Observation()
-        filled = F.collect_set(F.struct(self.partition_by)).alias("filled")
-        self._write(rows.observe(written, filled), "dynamic")
-        nothing = rows.drop(self.partition_by).where(F.lit(False))
-        for value in set(partitions) - {value for (value,) in written.get["filled"]}:
-            nothing.write.mode("overwrite").parquet(self._folder_of(value))
+    def _standby(self) -> str:
+        """Holds the next partitions, and afterwards those they replaced, until the next write."""
+        return f"{self.path}/_standby"
 
-    def _folder_of(self, partition: str | None) -> str:
+    def _folder_name(self, partition: str | None) -> str:
         """Only a plain label is sure to name its own folder and no other."""
-        label = _NULL_PARTITION if partition is None else partition
+        label = NULL_PARTITION if partition is None else partition
         if not re.fullmatch(r"[\w+-]+", label):
             raise ValueError(f"{label!r} cannot be the label of a partition")
-        return f"{self.path}/{self.partition_by}={label}"
+        return f"{self.partition_by}={label}"
 
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        writer.partitionBy(self.partition_by).parquet(self.path)
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        rows.write.save(
+            folder, self.format, "overwrite", self.partition_by, partitionOverwriteMode="static"
+        )
 
 
 @dataclass(frozen=True)
@@ -120,8 +113,7 @@ class HighWaterMark:
     def read(self) -> datetime | None:
         """The latest time stored, if any."""
         names = storage.names_in(self.spark, self.folder)
-        marks = [datetime.fromisoformat(name) for name in names if not name.startswith(".")]
-        return max(marks, default=None)
+        return max(map(datetime.fromisoformat, names), default=None)
 
     def advance(self, moment: datetime) -> datetime:
         """Move the mark to ``moment`` unless it is there or further already; return the mark."""

@@ -35,7 +35,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder.path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, **write_options: int | str) -> DataFrame:
     """Write rows once and read them back, which cuts their lineage.
 
     Unlike ``checkpoint()``, the copy is columnar and its true size is known to later joins.
@@ -43,7 +43,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = OwnFolder(spark, shared_folder(spark), "cartlake-scratch")
-    rows.write.parquet(folder.path)
+    rows.write.options(**write_options).parquet(folder.path)
     folder.remove_at_exit()
     stored = spark.read.schema(rows.schema).parquet(folder.path)
     _FOLDERS[stored] = folder

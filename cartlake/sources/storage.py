@@ -38,11 +38,12 @@ def has_match(spark: SparkSession, folder: str, pattern: str) -> bool:
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a small folder; none if it does not exist."""
+    """The sorted names in a small folder, but for unfinished files; none if it does not exist."""
     file_system, located = _locate(spark, folder)
     if not file_system.exists(located):
         return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(located))
+    names = (entry.getPath().getName() for entry in file_system.listStatus(located))
+    return sorted(name for name in names if not name.startswith("."))
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -61,6 +62,14 @@ def create_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(located)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that is not in use."""
+    file_system, located = _locate(spark, target)
+    file_system.mkdirs(located.getParent())
+    if file_system.exists(located) or not file_system.rename(_locate(spark, source)[1], located):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def create_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small text file that appears whole or not at all."""
     create_file(spark, path, text.encode())

@@ -21,7 +21,7 @@ class BronzeAppend(StreamJob):
     def __init__(self, bronze: Layer, table: str):
         super().__init__(bronze.spark, bronze.path(f"_streams/{table}"))
         self.bronze, self.table = bronze, table
-        self.path = bronze.path(table)
+        self.path, self.format = bronze.path(table), bronze.format
         self.inputs = (table,)
         self.columns = (
             f"{SCHEMAS[table].ddl},"
@@ -37,4 +37,4 @@ class BronzeAppend(StreamJob):
         loaded = with_control_columns(rows, self.table, batch_id)
         storage.create_folder(self.spark, self.path)
         self.bronze.register(self.table, loaded.schema)
-        return loaded.writeStream.format(self.bronze.format).option("path", self.path)
+        return loaded.writeStream.format(self.format).option("path", self.path)

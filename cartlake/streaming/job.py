@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from cartlake.session import overridden, summary_table
 from cartlake.sources import storage
+from cartlake.sources.standby import successor_of
 
 # State that is never evicted belongs on disk, and is checkpointed by its changes only.
 _STATE_SETTINGS = {
@@ -31,6 +32,9 @@ class StreamJob(ABC):
     columns: str
     """The schema of the table as readers get it."""
 
+    format = "parquet"
+    """The file format of the table."""
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -55,11 +59,12 @@ class StreamJob(ABC):
         if not storage.exists(self.spark, self.path):
             return summary_table(self.spark, [], self.columns)
         columns = StructType.fromDDL(self.columns)
-        return self.spark.read.schema(columns).parquet(self.path).select(columns.names)
+        return self.spark.read.load(self.path, self.format, columns).select(columns.names)
 
     @abstractmethod
     def _writer(self, *streams: DataFrame) -> DataStreamWriter:
         """The job's query and sink."""
 
     def _overwrite(self, rows: DataFrame) -> None:
-        rows.write.mode("overwrite").parquet(self.path)
+        with successor_of(self.spark, self.path) as standby:
+            rows.write.save(standby, self.format, "overwrite")

@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from cartlake.model.tables import Tables
 from cartlake.sources.files import landed_files
@@ -55,8 +56,9 @@ def version(number, order_id, status, changed, received=None, promised=None, ext
     }
 
 
-def test_bronze_gets_each_landed_row_once(spark, deliver, folder):
-    job = BronzeAppend(Lake(spark, folder, schema="landed").bronze, "order_payments")
+@pytest.mark.parametrize("table_format", ["parquet", "orc"])
+def test_bronze_gets_each_landed_row_once(spark, deliver, folder, table_format):
+    job = BronzeAppend(Lake(spark, folder, table_format, schema="landed").bronze, "order_payments")
     assert deliver(job, []).count() == 0
     deliver(job, [("a", 1, " Voucher", None, None)])
     deliver(job, [("a", 2, None, 0, "0")])
@@ -99,6 +101,14 @@ def test_daily_counts_take_replays_once_and_late_changes_on_their_day(spark, del
     ]
 
 
+def test_a_batch_that_fails_while_writing_leaves_the_table_as_it_was(spark, deliver, folder):
+    job = DailyStatusCounts(spark, folder)
+    before = tuples(deliver(job, [version(1, "a", "shipped", "2023-01-01")]))
+    with pytest.raises(Exception, match="disk full"):
+        job._overwrite(job.read().withColumn("updates", F.raise_error("disk full").cast("long")))
+    assert tuples(job.read()) == before
+
+
 def test_orders_become_overdue_by_the_clock_and_stay_settled(spark, deliver, folder):
     def overdue_after(*versions):
         return tuples(deliver(OverdueOrders(spark, folder), versions), "order_id", "overdue_days")
