@@ -1,5 +1,7 @@
 """Dimensions: who buys, who sells, what is sold, where and when."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -157,10 +159,11 @@ def observed_points(geolocation: DataFrame) -> DataFrame:
     return points.where(is_finite_point("lat", "lng"))
 
 
-def dim_calendar(orders: DataFrame) -> DataFrame:
-    """Every day from the first purchase to the last, with Monday as day 1 of the week."""
+def dim_calendar(orders: DataFrame, through: date | None = None) -> DataFrame:
+    """Every day from the first purchase to the last, or on ``through`` a day. Monday is day 1."""
     purchase_day = F.to_date(PURCHASED)
-    days = orders.agg(F.sequence(F.min(purchase_day), F.max(purchase_day)).alias("days"))
+    last_day = F.greatest(F.max(purchase_day), F.lit(through))
+    days = orders.agg(F.sequence(F.min(purchase_day), last_day).alias("days"))
     day = F.col("date_reference")
     return days.select(F.explode("days").alias("date_reference")).select(
         day,

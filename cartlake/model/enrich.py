@@ -7,7 +7,8 @@ Those named ``with_...`` neither drop nor multiply rows, and give nulls where no
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.model.columns import CATEGORY, PERSON
+from cartlake.model.columns import CATEGORY, MONTH, PERSON, PURCHASED
+from cartlake.model.facts import payment_totals
 from cartlake.operators.joins import lookup
 from cartlake.operators.skew import gathered
 
@@ -46,6 +47,13 @@ def with_item_sums(orders: DataFrame, items: DataFrame) -> DataFrame:
     return orders.join(_item_sums(items, "order_id"), "order_id", "left")
 
 
+def sales_amounts(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
+    """Each order's customer and purchase time, its item sums and its ``total_payment_value``."""
+    valued = with_item_sums(orders.select("order_id", "customer_id", PURCHASED, MONTH), items)
+    paid = payment_totals(payments).select("order_id", "total_payment_value")
+    return valued.join(paid, "order_id", "left")
+
+
 def category_sums(items: DataFrame, products: DataFrame) -> DataFrame:
     """The ``units``, ``revenue``, ``freight`` and ``gmv`` per order and ``category``.
 

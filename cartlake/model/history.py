@@ -18,6 +18,12 @@ def newest_versions(updates: DataFrame) -> DataFrame:
     return keep_greatest(updates, "order_id", VERSION_ORDER)
 
 
+def updated_orders(orders: DataFrame, updates: DataFrame) -> DataFrame:
+    """The orders once every changed or new one has taken its newest version."""
+    newest = newest_versions(updates).select(orders.columns)
+    return orders.join(newest, "order_id", "anti").unionByName(newest)
+
+
 def status_history(updates: DataFrame) -> DataFrame:
     """One row per order and unbroken period in one status. A version sent twice counts once."""
     status = clean_label("order_status").alias("order_status")

@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions.classes import seller_tier
-from cartlake.functions.measures import SUBTOTAL, rate, ratio, weighted_mean, weighted_sum
+from cartlake.functions.measures import SUBTOTAL, ratio, sums, weighted_mean, weighted_sum
 from cartlake.model.columns import MONTH
-from cartlake.model.enrich import items_of
 from cartlake.model.facts import dispatched_orders
+from cartlake.operators.joins import lookup
+from cartlake.operators.skew import gathered
 
 KEY = ("seller_id", MONTH)
 
@@ -18,12 +19,12 @@ def seller_months(items: DataFrame, orders: DataFrame, reviews: DataFrame) -> Da
     An item carries its order's mean score and delay, so larger orders weigh more.
     """
     return _totals(
-        _reviewed_items(items, orders, reviews),
+        _reviewed_lines(items, orders, reviews),
         revenue=F.sum("price"),
         freight=F.sum("freight_value"),
-        score=F.avg(ratio("score_sum", "score_count")),
-        on_time=rate("is_on_time"),
-        delay=F.avg("delay_days"),
+        score=weighted_mean(ratio("score_sum", "score_count"), "units"),
+        on_time=weighted_mean(F.col("is_on_time").cast("int"), "units"),
+        delay=weighted_mean("delay_days", "units"),
     )
 
 
@@ -41,30 +42,51 @@ def mart_seller_performance_fanout(
 
     Items are weighted by the number of reviews, so items and reviews are never paired.
     """
-    lines = F.coalesce("review_count", F.lit(1))
+    repeats = F.coalesce("review_count", F.lit(1))
+    weight = repeats * F.col("units")
     months = _totals(
-        _reviewed_items(items, orders, reviews),
-        revenue=weighted_sum("price", lines),
-        freight=weighted_sum("freight_value", lines),
-        score=ratio(F.sum("score_sum"), F.sum("score_count")),
-        on_time=weighted_mean(F.col("is_on_time").cast("int"), lines),
-        delay=weighted_mean("delay_days", lines),
+        _reviewed_lines(items, orders, reviews),
+        revenue=weighted_sum("price", repeats),
+        freight=weighted_sum("freight_value", repeats),
+        score=ratio(weighted_sum("score_sum", "units"), weighted_sum("score_count", "units")),
+        on_time=weighted_mean(F.col("is_on_time").cast("int"), weight),
+        delay=weighted_mean("delay_days", weight),
     )
     return _with_place(months, sellers)
 
 
-def _reviewed_items(items: DataFrame, orders: DataFrame, reviews: DataFrame) -> DataFrame:
-    """The items of dispatched orders, each with its order's columns and review totals."""
+def _reviewed_lines(items: DataFrame, orders: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The ``_lines`` of dispatched orders, each with its order's columns and review totals."""
     scores = reviews.groupBy("order_id").agg(
         F.count("*").alias("review_count"),
         F.count("review_score").alias("score_count"),
         F.sum("review_score").alias("score_sum"),
     )
-    return items_of(dispatched_orders(orders).join(scores, "order_id", "left"), items)
+    reviewed = dispatched_orders(orders).join(scores, "order_id", "left")
+    return lookup(_lines(items), reviewed, "order_id", "inner", keys_from=items)
+
+
+def _lines(items: DataFrame) -> DataFrame:
+    """Items summed per order, seller and product; one line per order and seller has ``orders`` 1.
+
+    Summing that leaves a single distinct count, for which Spark need not triple the items.
+    """
+    listings = gathered(items, "order_id").selectExpr(
+        "order_id",
+        "seller_id",
+        """stack(
+            2,
+            product_id, 1, price, freight_value, 0,
+            NULL, 0, NULL, NULL, 1
+        ) AS (product_id, units, price, freight_value, orders)""",
+    )
+    return listings.groupBy("order_id", "product_id", "seller_id").agg(
+        *sums("units", "price", "freight_value"), F.max("orders").alias("orders")
+    )
 
 
 def _totals(
-    items: DataFrame,
+    lines: DataFrame,
     *,
     revenue: Column,
     freight: Column,
@@ -72,8 +94,8 @@ def _totals(
     on_time: Column,
     delay: Column,
 ) -> DataFrame:
-    totals = items.groupBy(*KEY).agg(
-        F.count_distinct("order_id").alias("total_orders"),
+    totals = lines.groupBy(*KEY).agg(
+        F.sum("orders").alias("total_orders"),
         revenue.cast(SUBTOTAL).alias("total_revenue"),
         freight.cast(SUBTOTAL).alias("total_freight"),
         score.alias("avg_review_score"),

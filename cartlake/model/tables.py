@@ -21,9 +21,15 @@ SILVER_TABLES = (
     "fact_order_items",
     "fact_reviews",
 )
-# Stored in silver because the marts need them, but not part of its public set.
-SILVER_HELPERS = ("customer_addresses", "zip_points")
-GOLD_TABLES = ("mart_sales", "mart_delivery", "mart_satisfaction", "mart_seller_performance")
+# Stored in silver because the marts and reports need them, but not part of its public set.
+SILVER_HELPERS = ("customer_addresses", "zip_points", "sales_amounts")
+MART_KEYS = {
+    "mart_sales": sales.KEY,
+    "mart_delivery": delivery.KEY,
+    "mart_satisfaction": satisfaction.KEY,
+    "mart_seller_performance": seller_performance.KEY,
+}
+GOLD_TABLES = tuple(MART_KEYS)
 
 _Derivation = Callable[["Tables"], DataFrame]
 
@@ -58,7 +64,7 @@ class Tables:
     where it joins only what it needs.
     """
 
-    def __init__(self, stored: Mapping[str, TableSource]):
+    def __init__(self, stored: Mapping[str, TableSource | DataFrame]):
         self._stored = stored
 
     @classmethod
@@ -84,13 +90,18 @@ class Tables:
 
     @classmethod
     def from_lake(cls, lake: Lake) -> Self:
-        """Read the layers that a lake has so far, and derive the later ones."""
+        """Read the tables that a lake has so far, and derive the others."""
         layers = [
             (lake.bronze, SCHEMAS),
             (lake.silver, SILVER_TABLES + SILVER_HELPERS),
             (lake.gold, GOLD_TABLES),
         ]
-        return cls({name: layer for layer, names in layers if layer.exists() for name in names})
+        possible = {name: layer for layer, names in layers if layer.exists() for name in names}
+        return cls({name: layer for name, layer in possible.items() if layer.has(name)})
+
+    def with_tables(self, **given: DataFrame) -> Self:
+        """The same sources, but with these rows as the tables of their names."""
+        return type(self)({**self._stored, **given})
 
     def __getitem__(self, name: str) -> DataFrame:
         return getattr(self, name)
@@ -106,8 +117,9 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         """A stored table."""
         if not self.is_stored(name):
-            raise LookupError(f"{name} is a source table, and the lake has no bronze layer")
-        return self._stored[name].read(name)
+            raise LookupError(f"{name} is a source table, and the lake's bronze layer lacks it")
+        stored = self._stored[name]
+        return stored if isinstance(stored, DataFrame) else stored.read(name)
 
     # Source tables
 
@@ -183,6 +195,11 @@ class Tables:
         """One row per review."""
         return facts.fact_reviews(self.order_reviews)
 
+    @_storable
+    def sales_amounts(self) -> DataFrame:
+        """One row per sales order, with what its items come to and what was paid."""
+        return enrich.sales_amounts(self.sales_orders, self.fact_order_items, self.order_payments)
+
     @cached_property
     def order_status_history(self) -> DataFrame:
         """One row per order and period in a status."""
@@ -275,8 +292,7 @@ class Tables:
     @_contained_in("mart_sales")
     def sales_gmv(self) -> DataFrame:
         """Rows with a purchase month whose ``total_gmv`` adds up to that of all sales."""
-        valued = enrich.with_item_sums(self.sales_orders, self.fact_order_items)
-        return valued.withColumnRenamed("gmv", "total_gmv")
+        return self.sales_amounts.withColumnRenamed("gmv", "total_gmv")
 
     @cached_property
     def deliveries(self) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from cartlake.operators.sizes import input_bytes
@@ -51,10 +51,14 @@ def frequent_values(rows: DataFrame, value: Column, share: float) -> DataFrame:
     sections = in_sections(rows.select(value.alias("value")).dropna()).agg(
         F.expr(f"approx_top_k(value, {candidates}, {counters}) AS top"), F.count("*").alias("rows")
     )
+    # The total is summed as the count of null, which makes it the greatest of all counts.
+    counts = sections.selectExpr("inline(concat(top, array(struct(NULL AS item, rows AS count))))")
     return (
-        sections.selectExpr("flatten(collect_list(top)) AS top", "sum(rows) AS total_rows")
-        .selectExpr("inline(top) AS (value, rows)", "total_rows")
-        .groupBy("value")
-        .agg(F.sum("rows").alias("estimated_rows"), F.max("total_rows").alias("total_rows"))
+        counts.groupBy(F.col("item").alias("value"))
+        .agg(F.sum("count").alias("estimated_rows"))
+        .orderBy(F.desc("estimated_rows"))
+        .limit(candidates)
+        .withColumn("total_rows", F.max("estimated_rows").over(Window.partitionBy()))
+        .dropna()
         .where(F.col("estimated_rows") >= F.col("total_rows") * (0.9 * share))
     )

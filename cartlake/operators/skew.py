@@ -1,20 +1,41 @@
 """Finding the keys that would overload a task, before rows are shuffled by them.
 
 That takes a pass over the key column. Operators that need it accept ``keys_from``, the stored table
-that the keys originally come from, so that a costly input is not computed twice.
+that the keys originally come from, so that a costly input is not computed twice. A column that
+several operators ask about is scanned once.
 """
 
+from dataclasses import dataclass, field
+from functools import lru_cache
+from threading import Lock
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.operators.sizes import is_small
+from cartlake.operators.sizes import input_bytes, is_small
 from cartlake.operators.sketches import frequent_values
 
 # A key is hot if it would fill a shuffle partition alone, but the share is held within these
-# bounds. The lower one keeps the list of hot keys to 1,250; lesser skew is left to AQE.
+# bounds. The lower one keeps the list of hot keys to 1,250; AQE splits lesser skew in joins.
 _LEAST_HOT_SHARE = 0.001
 _GREATEST_HOT_SHARE = 0.1
 
+# Below the least share, keys are counted in a sample with this many rows of each partition.
+_SAMPLED_PER_PARTITION = 100
+
+
+@dataclass
+class _Finding:
+    """The hot keys of one column, once the first of its askers has scanned it."""
+
+    lock: Lock = field(default_factory=Lock)
+    shares: dict[int, float] | None = None
+
+
+@lru_cache(maxsize=256)
+def _finding(*_column_identity: object) -> _Finding:
+    return _Finding()
+
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """How many partitions a shuffle of these rows has."""
@@ -29,9 +50,27 @@ def hot_keys(rows: DataFrame, key: str, keys_from: DataFrame | None = None) -> d
     if is_small(rows):
         return {}
     share = min(max(1 / shuffle_partitions(rows), _LEAST_HOT_SHARE), _GREATEST_HOT_SHARE)
-    frequent = frequent_values(rows if keys_from is None else keys_from, F.xxhash64(key), share)
-    hottest_first = sorted(frequent.collect(), key=lambda found: -found.estimated_rows)
-    return {found.value: found.estimated_rows / found.total_rows for found in hottest_first}
+    keys = (rows if keys_from is None else keys_from).select(F.xxhash64(key).alias("key"))
+    finding = _finding(keys.semanticHash(), input_bytes(keys), share)
+    with finding.lock:
+        if finding.shares is None:
+            frequent = frequent_values(keys, F.col("key"), share).collect()
+            frequent.sort(key=lambda found: -found.estimated_rows)
+            finding.shares = {value: count / total for value, count, total in frequent}
+    return finding.shares
+
+
+def overloads_a_task(rows: DataFrame, key: str, keys_from: DataFrame | None = None) -> bool:
+    """Whether one key has more rows than a shuffle partition should, however small its share."""
+    if hot_keys(rows, key, keys_from):
+        return True
+    partitions = shuffle_partitions(rows)
+    if is_small(rows) or 1 / partitions >= _LEAST_HOT_SHARE:
+        return False
+    keys = (rows if keys_from is None else keys_from).select(F.col(key).alias("key"))
+    fraction = min(_SAMPLED_PER_PARTITION * partitions / max(keys.count(), 1), 1.0)
+    sampled = keys.sample(fraction, seed=0).groupBy("key").count()
+    return sampled.where(F.col("count") > _SAMPLED_PER_PARTITION).count() > 0
 
 
 def gathered(rows: DataFrame, key: str, keys_from: DataFrame | None = None) -> DataFrame:
@@ -39,4 +78,4 @@ def gathered(rows: DataFrame, key: str, keys_from: DataFrame | None = None) -> D
 
     If a key is hot the rows are left as they are, and the grouping shrinks it before any shuffle.
     """
-    return rows if hot_keys(rows, key, keys_from) else rows.repartition(key)
+    return rows if overloads_a_task(rows, key, keys_from) else rows.repartition(key)

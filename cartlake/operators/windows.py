@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cartlake.operators.sizes import is_small
-from cartlake.operators.skew import hot_keys, shuffle_partitions
+from cartlake.operators.skew import overloads_a_task, shuffle_partitions
 from cartlake.sources.scratch import materialize_measuring
 
 _RANGE = "_range"
@@ -130,6 +130,6 @@ def sorted_within(
     rows: DataFrame, key: str, order_by: Sequence[str], keys_from: DataFrame | None = None
 ) -> SortedGroups:
     """The rows of each ``key`` in order, cut into ranges only if a key is hot."""
-    if hot_keys(rows, key, keys_from):
+    if overloads_a_task(rows, key, keys_from):
         return SortedRanges.of(rows, order_by, [key])
     return SortedGroups(rows, [key], order_by)

@@ -22,30 +22,24 @@ from cartlake.sources.lake import Lake
 def kpi_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The executive cards: GMV, revenue, payments, orders, average ticket and customers."""
     tables = Tables.at(spark, data_dir)
-    return sales.overview(
-        tables.sales_orders,
-        tables.fact_order_items,
-        tables.order_payments,
-        tables.customer_addresses,
-    )
+    return sales.overview(tables.sales_amounts, tables.customer_addresses)
 
 
 def gmv_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """GMV by month with its growth and running total."""
-    tables = Tables.at(spark, data_dir)
-    return sales.monthly_trend(tables.sales_orders, tables.fact_order_items)
+    return sales.monthly_trend(Tables.at(spark, data_dir).sales_amounts)
 
 
 def daily_sales_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and GMV for every day, with a seven-day mean and a month-to-date total."""
     tables = Tables.at(spark, data_dir)
-    return sales.daily_trend(tables.sales_orders, tables.fact_order_items, tables.dim_calendar)
+    return sales.daily_trend(tables.sales_amounts, tables.dim_calendar)
 
 
 def gmv_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """GMV, orders and average ticket of every customer state, ranked."""
     tables = Tables.at(spark, data_dir)
-    return sales.by_state(tables.sales_orders, tables.fact_order_items, tables.customer_addresses)
+    return sales.by_state(tables.sales_amounts, tables.customer_addresses)
 
 
 def sales_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,7 +199,7 @@ def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repurchase_by_first_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often buyers come back, by how late their first order arrived."""
+    """How often buyers come back within half a year, by how late their first order arrived."""
     return customers.repurchase_by_delay(Tables.at(spark, data_dir).person_orders)
 
 

@@ -1,4 +1,7 @@
-"""Sales reports. ``orders`` is always the sales orders and ``items`` the item fact."""
+"""Sales reports.
+
+``orders`` is the sales orders, ``amounts`` the same with their sums, and ``items`` the item fact.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -7,25 +10,18 @@ from cartlake.functions.measures import MONEY, money_total, ratio, share, sums,
 from cartlake.functions.text import clean_label
 from cartlake.functions.times import month_number
 from cartlake.model.columns import MONTH, PERSON, PURCHASED
-from cartlake.model.enrich import category_sums, with_customer, with_item_sums
-from cartlake.model.facts import payment_totals
+from cartlake.model.enrich import category_sums, with_customer
 from cartlake.operators.cubes import drill_levels
 from cartlake.operators.skew import gathered
 
 
-def overview(
-    orders: DataFrame, items: DataFrame, payments: DataFrame, addresses: DataFrame
-) -> DataFrame:
+def overview(amounts: DataFrame, addresses: DataFrame) -> DataFrame:
     """The headline figures: orders, revenue, freight, GMV, payments, ticket and buyers.
 
     Summing per customer first counts the customers, and leaves no hot key for the last join.
     """
-    amounts = ("revenue", "freight", "gmv", "total_payment_value")
-    per_customer = (
-        with_item_sums(orders.select("order_id", "customer_id"), items)
-        .join(payment_totals(payments), "order_id", "left")
-        .groupBy("customer_id")
-        .agg(F.count("*").alias("orders"), *sums(*amounts))
+    per_customer = amounts.groupBy("customer_id").agg(
+        F.count("*").alias("orders"), *sums("revenue", "freight", "gmv", "total_payment_value")
     )
     return per_customer.join(addresses, "customer_id", "left").agg(
         total("orders").alias("total_orders"),
@@ -39,10 +35,10 @@ def overview(
     )
 
 
-def monthly_trend(orders: DataFrame, items: DataFrame) -> DataFrame:
+def monthly_trend(amounts: DataFrame) -> DataFrame:
     """GMV per month, its growth over the calendar month before, and its running total."""
     months = (
-        with_item_sums(orders.dropna(subset=MONTH), items)
+        amounts.dropna(subset=MONTH)
         .groupBy(MONTH)
         .agg(F.count("*").alias("total_orders"), money_total("gmv").alias("total_gmv"))
     )
@@ -57,12 +53,10 @@ def monthly_trend(orders: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def daily_trend(orders: DataFrame, items: DataFrame, calendar: DataFrame) -> DataFrame:
+def daily_trend(amounts: DataFrame, calendar: DataFrame) -> DataFrame:
     """Orders and GMV for every calendar day, with a seven-day mean and a month-to-date total."""
-    days = (
-        with_item_sums(orders, items)
-        .groupBy(F.to_date(PURCHASED).alias("date_reference"))
-        .agg(F.count("*").alias("total_orders"), money_total("gmv").alias("total_gmv"))
+    days = amounts.groupBy(F.to_date(PURCHASED).alias("date_reference")).agg(
+        F.count("*").alias("total_orders"), money_total("gmv").alias("total_gmv")
     )
     week = Window.orderBy("date_reference").rowsBetween(-6, 0)
     month_so_far = Window.partitionBy(MONTH).orderBy("date_reference")
@@ -77,10 +71,10 @@ def daily_trend(orders: DataFrame, items: DataFrame, calendar: DataFrame) -> Dat
     )
 
 
-def by_state(orders: DataFrame, items: DataFrame, addresses: DataFrame) -> DataFrame:
+def by_state(amounts: DataFrame, addresses: DataFrame) -> DataFrame:
     """Orders, GMV, revenue and ticket per customer state, with the state's share and rank."""
     states = (
-        with_customer(with_item_sums(orders, items), addresses, keys_from=orders)
+        with_customer(amounts, addresses)
         .groupBy("customer_state")
         .agg(
             F.count("*").alias("total_orders"),

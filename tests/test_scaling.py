@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from cartlake.model.enrich import category_sums
 from cartlake.model.facts import item_totals_and_variety
 from cartlake.model.tables import GOLD_TABLES, SILVER_TABLES, Tables
+from cartlake.operators import skew
 from cartlake.operators.joins import lookup
 from cartlake.operators.windows import SortedRanges
 from cartlake.registry import QUERIES
+from cartlake.session import overridden
 from cartlake.sources.lake import Lake
 from cartlake.sources.scratch import materialize
 from tests.support import tuples, write_sources
@@ -115,6 +117,32 @@ def test_items_are_shuffled_once_for_all_their_totals(spark, sample_dir, plan_of
     assert shuffles(plan_of(item_totals_and_variety(items))) == 1
 
 
+def test_the_seller_mart_makes_no_copies_of_its_items(spark, sample_dir, plan_of):
+    assert "Expand" not in plan_of(Tables.from_folder(spark, sample_dir).mart_seller_performance)
+
+
+def test_a_key_column_is_scanned_once_for_all_marts(spark, tmp_path, monkeypatch):
+    scanned, scan = [], skew.frequent_values
+
+    def noting(keys, *arguments):
+        scanned.append(keys.semanticHash())
+        return scan(keys, *arguments)
+
+    monkeypatch.setattr(skew, "frequent_values", noting)
+    folder = write_sources(tmp_path)
+    for mart in GOLD_TABLES:
+        Tables.from_folder(spark, folder).named([mart])
+    assert scanned and len(scanned) == len(set(scanned))
+
+
+def test_a_key_with_a_tiny_share_can_still_overload_one_of_very_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(skew, "_LEAST_HOT_SHARE", 0.1)
+    rows = spark.range(20_000).selectExpr("id", "if(id < 1000, 0, id) AS key")
+    with overridden(spark, {"spark.sql.shuffle.partitions": "40"}):
+        assert not skew.hot_keys(rows, "key")
+        assert skew.overloads_a_task(rows, "key") and not skew.overloads_a_task(rows, "id")
+
+
 def test_results_and_counts_survive_tasks_that_fail_once(spark, tmp_path):
     @F.udf("bigint", useArrow=False)
     def unreliable(value):
