@@ -1,9 +1,10 @@
 """Checking the marts, and offering them to consumers without giving them the lake."""
 
 import logging
+from collections.abc import Sequence
 
-from cartlake.model.tables import GOLD_TABLES
-from cartlake.quality.audit import control_totals
+from cartlake.model.tables import GOLD_TABLES, Tables
+from cartlake.quality.audit import require_sound
 from cartlake.sources.lake import Lake, Layer
 
 log = logging.getLogger(__name__)
@@ -11,31 +12,23 @@ log = logging.getLogger(__name__)
 CONSUMER_SCHEMA = "analytics"
 
 
-class AuditFailed(RuntimeError):
-    """A mart repeats its key or disagrees with the facts."""
-
-
 def audit_marts(lake: Lake) -> None:
     """Raise ``AuditFailed`` unless all control totals of the stored marts are as expected."""
-    marts, facts = {mart: lake.gold.read(mart) for mart in GOLD_TABLES}, lake.silver
-    controls = control_totals(marts, facts.read("fact_orders"), facts.read("fact_reviews"))
-    faults = [
-        f"{control.mart}.{control.control} is {control.found}, not {control.expected}"
-        for control in controls.where("NOT passed").collect()
-    ]
-    if faults:
-        raise AuditFailed("; ".join(sorted(faults)))
+    marts = {mart: lake.gold.read(mart) for mart in GOLD_TABLES}
+    require_sound(marts, Tables.from_silver(lake.silver))
     log.info("all marts agree with the facts")
 
 
-def publish(gold: Layer, schema: str = CONSUMER_SCHEMA) -> list[str]:
+def publish(
+    gold: Layer, schema: str = CONSUMER_SCHEMA, marts: Sequence[str] = GOLD_TABLES
+) -> list[str]:
     """Expose each mart as the view ``<schema>.<mart>`` and return those names.
 
     Views copy nothing, cannot be written to, and follow gold when its rows or columns change.
     """
     spark = gold.spark
     spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:name)", {"name": schema})
-    published = {mart: f"{schema}.{mart}" for mart in GOLD_TABLES}
+    published = {mart: f"{schema}.{mart}" for mart in marts}
     for mart, view in published.items():
         if not spark.catalog.tableExists(gold.catalog_name(mart)):
             gold.register(mart, gold.read_stored(mart).schema)

@@ -1,43 +1,65 @@
 """The checks that the marts must pass before they are published."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions.measures import money_total
 from cartlake.model import facts
-from cartlake.model.marts import delivery, sales, satisfaction, seller_performance
+from cartlake.model.tables import MART_KEYS, Tables
 from cartlake.operators.frames import stack
 
+_ROWS = "row_count"
 
-def control_totals(
-    marts: Mapping[str, DataFrame], orders: DataFrame, reviews: DataFrame
-) -> DataFrame:
+# Per mart: its facts, and for each control total what it sums there. In the mart it sums the column
+# of its name, or counts rows.
+_CONTROLS = {
+    "mart_sales": (
+        lambda tables: tables.sales_amounts,
+        {
+            "total_items_sold": "units",
+            "total_revenue": "revenue",
+            "total_freight_revenue": "freight",
+            "total_gmv": "gmv",
+        },
+    ),
+    "mart_delivery": (
+        lambda tables: facts.deliveries(tables.totalled_orders),
+        {_ROWS: _ROWS, "total_items": "total_items", "total_freight": "total_freight"},
+    ),
+    "mart_satisfaction": (
+        lambda tables: tables.fact_reviews,
+        {_ROWS: _ROWS, "review_score": "review_score"},
+    ),
+    "mart_seller_performance": (
+        lambda tables: facts.dispatched_orders(tables.totalled_orders),
+        {"total_revenue": "total_price", "total_freight": "total_freight"},
+    ),
+}
+
+
+class AuditFailed(RuntimeError):
+    """A mart repeats its key or disagrees with the facts."""
+
+
+def require_sound(marts: Mapping[str, DataFrame], tables: Tables) -> None:
+    """Raise ``AuditFailed`` unless all ``control_totals`` are as expected."""
+    faults = [
+        f"{control.mart}.{control.control} is {control.found}, not {control.expected}"
+        for control in control_totals(marts, tables).where("NOT passed").collect()
+    ]
+    if faults:
+        raise AuditFailed("; ".join(sorted(faults)))
+
+
+def control_totals(marts: Mapping[str, DataFrame], tables: Tables) -> DataFrame:
     """Per mart and control total: what was ``expected`` and ``found``, and whether it ``passed``.
 
-    A join that drops or multiplies rows changes a sum or repeats a key, and a mart left over from
-    an earlier run has other sums. The expected ones come from the facts, without any join.
+    A join that drops or multiplies rows changes a count or a sum or repeats a key, and a mart left
+    over from an earlier run has other sums. The expected ones come from the facts in ``tables``.
     """
-    sales_sums = {
-        "total_items_sold": "total_items",
-        "total_revenue": "total_price",
-        "total_freight_revenue": "total_freight",
-    }
-    delivery_sums = {"total_items": "total_items", "total_freight": "total_freight"}
-    review_sums = {"review_score": "review_score"}
-    seller_sums = {"total_revenue": "total_price", "total_freight": "total_freight"}
-    dispatched = facts.dispatched_orders(orders)
-    controls = {
-        "mart_sales": (sales.KEY, facts.sales_orders(orders), sales_sums),
-        "mart_delivery": (delivery.KEY, facts.deliveries(orders), delivery_sums),
-        "mart_satisfaction": (satisfaction.KEY, reviews, review_sums),
-        "mart_seller_performance": (seller_performance.KEY, dispatched, seller_sums),
-    }
-    readings = stack(
-        _readings(mart, *controls[name]).withColumn("mart", F.lit(name))
-        for name, mart in marts.items()
-    )
+    readings = stack(_readings(name, mart, tables) for name, mart in marts.items())
     return (
         readings.groupBy("mart", "control")
         .agg(money_total("expected").alias("expected"), money_total("found").alias("found"))
@@ -45,16 +67,17 @@ def control_totals(
     )
 
 
-def _readings(
-    mart: DataFrame, key: Sequence[str], fact: DataFrame, sums: Mapping[str, str]
-) -> DataFrame:
-    """Both sides' totals. ``sums`` maps columns of the mart to those of the fact they add up to."""
-    per_key = mart.groupBy(*key).agg(
+def _readings(mart: str, rows: DataFrame, tables: Tables) -> DataFrame:
+    """The totals of both sides."""
+    facts_of, sums = _CONTROLS[mart]
+    rows, fact = (side.withColumn(_ROWS, F.lit(1)) for side in (rows, facts_of(tables)))
+    per_key = rows.groupBy(*MART_KEYS[mart]).agg(
         (F.count("*") - 1).alias("surplus_rows"), *[F.sum(name).alias(name) for name in sums]
     )
     found = {name: money_total(name) for name in ("surplus_rows", *sums)}
     expected = {name: money_total(fact_column) for name, fact_column in sums.items()}
-    return stack([_lines(per_key, found, "found"), _lines(fact, expected, "expected")])
+    lines = stack([_lines(per_key, found, "found"), _lines(fact, expected, "expected")])
+    return lines.withColumn("mart", F.lit(mart))
 
 
 def _lines(rows: DataFrame, totals: Mapping[str, Column], side: str) -> DataFrame:

@@ -1,25 +1,31 @@
 """Whether the loaded orders are complete and up to date."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.model.columns import PURCHASED
+from cartlake.model.dimensions import dim_calendar
 from cartlake.model.history import newest_versions
 
 # A day is compared with the same weekday of this many earlier weeks.
 WEEKS_COMPARED = 8
 
 # It stands out if it is off by this factor, and by this many standard deviations of a random count.
-UNUSUAL_FACTOR = 2
+# The factor is well below 2, so that a doubled load shows on a quiet day too.
+UNUSUAL_FACTOR = 1.5
 UNUSUAL_DEVIATIONS = 3
 
 
-def unusual_days(orders: DataFrame, calendar: DataFrame) -> DataFrame:
+def unusual_days(orders: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """The days with far fewer or far more orders than is usual for their weekday.
 
     A load that lost or doubled a day shows here, although each of its rows is sound. The usual
-    number is a median, so one such day does not hide the next.
+    number is a median, so one such day does not hide the next. Every day before that of ``as_of``
+    is expected, so that the loss of the latest loads shows too.
     """
+    calendar = dim_calendar(orders, as_of and as_of.date() - timedelta(days=1))
     days = orders.groupBy(F.to_date(PURCHASED).alias("date_reference")).agg(
         F.count("*").alias("total_orders")
     )
@@ -27,7 +33,7 @@ def unusual_days(orders: DataFrame, calendar: DataFrame) -> DataFrame:
     median = F.percentile("total_orders", 0.5).over(same_weekdays.rowsBetween(-WEEKS_COMPARED, -1))
 
     found, usual = F.col("total_orders"), F.col("usual_orders")
-    beyond_chance = (found - usual) ** 2 > UNUSUAL_DEVIATIONS**2 * F.greatest(found, usual)
+    beyond_chance = (found - usual) ** 2 > UNUSUAL_DEVIATIONS**2 * F.greatest(usual, F.lit(1))
     far_off = F.greatest(found, usual) >= UNUSUAL_FACTOR * F.least(found, usual)
     return (
         calendar.join(days, "date_reference", "left")

@@ -1,12 +1,16 @@
 """The quality checks, run on a folder of source tables or on a refreshed lake."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.model.columns import APPROVED, RECEIVED, SHIPPED
 from cartlake.model.dimensions import observed_points
+from cartlake.model.history import updated_orders
 from cartlake.model.tables import GOLD_TABLES, Tables
-from cartlake.quality import audit, freshness, integrity, profiles, reconciliation
+from cartlake.quality import audit, freshness, integrity, profiles, reconciliation, restatements
 from cartlake.sources.schemas import SOURCE_TABLES
+from cartlake.sources.scratch import materialize
 
 # The join and grouping keys to watch for skew, each with its table.
 _WATCHED_KEYS = {
@@ -70,10 +74,11 @@ def geolocation_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.stray_points(observed_points(Tables.at(spark, data_dir).geolocation))
 
 
-def order_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_volume_anomalies(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None
+) -> DataFrame:
     """The days with far fewer or more orders than usual, as after a lost or doubled load."""
-    tables = Tables.at(spark, data_dir)
-    return freshness.unusual_days(tables.shop_orders, tables.dim_calendar)
+    return freshness.unusual_days(Tables.at(spark, data_dir).shop_orders, as_of)
 
 
 def stale_snapshot_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,5 +109,12 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each mart holds its key once and its control totals agree with the facts."""
     tables = Tables.at(spark, data_dir)
-    marts = tables.named(GOLD_TABLES)
-    return audit.control_totals(marts, tables.totalled_orders, tables.fact_reviews)
+    return audit.control_totals(tables.named(GOLD_TABLES), tables)
+
+
+def gold_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that the change feed would add to, remove from and alter in each mart and month."""
+    reported = Tables.at(spark, data_dir)
+    orders = materialize(updated_orders(reported.shop_orders, reported.order_updates))
+    rebuilt = Tables(reported.named(SOURCE_TABLES)).with_tables(shop_orders=orders)
+    return restatements.restated_rows(reported.named(GOLD_TABLES), rebuilt.named(GOLD_TABLES))

@@ -16,12 +16,18 @@ WITH sold AS (
         (SELECT sum(price) FROM sold), sum(total_revenue) FROM mart_sales
     UNION ALL SELECT 'mart_sales', 'total_freight_revenue',
         (SELECT sum(freight_value) FROM sold), sum(total_freight_revenue) FROM mart_sales
+    UNION ALL SELECT 'mart_sales', 'total_gmv',
+        (SELECT sum(price + freight_value) FROM sold), sum(total_gmv) FROM mart_sales
+    UNION ALL SELECT 'mart_delivery', 'row_count',
+        (SELECT count(*) FROM delivered), count(*) FROM mart_delivery
     UNION ALL SELECT 'mart_delivery', 'surplus_rows',
         0, count(*) - count(DISTINCT order_id) FROM mart_delivery
     UNION ALL SELECT 'mart_delivery', 'total_items',
         (SELECT sum(total_items) FROM delivered), sum(total_items) FROM mart_delivery
     UNION ALL SELECT 'mart_delivery', 'total_freight',
         (SELECT sum(total_freight) FROM delivered), sum(total_freight) FROM mart_delivery
+    UNION ALL SELECT 'mart_satisfaction', 'row_count',
+        (SELECT count(*) FROM fact_reviews), count(*) FROM mart_satisfaction
     UNION ALL SELECT 'mart_satisfaction', 'surplus_rows',
         0, count(*) - count(DISTINCT [review_id]) FROM mart_satisfaction
     UNION ALL SELECT 'mart_satisfaction', 'review_score',

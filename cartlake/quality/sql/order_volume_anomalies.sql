@@ -13,5 +13,5 @@ SELECT
     ) AS usual_orders,
     if(total_orders < usual_orders, 'too_few', 'too_many') AS finding
 FROM days
-QUALIFY (total_orders >= 2 * usual_orders OR usual_orders >= 2 * total_orders)
-    AND abs(total_orders - usual_orders) > 3 * sqrt(greatest(total_orders, usual_orders))
+QUALIFY (total_orders >= 1.5 * usual_orders OR usual_orders >= 1.5 * total_orders)
+    AND abs(total_orders - usual_orders) > 3 * sqrt(greatest(usual_orders, 1))

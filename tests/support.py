@@ -12,12 +12,17 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.sources.schemas import AMOUNT, SCHEMAS, TIMESTAMP
 from cartlake.sql_definitions import definitions
 
 SQL = definitions()
+RESULT_COLUMNS = dict(
+    " ".join(paragraph.split()).split(": ")
+    for paragraph in Path(__file__).with_name("result_columns.txt").read_text().split("\n\n")[1:]
+)
 MARKETPLACES = ("sample", "awkward", "empty")
 
 # Makes small data take the paths of large data: no table counts as small, and shuffles keep all
@@ -41,6 +46,8 @@ _ARROW_TYPES = {
 
 def dataset(scale: str) -> str:
     """The folder of the sample marketplace at a scale such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder of the sample tables")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -135,6 +142,22 @@ def assert_same_rows(found: DataFrame | list[dict], expected: DataFrame | list[d
             assert same, f"{name} differs:\n  found    {one}\n  expected {other}"
 
 
+def assert_promised_columns(name: str, result: DataFrame) -> None:
+    """If consumers rely on a query's columns, it has exactly those, with their types."""
+    if name in RESULT_COLUMNS:
+        assert ", ".join(map(" ".join, result.dtypes)) == RESULT_COLUMNS[name]
+
+
+def updated_sources(source_dir: str, folder: Path) -> str:
+    """Write a copy of the source tables whose orders already have all changes."""
+    rows = {table: sql_rows(source_dir, f"FROM {table}") for table in SCHEMAS}
+    rows["shop_orders"] = [
+        [order[name] for name in SCHEMAS["shop_orders"].columns]
+        for order in sql_rows(source_dir, SQL["orders_incremental_upsert"])
+    ]
+    return write_sources(folder, **rows)
+
+
 def assert_sound_clusters(rows: Sequence[tuple]) -> None:
     """Check rows of (x, y, weight, cluster, hub x, hub y) for eight tight, settled clusters."""
     if not rows:

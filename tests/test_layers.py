@@ -9,17 +9,27 @@ from pyspark.sql import functions as F
 
 from cartlake import settings
 from cartlake.model.columns import MONTH
-from cartlake.model.tables import GOLD_TABLES
+from cartlake.model.tables import GOLD_TABLES, Tables
 from cartlake.plans import layers, summaries
 from cartlake.plans.dashboard import build_dashboard
 from cartlake.plans.outcomes import RUN_LOG, RunFailed
-from cartlake.plans.publish import AuditFailed, audit_marts, publish
-from cartlake.registry import QUERIES
-from cartlake.session import overridden
+from cartlake.plans.publish import audit_marts, publish
+from cartlake.quality.audit import AuditFailed
+from cartlake.registry import QUERIES, takes
+from cartlake.session import concurrently, overridden
+from cartlake.sources import storage
 from cartlake.sources.files import ParquetFolder
 from cartlake.sources.lake import Lake
 from cartlake.sources.schemas import SOURCE_TABLES
-from tests.support import SQL, assert_same_rows, data_files, sql_rows, tuples
+from tests.support import (
+    SQL,
+    assert_promised_columns,
+    assert_same_rows,
+    data_files,
+    rows_of,
+    sql_rows,
+    tuples,
+)
 
 BATCH = "20240101_060000"
 
@@ -75,7 +85,7 @@ def test_a_resumed_batch_keeps_its_finished_tables_while_they_are_intact(
 
     outcomes = layers.refresh(ParquetFolder(spark, awkward_dir), lake, BATCH)
     assert data_files(lake.bronze.path("sellers")) == after_damage
-    assert [outcome.status for outcome in outcomes] == ["ok"] * 22
+    assert [outcome.status for outcome in outcomes] == ["ok"] * 24
     for outcome in outcomes:
         assert lake.layer(outcome.layer).read_registered(outcome.table).count() == outcome.row_count
     assert_same_rows(lake.gold.read("mart_sales"), sql_rows(awkward_dir, SQL["mart_sales"]))
@@ -86,8 +96,8 @@ def test_the_run_log_keeps_failed_and_finished_runs(spark, lake):
     assert tuples(runs.groupBy("batch_id", "status").count()) == [
         ("20231231_060000", "error", 1),
         ("20231231_060000", "not_run", 11),
-        ("20231231_060000", "ok", 8),
-        (BATCH, "ok", 22),
+        ("20231231_060000", "ok", 9),
+        (BATCH, "ok", 24),
     ]
     [failed] = runs.where("error IS NOT NULL").collect()
     assert failed.table_name == "order_payments" and "connection lost" in failed.error
@@ -103,13 +113,83 @@ def test_the_audit_passes_sound_marts_and_names_what_is_wrong_with_others(spark,
     with pytest.raises(AuditFailed) as failure:
         audit_marts(damaged)
     assert [fault.split()[0] for fault in str(failure.value).split("; ")] == [
+        "mart_delivery.row_count",
         "mart_delivery.surplus_rows",
         "mart_sales.total_freight_revenue",
+        "mart_sales.total_gmv",
         "mart_sales.total_items_sold",
         "mart_sales.total_revenue",
     ]
 
 
+def test_a_faulty_mart_never_reaches_its_consumers(spark, lake, tmp_path, monkeypatch):
+    copy = Lake(spark, str(shutil.copytree(lake.folder, tmp_path / "lake")), schema="guarded")
+    publish(copy.gold, "guarded_views")
+    sales, deliveries, reviews = map(lake.gold.read, GOLD_TABLES[:3])
+    faulty = {
+        "mart_sales": sales.withColumn("total_gmv", 2 * F.col("total_gmv")),
+        "mart_delivery": deliveries.where("total_items IS NOT NULL"),
+        "mart_satisfaction": reviews.where("review_score IS NOT NULL"),
+    }
+    model = Tables.from_lake(lake).with_tables(**faulty)
+    monkeypatch.setattr(Tables, "from_silver", lambda _: model)
+    with pytest.raises(RunFailed) as failure:
+        layers.build_gold(copy.silver, copy.gold, list(faulty))
+    assert [str(outcome.error).split()[0] for outcome in failure.value.outcomes] == [
+        "mart_sales.total_gmv",
+        "mart_delivery.row_count",
+        "mart_satisfaction.row_count",
+    ]
+    for mart in faulty:
+        assert_same_rows(spark.table(f"guarded_views.{mart}"), lake.gold.read_stored(mart))
+
+
+@pytest.mark.parametrize("partition_by", [None, "part"])
+def test_a_failed_write_leaves_the_old_table_readable_in_every_way(spark, tmp_path, partition_by):
+    gold = Lake(spark, str(tmp_path), schema="steady", partition_by=partition_by).gold
+    rows = spark.range(0, 90, 1, 3).withColumn("part", F.lit("a"))
+    gold.replace("mart_sales", rows.where("id < 2"))
+    [view] = publish(gold, "steady_views", ["mart_sales"])
+
+    def counts():
+        ways = gold.read("mart_sales"), gold.read_registered("mart_sales"), spark.table(view)
+        return {way.count() for way in ways}
+
+    with pytest.raises(Exception, match="disk full"):
+        gold.replace("mart_sales", rows.where("id < 80 OR raise_error('disk full') IS NULL"))
+    assert counts() == {2}
+    gold.replace("mart_sales", rows)
+    assert counts() == {90}
+
+
+@pytest.mark.parametrize("moves_done", [1, 2])
+def test_a_swap_that_was_cut_short_is_mended_by_the_next(spark, tmp_path, monkeypatch, moves_done):
+    layer, moves = Lake(spark, str(tmp_path)).layer("trial"), [storage.move] * moves_done
+    layer.replace("numbers", spark.range(1))
+    with monkeypatch.context() as patch, pytest.raises(IndexError):
+        patch.setattr(storage, "move", lambda *paths: moves.pop()(*paths))
+        layer.replace("numbers", spark.range(2))
+    assert layer.replace("numbers", spark.range(3)) == layer.read_registered("numbers").count()
+
+
+def test_every_report_check_and_model_runs_on_a_refreshed_lake(spark, lake, awkward_dir):
+    def run(name):
+        result = QUERIES[name](spark, lake.folder)
+        assert_promised_columns(name, result)
+        return rows_of(result)
+
+    names = [name for name in QUERIES if takes(name, "data_dir")]
+    for name, rows in zip(names, concurrently(spark, run, names, at_once=6)):
+        if name in SQL:
+            assert_same_rows(rows, sql_rows(awkward_dir, SQL[name]))
+
+
+@pytest.mark.parametrize("report", ["kpi_overview", "gmv_monthly_trend", "gmv_by_state"])
+def test_sales_reports_read_neither_bronze_nor_items(spark, lake, report):
+    files = QUERIES[report](spark, lake.folder).inputFiles()
+    assert files and not any("/bronze/" in file or "items" in file for file in files)
+
+
 def test_the_audit_does_not_pass_marts_that_were_never_stored(spark, lake, tmp_path):
     shutil.copytree(lake.silver.folder, tmp_path / "silver")
     with pytest.raises(AnalysisException, match="mart_sales"):

@@ -1,10 +1,10 @@
 """The checks and reports on how current the data is, against results worked out by hand."""
 
+import random
 from datetime import date, datetime, timedelta
 
 import pytest
 
-from cartlake.model.dimensions import dim_calendar
 from cartlake.model.facts import timed_orders
 from cartlake.quality.freshness import stale_orders, unusual_days
 from cartlake.reports.lifecycle import arrival_curves
@@ -17,12 +17,24 @@ def test_a_lost_and_a_doubled_day_stand_out_but_quiet_sundays_do_not(spark):
     volumes |= {datetime(2023, 1, 25): 0, datetime(2023, 2, 1): 80, datetime(2023, 2, 5): 11}
     rows = [(f"{day} {n}", None, None, day) for day in days for n in range(volumes[day])]
     orders = frame(spark, "shop_orders", [*rows, ("undated",)])
-    assert tuples(unusual_days(orders, dim_calendar(orders))) == [
+    assert tuples(unusual_days(orders)) == [
         (date(2023, 1, 25), 0, 40, "too_few"),
         (date(2023, 2, 1), 80, 40, "too_many"),
     ]
 
 
+def test_a_doubled_quiet_day_and_a_lost_last_day_stand_out_from_noise(spark):
+    rng = random.Random(0)
+    volumes = {datetime(2023, 1, 2) + timedelta(days=n): rng.randint(34, 46) for n in range(42)}
+    volumes[datetime(2023, 2, 1)] = 2 * 34
+    rows = [(f"{day} {n}", None, None, day) for day in volumes for n in range(volumes[day])]
+    found = unusual_days(frame(spark, "shop_orders", rows), as_of=datetime(2023, 2, 14, 6))
+    assert tuples(found, "date_reference", "finding") == [
+        (date(2023, 2, 1), "too_many"),
+        (date(2023, 2, 13), "too_few"),
+    ]
+
+
 def test_only_the_newest_version_is_held_against_the_snapshot(spark):
     snapshot = [("same", None, "shipped"), ("changed", "c", "shipped"), ("quiet", "c", "created")]
     versions = [("same", None, "created"), ("same", None, "shipped"), ("changed",), ("new",)]

@@ -7,7 +7,15 @@ import pytest
 from cartlake import settings
 from cartlake.registry import QUERIES
 from cartlake.session import SQL_DEFAULTS, overridden
-from tests.support import AS_IF_LARGE, MARKETPLACES, SQL, assert_same_rows, rows_of, sql_rows
+from tests.support import (
+    AS_IF_LARGE,
+    MARKETPLACES,
+    SQL,
+    assert_promised_columns,
+    assert_same_rows,
+    rows_of,
+    sql_rows,
+)
 
 
 @pytest.fixture(scope="module", params=MARKETPLACES)
@@ -23,7 +31,9 @@ def running(request, spark, folder, awkward_dir):
     def run(name):
         session = spark.newSession()
         with overridden(session, chosen | {settings.SCHEMA: name}):
-            return rows_of(QUERIES[name](session, folder))
+            result = QUERIES[name](session, folder)
+            assert_promised_columns(name, result)
+            return rows_of(result)
 
     tests = [test for test in request.session.items if test.module is request.module]
     names = sorted({test.callspec.params["name"] for test in tests})
