@@ -3,16 +3,19 @@
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.model.tables import Tables
 from cartlake.plans import incremental, layers, summaries
+from cartlake.plans.daily_changes import apply_changes
 from cartlake.plans.dashboard import build_dashboard
 from cartlake.plans.outcomes import RunFailed
-from cartlake.plans.publish import CONSUMER_SCHEMA, AuditFailed, audit_marts, publish
+from cartlake.plans.publish import CONSUMER_SCHEMA, audit_marts, publish
 from cartlake.plans.source_load import AcceptedRecords, load_exports, screen_exports
+from cartlake.quality.audit import AuditFailed
 from cartlake.registry import QUERIES, catalog, takes
 from cartlake.session import start_session
 from cartlake.sources.csv_exports import CsvExports
@@ -69,6 +72,7 @@ def _load_csv(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Refresh the source database from CSV exports, quarantining what it would refuse."""
     exports = CsvExports(spark, arguments.exports, arguments.pattern)
     database = Database.from_environment(spark, arguments.slices)
+    database = replace(database, commit_rows=arguments.commit_rows)
     return load_exports(exports, database, Lake.at(spark, arguments.lake).quarantine)
 
 
@@ -103,6 +107,13 @@ def _refresh(spark: SparkSession, arguments: Namespace) -> DataFrame:
     return summaries.refresh_summary(spark, outcomes, batch_id)
 
 
+def _apply_changes(spark: SparkSession, arguments: Namespace) -> None:
+    """Carry newly extracted order changes through bronze, the order facts and all marts."""
+    updates = _source(spark, arguments).read("order_updates")
+    months = apply_changes(Lake.at(spark, arguments.lake), updates, arguments.cut_off)
+    log.info("rebuilt months: %s", months)
+
+
 def _audit(spark: SparkSession, arguments: Namespace) -> None:
     """Check the stored marts' keys and control totals against the facts."""
     audit_marts(Lake.at(spark, arguments.lake))
@@ -150,7 +161,7 @@ def _stream_bronze(spark: SparkSession, arguments: Namespace) -> None:
 
 def _query(spark: SparkSession, arguments: Namespace) -> DataFrame | None:
     """Run any table, check, report or model by name."""
-    offered = {"lake_dir": arguments.lake, "cut_off": arguments.cut_off}
+    offered = {"lake_dir": arguments.lake, "cut_off": arguments.cut_off, "as_of": arguments.as_of}
     options = {key: value for key, value in offered.items() if value and takes(arguments.name, key)}
     result = QUERIES[arguments.name](spark, arguments.data, **options)
     if arguments.output is None:
@@ -162,7 +173,8 @@ def _query(spark: SparkSession, arguments: Namespace) -> DataFrame | None:
 def _source(spark: SparkSession, arguments: Namespace) -> TableSource:
     if arguments.source:
         return ParquetFolder(spark, arguments.source, check_columns=True)
-    return Database.from_environment(spark, arguments.slices)
+    database = Database.from_environment(spark, arguments.slices)
+    return replace(database, earlier=Lake.at(spark, arguments.lake).bronze)
 
 
 def _full_source(spark: SparkSession, arguments: Namespace) -> TableSource:
@@ -172,7 +184,8 @@ def _full_source(spark: SparkSession, arguments: Namespace) -> TableSource:
     exports = CsvExports(spark, arguments.exports, arguments.pattern)
     if not any(map(exports.has_files, SOURCE_TABLES)):
         raise FileNotFoundError(f"there are no exports in {exports.folder}")
-    return AcceptedRecords(screen_exports(exports, Lake.at(spark, arguments.lake).quarantine))
+    quarantine = Lake.at(spark, arguments.lake).quarantine
+    return AcceptedRecords(exports, screen_exports(exports, quarantine))
 
 
 def _follow(job: StreamJob, arguments: Namespace) -> None:
@@ -200,7 +213,8 @@ def _parser() -> ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    _add_exports(add("load-csv", _load_csv, lake, database), required=True)
+    load = _add_exports(add("load-csv", _load_csv, lake, database), required=True)
+    load.add_argument("--commit-rows", type=int, default=Database.commit_rows, help="batch size")
     bronze = _add_exports(add("bronze", _bronze, lake, source))
     bronze.add_argument("--tables", nargs="+", choices=SCHEMAS, default=SOURCE_TABLES)
     add("silver", _silver, lake)
@@ -212,8 +226,9 @@ def _parser() -> ArgumentParser:
     add("publish", _publish, lake).add_argument("--schema", default=CONSUMER_SCHEMA)
     add("dashboard", _dashboard, lake)
 
-    merge = add("merge-orders", _merge_orders, lake, source)
-    merge.add_argument("--cut-off", type=datetime.fromisoformat, help="the last extract to take")
+    for name, run in (("apply-changes", _apply_changes), ("merge-orders", _merge_orders)):
+        merge = add(name, run, lake, source)
+        merge.add_argument("--cut-off", type=datetime.fromisoformat, help="last extract to take")
     add("refresh-sales", _refresh_sales, lake, source)
     add("stream", _stream, lake, landing).add_argument("job", choices=STREAMS)
     add("stream-bronze", _stream_bronze, lake, landing).add_argument("table", choices=SCHEMAS)
@@ -224,6 +239,7 @@ def _parser() -> ArgumentParser:
     query.add_argument("--data", required=True, help="folder of Parquet source tables, or a lake")
     query.add_argument("--lake", help="root folder of the lake, for queries that store tables")
     query.add_argument("--cut-off", type=datetime.fromisoformat, help="end of a model's history")
+    query.add_argument("--as-of", type=datetime.fromisoformat, help="the time that counts as now")
     query.add_argument("--output", help="new folder for the whole result; by default, a preview")
     return parser
 

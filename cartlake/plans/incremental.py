@@ -1,5 +1,8 @@
 """Keeping stored tables current from the order change feed instead of rebuilding them."""
 
+import json
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -8,17 +11,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartlake.functions.times import wall_clock, year_month
-from cartlake.model import facts
 from cartlake.model.columns import MONTH, PURCHASED
-from cartlake.model.history import VERSION_ORDER, newest_versions
-from cartlake.model.marts.sales import mart_sales
+from cartlake.model.history import VERSION_ORDER
 from cartlake.model.tables import Tables
-from cartlake.operators.frames import stack
-from cartlake.operators.joins import matching, narrowed_to
+from cartlake.operators.joins import narrowed_to
+from cartlake.operators.sizes import condensed
 from cartlake.operators.upsert import upsert
-from cartlake.sources.partitioned import HighWaterMark, PartitionedTable, Partitions, in_partitions
+from cartlake.sources import storage
+from cartlake.sources.partitioned import HighWaterMark, PartitionedTable, Partitions
 from cartlake.sources.schemas import SHOP_ORDERS
-from cartlake.sources.scratch import materialize, materialize_measuring
+from cartlake.sources.scratch import discard, materialize_measuring
+
+# Brings dependent tables up to date, given some months and all orders that now lie in them.
+Rebuild = Callable[[Partitions, DataFrame], object]
 
 
 @dataclass(frozen=True)
@@ -49,25 +54,39 @@ class CurrentOrders:
             self._table.replace_all(self._storable(unversioned))
             self.mark.advance(datetime.min)
 
-    def merge(self, updates: DataFrame, cut_off: datetime | None = None) -> None:
+    def merge(
+        self, updates: DataFrame, cut_off: datetime | None = None, rebuild: Rebuild | None = None
+    ) -> list[str | None]:
         """Merge the changes extracted after the mark and up to ``cut_off``, then move the mark.
 
-        A run that stops before the mark moves is redone by the next one, with the same result.
+        Returns the months that orders changed in, entered or left; ``rebuild`` gets them before the
+        mark moves. They are noted before the orders change, so a run that stops at any point is
+        finished by the next one.
         """
-        if cut_off is not None:
-            updates = updates.where(F.col("extracted_at") <= wall_clock(cut_off))
-        fresh, reached = _beyond(self.mark, updates)
+        since = self.mark.read()
+        if since is None:
+            raise ValueError(f"there is no mark in {self.folder}; call start or start_from first")
+        fresh, reached = _extracted_between(updates, since, cut_off)
+        notes = f"{self.folder}/changed_months/{since:%Y%m%dT%H%M%S.%f}"
+
+        def note(months: Partitions) -> None:
+            storage.create_text(self.spark, f"{notes}/{uuid.uuid4().hex}", json.dumps([*months]))
+
+        months = set()
         if reached is not None:
-            upsert(self._table, self._storable(fresh), "order_id", VERSION_ORDER)
+            upsert(self._table, self._storable(fresh), "order_id", VERSION_ORDER, note)
+            for name in storage.names_in(self.spark, notes):
+                months.update(json.loads(storage.read_text(self.spark, f"{notes}/{name}")))
+            if rebuild and months:
+                rebuild(months, condensed(self._table.read(months).select(SHOP_ORDERS.columns)))
             self.mark.advance(reached)
+        discard(fresh)
+        return list(months)
 
     def catch_up(self, updates: DataFrame, runs: int) -> None:
-        """Work off a long feed in ``runs`` merges over equal stretches of time."""
-        first, last = updates.agg(F.min("extracted_at"), F.max("extracted_at")).first()
-        if first is not None:
-            for run in range(1, runs):
-                self.merge(updates, first + (last - first) * run / runs)
-            self.merge(updates)
+        """Work off a long feed in ``runs`` merges."""
+        for cut_off in even_cut_offs(updates, runs):
+            self.merge(updates, cut_off)
 
     @property
     def _table(self) -> PartitionedTable:
@@ -85,45 +104,38 @@ class CurrentOrders:
 class CurrentSales:
     """The sales mart as of the latest changes, stored below ``folder`` in a partition per month.
 
-    ``snapshot`` has the orders as they stood before the changes, and all other tables.
+    ``snapshot`` has the orders as they stood before the changes, and all other tables. The mart
+    keeps its own ``CurrentOrders``, so a refresh reads only new changes and the months they touch.
     """
 
     spark: SparkSession
     folder: str
     snapshot: Tables
 
-    @property
-    def mark(self) -> HighWaterMark:
-        """The ``extracted_at`` up to which the mart reflects the feed."""
-        return HighWaterMark(self.spark, f"{self.folder}/mark")
-
     def read(self) -> DataFrame:
         """The mart."""
         return self._table.read()
 
     def start(self) -> None:
         """Store the snapshot's mart; nothing happens if the table has been started before."""
-        if self.mark.read() is None:
+        if self._orders.mark.read() is None:
             self._table.replace_all(self.snapshot.mart_sales)
-            self.mark.advance(datetime.min)
+            self._orders.start_from(self.snapshot.shop_orders)
 
     def refresh(self, updates: DataFrame) -> list[str | None]:
-        """Rebuild the months that newly changed orders were in or are in now, and return them.
+        """Rebuild the months that newly changed orders were in or are in now, and return them."""
+        return self._orders.merge(updates, rebuild=self._rebuild)
 
-        Every month that one of their versions names counts, as an earlier refresh may have put the
-        order there. A run that stops before the mark moves is redone by the next one.
-        """
-        fresh, reached = _beyond(self.mark, updates.select("order_id", "extracted_at"))
-        if reached is None:
-            return []
-        orders = self.snapshot.shop_orders
-        updates = updates.where(F.col("extracted_at") <= wall_clock(reached))
-        versions = stack(rows.select("order_id", PURCHASED) for rows in (orders, updates))
-        named = matching(versions, fresh, "order_id").select(year_month(PURCHASED))
-        months = [month for (month,) in named.distinct().collect()]
-        self._table.replace(months, _sales_of(_orders_of(months, orders, updates), self.snapshot))
-        self.mark.advance(reached)
-        return months
+    def _rebuild(self, months: Partitions, orders: DataFrame) -> None:
+        names = ("order_items", "order_payments", "fact_order_items", "customer_addresses")
+        tables = Tables(details_of(self.snapshot, orders, *names)).with_tables(
+            shop_orders=orders, dim_products=self.snapshot.dim_products
+        )
+        self._table.replace(months, tables.mart_sales)
+
+    @property
+    def _orders(self) -> CurrentOrders:
+        return CurrentOrders(self.spark, f"{self.folder}/orders")
 
     @property
     def _table(self) -> PartitionedTable:
@@ -131,36 +143,33 @@ class CurrentSales:
         return PartitionedTable(self.spark, f"{self.folder}/table", columns, MONTH)
 
 
-def _beyond(mark: HighWaterMark, updates: DataFrame) -> tuple[DataFrame, datetime | None]:
-    """A copy of the changes extracted after the mark, and the time of the last one, if any.
+def details_of(tables: Tables, orders: DataFrame, *names: str) -> dict[str, DataFrame]:
+    """The named tables. If the orders are few, only their own details are left to be shuffled."""
+
+    def narrowed(rows: DataFrame) -> DataFrame:
+        key = "order_id" if "order_id" in rows.columns else "customer_id"
+        return narrowed_to(rows, orders, key)
+
+    return {name: narrowed(tables[name]) for name in names}
+
+
+def even_cut_offs(updates: DataFrame, runs: int) -> list[datetime | None]:
+    """Cut-offs that divide a feed into equal stretches of time; the last takes all that remains."""
+    first, last = updates.agg(F.min("extracted_at"), F.max("extracted_at")).first()
+    if first is None:
+        return []
+    return [*(first + (last - first) * run / runs for run in range(1, runs)), None]
+
+
+def _extracted_between(
+    updates: DataFrame, since: datetime, cut_off: datetime | None
+) -> tuple[DataFrame, datetime | None]:
+    """A copy of the changes after ``since`` and up to ``cut_off``, and the time of the last one.
 
     Whatever is extracted while the copy is being worked on is left to the next run.
     """
-    since = mark.read()
-    if since is None:
-        raise ValueError(f"there is no mark in {mark.folder}; call start or start_from first")
-    fresh, reached = materialize_measuring(
-        updates.where(F.col("extracted_at") > wall_clock(since)),
-        F.max("extracted_at").cast("string"),
-    )
+    fresh = updates.where(F.col("extracted_at") > wall_clock(since))
+    if cut_off is not None:
+        fresh = fresh.where(F.col("extracted_at") <= wall_clock(cut_off))
+    fresh, reached = materialize_measuring(fresh, F.max("extracted_at").cast("string"))
     return fresh, reached and datetime.fromisoformat(reached)
-
-
-def _orders_of(months: Partitions, orders: DataFrame, updates: DataFrame) -> DataFrame:
-    """The orders that lie in the months once each changed one has taken its newest version."""
-    unchanged = orders.join(updates.select("order_id").distinct(), "order_id", "anti")
-    current = stack([unchanged, newest_versions(updates)]).withColumn(MONTH, year_month(PURCHASED))
-    return current.where(in_partitions(MONTH, months)).select(SHOP_ORDERS.columns)
-
-
-def _sales_of(orders: DataFrame, tables: Tables) -> DataFrame:
-    """The sales mart over some raw orders. If they are few, only their details are shuffled."""
-    sold = facts.sales_orders(facts.timed_orders(orders))
-    sold = materialize(sold.select("order_id", "customer_id", "order_status", MONTH))
-    payments = facts.payment_totals(narrowed_to(tables.order_payments, sold, "order_id"))
-    return mart_sales(
-        sold.join(payments, "order_id", "left"),
-        narrowed_to(tables.fact_order_items, sold, "order_id"),
-        narrowed_to(tables.customer_addresses, sold, "customer_id"),
-        tables.dim_products,
-    )

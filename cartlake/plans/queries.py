@@ -3,11 +3,15 @@
 Each stores its tables in the lake at ``lake_dir``, or in a new lake in the shared folder.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
+from cartlake.model.columns import MONTH
 from cartlake.model.dimensions import respelt_products
 from cartlake.model.tables import GOLD_TABLES, Tables
 from cartlake.plans import incremental, layers, summaries
+from cartlake.plans.daily_changes import apply_changes
 from cartlake.plans.dashboard import build_dashboard
 from cartlake.plans.publish import publish
 from cartlake.sources.files import ParquetFolder
@@ -48,6 +52,18 @@ def daily_refresh(spark: SparkSession, source_dir: str, lake_dir: str | None = N
     return summaries.refresh_summary(spark, outcomes, batch_id)
 
 
+def daily_incremental_refresh(
+    spark: SparkSession, source_dir: str, lake_dir: str | None = None
+) -> DataFrame:
+    """Refresh the lake, carry the change feed through it in stretches, and report each month."""
+    source = ParquetFolder(spark, source_dir)
+    lake, feed = replace(Lake.at(spark, lake_dir), partition_by=MONTH), source.read("order_updates")
+    layers.refresh(source, lake, layers.new_batch_id())
+    for cut_off in incremental.even_cut_offs(feed, _CATCH_UP_RUNS):
+        apply_changes(lake, feed, cut_off)
+    return summaries.monthly_summary(lake)
+
+
 def publish_marts(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Store the marts, publish them as read-only views, and measure them through those views."""
     gold = Lake.at(spark, lake_dir).gold

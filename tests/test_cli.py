@@ -28,7 +28,7 @@ def test_from_exports_to_published_marts(spark, tmp_path, monkeypatch, capsys):
     assert spark.table("analytics.mart_sales").first().total_gmv == 12.5
 
 
-def test_exports_reach_bronze_without_a_database(spark, tmp_path):
+def test_exports_reach_bronze_without_a_database(spark, tmp_path, caplog):
     command = ["bronze", "--exports", str(tmp_path), "--lake", str(tmp_path / "lake")]
     assert main(command) == 1
     assert not (tmp_path / "lake").exists()
@@ -36,10 +36,22 @@ def test_exports_reach_bronze_without_a_database(spark, tmp_path):
     write_export(tmp_path, "sellers", ["s1,1,alta,SP", "s1,2,baixa,RJ", "s2,1"])
     assert main([*command, "--tables", "sellers", "products"]) == 0
     assert tuples(spark.table("bronze_sellers"), "seller_id", "seller_city") == [("s1", "alta")]
-    assert spark.table("bronze_products").count() == 0
+    assert spark.table("bronze_products").count() == 0 and "no export of products" in caplog.text
     assert spark.table("quarantine_csv_records").count() == 2
 
 
+def test_a_missing_export_is_skipped_and_empties_nothing(spark, tmp_path, capsys):
+    def run(command, table, record):
+        (tmp_path / table).mkdir()
+        write_export(tmp_path / table, table, [record])
+        return main([command, "--exports", str(tmp_path / table), "--lake", str(tmp_path / "lake")])
+
+    assert run("bronze", "shop_orders", "a,c,shipped,2023-01-31 10:00:00,,,,") == 0
+    assert run("refresh", "sellers", "s1,1,alta,SP") == 0
+    assert "shop_orders|skipped" in capsys.readouterr().out
+    assert spark.table("bronze_shop_orders").count() == spark.table("gold_mart_sales").count() == 1
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     assert main(["list"]) == 0
     lines = capsys.readouterr().out.splitlines()
@@ -54,6 +66,7 @@ def test_live_tables_follow_a_refreshed_lake(spark, awkward_dir, tmp_path):
     assert main(["merge-orders", "--source", awkward_dir, *lake]) == 0
     assert main(["refresh-sales", "--source", awkward_dir, *lake]) == 0
     assert main(["stream", "category_gmv", "--landing", str(tmp_path / "landing"), *lake]) == 0
+    assert main(["apply-changes", "--source", awkward_dir, *lake]) == main(["audit", *lake]) == 0
     for table in ("orders", "mart_sales", "category_gmv"):
         assert spark.read.parquet(str(tmp_path / "live" / table / "table")).count() > 0
 

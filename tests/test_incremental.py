@@ -1,18 +1,36 @@
 """Merging changes into stored tables, also after an interruption."""
 
+import math
+from collections import Counter
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from cartlake.functions.times import wall_clock
-from cartlake.model.tables import Tables
+from cartlake.model.columns import MONTH
+from cartlake.model.tables import GOLD_TABLES, MART_KEYS, Tables
 from cartlake.operators.upsert import upsert
-from cartlake.plans import incremental, queries
+from cartlake.plans import daily_changes, incremental, layers, queries, summaries
+from cartlake.plans.outcomes import RunFailed
+from cartlake.plans.publish import audit_marts
+from cartlake.quality.queries import gold_restatements
 from cartlake.session import summary_table
+from cartlake.sources import storage
+from cartlake.sources.files import ParquetFolder
+from cartlake.sources.lake import Lake
 from cartlake.sources.partitioned import HighWaterMark, PartitionedTable
-from cartlake.sources.schemas import SHOP_ORDERS, SOURCE_TABLES
-from tests.support import SQL, assert_same_rows, data_files, frame, sql_rows, tuples, write_sources
+from tests.support import (
+    SQL,
+    assert_promised_columns,
+    assert_same_rows,
+    data_files,
+    frame,
+    sql_rows,
+    tuples,
+    updated_sources,
+    write_sources,
+)
 
 
 class Interrupted(Exception):
@@ -50,16 +68,32 @@ def test_upsert_moves_rows_between_partitions_and_leaves_the_rest(table, version
             ("e", "new", 1),
         ]
     assert data_files(f"{table.path}/part=z") == untouched
-    assert not data_files(f"{table.path}/_pending")
+    assert not storage.has_match(table.spark, table.path, "_standby/part=*")
 
 
-def test_rows_survive_a_stop_in_the_middle_of_a_swap(table, versions, monkeypatch):
-    def lose_partition_and_stop(*_arguments):
-        versions().drop("part").write.mode("overwrite").parquet(f"{table.path}/part=x")
-        raise Interrupted
+def test_a_losing_change_writes_nothing(table, versions):
+    files = data_files(table.path)
+    upsert(table, versions(("a", "x", 1), (None, "x", 4)), "key", ["version"])
+    assert data_files(table.path) == files
+
+
+def test_a_small_batch_shuffles_no_unchanged_row_and_writes_once(table, versions, monkeypatch):
+    plans, write = [], PartitionedTable._write
+
+    def noting(self, rows, folder):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        write(self, rows, folder)
 
+    monkeypatch.setattr(PartitionedTable, "_write", noting)
+    upsert(table, versions(("a", "x", 2)), "key", ["version"])
+    [plan] = plans
+    assert "Exchange" not in plan[: plan.index("FileScan")] and "LeftAnti" in plan
+
+
+def test_rows_survive_a_stop_in_the_middle_of_a_swap(table, versions, monkeypatch):
+    moves = [interrupt, storage.move]
     with monkeypatch.context() as patch, pytest.raises(Interrupted):
-        patch.setattr(PartitionedTable, "_write", lose_partition_and_stop)
+        patch.setattr(storage, "move", lambda *paths: moves.pop()(*paths))
         upsert(table, versions(("a", "x", 2)), "key", ["version"])
     assert table.read(["x"]).count() == 0
 
@@ -111,25 +145,16 @@ def test_orders_resume_from_the_stored_mark(spark, awkward_dir, tmp_path, monkey
     assert data_files(tmp_path) == files
 
 
-def rebuilt_sales(source_dir, folder):
-    """The sales mart by its definition, over orders that already have all changes."""
-    rows = {table: sql_rows(source_dir, f"FROM {table}") for table in SOURCE_TABLES}
-    rows["shop_orders"] = [
-        [order[name] for name in SHOP_ORDERS.columns]
-        for order in sql_rows(source_dir, SQL["orders_incremental_upsert"])
-    ]
-    return sql_rows(write_sources(folder, **rows), SQL["mart_sales"])
-
-
 def test_refreshed_sales_equal_a_full_rebuild(spark, source_dir, tmp_path):
     found = queries.mart_sales_incremental(spark, source_dir)
-    assert_same_rows(found, rebuilt_sales(source_dir, tmp_path))
+    assert_same_rows(found, sql_rows(updated_sources(source_dir, tmp_path), SQL["mart_sales"]))
 
 
-def test_only_affected_months_are_rewritten_and_emptied_ones_vanish(spark, tmp_path):
-    def change(number, order_id, status, purchased, day):
-        return (number, order_id, None, status, purchased, None, None, None, None, day, day)
+def change(number, order_id, status, purchased, day):
+    return (number, order_id, None, status, purchased, None, None, None, None, day, day)
 
+
+def test_only_affected_months_are_rewritten_and_emptied_ones_vanish(spark, tmp_path):
     folder = write_sources(
         tmp_path / "source",
         shop_orders=[
@@ -150,10 +175,82 @@ def test_only_affected_months_are_rewritten_and_emptied_ones_vanish(spark, tmp_p
     january_files = data_files(january)
     for day, rebuilt, month in (
         (1, {None, "2023-02", "2023-03"}, "2023-03"),
-        (2, {None, "2023-03", "2023-04"}, "2023-04"),
+        (2, {"2023-03", "2023-04"}, "2023-04"),
         (2, set(), "2023-04"),
     ):
         arrived = F.col("extracted_at") <= wall_clock(datetime(2023, 6, day))
         assert set(sales.refresh(tables.order_updates.where(arrived))) == rebuilt
         assert tuples(sales.read(), "order_year_month") == [("2023-01",), (month,)]
     assert january_files and data_files(january) == january_files
+
+
+@pytest.mark.parametrize("marketplace", ["awkward", "empty"])
+def test_daily_changes_give_the_lake_of_a_full_reload(spark, request, tmp_path, marketplace):
+    source_dir = request.getfixturevalue(f"{marketplace}_dir")
+    lake = Lake(spark, str(tmp_path / "lake"))
+    report = queries.daily_incremental_refresh(spark, source_dir, lake.folder)
+    assert_promised_columns("daily_incremental_refresh", report)
+    updated, months = updated_sources(source_dir, tmp_path / "updated"), Counter()
+    assert_same_rows(lake.bronze.read("shop_orders"), sql_rows(updated, "FROM shop_orders"))
+    for layer, table in [(lake.silver, "fact_orders"), *((lake.gold, m) for m in GOLD_TABLES)]:
+        expected = sql_rows(updated, f"SELECT * EXCLUDE ({MONTH}), {MONTH} FROM ({SQL[table]})")
+        assert_same_rows(layer.read(table), expected)
+        months.update((table, row[MONTH]) for row in expected)
+    assert {row[:2]: row[2] for row in tuples(report)} == months
+
+
+def test_stopped_daily_changes_are_finished_and_spare_other_months(spark, tmp_path, monkeypatch):
+    folder = write_sources(
+        tmp_path / "source",
+        shop_orders=[
+            ("kept", None, "shipped", "2023-01-10"),
+            ("moved", None, "shipped", "2023-02-10"),
+        ],
+        order_items=[("new", 1, None, None, None, "7", "1")],
+        order_reviews=[("early", "new", 5), ("stray", "nobody's", 1)],
+        order_updates=[
+            change(1, "moved", "shipped", "2023-03-10", "2023-06-01"),
+            change(2, "new", "shipped", "2023-03-10", "2023-06-01"),
+        ],
+    )
+    source = ParquetFolder(spark, folder)
+    lake = Lake(spark, str(tmp_path / "lake"), schema="changing", partition_by=MONTH)
+    layers.refresh(source, lake, "20230531_060000")
+    january = {file for file in data_files(lake.folder) if f"{MONTH}=2023-01" in file.parts}
+    with monkeypatch.context() as patch, pytest.raises(RunFailed, match="mart_satisfaction"):
+        patch.setattr(daily_changes, "_with_unplaced_reviews", interrupt)
+        daily_changes.apply_changes(lake, source.read("order_updates"))
+
+    for redone in (["2023-02", "2023-03"], []):
+        assert sorted(daily_changes.apply_changes(lake, source.read("order_updates"))) == redone
+    assert january and january <= data_files(lake.folder)
+    audit_marts(lake)
+    assert tuples(summaries.monthly_summary(lake).drop("avg_delay_days")) == [
+        ("fact_orders", "2023-01", 1, 0),
+        ("fact_orders", "2023-03", 2, 7),
+        ("mart_sales", "2023-01", 1, 0),
+        ("mart_sales", "2023-03", 1, 8),
+        ("mart_satisfaction", None, 1, 0),
+        ("mart_satisfaction", "2023-03", 1, 7),
+        ("mart_seller_performance", "2023-03", 1, 7),
+    ]
+
+
+def test_restatements_count_what_differs_between_two_builds(spark, sample_dir, tmp_path):
+    def differs(one, other):
+        if isinstance(one, float) and isinstance(other, float):
+            return not math.isclose(one, other, rel_tol=0, abs_tol=1e-8)
+        return one != other
+
+    folders, expected = (sample_dir, updated_sources(sample_dir, tmp_path)), set()
+    for mart, key in MART_KEYS.items():
+        old, new = (
+            {(row[MONTH], *map(row.get, key)): row.values() for row in sql_rows(folder, SQL[mart])}
+            for folder in folders
+        )
+        for month in {key[0] for key in old | new}:
+            before, after = ({key for key in rows if key[0] == month} for rows in (old, new))
+            changed = {key for key in before & after if any(map(differs, old[key], new[key]))}
+            counts = map(len, (before, after, after - before, before - after, changed))
+            expected.add((mart, month, *counts))
+    assert set(tuples(gold_restatements(spark, sample_dir))) == expected
