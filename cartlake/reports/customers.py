@@ -9,11 +9,13 @@ from cartlake.functions.times import month_number
 from cartlake.model.columns import MONTH, PERSON, PURCHASED, RECEIVED
 from cartlake.model.enrich import with_item_sums
 from cartlake.model.facts import deliveries
+from cartlake.operators.joins import lookup
 from cartlake.operators.sketches import distinct_estimate, distinct_sketch
 from cartlake.operators.windows import SortedRanges
 from cartlake.sources.scratch import materialize_measuring
 
 TOP_SCORE = 5
+FOLLOW_UP_DAYS = 180
 
 
 def cohort_retention(orders: DataFrame) -> DataFrame:
@@ -38,25 +40,34 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
     )
 
 
-def repurchase_by_delay(orders: DataFrame) -> DataFrame:
-    """Per delay class of a person's first order, how many bought again after receiving it."""
+def repurchase_by_delay(orders: DataFrame, follow_up_days: int = FOLLOW_UP_DAYS) -> DataFrame:
+    """Per delay class of a person's first order, how many bought again soon after receiving it.
+
+    Everyone gets the same ``follow_up_days``, and those whose days have not passed by the latest
+    purchase are left out. A first order without a promised date has the null class.
+    """
+    dated = orders.dropna(subset=PURCHASED)
     first_order = F.struct(
         PURCHASED, "order_id", "order_status", RECEIVED, "delivery_time_days", "delay_days"
     )
-    persons = (
-        orders.dropna(subset=PURCHASED)
-        .groupBy(PERSON)
-        .agg(F.min(first_order).alias("first"), F.max(PURCHASED).alias("last_purchase"))
-        .select("first.*", "last_purchase")
+    firsts = dated.groupBy(PERSON).agg(F.min(first_order).alias("first")).select(PERSON, "first.*")
+    followed = deliveries(firsts).select(
+        PERSON,
+        F.when(F.col("delay_days").isNotNull(), delay_bucket("delay_days")).alias("delay_bucket"),
+        F.col(RECEIVED).alias("since"),
+        F.timestamp_add("DAY", F.lit(follow_up_days), RECEIVED).alias("until"),
     )
-    came_back = F.col("last_purchase") > F.col(RECEIVED)
+    finished = followed.where(F.col("until") <= dated.agg(F.max(PURCHASED)).scalar())
+    in_time = (F.col(PURCHASED) > F.col("since")) & (F.col(PURCHASED) <= F.col("until"))
     return (
-        deliveries(persons)
-        .groupBy(delay_bucket("delay_days").alias("delay_bucket"))
+        lookup(dated.select(PURCHASED, PERSON), finished, PERSON, "inner")
+        .groupBy(PERSON, "delay_bucket")
+        .agg(F.bool_or(in_time).alias("came_back"))
+        .groupBy("delay_bucket")
         .agg(
             F.count("*").alias("persons"),
-            F.count_if(came_back).alias("returning_persons"),
-            rate(came_back).alias("repurchase_rate"),
+            F.count_if("came_back").alias("returning_persons"),
+            rate("came_back").alias("repurchase_rate"),
         )
     )
 

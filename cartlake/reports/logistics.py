@@ -82,7 +82,8 @@ def route_promises(deliveries: DataFrame, percent: int = ON_TIME_TARGET_PERCENT)
     """Per route, the fewest whole days within which ``percent`` of its deliveries arrived.
 
     That is shown beside what was promised and how often it was kept. Deliveries are first counted
-    per day of lead time, so the percentile is exact without sorting a route's deliveries.
+    per day of lead time, so the percentile is exact without sorting a route's deliveries. Routes
+    that have ``few_deliveries`` are flagged, since their figure says little.
     """
     days = (
         _between_known_states(deliveries)
@@ -105,6 +106,7 @@ def route_promises(deliveries: DataFrame, percent: int = ON_TIME_TARGET_PERCENT)
             ratio(F.sum("promised_days"), F.sum("promises")).alias("avg_promised_days"),
             F.min(F.when(F.col("suffices"), F.col("days"))).alias("days_to_promise"),
         )
+        .withColumn("few_deliveries", F.col("deliveries") < ROUTE_MIN_DELIVERIES)
     )
 
 

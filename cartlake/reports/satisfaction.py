@@ -22,7 +22,7 @@ def nps_by_month(reviews: DataFrame) -> DataFrame:
         net_promoter_score(),
         F.avg("review_score").alias("avg_score"),
     )
-    return months.drop(MONTH).withColumnRenamed("label", MONTH)
+    return _with_total_line(months.drop(MONTH).withColumnRenamed("label", MONTH), MONTH, "all")
 
 
 def by_category(reviews: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def delay_correlation(reviews: DataFrame) -> DataFrame:
         "avg_score_on_time": F.avg(F.when(delay <= 0, score)),
         "avg_score_late": F.avg(F.when(delay > 0, score)),
     }
-    return (
+    states = (
         reviews.where(score.isNotNull() & delay.isNotNull())
         .rollup("customer_state")
         .agg(
@@ -71,3 +71,11 @@ def delay_correlation(reviews: DataFrame) -> DataFrame:
         )
         .select("is_total", "customer_state", *measures)
     )
+    return _with_total_line(states, "is_total", True)
+
+
+def _with_total_line(lines: DataFrame, column: str, label: str | bool) -> DataFrame:
+    """A rollup of no rows has no total. Here it gets one, with counts of 0 and null means."""
+    total = lines.sparkSession.range(0, 1, 1, 1).select(F.lit(label).alias(column))
+    counts = [name for name, kind in lines.dtypes if kind == "bigint"]
+    return lines.join(total, column, "full").fillna(0, counts)

@@ -10,4 +10,3 @@ SELECT
 FROM mart_satisfaction
 WHERE review_score IS NOT NULL AND delay_days IS NOT NULL
 GROUP BY ROLLUP (customer_state)
-HAVING count(*) > 0
