@@ -1,7 +1,8 @@
-"""Predicting at purchase how long a delivery will take and whether it will be late.
+"""Predicting how long a delivery will take and whether it will be late.
 
 The models learn from past deliveries and score either open orders or, to see how good they are, the
-deliveries purchased since a cut-off. Nothing that happens to a scored order after purchase is used.
+deliveries purchased since a cut-off. Of what happens to a scored order after purchase, only the
+time that an open one has waited is used.
 """
 
 from datetime import datetime
@@ -14,14 +15,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions.geo import shipping_distance_km
-from cartlake.functions.times import wall_clock
-from cartlake.model.columns import PURCHASED, RECEIVED
+from cartlake.functions.times import DAY, elapsed, wall_clock
+from cartlake.model.columns import PROMISED, PURCHASED, RECEIVED
 from cartlake.model.facts import is_delivery
 from cartlake.operators.joins import lookup
 from cartlake.sources.scratch import materialize, materialize_measuring
 
 _REGULARIZATION = 0.001
-_LONGEST_DAYS = 3_650.0
+
+# Beyond this logarithm, a number of days would overflow a double.
+_GREATEST_LOG = 700.0
+
+# A past order is looked at this many times between its purchase and its promised date.
+_LOOKS = 4
 
 # Whose past punctuality says something about the next delivery.
 _TRACKED = ("seller_id", "customer_state")
@@ -32,20 +38,52 @@ _FOLDS = 5
 
 
 def late_risk(deliveries: DataFrame, cut_off: datetime) -> DataFrame:
-    """The probability that each later delivery misses its promised date, beside whether it did."""
+    """The probability that each later delivery misses its promised date, beside whether it did.
+
+    With nothing to learn from, it is one half.
+    """
     promised = _split_at(deliveries.where("delay_days IS NOT NULL"), cut_off)
-    return _with_late_probability(promised).select("order_id", "is_late", "late_probability")
+    scored = _scored(_examples(promised), _late_learner(), _late_label(), untrained=F.lit(0.0))
+    return scored.select("order_id", "is_late", _logistic(F.col("score")).alias("late_probability"))
 
 
-def open_order_risk(orders: DataFrame) -> DataFrame:
-    """The probability that each open order misses its promised date, learned from all deliveries.
+def open_order_risk(orders: DataFrame, as_of: datetime | None = None) -> DataFrame:
+    """The probability that each order open at ``as_of`` misses its promised date.
 
-    ``orders`` is the sales orders with their seller and the points of both ends.
+    ``orders`` is the sales orders with their seller and the points of both ends, and ``as_of`` is
+    by default the latest purchase. An order past its date has missed it. The others are judged by
+    earlier orders that had waited as long for theirs, whether those have arrived by now or not.
     """
-    is_open = F.col(RECEIVED).isNull() & (F.col("order_status") != "delivered")
-    promised = orders.dropna(subset="estimated_delivery_days").where(is_open | is_delivery())
-    scored = _with_late_probability(promised.withColumn("is_past", ~is_open))
-    return scored.select("order_id", *_TRACKED, "late_probability")
+    now = wall_clock(as_of or orders.agg(F.max(PURCHASED)).first()[0] or datetime.min)
+    unreceived = F.col(RECEIVED).isNull() & (F.col("order_status") != "delivered")
+    known = orders.dropna(subset=PROMISED).where(F.col(PURCHASED) <= now)
+    arrived = F.col(RECEIVED) <= now
+    as_it_stood = known.where(unreceived | is_delivery()).withColumns(
+        {
+            "is_past": F.col(PROMISED) < now,
+            "delivery_time_days": F.when(arrived, F.col("delivery_time_days")),
+            "is_on_time": F.when(arrived, F.col("is_on_time")).otherwise(False),
+        }
+    )
+    promised = F.col("estimated_delivery_days")
+    waited = elapsed(PURCHASED, now, DAY).alias("waited_days")
+    described, features, _ = _described(_examples(as_it_stood, promised, waited))
+
+    # Each past order is an example for every look at which it was still on its way.
+    jitter = F.pmod(F.xxhash64("order_id"), F.lit(1_000)) / 1_000
+    looks = (
+        described.where("is_past")
+        .withColumn("look", F.explode(F.sequence(F.lit(0), F.lit(_LOOKS - 1))))
+        .withColumn("waited_days", promised * (F.col("look") + jitter) / _LOOKS)
+        .where("coalesce(delivery_time_days > waited_days, true)")
+    )
+    used_up = F.zeroifnull(F.try_divide("waited_days", promised))
+    features += [used_up, used_up**2, F.log1p(F.greatest("waited_days", F.lit(0.0)))]
+    score = F.lit(0.0) if looks.isEmpty() else _fit(looks, features, _late_learner(), _late_label())
+    risk = F.when(F.col("is_past"), 1.0).otherwise(_logistic(score)).alias("late_probability")
+    return described.where("delivery_time_days IS NULL").select(
+        "order_id", *_TRACKED, "waited_days", F.col("is_past").alias("is_overdue"), risk
+    )
 
 
 def lead_times(deliveries: DataFrame, cut_off: datetime) -> DataFrame:
@@ -60,7 +98,7 @@ def lead_times(deliveries: DataFrame, cut_off: datetime) -> DataFrame:
         label=F.col("log_days"),
         untrained=F.zeroifnull("log_promised_days"),
     )
-    days = F.least(F.greatest(F.expm1("score"), F.lit(0.0)), F.lit(_LONGEST_DAYS))
+    days = F.expm1(F.least(F.greatest("score", F.lit(0.0)), F.lit(_GREATEST_LOG)))
     return scored.select("order_id", "delivery_time_days", days.alias("predicted_days"))
 
 
@@ -71,18 +109,19 @@ def _split_at(deliveries: DataFrame, cut_off: datetime) -> DataFrame:
     return deliveries.where(is_past | is_later).withColumn("is_past", is_past)
 
 
-def _with_late_probability(orders: DataFrame) -> DataFrame:
-    """With nothing to learn from, the probability is one half."""
-    scored = _scored(
-        _examples(orders),
-        LogisticRegression(family="binomial", regParam=_REGULARIZATION, tol=1e-4),
-        label=F.col("is_late").cast("double"),
-        untrained=F.lit(0.0),
-    )
-    return scored.withColumn("late_probability", 1 / (1 + F.exp(-F.col("score"))))
+def _late_learner() -> Estimator:
+    return LogisticRegression(family="binomial", regParam=_REGULARIZATION, tol=1e-4)
+
 
+def _late_label() -> Column:
+    return F.col("is_late").cast("double")
 
-def _examples(orders: DataFrame) -> DataFrame:
+
+def _logistic(score: Column) -> Column:
+    return 1 / (1 + F.exp(-score))
+
+
+def _examples(orders: DataFrame, *more: Column) -> DataFrame:
     """What the models need of each order. They learn from those that are marked ``is_past``."""
     is_past = F.col("is_past")
     return orders.select(
@@ -96,28 +135,34 @@ def _examples(orders: DataFrame) -> DataFrame:
         F.log1p("delivery_time_days").alias("log_days"),
         F.log1p("estimated_delivery_days").alias("log_promised_days"),
         F.when(is_past, F.pmod(F.hash("order_id"), _FOLDS)).otherwise(_FOLDS).alias("fold"),
+        *more,
     )
 
 
 def _scored(examples: DataFrame, learner: Estimator, label: Column, untrained: Column) -> DataFrame:
     """The later examples with the ``score`` of a linear model fitted to the past ones."""
-    examples, past_count = materialize_measuring(examples, F.count_if("is_past"))
-    if not past_count:
-        return examples.withColumn("score", untrained)
+    described, features, past_count = _described(examples)
+    score = _fit(described.where("is_past"), features, learner, label) if past_count else untrained
+    return described.where("NOT is_past").withColumn("score", score)
 
+
+def _described(examples: DataFrame) -> tuple[DataFrame, list[Column], int]:
+    """The examples with their track records, their features, and how many of them are past."""
+    examples, past_count = materialize_measuring(examples, F.count_if("is_past"))
     described, features = examples, _shipment_features()
     for key in _TRACKED:
         records = materialize(_track_records(examples.where("is_past"), key))
         described = lookup(described, records, key, keys_from=examples)
         features += _record_features(key)
+    return described, features, past_count
+
 
+def _fit(examples: DataFrame, features: list[Column], learner: Estimator, label: Column) -> Column:
+    """The score of a linear model that is fitted to the examples, as an expression."""
     vector = array_to_vector(F.array(*features))
-    model = learner.fit(
-        described.where("is_past").select(vector.alias("features"), label.alias("label"))
-    )
+    model = learner.fit(examples.select(vector.alias("features"), label.alias("label")))
     terms = zip(features, model.coefficients.toArray().tolist(), strict=True)
-    score = sum((feature * weight for feature, weight in terms), F.lit(model.intercept))
-    return described.where("NOT is_past").withColumn("score", score)
+    return sum((feature * weight for feature, weight in terms), F.lit(model.intercept))
 
 
 def _shipment_features() -> list[Column]:

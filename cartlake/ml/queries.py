@@ -33,9 +33,9 @@ def late_delivery_risk(
     return delivery.late_risk(Tables.at(spark, data_dir).located_deliveries, cut_off)
 
 
-def open_order_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def open_order_risk(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """How likely each order that is still on its way is to miss its promised date."""
-    return delivery.open_order_risk(Tables.at(spark, data_dir).located_orders)
+    return delivery.open_order_risk(Tables.at(spark, data_dir).located_orders, as_of)
 
 
 def delivery_time_prediction(

@@ -4,18 +4,18 @@ Most words of a complaint occur just as often in praise, and themes made of thos
 the words that set complaints apart are found first, and latent Dirichlet allocation groups these.
 """
 
-import numpy as np
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
+from pyspark.ml.feature import HashingTF, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.functions.measures import share
 from cartlake.functions.text import fold
 from cartlake.ml.words import NEGATED, with_terms
+from cartlake.operators.frames import top_rows_per_group
 from cartlake.operators.joins import lookup
-from cartlake.sources.scratch import materialize_measuring
+from cartlake.sources.scratch import materialize, materialize_measuring
 
 TOPICS = 6
 TERMS_PER_TOPIC = 6
@@ -24,11 +24,10 @@ TERMS_PER_TOPIC = 6
 # standard deviations more than chance would give.
 _LEAST_LIFT = 2
 _LEAST_DEVIATIONS = 3
-_VOCABULARY_SIZE = 20_000
 
-# Online LDA learns in mini-batches, which together amount to at least one pass over the complaints.
-_LDA_STEPS = 15
-_LDA_LEAST_BATCH = 1_000
+# All complaint words are hashed into this many features, and every pass takes all complaints.
+_FEATURES = 1 << 15
+_LDA_PASSES = 10
 
 
 def topics_by_category(
@@ -42,17 +41,20 @@ def topics_by_category(
     comments, (complaint_count, praise_count) = materialize_measuring(
         _comments(reviews), F.expr("struct(count_if(is_complaint), count_if(NOT is_complaint))")
     )
-    complaints = comments.where("is_complaint")
-    topic_id, names = F.lit(None).cast("int"), [""]
-    if complaint_count and (words := _complaint_words(comments, complaint_count, praise_count)):
-        complaints, names = _with_topic_mix(complaints, complaint_count, words, topics)
-        topic_id = _strongest("mix")
-
-    themed = complaints.select("review_id", "order_id", topic_id.alias("topic_id"))
+    words = materialize(_complaint_words(comments, max(complaint_count, 1), praise_count))
+    complaints, worded_count = materialize_measuring(
+        _with_words(comments.where("is_complaint"), words), F.count_if(F.size("words") > 0)
+    )
+    if worded_count:
+        themed = materialize(_with_topics(complaints, topics))
+    else:
+        themed = complaints.withColumn("topic_id", F.lit(None).cast("int"))
     return (
         lookup(themed, main_categories, "order_id")
         .groupBy(F.col("main_category").alias("category"), "topic_id")
-        .agg(F.get(F.lit(names), "topic_id").alias("topic_terms"), F.count("*").alias("reviews"))
+        .agg(F.count("*").alias("reviews"))
+        .join(_names(themed), "topic_id", "left")
+        .select("category", "topic_id", "topic_terms", "reviews")
         .withColumn("share", share("reviews", "category"))
     )
 
@@ -70,8 +72,8 @@ def _comments(reviews: DataFrame) -> DataFrame:
     )
 
 
-def _complaint_words(comments: DataFrame, complaint_count: int, praise_count: int) -> list[str]:
-    """The vocabulary of the model: the commonest content words that are typical of complaints."""
+def _complaint_words(comments: DataFrame, complaint_count: int, praise_count: int) -> DataFrame:
+    """Every content ``word`` that is typical of complaints."""
     uses = (
         comments.select("is_complaint", F.explode("terms").alias("word"))
         .groupBy("word")
@@ -85,34 +87,41 @@ def _complaint_words(comments: DataFrame, complaint_count: int, praise_count: in
     chance = complaint_count / (complaint_count + praise_count)
     expected = F.col("comments") * chance
     is_certain = complaints >= expected + _LEAST_DEVIATIONS * F.sqrt(expected * (1 - chance))
-    words = uses.where(is_typical & is_certain & ~is_stop_word).orderBy(complaints.desc(), "word")
-    return [row.word for row in words.take(_VOCABULARY_SIZE)]
+    return uses.where(is_typical & is_certain & ~is_stop_word).select("word")
 
 
-def _with_topic_mix(
-    complaints: DataFrame, count: int, vocabulary: list[str], topics: int
-) -> tuple[DataFrame, list[str]]:
-    """The complaints with their ``mix`` of topic weights, and a name for each topic."""
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-    counted = vectorizer.transform(complaints)
-    batch_share = min(1.0, max(1 / _LDA_STEPS, _LDA_LEAST_BATCH / count))
-    model = LDA(
-        k=topics, maxIter=_LDA_STEPS, subsamplingRate=batch_share, learningOffset=1.0, seed=1
-    ).fit(counted)
-    mixed = model.transform(counted).withColumn("mix", vector_to_array("topicDistribution"))
-    return mixed, _names(model.topicsMatrix().toArray(), vocabulary)
+def _with_words(complaints: DataFrame, words: DataFrame) -> DataFrame:
+    """Every complaint with those of its terms that are among the ``words``."""
+    terms = complaints.select("review_id", "order_id", F.explode_outer("terms").alias("word"))
+    return (
+        lookup(terms, words.withColumn("known", F.col("word")), "word")
+        .groupBy("review_id", "order_id")
+        .agg(F.collect_list("known").alias("words"))
+    )
+
 
+def _with_topics(complaints: DataFrame, topics: int) -> DataFrame:
+    """Add each complaint's strongest ``topic_id``."""
+    hashed = HashingTF(numFeatures=_FEATURES, inputCol="words", outputCol="features")
+    counted = hashed.transform(complaints)
+    learner = LDA(k=topics, maxIter=_LDA_PASSES, subsamplingRate=1.0, learningOffset=1.0, seed=1)
+    mixed = learner.fit(counted).transform(counted)
+    mixed = mixed.withColumn("mix", vector_to_array("topicDistribution"))
+    return mixed.select(*complaints.columns, _strongest("mix").alias("topic_id"))
 
-def _names(uses: np.ndarray, vocabulary: list[str]) -> list[str]:
-    """Name each topic by words that are both frequent in it and rare in the others.
 
-    ``uses`` has a row per word and a column per topic. Words far behind the first are left out.
-    """
-    names = []
-    for telling in (uses * (uses / uses.sum(axis=1, keepdims=True)) ** 2).T:
-        leading = np.argsort(-telling, kind="stable")[:TERMS_PER_TOPIC]
-        names.append(" ".join(vocabulary[i] for i in leading if telling[i] >= telling.max() / 10))
-    return names
+def _names(themed: DataFrame) -> DataFrame:
+    """``topic_terms``: the leading words that are frequent in a topic and rare in the others."""
+    uses = themed.select("topic_id", F.explode("words").alias("word")).groupBy("topic_id", "word")
+    exclusiveness = F.col("count") / F.sum("count").over(Window.partitionBy("word"))
+    scored = uses.count().withColumn("telling", F.col("count") * exclusiveness**2)
+    leading = top_rows_per_group(scored, ["topic_id"], TERMS_PER_TOPIC, F.desc("telling"), "word")
+    near_first = "filter(ranked, term -> term.telling >= ranked[0].telling / 10)"
+    return (
+        leading.groupBy("topic_id")
+        .agg(F.expr("sort_array(collect_list(struct(position, word, telling))) AS ranked"))
+        .selectExpr("topic_id", f"array_join({near_first}.word, ' ') AS topic_terms")
+    )
 
 
 def _strongest(mix: str) -> Column:

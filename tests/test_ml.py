@@ -5,16 +5,17 @@ The review comments and city names in this file are made up for the tests.
 
 import statistics
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
+from itertools import chain
 
 import numpy as np
 import pytest
 
 from cartlake.ml import cities, freight, queries, recommendations, sentiment, topics
 from cartlake.ml.queries import CUT_OFF
-from cartlake.model.columns import PERSON
+from cartlake.model.columns import PERSON, PROMISED, PURCHASED, RECEIVED
 from cartlake.model.facts import fact_reviews
-from cartlake.session import summary_table
+from cartlake.session import concurrently, summary_table
 from cartlake.sources.schemas import SOURCE_TABLES
 from tests.support import (
     SQL,
@@ -46,24 +47,29 @@ def test_late_risk_scores_every_promised_delivery_and_ranks_well(spark, source_d
         assert (np.array(late)[:, None] > punctual).mean() >= 0.8
 
 
-def test_open_orders_are_ranked_by_how_they_will_turn_out(spark, sample_dir, tmp_path):
-    """The later deliveries are turned back into shipped orders, whose outcome the test knows."""
-    outcomes = {row["order_id"]: row["is_on_time"] for row in later_deliveries(sample_dir)}
-    rows = {table: sql_rows(sample_dir, f"FROM {table}") for table in SOURCE_TABLES}
-    for order in rows["shop_orders"]:
-        if order["order_id"] in outcomes:
-            order.update(order_status="shipped", order_delivered_customer_date=None)
-    folder = write_sources(tmp_path, **rows)
-
-    risks = dict(tuples(queries.open_order_risk(spark, folder), "order_id", "late_probability"))
-    assert risks.keys() == {
-        order["order_id"]
-        for order in sql_rows(folder, SQL["sales_orders"])
-        if order["order_status"] != "delivered" and not order["order_delivered_customer_date"]
-        if order["estimated_delivery_days"] is not None
-    }
-    late, punctual = ([risks[o] for o in risks if outcomes.get(o) == side] for side in (0, 1))
-    assert (np.array(late)[:, None] > punctual).mean() >= 0.8
+def test_the_risks_of_orders_that_were_open_on_past_days_came_true(spark):
+    source_dir = dataset("sf0.1")
+    orders = sql_rows(source_dir, SQL["sales_orders"])
+
+    def undecided_on(as_of):
+        outcomes = {
+            order["order_id"]: (order[PROMISED] < as_of, not order["is_on_time"])
+            for order in orders
+            if order[PROMISED] and order[PURCHASED] and order[PURCHASED] <= as_of
+            if (order["order_status"] == "delivered") == bool(order[RECEIVED])
+            if (order[RECEIVED] or datetime.max) > as_of
+        }
+        found = queries.open_order_risk(spark, source_dir, as_of)
+        risks = dict(tuples(found, "order_id", "late_probability"))
+        assert risks.keys() == outcomes.keys()
+        assert all((risks[order] == 1) == overdue for order, (overdue, _) in outcomes.items())
+        return [(risks[order], late) for order, (overdue, late) in outcomes.items() if not overdue]
+
+    days = [datetime(2023, month, 15, 12) for month in (8, 9, 10)]
+    risk, late = np.array(sorted(chain(*concurrently(spark, undecided_on, days)))).T
+    assert (risk[late == 1, None] > risk[late == 0]).mean() >= 0.8
+    for third in np.array_split(np.arange(len(risk)), 3):
+        assert risk[third].mean() == pytest.approx(late[third].mean(), abs=0.05)
 
 
 def test_lead_times_cover_every_delivery_and_beat_the_median(spark, source_dir, sample_dir):
@@ -162,6 +168,19 @@ def test_topics_separate_distinct_themes_and_skip_what_everyone_says(spark):
     ]
 
 
+def test_the_rarest_of_very_many_complaint_words_still_gives_a_topic(spark):
+    flood = " ".join(f"defeito{n}" for n in range(21_000))
+    comments = [("flood", 1, flood)] * 3 + [("rare", 1, "enferrujado")] * 2
+    comments += [("content", 5, "bom")] * 60
+    rows = [(str(n), order, score, None, text) for n, (order, score, text) in enumerate(comments)]
+    found = topics.topics_by_category(
+        fact_reviews(frame(spark, "order_reviews", rows)),
+        summary_table(spark, [("rare", "rare")], "order_id string, main_category string"),
+    )
+    themed = found.dropna(subset="topic_id")
+    assert tuples(themed, "category", "reviews") == [(None, 3), ("rare", 2)]
+
+
 def purchases(source_dir):
     """What each person bought before the cut-off, and from then on."""
     past, future = defaultdict(set), defaultdict(set)
