@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from cartlake.llm.documents import whole_text, with_documents
 from cartlake.llm.shingle_order import FRAGMENT_SHIFT, SKETCH_WORDS, ordered_sets
-from cartlake.operators.components import connected_components
+from cartlake.operators.components import component_members
 from cartlake.operators.joins import lookup
 from cartlake.sources.scratch import discard, materialize
 
@@ -94,7 +94,7 @@ class JaccardJoin:
         """``members`` with their ``component``."""
         holders = _with_centres(self._prefixes())
         spokes = holders.where(self._may_link(F.col("holder"), F.col("centre")))
-        stars = _components(self._linked(_pairs(spokes, "holder", "centre")))
+        stars = component_members(self._linked(_pairs(spokes, "holder", "centre")), "low", "high")
 
         placed = holders.select(
             "*", F.col("holder.node").alias("part"), F.col("centre.node").alias("centre_part")
@@ -103,7 +103,7 @@ class JaccardJoin:
         placed = placed.withColumn("holder", F.col("holder").withField("part", F.col("part")))
         strays = placed.where(F.col("part") != F.col("centre_part"))
         bridges = materialize(self._linked(self._candidates(strays, placed)))
-        merged = _components(_renamed(bridges, stars, "low", "high"))
+        merged = component_members(_renamed(bridges, stars, "low", "high"), "low", "high")
 
         members = self.members().withColumnRenamed("representative", "component")
         return _renamed(materialize(_renamed(members, stars, "component")), merged, "component")
@@ -223,11 +223,6 @@ def _pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
     return rows.select(F.least(*nodes).alias("low"), F.greatest(*nodes).alias("high")).distinct()
 
 
-def _components(links: DataFrame) -> DataFrame:
-    """The ``component`` of each linked ``node``, stored."""
-    return materialize(connected_components(links, "low", "high").select("node", "component"))
-
-
 def _renamed(rows: DataFrame, components: DataFrame, *columns: str) -> DataFrame:
     """Replace the nodes in some columns by their components."""
     renamed = rows
