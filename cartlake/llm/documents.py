@@ -51,12 +51,15 @@ def for_python(docs: DataFrame) -> DataFrame:
 def with_documents(picks: DataFrame, docs: DataFrame, key: Column) -> DataFrame:
     """Add to each pick, as the struct ``document``, the row of ``docs`` that its ``key`` names.
 
-    Of several rows with one key, one with the greatest text is taken. They shrink to that row
-    before the shuffle, and inside the struct no column of ``docs`` can clash with another.
+    Several rows with one key shrink to one before the shuffle, chosen by a hash of the text. Inside
+    the struct, no column of ``docs`` can clash with another.
     """
-    keyed = docs.select(key.alias("key"), F.struct("*").alias("document"))
-    greatest = F.max_by("document", F.struct("document.text")).alias("document")
-    return lookup(picks, keyed.groupBy("key").agg(greatest), "key", "inner")
+    # With exactly the same key type on both sides, the join reuses the shuffle of the grouping.
+    key_type = picks.schema["key"].dataType.simpleString()
+    keyed = docs.select(key.cast(key_type).alias("key"), F.struct("*").alias("document"))
+    chosen = F.max_by("document", F.xxhash64("document.text")).alias("document")
+    picks = picks.withColumn("key", F.col("key").cast(key_type))
+    return lookup(picks, keyed.groupBy("key").agg(chosen), "key", "inner")
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, size: int) -> DataFrame:

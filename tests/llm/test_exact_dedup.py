@@ -3,10 +3,13 @@
 from hashlib import sha256
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from cartlake.llm import exact_dedup
+from cartlake.llm.documents import with_documents
 from cartlake.llm.exact_dedup import drop_exact_copies, exact_copies
 from cartlake.session import overridden
+from cartlake.sources.scratch import materialize
 from tests.llm.corpus import documents
 from tests.support import tuples
 
@@ -62,3 +65,11 @@ def test_texts_with_the_same_hash_stay_apart():
     [runs] = exact_dedup._runs_of_equals([block])
     assert runs["members"].to_pylist() == [[1], [2, 3]]
     assert runs["edge_content"].to_pylist() == [b"a", b"b"]
+
+
+def test_kept_documents_are_fetched_in_one_shuffle(spark, as_if_large):
+    docs = materialize(documents(spark, [(n, str(n)) for n in range(200)]))
+    key = F.struct("doc_id", F.hash("text").alias("h"))
+    fetched = with_documents(materialize(docs.select(key.alias("key"))), docs, key)
+    plan = fetched._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 2
