@@ -6,6 +6,7 @@ by the results; other columns pass through unless a result has their name.
 """
 
 from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -16,7 +17,10 @@ from cartlake.llm import arrays
 from cartlake.llm.documents import for_python, whole_text
 from cartlake.llm.tokenizer import Tokenizer
 
-_IDS_PER_BLOCK = 2_000_000
+# Encoding takes about thirty times a block's size in memory, and ``encode`` tends to run after
+# other work has filled the executors. So its blocks are small, which costs a quarter more time.
+_TEXT_BYTES_PER_BLOCK = 2 << 20
+_IDS_PER_BLOCK = 1_000_000
 
 
 def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -25,7 +29,7 @@ def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     def work(texts):
         return [tokenizer.encode(texts)]
 
-    return _replace_texts(docs, work, "token_ids array<int>")
+    return _replace_texts(docs, work, "token_ids array<int>", _TEXT_BYTES_PER_BLOCK)
 
 
 def decode(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -52,7 +56,7 @@ def round_trip(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
         packed = arrays.text_array(data, 4 * ids.offsets.to_numpy().astype("i8"))
         return [packed.cast(pa.binary()), tokenizer.decode(ids)]
 
-    return _replace_texts(docs, work, "packed_ids binary, decoded string")
+    return _replace_texts(docs, work, "packed_ids binary, decoded string", arrays.BLOCK_BYTES)
 
 
 def token_ids(text: Column, tokenizer: Tokenizer, specials: bool = True) -> Column:
@@ -67,10 +71,11 @@ def token_ids(text: Column, tokenizer: Tokenizer, specials: bool = True) -> Colu
 
 
 def _replace_texts(
-    docs: DataFrame, work: Callable[[pa.Array], Sequence[pa.Array]], results: str
+    docs: DataFrame, work: Callable[[pa.Array], Sequence[pa.Array]], results: str, block_bytes: int
 ) -> DataFrame:
     texts = for_python(docs).withColumn("text", whole_text())
-    return _replace_column(texts, "text", arrays.text_slices, work, results)
+    blocks = partial(arrays.text_slices, limit=block_bytes)
+    return _replace_column(texts, "text", blocks, work, results)
 
 
 def _replace_column(
@@ -89,5 +94,6 @@ def _replace_column(
             others = block.drop_columns(name)
             columns = [*others.columns, *work(block[name])]
             yield pa.record_batch(columns, names=[*others.column_names, *added.names])
+            pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(apply, StructType([*rows.drop(name).schema, *added]))
