@@ -2,22 +2,36 @@
 
 The turns that both begin with are rendered and tokenised once, as the prompt. What follows on each
 side is its completion, with a mask that is 1 on the tokens that the assistant wrote.
+
+The turns are shuffled once, by conversation, and tokenised only afterwards. Where a conversation
+would overload a task, they are instead ordered in ranges, which takes further shuffles.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlake.llm.bpe import token_ids
+from cartlake.llm import arrays
+from cartlake.llm.documents import whole_text
 from cartlake.llm.tokenizer import Tokenizer
-from cartlake.operators.joins import lookup
-from cartlake.operators.windows import sorted_within
+from cartlake.operators.joins import shuffled_lookup
+from cartlake.operators.skew import overloads_a_task
+from cartlake.operators.windows import SortedGroups, SortedRanges
 from cartlake.shipping import ship_library
-from cartlake.sources.scratch import materialize
 
 _SIDES = ("chosen", "rejected")
+_SECTIONS = ("prompt", *_SIDES)
+_FORMATTED = (
+    "part long, shared_turns long, usable boolean, prompt string, chosen string, rejected string,"
+    " prompt_ids array<int>, chosen_ids array<int>, rejected_ids array<int>,"
+    " chosen_mask array<tinyint>, rejected_mask array<tinyint>"
+)
 
 
 @dataclass(frozen=True)
@@ -55,95 +69,130 @@ def format_preferences(
     are ignored, and empty tables give an empty result.
     """
     ship_library(chosen.sparkSession)
-    aligned = materialize(_aligned_turns(chosen, rejected))
-    differs = ~F.col("chosen").eqNullSafe(F.col("rejected"))
-    last_answers = [
-        F.max(F.when(F.col(f"{side}.role") == template.assistant, F.col("place")).otherwise(-1))
-        for side in _SIDES
-    ]
-    shared_turns = F.coalesce(F.min(F.when(differs, F.col("place"))), F.count("*"))
-    forks = aligned.groupBy("pair").agg(
-        shared_turns.alias("shared_turns"), (F.least(*last_answers) >= shared_turns).alias("usable")
-    )
-
-    sections = F.when(
-        F.col("place") < F.col("shared_turns"), F.create_map(F.lit("prompt"), "chosen")
-    ).otherwise(F.create_map(F.lit("chosen"), "chosen", F.lit("rejected"), "rejected"))
-    turns = (
-        lookup(aligned, forks, "pair")
-        .select("*", F.explode(sections).alias("section", "content"))
-        .where(F.col("content").isNotNull())
-        .select("pair", "place", "shared_turns", "usable", "section", "content.*")
-    )
-    part = F.expr(f"place div {turns_per_row}").alias("part")
-    return (
-        _rendered(turns, tokenizer, template)
-        .groupBy("pair", part, "shared_turns", "usable")
-        .agg(*[_in_order(section).alias(section) for section in ("prompt", *_SIDES)])
-        .select(
-            "pair.conv_id",
-            "part",
+    turns = _turns(chosen, "chosen").unionByName(_turns(rejected, "rejected"))
+    align = _align_in_ranges if overloads_a_task(turns, "conv_id") else _align_in_groups
+    aligned = align(turns, _landmarks(template))
+
+    in_prompt = F.col("place") < F.col("shared_turns")
+    parts = (
+        aligned.withColumn("shared_turns", F.coalesce("first_difference", "places"))
+        .groupBy(
+            "conv_id",
+            F.expr(f"place div {turns_per_row}").alias("part"),
             "shared_turns",
-            "usable",
-            *[F.array_join(f"{name}.text", "").alias(name) for name in ("prompt", *_SIDES)],
-            *[F.flatten(f"{name}.ids").alias(f"{name}_ids") for name in ("prompt", *_SIDES)],
-            *[F.flatten(F.transform(name, _mask)).alias(f"{name}_mask") for name in _SIDES],
+            F.expr("least(last_chosen, last_rejected) >= shared_turns").alias("usable"),
+        )
+        .agg(
+            _in_order("chosen", in_prompt).alias("prompt"),
+            *[_in_order(side, ~in_prompt).alias(side) for side in _SIDES],
         )
     )
+    schema = f"conv_id {parts.schema['conv_id'].dataType.simpleString()}, {_FORMATTED}"
+    return parts.mapInArrow(partial(_format_parts, tokenizer, template), schema)
 
 
-def _aligned_turns(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
-    """For each ``pair`` and 0-based ``place``, the turn of each side, or null past its end."""
-    content = F.struct(
-        F.coalesce(F.col("role").cast("string"), F.lit("unknown")).alias("role"),
-        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
-    )
+def _turns(rows: DataFrame, side: str) -> DataFrame:
+    role = F.coalesce(F.col("role").cast("string"), F.lit("unknown")).alias("role")
+    content = F.struct(role, whole_text().alias("text"))
     rank = F.struct(F.col("turn").isNull().alias("last"), "turn", F.xxhash64(content).alias("hash"))
-    first, second = (
-        rows.select(F.struct("conv_id").alias("pair"), rank.alias("rank"), content.alias("content"))
-        .withColumn("side", F.lit(side))
-        for side, rows in zip(_SIDES, (chosen, rejected))
+    return rows.select(
+        "conv_id", rank.alias("rank"), content.alias("content"), F.lit(side).alias("side")
     )
-    both = first.unionByName(second)
-    # A turn that both sides have is one row from here on, and counts on each of them.
-    merged = both.groupBy("pair", "rank", "content").agg(
-        *[F.max(F.col("side") == side).cast("int").alias(f"in_{side}") for side in _SIDES]
+
+
+def _landmarks(template: ChatTemplate) -> dict[str, Column]:
+    """Aggregates over a pair's places: how many, where the sides part, and their last answers."""
+    differs = ~F.col("chosen").eqNullSafe(F.col("rejected"))
+    found = {"places": F.count("*"), "first_difference": F.min(F.when(differs, F.col("place")))}
+    for side in _SIDES:
+        is_answer = F.col(f"{side}.role") == template.assistant
+        found[f"last_{side}"] = F.max(F.when(is_answer, F.col("place")).otherwise(-1))
+    return found
+
+
+def _align_in_groups(turns: DataFrame, landmarks: dict[str, Column]) -> DataFrame:
+    """``_side_by_side`` with each pair's landmarks. All steps share one partitioning."""
+    merged = _merged(turns.repartition("conv_id"))
+    pair = Window.partitionBy("conv_id")
+    return _side_by_side(SortedGroups(merged, ["conv_id"], ["rank"])).withColumns(
+        {name: value.over(pair) for name, value in landmarks.items()}
     )
-    counted = sorted_within(merged, "pair", ["rank"], keys_from=both).with_running_sums(
-        **{f"{side}_so_far": F.col(f"in_{side}") for side in _SIDES}
+
+
+def _align_in_ranges(turns: DataFrame, landmarks: dict[str, Column]) -> DataFrame:
+    """``_align_in_groups`` for conversations that span tasks. In a struct, null ids join too."""
+    ranges = SortedRanges.of(_merged(turns), ["rank"], ["conv_id"])
+    aligned = _side_by_side(ranges).withColumn("pair", F.struct("conv_id"))
+    per_pair = aligned.groupBy("pair").agg(*[each.alias(name) for name, each in landmarks.items()])
+    keys = ranges.rows.select(F.struct("conv_id").alias("pair"))
+    return shuffled_lookup(aligned, per_pair, "pair", keys_from=keys)
+
+
+def _merged(turns: DataFrame) -> DataFrame:
+    """A turn that both sides have is one row from here on, and counts on each of them."""
+    return turns.groupBy("conv_id", "rank", "content").agg(
+        *[F.max(F.col("side") == side).cast("int").alias(f"in_{side}") for side in _SIDES]
     )
+
+
+def _side_by_side(merged: SortedGroups) -> DataFrame:
+    """For each ``conv_id`` and 0-based ``place``, the turn of each side, or null past its end."""
+    counted = merged.with_running_sums(**{f"{side}_so_far": F.col(f"in_{side}") for side in _SIDES})
     places = ", ".join(f"'{side}', if(in_{side} = 1, {side}_so_far - 1, NULL)" for side in _SIDES)
     return (
-        counted.rows.selectExpr("pair", "content", f"stack(2, {places}) AS (side, place)")
+        counted.rows.selectExpr("conv_id", "content", f"stack(2, {places}) AS (side, place)")
         .where(F.col("place").isNotNull())
-        .groupBy("place", "pair")
+        .groupBy("place", "conv_id")
         .agg(*[F.expr(f"max(content) FILTER (WHERE side = '{side}') AS {side}") for side in _SIDES])
     )
 
 
-def _rendered(turns: DataFrame, tokenizer: Tokenizer, template: ChatTemplate) -> DataFrame:
-    """Add ``rendered``: a turn's text and ids, and how many of the last ids are ``trained`` on."""
-    header = F.concat(F.lit(template.before_role), "role", F.lit(template.after_role))
-    [end_ids] = tokenizer.encode(pa.array([template.end_of_turn])).to_pylist()
-    body_ids = F.concat(
-        token_ids(F.col("text"), tokenizer, specials=False), F.lit(end_ids).cast("array<int>")
-    )
-    is_answer = F.col("role") == template.assistant
-    rendered = F.struct(
-        "place",
-        F.concat(header, "text", F.lit(template.end_of_turn)).alias("text"),
-        F.concat("header_ids", "body_ids").alias("ids"),
-        F.when(is_answer, F.size("body_ids")).otherwise(0).alias("trained"),
+def _in_order(side: str, wanted: Column) -> Column:
+    """Aggregate: the wanted turns of one side."""
+    turn = F.struct("place", f"{side}.role", f"{side}.text")
+    return F.sort_array(F.collect_list(F.when(wanted & F.col(side).isNotNull(), turn)))
+
+
+def _format_parts(
+    tokenizer: Tokenizer, template: ChatTemplate, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sizes = sum(_text_sizes(batch[section]) for section in _SECTIONS)
+        for block in (batch[rows] for rows in arrays.slices(sizes, arrays.BLOCK_BYTES)):
+            texts, ids, masks = zip(*(_render(block[n], tokenizer, template) for n in _SECTIONS))
+            yield pa.record_batch(
+                {name: block[name] for name in ("conv_id", "part", "shared_turns", "usable")}
+                | dict(zip(_SECTIONS, texts))
+                | {f"{section}_ids": each for section, each in zip(_SECTIONS, ids)}
+                | {f"{side}_mask": each for side, each in zip(_SIDES, masks[1:])}
+            )
+
+
+def _text_sizes(sections: pa.ListArray) -> np.ndarray:
+    sizes = pc.binary_length(sections.flatten().field("text")).to_numpy()
+    return arrays.row_sums(sizes, sections.value_lengths().to_numpy())
+
+
+def _render(
+    sections: pa.ListArray, tokenizer: Tokenizer, template: ChatTemplate
+) -> tuple[pa.Array, pa.ListArray, pa.ListArray]:
+    """The text, ids and mask of lists of turns. A turn is three pieces: header, text and end."""
+    roles, texts = (sections.flatten().field(name) for name in ("role", "text"))
+    headers = pc.binary_join_element_wise(template.before_role, roles, template.after_role, "")
+    plain, end = pa.concat_arrays([headers, texts]), pa.array([template.end_of_turn])
+    turn = np.arange(len(roles))
+    order = np.column_stack([turn, len(roles) + turn, np.full_like(turn, len(plain))]).ravel()
+
+    pieces = pa.concat_arrays([plain, end]).take(order)
+    encoded = [tokenizer.encode(plain[part], specials=False) for part in arrays.text_slices(plain)]
+    ids = pa.concat_arrays([*encoded, tokenizer.encode(end)]).take(order)
+    is_answer = pc.equal(roles, template.assistant).to_numpy(zero_copy_only=False)
+    trained = np.outer(is_answer, [0, 1, 1]).astype(np.int8).ravel()
+
+    piece_counts, lengths = 3 * sections.value_lengths().to_numpy(), ids.value_lengths().to_numpy()
+    id_counts = arrays.row_sums(lengths, piece_counts)
+    return (
+        pc.binary_join(arrays.list_array(pieces, piece_counts), ""),
+        arrays.list_array(ids.flatten(), id_counts),
+        arrays.list_array(np.repeat(trained, lengths), id_counts),
     )
-    encoded = {"header_ids": token_ids(header, tokenizer, specials=False), "body_ids": body_ids}
-    return turns.withColumns(encoded).withColumn("rendered", rendered)
-
-
-def _in_order(section: str) -> Column:
-    """Aggregate: the rendered turns of one section."""
-    return F.sort_array(F.collect_list(F.when(F.col("section") == section, F.col("rendered"))))
-
-
-def _mask(turn: Column) -> Column:
-    ignored = F.array_repeat(F.lit(0).cast("tinyint"), F.size(turn["ids"]) - turn["trained"])
-    return F.concat(ignored, F.array_repeat(F.lit(1).cast("tinyint"), turn["trained"]))
