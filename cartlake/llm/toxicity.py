@@ -3,7 +3,9 @@
 A few words can make a long text toxic, so over all words the nearest examples would merely share
 its language and topic. Vectors therefore range over the terms that the labels show to be telling:
 words, and word stems, which also match other forms of a word. On those, neighbours are exact by
-TF-IDF cosine. Their votes, weighted by closeness, are calibrated into a probability.
+TF-IDF cosine. Their votes, weighted by closeness, are calibrated into a probability. The cosine
+cannot tell one stray word from many, so the calibration also learns how far to trust a vote that
+rests on few words. Harmless text around them changes nothing.
 """
 
 from collections.abc import Iterator
@@ -20,15 +22,11 @@ from cartlake.llm import arrays
 from cartlake.llm.block_max import BlockMaxIndex, SparseRows
 from cartlake.llm.calibration import Calibration
 from cartlake.llm.documents import for_python, labelled_sample, whole_text
+from cartlake.llm.telling_terms import candidate_terms, choose_terms
 from cartlake.sources.scratch import discard, materialize_measuring
 
 _STEM_LENGTHS = (5, 7)
 
-# A telling term is this many times as common in toxic as in other examples, and its G statistic
-# is one that chance reaches once in a thousand.
-_LEAST_RATE_RATIO = 30
-_LEAST_G = 10.83
-
 # The weight of an abstention in every vote, so that a few distant neighbours decide little.
 _ABSTENTION = 1.0
 
@@ -70,24 +68,27 @@ class ToxicityModel:
             labelled_sample(docs, labels, label, max_examples),
             F.array(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)),
         )
-        chosen = _telling_terms(for_python(sample), *totals).limit(max_terms).toArrow()
-        terms = chosen["term"].combine_chunks()
-        examples = (
-            for_python(sample).select("doc_id", "label", _counts(terms)).toArrow().sort_by("doc_id")
-        )
+        occurrences = for_python(sample).select("label", F.explode(_distinct_terms()).alias("term"))
+        leaning = candidate_terms(occurrences, *totals).limit(max_terms)
+        candidates = leaning.toArrow()["term"].combine_chunks()
+        counted = for_python(sample).select("doc_id", "label", _counts(candidates))
+        examples = counted.toArrow().sort_by("doc_id")
         discard(sample)
 
-        idf = _inverse_frequencies(docs, terms)
+        ids, targets = examples["doc_id"].to_numpy(), examples["label"].to_numpy()
         counts = _as_rows(examples["counts"].combine_chunks())
+        telling, settled = choose_terms(counts, targets, len(candidates))
+        terms, counts = candidates.filter(telling), counts.over_terms(telling)
+        idf = _inverse_frequencies(docs, terms)
         index = BlockMaxIndex(_unit_vectors(counts, idf), len(terms))
-        ids, targets = examples["doc_id"].to_numpy(), examples["label"].to_numpy()
 
         # An example is voted on as if it were new: without itself, and without the terms that are
         # only telling because of it.
-        settled = chosen["settled"].to_numpy()[counts.terms] | (targets[counts.rows] == 0)
-        found, cosines = index.nearest(_unit_vectors(counts.where(settled), idf), neighbours + 1)
+        as_new = counts.where(settled[telling][counts.terms] | (targets[counts.rows] == 0))
+        found, cosines = index.nearest(_unit_vectors(as_new, idf), neighbours + 1)
         others = found != np.arange(len(ids))[:, None]
-        votes = _votes(targets[found], cosines * (others & (others.cumsum(axis=1) <= neighbours)))
+        cosines *= others & (others.cumsum(axis=1) <= neighbours)
+        votes = _votes(targets[found], cosines, _telling_words(as_new, terms))
         return cls(terms, idf, index, ids, targets, neighbours, Calibration.fit(votes, targets))
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -107,8 +108,8 @@ class ToxicityModel:
         return for_python(docs).withColumns({name: verdict[name] for name in ("score", "evidence")})
 
     def _judge(self, texts: pa.Array) -> pa.StructArray:
-        vectors = _unit_vectors(_count_terms(texts, self.terms)[1], self.idf)
-        found, cosines = self.index.nearest(vectors, self.neighbours)
+        _, counts = _count_terms(texts, self.terms)
+        found, cosines = self.index.nearest(_unit_vectors(counts, self.idf), self.neighbours)
         real = found >= 0
         labels = np.zeros(found.shape, np.int32)
         labels[real] = self.example_labels[found[real]]
@@ -116,15 +117,25 @@ class ToxicityModel:
             [self.example_ids[found[real]], labels[real], cosines[real]],
             ["doc_id", "label", "similarity"],
         )
-        scores = self.calibration.probabilities(_votes(labels, cosines))
+        votes = _votes(labels, cosines, _telling_words(counts, self.terms))
+        scores = self.calibration.probabilities(votes)
         evidence = arrays.list_array(neighbours, real.sum(axis=1))
         return pa.StructArray.from_arrays([scores, evidence], ["score", "evidence"])
 
 
-def _votes(labels: np.ndarray, cosines: np.ndarray) -> np.ndarray:
-    """The toxic share of the weights, as a column."""
+def _votes(labels: np.ndarray, cosines: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The toxic share of the weights, and that share less a doubt that each telling word halves."""
     weights = cosines**2
-    return ((weights * labels).sum(axis=1) / (weights.sum(axis=1) + _ABSTENTION))[:, None]
+    share = (weights * labels).sum(axis=1) / (weights.sum(axis=1) + _ABSTENTION)
+    return np.column_stack([share, share * (1 - 0.5**words)])
+
+
+def _telling_words(counts: SparseRows, terms: pa.Array) -> np.ndarray:
+    """At least how many words of each text are telling. A word and its stems count as one."""
+    forms = pc.if_else(pc.ends_with(terms, "-"), pc.utf8_length(terms), 0).to_numpy()
+    by_form = np.zeros((counts.count, forms.max(initial=0) + 1))
+    np.add.at(by_form, (counts.rows, forms[counts.terms]), counts.weights)
+    return by_form.max(axis=1)
 
 
 def _unit_vectors(counts: SparseRows, idf: np.ndarray) -> SparseRows:
@@ -189,8 +200,8 @@ def _inverse_frequencies(docs: DataFrame, terms: pa.Array) -> np.ndarray:
     return np.log((1 + docs.count()) / (1 + frequencies)) + 1
 
 
-def _telling_terms(examples: DataFrame, all_toxic: int, all_clean: int) -> DataFrame:
-    """The telling terms, the surest first; ``settled`` if one toxic example less would do too."""
+def _distinct_terms() -> Column:
+    """All terms of the text, each once."""
 
     def list_block(texts: pa.Array) -> pa.Array:
         terms, found = _count_terms(texts)
@@ -198,32 +209,7 @@ def _telling_terms(examples: DataFrame, all_toxic: int, all_clean: int) -> DataF
         return arrays.list_array(terms.take(found.terms), lengths)
 
     @F.arrow_udf("array<string>")
-    def distinct_terms(texts: pa.Array) -> pa.Array:
+    def listed(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([list_block(block) for block in _blocks(texts)])
 
-    def g_statistic(toxic: Column) -> Column:
-        having = _log_likelihood(toxic, F.col("clean"))
-        lacking = _log_likelihood(all_toxic - toxic, all_clean - F.col("clean"))
-        return 2 * (having + lacking - _log_likelihood(F.lit(all_toxic), F.lit(all_clean)))
-
-    def is_telling(toxic: Column) -> Column:
-        typical = toxic * all_clean >= F.col("clean") * all_toxic * _LEAST_RATE_RATIO
-        return typical & (g_statistic(toxic) >= _LEAST_G)
-
-    return (
-        examples.select("label", F.explode(distinct_terms("text")).alias("term"))
-        .groupBy("term")
-        .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
-        .where(is_telling(F.col("toxic")))
-        .orderBy(g_statistic(F.col("toxic")).desc(), "term")
-        .select("term", is_telling(F.col("toxic") - 1).alias("settled"))
-    )
-
-
-def _log_likelihood(ones: Column, zeros: Column) -> Column:
-    """The log likelihood of so many ones and zeros under their own shares."""
-    ones_part, zeros_part = (
-        F.when(count > 0, count * F.log(count / (ones + zeros))).otherwise(0.0)
-        for count in (ones, zeros)
-    )
-    return ones_part + zeros_part
+    return listed(whole_text())

@@ -9,6 +9,7 @@ from cartlake.llm.block_max import BlockMaxIndex, SparseRows
 from cartlake.llm.calibration import Calibration
 from cartlake.llm.compression_quality import CompressionClassifier
 from cartlake.llm.documents import labelled_sample
+from cartlake.llm.telling_terms import choose_terms
 from cartlake.llm.toxicity import ToxicityModel
 from tests.llm.corpus import documents, prose, table
 from tests.support import tuples
@@ -76,6 +77,27 @@ def test_toxicity_follows_the_nearest_examples(spark):
         assert nearness == sorted(nearness)
 
 
+def test_the_term_of_a_few_unexplained_examples_is_chosen_but_a_companion_is_not():
+    labels, matrix = (np.arange(330) < 50).astype(int), np.zeros((330, 4))
+    common, rare, companion, everyday = matrix.T
+    common[:47] = rare[47:50] = companion[:3] = everyday[::2] = 1
+    telling, settled = choose_terms(sparse(matrix), labels, 4)
+    assert telling.tolist() == settled.tolist() == [True, True, False, False]
+
+
+def test_a_stray_word_weighs_less_than_several_and_padding_hides_nothing(spark):
+    rng = random.Random(0)
+    insults = [4] * 100 + [1] * 12 + [0] * 400
+    texts = [" ".join(prose(rng, 80) + ["oaf"] * count) for count in insults]
+    labels = table(spark, LABELS, [(n, int(count > 1)) for n, count in enumerate(insults)])
+    model = ToxicityModel.fit(documents(spark, enumerate(texts)), labels, "mark")
+
+    asked = ["oaf", "oaf " * 4, " ".join(prose(rng, 50_000)) + " oaf" * 4]
+    scores = tuples(model.score(documents(spark, enumerate(asked))), "doc_id", "score")
+    stray, several, padded = (score for _, score in scores)
+    assert stray < 0.5 < several == padded
+
+
 def junk(rng, words):
     styles = [" | ".join(words), "!! ".join(words).upper(), " ".join(words[:1] * len(words))]
     return rng.choice(styles)
