@@ -1,10 +1,13 @@
 """Preference formatting. All chat turns are made up for the tests."""
 
+import re
+
 import pyarrow as pa
 import pytest
 
 from cartlake.llm.preferences import format_preferences
 from cartlake.llm.queries import load_tokenizer
+from cartlake.sources.scratch import materialize
 from tests.llm.corpus import table
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -47,7 +50,10 @@ def test_the_shared_turns_are_the_prompt_and_only_answers_are_trained_on(spark,
     assert row.rejected_ids.count(tokenizer.specials[END]) == 2
 
 
-def test_odd_conversations_have_defined_results(spark, tokenizer):
+@pytest.mark.parametrize("in_ranges", [False, True])
+def test_odd_conversations_have_defined_results(spark, tokenizer, request, in_ranges):
+    if in_ranges:
+        request.getfixturevalue("as_if_large")
     long = "so " * 300_000
     chosen = [
         *chat(None, "q", "yes"), *chat(1, "same", "same"),
@@ -77,3 +83,13 @@ def test_an_endless_conversation_continues_in_further_parts(spark, tokenizer, as
     assert [(row.part, row.shared_turns) for row in rows] == [(0, 131), (1, 131), (2, 131)]
     for section, turns in (("prompt", good[:131]), ("chosen", good[131:]), ("rejected", bad[131:])):
         assert "".join(row[section] for row in rows) == rendered(turns)
+
+
+def test_ordinary_conversations_are_shuffled_once(spark, tokenizer, as_if_large):
+    sides = [
+        materialize(table(spark, TURNS, [turn for n in range(200) for turn in chat(n, "q", said)]))
+        for said in ("yes", "no")
+    ]
+    pairs = format_preferences(*sides, tokenizer)
+    assert re.findall(r"\w*Exchange", pairs._jdf.queryExecution().simpleString()) == ["Exchange"]
+    assert pairs.where("usable AND shared_turns = 1").count() == 200
