@@ -159,7 +159,12 @@ def _format_parts(
     for batch in batches:
         sizes = sum(_text_sizes(batch[section]) for section in _SECTIONS)
         for block in (batch[rows] for rows in arrays.slices(sizes, arrays.BLOCK_BYTES)):
-            texts, ids, masks = zip(*(_render(block[n], tokenizer, template) for n in _SECTIONS))
+            # Rendered together, the sections have each of their distinct words merged only once.
+            sections = pa.concat_arrays([block[section] for section in _SECTIONS])
+            texts, ids, masks = (
+                [column.slice(start, len(block)) for start in range(0, len(column), len(block))]
+                for column in _render(sections, tokenizer, template)
+            )
             yield pa.record_batch(
                 {name: block[name] for name in ("conv_id", "part", "shared_turns", "usable")}
                 | dict(zip(_SECTIONS, texts))
