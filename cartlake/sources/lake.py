@@ -1,5 +1,6 @@
 """The lake: layers of tables, each kept in its own folder and named in the catalog."""
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from typing import Self
@@ -107,18 +108,40 @@ class Layer:
         self.register(table, rows.schema)
 
     def register(self, table: str, columns: StructType, partition_by: str | None = None) -> None:
-        """Point the catalog at a table's folder."""
+        """Point the catalog at a table's folder.
+
+        An entry that still fits is only refreshed, so its name always resolves and it keeps its
+        comments and properties.
+        """
         self._create_schema()
         names = {"name": self.catalog_name(table), "folder": self._location(table)}
-        layout = f"PARTITIONED BY (`{partition_by}`)" if partition_by else ""
-        self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", names)
-        self.spark.sql(
-            f"CREATE TABLE IDENTIFIER(:name) ({columns.toNullable().toDDL()})"
-            f" USING {self.format} {layout} LOCATION :folder",
-            names,
-        )
+        if self._entry_fits(table, columns, partition_by):
+            self.spark.catalog.refreshTable(names["name"])
+        else:
+            layout = f"PARTITIONED BY (`{partition_by}`)" if partition_by else ""
+            self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", names)
+            self.spark.sql(
+                f"CREATE TABLE IDENTIFIER(:name) ({columns.toNullable().toDDL()})"
+                f" USING {self.format} {layout} LOCATION :folder",
+                names,
+            )
         if partition_by:
-            self.spark.catalog.recoverPartitions(names["name"])
+            self.spark.sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", names)
+
+    def _entry_fits(self, table: str, columns: StructType, partition_by: str | None) -> bool:
+        """Whether the catalog has a table with its folder, format, partitioning and columns."""
+        name = self.catalog_name(table)
+        if not self.spark.catalog.tableExists(name):
+            return False
+        described = self.spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON", {"name": name})
+        entry = json.loads(described.first()[0])
+        partition_last = StructType(sorted(columns, key=lambda each: each.name == partition_by))
+        return (
+            entry.get("location") == self._location(table)
+            and entry.get("provider") == self.format
+            and entry.get("partition_columns") == ([partition_by] if partition_by else None)
+            and self.read_registered(table).schema.simpleString() == partition_last.simpleString()
+        )
 
     def _write(self, rows: DataFrame, folder: str, partition_by: str | None) -> int:
         # The hint gathers a partition's rows into few files, and splits a large one over tasks.

@@ -270,3 +270,20 @@ def test_published_views_are_read_only_and_follow_gold(spark, tmp_path):
     assert tuples(spark.table("shopfront.mart_sales")) == [(0,)]
     gold.replace("mart_sales", spark.range(2).withColumn("added", F.lit("x")))
     assert tuples(spark.table("shopfront.mart_sales")) == [(0, "x"), (1, "x")]
+
+
+@pytest.mark.parametrize("partition_by", [None, "month"])
+def test_a_catalog_entry_outlives_replacements_until_the_columns_change(
+    spark, tmp_path, partition_by
+):
+    layer = Lake(spark, str(tmp_path)).layer("kept", partition_by)
+    layer.replace("sums", spark.sql("VALUES ('jan', 1), ('feb', 2) AS (month, total)"))
+    spark.sql("ALTER TABLE kept_sums SET TBLPROPERTIES ('team' = 'finance')")
+    assert tuples(layer.read_registered("sums"), "total") == [(1,), (2,)]
+
+    layer.replace("sums", spark.sql("VALUES ('feb', 3), ('mar', 4) AS (month, total)"))
+    assert tuples(layer.read_registered("sums"), "month", "total") == [("feb", 3), ("mar", 4)]
+    assert ("team", "finance") in tuples(spark.sql("SHOW TBLPROPERTIES kept_sums"))
+
+    layer.replace("sums", spark.sql("VALUES ('feb', 'many') AS (month, total)"))
+    assert tuples(layer.read_registered("sums"), "month", "total") == [("feb", "many")]
