@@ -1,12 +1,17 @@
 """One Spark session for all tests, and the marketplaces that they run on."""
 
 import pytest
+from hypothesis import settings
 
 from cartlake.operators import sketches
 from cartlake.session import overridden, start_session
 from tests.marketplace import awkward_marketplace
 from tests.support import AS_IF_LARGE, MARKETPLACES, dataset, write_sources
 
+# A first example pays for lazy imports, and any may share its cores with Spark, so none is timed.
+settings.register_profile("untimed", deadline=None)
+settings.load_profile("untimed")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
