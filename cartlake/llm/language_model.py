@@ -23,9 +23,16 @@ from pyspark.sql import functions as F
 
 from cartlake.llm import arrays
 from cartlake.llm.elias_fano import Trie
-from cartlake.llm.packets import bucket_count, deal, pack, per_bucket, per_row, unpack
+from cartlake.llm.packets import bucket_count, pack, per_bucket, per_row, unpack
+from cartlake.llm.routing import Route
 from cartlake.llm.trie_files import open_trie, write_trie
-from cartlake.llm.vocabulary import SCORED_DOCUMENT, Vocabulary, learned_tokens, word_blocks
+from cartlake.llm.vocabulary import (
+    SCORED_DOCUMENT,
+    Vocabulary,
+    learned_tokens,
+    route_between,
+    word_blocks,
+)
 from cartlake.session import overridden
 from cartlake.sources import storage
 from cartlake.sources.scratch import discard, materialize
@@ -120,28 +127,29 @@ class LanguageModel:
         def bigrams_of(counted):
             return _shortened(unpack([counted])[:-1])
 
-        trigrams = self._counted(encoded.select("documents", "ids"), trigrams_of)
-        for counted in (self._counted(trigrams, bigrams_of), trigrams):
-            by_shard = per_row(counted, self._to_shards)
+        route = Route.among(encoded.sparkSession, self.shards)
+        trigrams = self._counted(route, encoded.select("documents", "ids"), trigrams_of)
+        for counted in (self._counted(route, trigrams, bigrams_of), trigrams):
+            by_shard = route.deliver(per_row(counted, partial(self._to_shards, route)))
             written = per_bucket(by_shard, self._write_shard, "ngrams long")
             written.agg(F.sum("ngrams")).collect()
             discard(counted)
 
-    def _counted(self, rows: DataFrame, paths_of: Callable[..., Paths]) -> DataFrame:
+    def _counted(self, route: Route, rows: DataFrame, paths_of: Callable[..., Paths]) -> DataFrame:
         """Stored packets of distinct paths and counts, summed within each row and then by hash."""
 
         def tally(*row):
             counted = arrays.summed(paths_of(*row))
-            return deal(arrays.hash_rows(counted[:-1]) % self.shards, *counted)
+            return route.send(arrays.hash_rows(counted[:-1]) % self.shards, *counted)
 
         def total(_, tallies):
             return pa.record_batch({"packet": [pack(*arrays.summed(tallies[:-1], tallies[-1]))]})
 
-        return materialize(per_bucket(per_row(rows, tally), total, "packet binary"))
+        return materialize(per_bucket(route.deliver(per_row(rows, tally)), total, "packet binary"))
 
-    def _to_shards(self, packet: pa.Scalar) -> pa.RecordBatch:
+    def _to_shards(self, route: Route, packet: pa.Scalar) -> pa.RecordBatch:
         counted = unpack([packet])
-        return deal(self._shard_of(counted[:-1]), *counted)
+        return route.send(self._shard_of(counted[:-1]), *counted)
 
     def _shard_of(self, paths: Paths) -> np.ndarray:
         """A trigram's shard, modulo ``shards``, is the shard of its bigram."""
@@ -187,11 +195,15 @@ class LanguageModel:
         return costs
 
     def _score_encoded(self, encoded: DataFrame) -> DataFrame:
-        sums = per_bucket(per_row(encoded, self._ask), self._answer).groupBy("bucket")
+        route = route_between(encoded, self.shards)
+        questions = route.deliver(per_row(encoded, partial(self._ask, route)))
+        sums = route.deliver(per_bucket(questions, partial(self._answer, route))).groupBy("bucket")
         waiting = encoded.select("bucket", "documents").groupBy("bucket")
         return waiting.cogroup(sums).applyInArrow(_add_up, f"{SCORED_DOCUMENT}, score double")
 
-    def _ask(self, block: pa.Scalar, documents: pa.Scalar, ids: pa.Scalar) -> pa.RecordBatch:
+    def _ask(
+        self, route: Route, block: pa.Scalar, documents: pa.Scalar, ids: pa.Scalar
+    ) -> pa.RecordBatch:
         """Any task can map a shard, so the lookups of a busy one are salted into several lanes."""
         owners = arrays.owners_of(documents.values.field("n_tokens").to_numpy())
         paths = _trigrams(documents.values, ids)
@@ -200,9 +212,9 @@ class LanguageModel:
         lanes = np.bincount(coded) // max(len(shards) // self.shards, _LEAST_LANE_LOAD) + 1
         lane = (arrays.mix(np.array([block.as_py()])) % lanes).take(coded)
         askers = np.full(len(lane), block.as_py())
-        return deal(lane * self._lane_size + shards, askers, owners, *paths)
+        return route.send(lane * self._lane_size + shards, askers, owners, *paths)
 
-    def _answer(self, bucket: int, questions: np.ndarray) -> pa.RecordBatch:
+    def _answer(self, route: Route, bucket: int, questions: np.ndarray) -> pa.RecordBatch:
         """Send each block the sum of costs that this shard has for each of its documents."""
         blocks, owners, *paths = questions
         by_context = arrays.row_order(paths[:2])
@@ -210,7 +222,7 @@ class LanguageModel:
         costs = np.empty_like(by_context)
         costs[by_context] = self._costs(bucket % self._lane_size, in_order)
         starts, sizes = arrays.runs(blocks, owners)
-        return deal(blocks[starts], owners[starts], arrays.row_sums(costs, sizes))
+        return route.send(blocks[starts], owners[starts], arrays.row_sums(costs, sizes))
 
     @property
     def _lane_size(self) -> int:

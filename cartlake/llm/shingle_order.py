@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from cartlake.llm import arrays
 from cartlake.llm.documents import for_python
-from cartlake.llm.packets import PACKETS, bucket_count, deal, per_bucket
+from cartlake.llm.packets import PACKETS, bucket_count, per_bucket
+from cartlake.llm.routing import Route
 
 # A shingle's rank in the order has its fragment in the bits from this one up.
 FRAGMENT_SHIFT = 56
@@ -44,14 +45,16 @@ def ordered_sets(texts: DataFrame, words: int, threshold: Fraction) -> DataFrame
     """
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = bucket_count(texts.sparkSession, text_bytes // _BYTES_PER_WORD)
+    route = Route.among(texts.sparkSession, buckets)
 
     def by_shingle(batches):
         for block in arrays.text_blocks(batches):
-            yield _deal_by_shingle(*_shingles(block, words), buckets)
+            yield _deal_by_shingle(route, buckets, *_shingles(block, words))
 
     # Sorted, so that a task that is run again sees the same blocks.
     in_order = for_python(texts).sortWithinPartitions("node", "text")
-    ranked = per_bucket(in_order.mapInArrow(by_shingle, PACKETS), partial(_rank_shingles, buckets))
+    postings = route.deliver(in_order.mapInArrow(by_shingle, PACKETS))
+    ranked = route.deliver(per_bucket(postings, partial(_rank_shingles, route, buckets)))
     return per_bucket(ranked, partial(_assemble_sets, threshold), _SETS)
 
 
@@ -70,16 +73,19 @@ def _shingles(block: pa.RecordBatch, words: int) -> tuple[np.ndarray, np.ndarray
     return np.repeat(block["node"].to_numpy(), counts), hashes[arrays.spans(firsts, counts)]
 
 
-def _deal_by_shingle(nodes: np.ndarray, hashes: np.ndarray, buckets: int) -> pa.RecordBatch:
+def _deal_by_shingle(
+    route: Route, buckets: int, nodes: np.ndarray, hashes: np.ndarray
+) -> pa.RecordBatch:
     """The lowest bit marks a common shingle; one entry of it tells the shingle's own bucket."""
     hashes, nodes = arrays.distinct_pairs(hashes & ~1, nodes)
     _, counts = arrays.runs(hashes)
     common = np.repeat(counts >= _COMMON_IN_BLOCK, counts)
     by_node = common & ~arrays.opens_run(hashes)
-    return deal(arrays.mix(np.where(by_node, nodes, hashes)) % buckets, hashes | common, nodes)
+    targets = arrays.mix(np.where(by_node, nodes, hashes)) % buckets
+    return route.send(targets, hashes | common, nodes)
 
 
-def _rank_shingles(buckets: int, bucket: int, postings: np.ndarray) -> pa.RecordBatch:
+def _rank_shingles(route: Route, buckets: int, bucket: int, postings: np.ndarray) -> pa.RecordBatch:
     """Send each node the ranks of its shared shingles, and minus the number of its other ones."""
     marked, nodes = arrays.distinct_pairs(*postings)
     starts, counts = arrays.runs(marked >> 1)
@@ -92,7 +98,7 @@ def _rank_shingles(buckets: int, bucket: int, postings: np.ndarray) -> pa.Record
 
     loners, lone_shingles = np.unique(nodes[starts[~shared]], return_counts=True)
     nodes = np.concatenate([nodes[np.repeat(shared, counts)], loners])
-    return deal(arrays.mix(nodes) % buckets, nodes, np.concatenate([ranks, -lone_shingles]))
+    return route.send(arrays.mix(nodes) % buckets, nodes, np.concatenate([ranks, -lone_shingles]))
 
 
 def _assemble_sets(threshold: Fraction, _: int, entries: np.ndarray) -> pa.RecordBatch:

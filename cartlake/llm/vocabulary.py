@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from cartlake.llm import arrays
 from cartlake.llm.documents import for_python, whole_text
 from cartlake.llm.elias_fano import Trie
-from cartlake.llm.packets import bucket_count, deal, pack, per_bucket, per_row, unpack
+from cartlake.llm.packets import bucket_count, pack, per_bucket, per_row, unpack
+from cartlake.llm.routing import Route
 from cartlake.llm.trie_files import open_trie, write_trie
 from cartlake.sources.scratch import materialize
 
@@ -67,7 +68,9 @@ class Vocabulary:
     def count(cls, blocks: DataFrame, folder: str) -> Self:
         """Count the words of the learned documents, and write the shards into ``folder``."""
         shards = bucket_count(blocks.sparkSession, blocks.agg(F.sum("words")).first()[0] or 0)
-        counts = per_row(blocks.select("documents", "hashes", "indexes"), partial(_tally, shards))
+        route = route_between(blocks, shards)
+        words = blocks.select("documents", "hashes", "indexes")
+        counts = route.deliver(per_row(words, partial(_tally, route, shards)))
         written = per_bucket(
             counts, partial(_write_shard, folder), "band long, types long, tokens long"
         )
@@ -84,8 +87,10 @@ class Vocabulary:
 
     def encode(self, blocks: DataFrame) -> DataFrame:
         """Store the blocks with word ``ids``, 0 for unknown, and the documents' unigram scores."""
-        questions = per_row(blocks.select("bucket", "hashes"), self._ask)
-        answers = per_bucket(questions, self._answer).groupBy("bucket")
+        route = route_between(blocks, self.shards)
+        questions = per_row(blocks.select("bucket", "hashes"), partial(self._ask, route))
+        answered = per_bucket(route.deliver(questions), partial(self._answer, route))
+        answers = route.deliver(answered).groupBy("bucket")
         waiting = blocks.select("bucket", "documents", "indexes").groupBy("bucket")
         encode_block = partial(Vocabulary._encode_block, self)
         return materialize(waiting.cogroup(answers).applyInArrow(encode_block, _ENCODED))
@@ -95,11 +100,12 @@ class Vocabulary:
         bands = np.searchsorted(self.first_ids, ids, side="right") - 1
         return np.array(self.band_probabilities)[bands]
 
-    def _ask(self, block: pa.Scalar, packed_hashes: pa.Scalar) -> pa.RecordBatch:
+    def _ask(self, route: Route, block: pa.Scalar, packed_hashes: pa.Scalar) -> pa.RecordBatch:
         [hashes] = unpack([packed_hashes])
-        return deal(_shard_of(hashes, self.shards), hashes, np.full(len(hashes), block.as_py()))
+        askers = np.full(len(hashes), block.as_py())
+        return route.send(_shard_of(hashes, self.shards), hashes, askers)
 
-    def _answer(self, shard: int, questions: np.ndarray) -> pa.RecordBatch:
+    def _answer(self, route: Route, shard: int, questions: np.ndarray) -> pa.RecordBatch:
         hashes, blocks = questions
         ids, counts = np.zeros((2, len(hashes)), np.int64)
         if stored := open_trie(_shard_path(self.folder, shard)):
@@ -109,7 +115,7 @@ class Vocabulary:
             counts[known] = word_counts[nodes[known]]
             first_ids = np.array(self.first_ids)[_band_of(counts[known])]
             ids[known] = first_ids + places_in_band[nodes[known]] * self.shards + shard
-        return deal(blocks, np.full(len(ids), shard), ids, counts)
+        return route.send(blocks, np.full(len(ids), shard), ids, counts)
 
     def _encode_block(self, block: pa.Table, answers: pa.Table) -> pa.Table:
         # Shards are ranges of hashes, so the answers in shard order are in the block's word order.
@@ -128,6 +134,11 @@ class Vocabulary:
         return pa.table({"bucket": block["bucket"], **columns})
 
 
+def route_between(blocks: DataFrame, shards: int) -> Route:
+    """A route that serves both ways between stored blocks and so many shards."""
+    return Route.among(blocks.sparkSession, max(blocks.count(), shards))
+
+
 def learned_tokens(documents: pa.StructArray) -> np.ndarray:
     """Whether each token of a block belongs to a document that is learned from."""
     learned = documents.field("learned").to_numpy(zero_copy_only=False)
@@ -172,12 +183,16 @@ def _split_block(block: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _tally(
-    shards: int, documents: pa.Scalar, packed_hashes: pa.Scalar, packed_indexes: pa.Scalar
+    route: Route,
+    shards: int,
+    documents: pa.Scalar,
+    packed_hashes: pa.Scalar,
+    packed_indexes: pa.Scalar,
 ) -> pa.RecordBatch:
     [hashes], [indexes] = unpack([packed_hashes]), unpack([packed_indexes])
     counts = np.bincount(indexes[learned_tokens(documents.values)], minlength=len(hashes))
     hashes, counts = hashes[counts > 0], counts[counts > 0]
-    return deal(_shard_of(hashes, shards), hashes, counts)
+    return route.send(_shard_of(hashes, shards), hashes, counts)
 
 
 def _write_shard(folder: str, shard: int, tallies: np.ndarray) -> pa.RecordBatch:
