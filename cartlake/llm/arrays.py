@@ -60,9 +60,23 @@ def places_in_runs(*columns: np.ndarray) -> np.ndarray:
 
 def distinct_pairs(major: np.ndarray, minor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of any integers in order, each once."""
-    order = np.lexsort((minor, major))
-    order = order[opens_run(major[order], minor[order])]
-    return major[order], minor[order]
+    major, minor = sorted_pairs(major, minor)
+    first = opens_run(major, minor)
+    return major[first], minor[first]
+
+
+def sorted_pairs(major: np.ndarray, minor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of any integers in order."""
+    order = row_order([*_from_zero(major), *_from_zero(minor)])
+    return major.take(order), minor.take(order)
+
+
+def _from_zero(values: np.ndarray) -> list[np.ndarray]:
+    """Non-negative columns that sort as the values do. The widest ranges need two."""
+    above_least = values.astype(np.int64, copy=False) - (values.min() if len(values) else 0)
+    if above_least.min(initial=0) >= 0:
+        return [above_least]
+    return [(above_least < 0).astype(np.int64), above_least & np.iinfo(np.int64).max]
 
 
 def row_order(columns: Sequence[np.ndarray]) -> np.ndarray:

@@ -102,7 +102,7 @@ def _rank_shingles(route: Route, buckets: int, bucket: int, postings: np.ndarray
 
 
 def _assemble_sets(threshold: Fraction, _: int, entries: np.ndarray) -> pa.RecordBatch:
-    owners, ranks = entries[:, np.lexsort(entries[::-1])]
+    owners, ranks = arrays.sorted_pairs(*entries)
     counted = (ranks < 0) | arrays.opens_run(owners, ranks)
     owners, ranks = owners[counted], ranks[counted]
     starts, lengths = arrays.runs(owners)

@@ -34,6 +34,13 @@ def test_equal_rows_are_summed_in_order(rows):
     assert np.transpose(arrays.summed(keys, values)).tolist() == expected
 
 
+@given(st.lists(st.tuples(*[st.one_of(LONGS, st.sampled_from([-(2**63), -1, 0, 2**63 - 1]))] * 2)))
+def test_pairs_are_sorted_over_the_whole_range_of_longs(pairs):
+    columns = np.array(pairs, np.int64).reshape(-1, 2).T
+    assert list(zip(*arrays.sorted_pairs(*columns))) == sorted(pairs)
+    assert list(zip(*arrays.distinct_pairs(*columns))) == sorted(set(pairs))
+
+
 @given(st.lists(st.integers(0, 50)), st.integers(1, 60))
 def test_slices_cover_all_rows_and_exceed_the_limit_by_less_than_a_row(sizes, limit):
     parts = [sizes[part] for part in arrays.slices(np.array(sizes, np.int64), limit)]
