@@ -33,11 +33,6 @@ class SparseRows:
         """Only the marked entries."""
         return SparseRows(self.count, self.rows[kept], self.terms[kept], self.weights[kept])
 
-    def over_terms(self, kept: np.ndarray) -> Self:
-        """Only the marked terms, numbered from 0."""
-        left = self.where(kept[self.terms])
-        return SparseRows(self.count, left.rows, np.cumsum(kept)[left.terms] - 1, left.weights)
-
     def between(self, start: int, stop: int) -> Self:
         """Some consecutive rows, numbered from 0."""
         part = slice(*np.searchsorted(self.rows, [start, stop]))

@@ -5,11 +5,13 @@ the other terms are judged on the examples that are left. So the words of a rare
 stand out among its few examples, while words that merely come along with a known term do not.
 """
 
-import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.llm.block_max import SparseRows
+from cartlake.operators.joins import lookup
+from cartlake.session import summary_table
+from cartlake.sources.scratch import discard, materialize
 
 # How many times as common with label 1 as with label 0 a candidate is, and a telling term.
 _CANDIDATE_RATIO = 3
@@ -20,47 +22,63 @@ _LEAST_G = 15.1
 _SURE_G = 19.5
 
 
-def candidate_terms(occurrences: DataFrame, all_ones: int, all_zeros: int) -> DataFrame:
-    """Each ``term`` that leans to ``label`` 1, clearest first, from a row per example with it."""
+def choose_terms(occurrences: DataFrame, all_ones: int, all_zeros: int) -> dict[str, bool]:
+    """Each telling term, in order, and whether it would be so with one example less.
+
+    ``occurrences`` has a ``doc_id``, ``label`` and ``term`` for each term of each example. Spark
+    judges every candidate in every pass, and only those that chance does not explain are collected.
+    """
+    candidates = materialize(_candidates(occurrences, all_ones, all_zeros))
+    holders = materialize(lookup(occurrences.where("label = 1"), candidates, "term", "inner"))
+    chosen, explained = {}, set()
+    while True:
+        aside = summary_table(holders.sparkSession, [(each,) for each in explained], "doc_id long")
+        left = holders.join(F.broadcast(aside), "doc_id", "anti")
+        strong = _strong_terms(left, all_ones - len(explained), all_zeros).toArrow()
+        if not len(strong):
+            break
+        bar = min(pc.max(strong["strength"]).as_py(), _SURE_G)
+        found = strong.filter(pc.greater_equal(strong["strength"], bar))
+        chosen.update(zip(found["term"].to_pylist(), found["settled"].to_pylist()))
+        explained.update(pc.unique(pc.list_flatten(found["examples"])).to_pylist())
+    discard(candidates)
+    discard(holders)
+    return dict(sorted(chosen.items()))
+
+
+def _candidates(occurrences: DataFrame, all_ones: int, all_zeros: int) -> DataFrame:
+    """Each ``term`` that leans to label 1, and as ``zeros`` how many other examples have it."""
     ones, zeros = F.col("ones"), F.col("zeros")
     return (
         occurrences.groupBy("term")
         .agg(F.sum("label").alias("ones"), F.sum(1 - F.col("label")).alias("zeros"))
         .where((ones > 1) & (ones * all_zeros >= zeros * all_ones * _CANDIDATE_RATIO))
-        .orderBy((ones * ones / (ones + zeros)).desc(), "term")
-        .select("term")
+        .select("term", "zeros")
     )
 
 
-def choose_terms(
-    examples: SparseRows, labels: np.ndarray, term_count: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Whether each candidate is telling, and whether it would be so with one example less."""
+def _strong_terms(holders: DataFrame, all_ones: int, all_zeros: int) -> DataFrame:
+    """The terms that stand out among these ``holders``, each with the ``examples`` that have it."""
+    ones, zeros = F.size("examples").cast("long"), F.col("zeros")
+    strength = _strength(ones, zeros, all_ones, all_zeros)
+    settled = _strength(ones - 1, zeros, all_ones, all_zeros) >= _LEAST_G
+    return (
+        holders.groupBy("term", "zeros")
+        .agg(F.collect_list("doc_id").alias("examples"))
+        .select("term", "examples", strength.alias("strength"), settled.alias("settled"))
+        .where(F.col("strength") >= _LEAST_G)
+    )
 
-    def holders(among: np.ndarray) -> np.ndarray:
-        return np.bincount(examples.terms[among[examples.rows]], minlength=term_count)
 
-    telling, settled = np.zeros((2, term_count), bool)
-    zeros, unexplained = holders(labels == 0), labels == 1
-    while True:
-        ones, totals = holders(unexplained), (unexplained.sum(), (labels == 0).sum())
-        strength = _strength(ones, zeros, *totals)
-        found = strength >= np.clip(strength.max(initial=0), _LEAST_G, _SURE_G)
-        if not found.any():
-            return telling, settled
-        telling |= found
-        settled[found] = _strength(ones[found] - 1, zeros[found], *totals) >= _LEAST_G
-        unexplained[examples.rows[found[examples.terms]]] = False
-
-
-def _strength(ones: np.ndarray, zeros: np.ndarray, all_ones: int, all_zeros: int) -> np.ndarray:
-    """The G statistic of each term that is typical of label 1, and 0 for the others."""
+def _strength(ones: Column, zeros: Column, all_ones: int, all_zeros: int) -> Column:
+    """The G statistic of a term that is typical of label 1, and 0 for the others."""
     apart = _log_likelihood(ones, zeros) + _log_likelihood(all_ones - ones, all_zeros - zeros)
+    together = _log_likelihood(F.lit(all_ones), F.lit(all_zeros))
     typical = (ones > 0) & (ones * all_zeros >= zeros * all_ones * _TELLING_RATIO)
-    return 2 * (apart - _log_likelihood(all_ones, all_zeros)) * typical
+    return F.when(typical, 2 * (apart - together)).otherwise(0.0)
 
 
-def _log_likelihood(ones: np.ndarray | int, zeros: np.ndarray | int) -> np.ndarray:
+def _log_likelihood(ones: Column, zeros: Column) -> Column:
     """The log likelihood of so many ones and zeros under their own shares."""
-    total = np.maximum(ones + zeros, 1)
-    return sum(count * np.log(np.maximum(count, 1) / total) for count in (ones, zeros))
+    total = F.greatest(ones + zeros, F.lit(1))
+    return sum(count * F.log(F.greatest(count, F.lit(1)) / total) for count in (ones, zeros))

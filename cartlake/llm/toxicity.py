@@ -22,7 +22,7 @@ from cartlake.llm import arrays
 from cartlake.llm.block_max import BlockMaxIndex, SparseRows
 from cartlake.llm.calibration import Calibration
 from cartlake.llm.documents import for_python, labelled_sample, whole_text
-from cartlake.llm.telling_terms import candidate_terms, choose_terms
+from cartlake.llm.telling_terms import choose_terms
 from cartlake.sources.scratch import discard, materialize_measuring
 
 _STEM_LENGTHS = (5, 7)
@@ -30,6 +30,7 @@ _STEM_LENGTHS = (5, 7)
 # The weight of an abstention in every vote, so that a few distant neighbours decide little.
 _ABSTENTION = 1.0
 
+_SEPARATORS = r"[^\p{L}\p{M}\p{N}]+"
 _SEPARATORS_BEYOND_ASCII = r"[^\p{L}\p{M}\p{N}\x00-\x7f]"
 _BLANK_SEPARATORS = np.array(
     [byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)], np.uint8
@@ -39,7 +40,7 @@ _VERDICT = "score double, evidence array<struct<doc_id long, label int, similari
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Labelled examples in a block-max index. ``max_examples`` and ``max_terms`` bound its size."""
+    """The telling terms of at most ``max_examples`` labelled examples, in a block-max index."""
 
     terms: pa.Array
     idf: np.ndarray
@@ -57,34 +58,32 @@ class ToxicityModel:
         label: str = "toxic",
         neighbours: int = 10,
         max_examples: int = 20_000,
-        max_terms: int = 5_000,
     ) -> Self:
-        """Learn at most ``max_terms`` terms from at most ``max_examples`` labelled documents.
+        """Learn all telling terms of at most ``max_examples`` labelled documents.
 
-        The terms' document frequencies are counted over all of ``docs``. With one class only, all
+        Copies of a text with the same label are one example, which has their smallest id. The
+        terms' document frequencies are counted over all of ``docs``. With one class only, all
         texts get about its label; with no labels, they get one half.
         """
         sample, totals = materialize_measuring(
-            labelled_sample(docs, labels, label, max_examples),
+            _without_copies(labelled_sample(docs, labels, label, max_examples)),
             F.array(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)),
         )
-        occurrences = for_python(sample).select("label", F.explode(_distinct_terms()).alias("term"))
-        leaning = candidate_terms(occurrences, *totals).limit(max_terms)
-        candidates = leaning.toArrow()["term"].combine_chunks()
-        counted = for_python(sample).select("doc_id", "label", _counts(candidates))
-        examples = counted.toArrow().sort_by("doc_id")
+        texts = for_python(sample)
+        occurrences = texts.select("doc_id", "label", F.explode(_distinct_terms()).alias("term"))
+        chosen = choose_terms(occurrences, *totals)
+        terms, settled = pa.array(list(chosen), pa.string()), np.fromiter(chosen.values(), bool)
+        examples = texts.select("doc_id", "label", _counts(terms)).toArrow().sort_by("doc_id")
         discard(sample)
 
         ids, targets = examples["doc_id"].to_numpy(), examples["label"].to_numpy()
         counts = _as_rows(examples["counts"].combine_chunks())
-        telling, settled = choose_terms(counts, targets, len(candidates))
-        terms, counts = candidates.filter(telling), counts.over_terms(telling)
         idf = _inverse_frequencies(docs, terms)
         index = BlockMaxIndex(_unit_vectors(counts, idf), len(terms))
 
         # An example is voted on as if it were new: without itself, and without the terms that are
         # only telling because of it.
-        as_new = counts.where(settled[telling][counts.terms] | (targets[counts.rows] == 0))
+        as_new = counts.where(settled[counts.terms] | (targets[counts.rows] == 0))
         found, cosines = index.nearest(_unit_vectors(as_new, idf), neighbours + 1)
         others = found != np.arange(len(ids))[:, None]
         cosines *= others & (others.cumsum(axis=1) <= neighbours)
@@ -123,6 +122,16 @@ class ToxicityModel:
         return pa.StructArray.from_arrays([scores, evidence], ["score", "evidence"])
 
 
+def _without_copies(sample: DataFrame) -> DataFrame:
+    """The first row of all with one label whose texts differ only in case and separators."""
+    words = F.trim(F.regexp_replace(F.lower("text"), _SEPARATORS, " "))
+    return (
+        sample.groupBy("label", F.sha2(words, 256).alias("words"))
+        .agg(F.min("doc_id").alias("doc_id"), F.min_by("text", "doc_id").alias("text"))
+        .drop("words")
+    )
+
+
 def _votes(labels: np.ndarray, cosines: np.ndarray, words: np.ndarray) -> np.ndarray:
     """The toxic share of the weights, and that share less a doubt that each telling word halves."""
     weights = cosines**2

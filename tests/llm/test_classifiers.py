@@ -16,6 +16,7 @@ from tests.support import tuples
 
 LABELS = "doc_id long, mark int"
 INSULTS = ["Nitwit!", "dunderhead", "“oaf”"]
+RANT = " ".join([*(f"w{n}" for n in range(6_000)), "oaf"])
 
 
 def sparse(matrix):
@@ -77,12 +78,37 @@ def test_toxicity_follows_the_nearest_examples(spark):
         assert nearness == sorted(nearness)
 
 
-def test_the_term_of_a_few_unexplained_examples_is_chosen_but_a_companion_is_not():
+def test_the_term_of_a_few_unexplained_examples_is_chosen_but_a_companion_is_not(spark):
     labels, matrix = (np.arange(330) < 50).astype(int), np.zeros((330, 4))
     common, rare, companion, everyday = matrix.T
     common[:47] = rare[47:50] = companion[:3] = everyday[::2] = 1
-    telling, settled = choose_terms(sparse(matrix), labels, 4)
-    assert telling.tolist() == settled.tolist() == [True, True, False, False]
+    names = ["common", "rare", "companion", "everyday"]
+    rows = [(n, labels[n], names[term]) for n, term in zip(*np.nonzero(matrix))]
+    occurrences = table(spark, "doc_id long, label long, term string", rows)
+    assert choose_terms(occurrences, 50, 280) == {"common": True, "rare": True}
+
+
+def fit_with_rants(spark, rants):
+    """A model of 300 short texts, a few of them with an insult, and of these toxic texts."""
+    rng = random.Random(0)
+    texts = [" ".join(prose(rng, 80) + ["oaf"] * 3 * (n < 12)) for n in range(300)] + rants
+    labels = table(spark, LABELS, [(n, int(not 12 <= n < 300)) for n in range(len(texts))])
+    return ToxicityModel.fit(documents(spark, enumerate(texts)), labels, "mark")
+
+
+def test_labelled_copies_of_a_long_toxic_text_count_once(spark):
+    copies = [RANT, RANT.upper(), RANT.replace(" ", ",\n"), f" {RANT}!"] * 8
+    model = fit_with_rants(spark, copies)
+    assert model.terms.to_pylist() == ["oaf"]
+    assert model.example_ids.tolist() == list(range(301))
+
+
+def test_thousands_of_clearer_candidates_push_out_no_term(spark):
+    model = fit_with_rants(spark, [f"{RANT} edit{n}" for n in range(20)])
+    asked = documents(spark, enumerate(["oaf oaf oaf", "w17 w18"]))
+    toxic, harmless = model.score(asked).orderBy("doc_id").collect()
+    assert {"oaf", *RANT.split()} <= set(model.terms.to_pylist())
+    assert len(toxic.evidence) == 10 and harmless.score < 0.5 < toxic.score
 
 
 def test_a_stray_word_weighs_less_than_several_and_padding_hides_nothing(spark):
