@@ -25,11 +25,16 @@ class TemplateTree:
 
     ``depth`` leading tokens route a line. It is generalised only if it has the share ``similarity``
     of its tokens in common with others in its leaf; otherwise it matches just its exact repeats.
+    A line too short for that to allow ``free_words`` variable ones may still have them, unless its
+    leading tokens mostly open other lines, as the common openings of prose do.
+
+    A line that different texts share verbatim, but too few for a template, stays only in the first.
     """
 
     min_documents: int = 3
     depth: int = 2
     similarity: float = 0.7
+    free_words: int = 2
 
     def clean(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, the remaining ``text``, ``n_lines`` and the 0-based ``dropped_lines``.
@@ -38,19 +43,25 @@ class TemplateTree:
         A document may lose all its lines, so remove copies of documents first. Rows with the same
         id and text count as one document and get the same result; the id may be null. Texts of any
         length are read whole, other columns are ignored, and an empty table gives an empty result.
+        The first text is that of the smallest id, with null ids last and ties settled by a hash.
         """
         keyed = spread(docs).select(
             "doc_id",
             F.col("text").cast("string"),
             F.xxhash64("doc_id", whole_text()).alias("document"),
         )
+        numbered = F.posexplode(F.split("text", "\n")).alias("number", "content")
         lines = (
-            keyed.select("document", F.posexplode(F.split("text", "\n")).alias("number", "content"))
+            keyed.withColumn("whole", F.xxhash64("text"))
+            .select("doc_id", "whole", "document", numbered)
             .where(F.col("content").rlike(WORD))
             .withColumns({"line": F.xxhash64("content"), "tokens": _tokens("content")})
         )
-        routed = materialize(lines.select("document", "number", "line", self._leaf().alias("leaf")))
-        templates = materialize(self._templates(self._varied_lines(lines, routed)))
+        route = self._route(F.col("tokens"))
+        routed = materialize(lines.select("doc_id", "whole", "document", "number", "line", *route))
+        routed = routed.withColumn("leaf", F.xxhash64("size", "opening"))
+        varied = self._varied_lines(lines, routed)
+        templates = materialize(self._templates(varied, self._bulks(varied, routed)))
         occurrences = materialize(
             lookup(routed, templates, "line").selectExpr(
                 "document", "number", "coalesce(template, line) AS template"
@@ -63,14 +74,16 @@ class TemplateTree:
         )
         dropped = (
             lookup(occurrences, recurring, "template", "semi")
+            .select("document", "number")
+            .unionByName(_later_repeats(routed))
             .groupBy("document")
             .agg(F.sort_array(F.collect_set("number")).alias("dropped"))
         )
         return _without_lines(_joined_to_text(keyed, dropped, "document", "left", keyed))
 
-    def _leaf(self) -> Column:
-        leading = F.transform(F.slice("tokens", 1, self.depth), _mask_digits)
-        return F.xxhash64(F.size("tokens"), leading)
+    def _route(self, tokens: Column) -> list[Column]:
+        leading = F.transform(F.slice(tokens, 1, self.depth), _mask_digits)
+        return [F.size(tokens).alias("size"), F.xxhash64(leading).alias("opening")]
 
     def _varied_lines(self, lines: DataFrame, routed: DataFrame) -> DataFrame:
         """The distinct lines of the leaves that have enough different ones to need a template."""
@@ -85,7 +98,20 @@ class TemplateTree:
         found = _joined_to_text(contents, wanted, "line", "inner", routed)
         return materialize(found.drop("number").distinct())
 
-    def _templates(self, lines: DataFrame) -> DataFrame:
+    def _bulks(self, lines: DataFrame, routed: DataFrame) -> DataFrame:
+        """The ``bulk`` of each ``line``: how many tokens it must have in common with others."""
+        share = F.ceil(F.col("size") * F.lit(self.similarity).cast("decimal(7, 6)"))
+        fixed = F.greatest(F.col("size") - self.free_words, F.lit(max(self.depth, 1)))
+        phrases = materialize(
+            routed.groupBy("opening")
+            .agg(F.count_if(fixed < share).alias("short"), F.count("*").alias("lines"))
+            .where((F.col("short") >= self.min_documents) & (2 * F.col("short") >= F.col("lines")))
+        )
+        shapes = lookup(lines.select("line", *self._route(_tokens("content"))), phrases, "opening")
+        bulk = F.when(F.col("short").isNull(), share).otherwise(F.least(share, fixed))
+        return shapes.select("line", bulk.cast("int").alias("bulk"))
+
+    def _templates(self, lines: DataFrame, bulks: DataFrame) -> DataFrame:
         """The ``template`` of each ``line`` that can be generalised."""
         slots = lines.select(
             "line", "leaf", "repeats", F.posexplode(_tokens("content")).alias("place", "token")
@@ -107,8 +133,7 @@ class TemplateTree:
             .agg(F.sort_array(F.collect_list(F.struct("support", "slot", "literal")), False))
             .toDF("line", "slots")
         )
-        bulk = F.ceil(F.size(_tokens("content")) * F.lit(self.similarity).cast("decimal(7, 6)"))
-        similar = per_line.join(lines.select("line", bulk.cast("int").alias("bulk")), "line")
+        similar = per_line.join(bulks, "line")
         constant = "slot -> slot.literal AND 2 * slot.support > get(slots, bulk - 1).support"
         return (
             similar.selectExpr("line", f"filter(slots, {constant}) AS constants")
@@ -117,6 +142,20 @@ class TemplateTree:
         )
 
 
+def _later_repeats(routed: DataFrame) -> DataFrame:
+    """The ``document`` and ``number`` of each line that an earlier, different text has verbatim."""
+    claim = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "whole")
+    firsts = materialize(
+        routed.groupBy("line")
+        .agg(F.min(claim).alias("first"), (F.min("whole") < F.max("whole")).alias("shared"))
+        .where("shared")
+        .select("line", F.col("first.whole").alias("first"))
+    )
+    holders = routed.select("document", "number", "line", "whole")
+    repeats = _joined_to_text(holders, firsts, "line", "inner", routed)
+    return repeats.where(F.col("whole") != F.col("first")).select("document", "number")
+
+
 def _joined_to_text(
     texts: DataFrame, findings: DataFrame, key: str, how: str, keys_from: DataFrame
 ) -> DataFrame:

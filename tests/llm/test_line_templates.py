@@ -47,3 +47,37 @@ def test_templates_must_recur_across_documents_and_odd_rows_are_defined(spark):
         (6, "end", 2, [0]),
         (7, "\n".join(many), 20_001, [20_000]),
     ]
+
+
+def test_short_lines_can_have_one_or_two_variable_words(spark):
+    lines = [f"Posted by {name}" for name in ("ada", "bob", "cy", "Al Ash", "Bo Elm", "Di Oak")]
+    lines += [f"Write to {name} for help" for name in ("Al Ash", "Bo Elm", "Di Oak")]
+    own = ["Edited by ada", "Edited by bob", "Dear ada", "Dear bob", "Dear cy"]
+    own += [f"It was {rest}" for rest in ("a long day", "not my fault", "cold up there")]
+    result = TemplateTree().clean(documents(spark, enumerate(lines + own)))
+    assert [text for _, text in tuples(result, "doc_id", "text")] == [""] * len(lines) + own
+
+
+def test_short_prose_with_a_common_opening_stays(spark):
+    rng = random.Random(0)
+    lines = [f"In the {place}" for place in ("end", "rain", "garden")]
+    lines += ["In the " + " ".join(prose(rng, count)) for count in range(8, 14)]
+    result = TemplateTree().clean(documents(spark, enumerate(lines)))
+    assert [text for _, text in tuples(result, "doc_id", "text")] == lines
+
+
+def test_a_line_of_two_different_texts_stays_only_in_the_first(spark, as_if_large):
+    rng = random.Random(0)
+    quoted, borrowed, copied = (" ".join(prose(rng, count)) for count in (60, 12, 60))
+    rows = [
+        (None, f"{borrowed}\nno id"), (9, f"ninth\n{borrowed}"),
+        (2, f"{quoted}\nsecond\n{quoted}"), (1, f"first\n{quoted}"),
+        (3, copied), (4, copied),
+    ]
+    assert tuples(TemplateTree().clean(documents(spark, rows))) == [
+        (None, "no id", 2, [0]),
+        (1, f"first\n{quoted}", 2, []),
+        (2, "second", 3, [0, 2]),
+        (3, copied, 1, []), (4, copied, 1, []),
+        (9, f"ninth\n{borrowed}", 2, []),
+    ]
