@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.operators.sizes import is_small
+from cartlake.operators.sizes import broadcast_limit, is_small
 from cartlake.operators.skew import hot_keys, shuffle_partitions
 
 _SALT = "_salt"
@@ -13,6 +13,9 @@ _SALT = "_salt"
 # A hot key is cut into pieces of which this many fill a partition, so that they spread evenly.
 _PIECES_PER_PARTITION = 128
 
+# What one 64-bit word of a Bloom filter takes up as a row of a broadcast table.
+_BYTES_PER_WORD = 32
+
 
 def lookup(
     facts: DataFrame,
@@ -66,13 +69,49 @@ def _piece_count(key: str, shares: dict[int, float], partitions: int) -> Column:
 
 
 def matching(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` occurs in ``wanted``; ``rows`` is not shuffled if that is small."""
-    return lookup(rows, wanted.select(key).distinct(), key, "semi")
+    """The rows whose ``key`` occurs in ``wanted``; ``rows`` is not shuffled if that is small.
+
+    Otherwise only the rows that pass a Bloom filter of the wanted keys are.
+    """
+    likely = _filtered(rows, wanted, key, "semi") if _takes_filter(wanted) else rows
+    return lookup(likely, wanted.select(key).distinct(), key, "semi", keys_from=rows)
+
+
+def without(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
+    """The rows that ``matching`` leaves out. Those that a Bloom filter clears are not shuffled."""
+    keys = unwanted.select(key)
+    if not _takes_filter(unwanted):
+        return lookup(rows, keys, key, "anti")
+    mistaken = lookup(_filtered(rows, keys, key, "semi"), keys, key, "anti", keys_from=rows)
+    return _filtered(rows, keys, key, "anti").unionByName(mistaken.hint("rebalance"))
 
 
 def narrowed_to(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """A large table cut down, while it is scanned, to the keys of a small batch it will join.
+    """A large table cut down, while it is scanned, to the keys of a batch it will join.
+
+    A batch that is too large to broadcast goes as a Bloom filter. That keeps all rows of its keys
+    and some others, which are left for the join to drop.
+    """
+    if is_small(rows):
+        return rows
+    if is_small(batch):
+        return matching(rows, batch, key)
+    return _filtered(rows, batch, key, "semi") if _takes_filter(batch) else rows
+
+
+def _takes_filter(batch: DataFrame) -> bool:
+    return broadcast_limit(batch) >= _BYTES_PER_WORD and not is_small(batch)
+
+
+def _filtered(rows: DataFrame, batch: DataFrame, key: str, how: str) -> DataFrame:
+    """The rows whose ``key`` may be in ``batch`` (semi), or those whose key is surely not (anti).
 
-    Where that would take a shuffle of its own, the table is left whole for the join to filter.
+    The key has one type on both sides, and sets three bits in one word. The words always fit the
+    broadcast limit, so a larger batch costs no more memory but lets more of the other rows pass.
     """
-    return matching(rows, batch, key) if is_small(batch) and not is_small(rows) else rows
+    hashed, words = f"xxhash64(`{key}`)", broadcast_limit(batch) // _BYTES_PER_WORD
+    word = F.expr(f"pmod({hashed} >> 18, {words})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(({hashed} >> {by}) & 63))" for by in (0, 6, 12)))
+    bloom = batch.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(bloom), passes, how)

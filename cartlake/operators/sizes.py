@@ -15,9 +15,14 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(inputs.apply(i).stats().sizeInBytes()) for i in range(inputs.size()))
 
 
+def broadcast_limit(rows: DataFrame) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasting is off."""
+    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether the inputs of ``rows`` fit ``spark.sql.autoBroadcastJoinThreshold``."""
-    return input_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return input_bytes(rows) <= broadcast_limit(rows)
 
 
 def condensed(summary: DataFrame) -> DataFrame:

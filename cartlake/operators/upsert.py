@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.operators.frames import keep_greatest
-from cartlake.operators.joins import lookup
+from cartlake.operators.joins import matching, without
 from cartlake.sources.partitioned import PartitionedTable, Partitions
 from cartlake.sources.scratch import discard, materialize, materialize_measuring
 
@@ -25,15 +25,15 @@ def upsert(
 
     The changes are evaluated once, and compared only with the stored rows of their keys. Just the
     partitions that a winning change enters or leaves are written, after ``announce`` has been told
-    of them; while the winners are few, the other rows there are not shuffled. Late and repeated
-    changes lose and write nothing, so a merge can be redone.
+    of them; few of the other rows there are shuffled, if any. Late and repeated changes lose and
+    write nothing, so a merge can be redone.
     """
 
     def keyed(rows: DataFrame) -> DataFrame:
         return rows.withColumn(_KEY, F.struct(key))
 
     def rivals(stored: DataFrame) -> DataFrame:
-        return lookup(keyed(stored), keyed(newest).select(_KEY), _KEY, "semi")
+        return matching(keyed(stored), keyed(newest), _KEY)
 
     table.recover()
     newest, part = materialize(keep_greatest(changes, key, precedence)), table.partition_by
@@ -49,7 +49,7 @@ def upsert(
     if partitions := {value for move in moved for value in move}:
         if announce:
             announce(partitions)
-        unchanged = lookup(keyed(table.read(partitions)), winners.select(_KEY), _KEY, "anti")
+        unchanged = without(keyed(table.read(partitions)), winners, _KEY)
         arriving = table.in_even_files(winners.select(newest.columns))
         table.replace(partitions, unchanged.drop(_KEY).unionByName(arriving), rebalance=False)
     discard(newest)

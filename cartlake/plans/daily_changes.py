@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 
 from cartlake.functions.times import year_month
 from cartlake.model.columns import MONTH, PURCHASED
+from cartlake.model.details import PER_ORDER_MARTS, changed_orders, details_of
 from cartlake.model.tables import GOLD_TABLES, Tables
-from cartlake.operators.joins import lookup, matching
-from cartlake.plans.incremental import CurrentOrders, details_of
+from cartlake.operators.joins import matching, without
+from cartlake.plans.incremental import CurrentOrders
 from cartlake.plans.layers import new_batch_id, with_control_columns
 from cartlake.plans.outcomes import store_each
 from cartlake.sources.lake import Lake, Layer
-from cartlake.sources.partitioned import Partitions, in_partitions
+from cartlake.sources.partitioned import PartitionedTable, Partitions, in_partitions
 
 # The silver tables that depend on the orders.
 ORDER_FACTS = ("fact_orders", "sales_amounts")
@@ -49,36 +50,54 @@ def _dated(orders: DataFrame) -> DataFrame:
     return orders.withColumn(_BRONZE_MONTH, year_month(PURCHASED))
 
 
-def _rebuild(lake: Lake, months: Partitions, orders: DataFrame) -> None:
-    """Replace these months in all three layers; ``orders`` is what they now hold."""
-    loaded = with_control_columns(orders, "shop_orders", new_batch_id())
-    _bronze_by_month(lake).replace_partitions("shop_orders", months, _dated(loaded))
+def _rebuild(lake: Lake, months: Partitions, orders: DataFrame, changes: DataFrame) -> None:
+    """Replace these months in all three layers; ``orders`` is what they now hold.
 
-    def store(layer: Layer, tables: Tables, name: str) -> int:
-        partitions, rows = months, layer.stamped(tables[name])
+    Rows that depend on one order are derived again only if it has changed, and are copied if not.
+    """
+    loaded = _dated(with_control_columns(orders, "shop_orders", new_batch_id()))
+    _bronze_by_month(lake).replace_partitions("shop_orders", months, loaded, rebalance=False)
+    changed = changed_orders(orders, changes)
+
+    def store_changed(layer: Layer, tables: Tables, name: str) -> int:
+        stored = layer.partitioned(name)
         if name == "mart_satisfaction":
-            partitions, rows = _with_unplaced_reviews(layer, months, rows, tables.fact_orders)
-        return layer.replace_partitions(name, partitions, rows)
+            partitions = _with_unplaced_reviews(stored, months, changed)
+            held = stored.read(partitions)
+        else:
+            partitions, held = months, stored.read(months).where("order_id IS NOT NULL")
+        derived = stored.in_even_files(layer.stamped(tables[name]))
+        rows = without(held, changed, "order_id").unionByName(derived.select(held.columns))
+        return layer.replace_partitions(name, partitions, rows, rebalance=False)
 
     raw = Tables.from_raw(lake.bronze)
-    details = details_of(raw, orders, "order_items", "order_payments", "order_reviews")
-    raw = raw.with_tables(shop_orders=orders, **details)
-    store_each(lake.silver, ORDER_FACTS, partial(store, lake.silver, raw))
+    details = details_of(raw, changed, "order_items", "order_payments", "order_reviews")
+    raw = raw.with_tables(shop_orders=changed, **details)
+    store_each(lake.silver, ORDER_FACTS, partial(store_changed, lake.silver, raw))
 
-    silver = Tables.from_silver(lake.silver)
+    silver, names = Tables.from_silver(lake.silver), ("fact_order_items", "customer_addresses")
     facts = silver.fact_orders.where(in_partitions(MONTH, months))
-    details = details_of(silver, orders, "fact_order_items", "customer_addresses")
-    reviews = matching(silver.fact_reviews, orders, "order_id")
-    silver = silver.with_tables(fact_orders=facts, fact_reviews=reviews, **details)
-    store_each(lake.gold, GOLD_TABLES, partial(store, lake.gold, silver))
+    of_months = silver.with_tables(
+        fact_orders=facts, **details_of(silver, orders, "fact_reviews", *names)
+    )
+    of_changed = silver.with_tables(
+        fact_orders=changed_orders(facts, changed),
+        fact_reviews=matching(silver.fact_reviews, changed, "order_id"),
+        **details_of(silver, changed, *names),
+    )
+
+    def store_mart(name: str) -> int:
+        if name in PER_ORDER_MARTS:
+            return store_changed(lake.gold, of_changed, name)
+        return lake.gold.replace_partitions(name, months, lake.gold.stamped(of_months[name]))
+
+    store_each(lake.gold, GOLD_TABLES, store_mart)
 
 
 def _with_unplaced_reviews(
-    gold: Layer, months: Partitions, rows: DataFrame, orders: DataFrame
-) -> tuple[Partitions, DataFrame]:
+    reviews: PartitionedTable, months: Partitions, orders: DataFrame
+) -> Partitions:
     """Reviews of unknown orders lie in the null month, and leave it when their order turns up."""
-    unplaced = gold.partitioned("mart_satisfaction").read([None])
-    if None not in months and matching(unplaced, orders, "order_id").isEmpty():
-        return months, rows
-    staying = lookup(unplaced, orders.select("order_id"), "order_id", "anti")
-    return {*months, None}, rows.unionByName(staying)
+    if None in months or matching(reviews.read([None]), orders, "order_id").isEmpty():
+        return months
+    return {*months, None}

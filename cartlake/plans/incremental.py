@@ -12,9 +12,9 @@ from pyspark.sql.types import StructType
 
 from cartlake.functions.times import wall_clock, year_month
 from cartlake.model.columns import MONTH, PURCHASED
+from cartlake.model.details import details_of
 from cartlake.model.history import VERSION_ORDER
 from cartlake.model.tables import Tables
-from cartlake.operators.joins import narrowed_to
 from cartlake.operators.sizes import condensed
 from cartlake.operators.upsert import upsert
 from cartlake.sources import storage
@@ -22,8 +22,9 @@ from cartlake.sources.partitioned import HighWaterMark, PartitionedTable, Partit
 from cartlake.sources.schemas import SHOP_ORDERS
 from cartlake.sources.scratch import discard, materialize_measuring
 
-# Brings dependent tables up to date, given some months and all orders that now lie in them.
-Rebuild = Callable[[Partitions, DataFrame], object]
+# Brings dependent tables up to date, given some months, all orders that now lie in them, and rows
+# that hold the ``order_id`` of every order that has changed.
+Rebuild = Callable[[Partitions, DataFrame, DataFrame], object]
 
 
 @dataclass(frozen=True)
@@ -74,11 +75,14 @@ class CurrentOrders:
 
         months = set()
         if reached is not None:
+            is_resumed = bool(storage.names_in(self.spark, notes))
             upsert(self._table, self._storable(fresh), "order_id", VERSION_ORDER, note)
             for name in storage.names_in(self.spark, notes):
                 months.update(json.loads(storage.read_text(self.spark, f"{notes}/{name}")))
             if rebuild and months:
-                rebuild(months, condensed(self._table.read(months).select(SHOP_ORDERS.columns)))
+                orders = condensed(self._table.read(months).select(SHOP_ORDERS.columns))
+                # A stopped run may have merged other changes than these, to any of the orders.
+                rebuild(months, orders, orders if is_resumed else fresh)
             self.mark.advance(reached)
         discard(fresh)
         return list(months)
@@ -126,7 +130,7 @@ class CurrentSales:
         """Rebuild the months that newly changed orders were in or are in now, and return them."""
         return self._orders.merge(updates, rebuild=self._rebuild)
 
-    def _rebuild(self, months: Partitions, orders: DataFrame) -> None:
+    def _rebuild(self, months: Partitions, orders: DataFrame, _changes: DataFrame) -> None:
         names = ("order_items", "order_payments", "fact_order_items", "customer_addresses")
         tables = Tables(details_of(self.snapshot, orders, *names)).with_tables(
             shop_orders=orders, dim_products=self.snapshot.dim_products
@@ -143,16 +147,6 @@ class CurrentSales:
         return PartitionedTable(self.spark, f"{self.folder}/table", columns, MONTH)
 
 
-def details_of(tables: Tables, orders: DataFrame, *names: str) -> dict[str, DataFrame]:
-    """The named tables. If the orders are few, only their own details are left to be shuffled."""
-
-    def narrowed(rows: DataFrame) -> DataFrame:
-        key = "order_id" if "order_id" in rows.columns else "customer_id"
-        return narrowed_to(rows, orders, key)
-
-    return {name: narrowed(tables[name]) for name in names}
-
-
 def even_cut_offs(updates: DataFrame, runs: int) -> list[datetime | None]:
     """Cut-offs that divide a feed into equal stretches of time; the last takes all that remains."""
     first, last = updates.agg(F.min("extracted_at"), F.max("extracted_at")).first()
