@@ -116,5 +116,4 @@ def gold_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the change feed would add to, remove from and alter in each mart and month."""
     reported = Tables.at(spark, data_dir)
     orders = materialize(updated_orders(reported.shop_orders, reported.order_updates))
-    rebuilt = Tables(reported.named(SOURCE_TABLES)).with_tables(shop_orders=orders)
-    return restatements.restated_rows(reported.named(GOLD_TABLES), rebuilt.named(GOLD_TABLES))
+    return restatements.restated_by_orders(reported, orders, reported.order_updates)

@@ -1,15 +1,21 @@
 """What a rebuild changes in figures that have been reported, which overwriting the marts hides."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.model.columns import MONTH
-from cartlake.model.tables import MART_KEYS
+from cartlake.functions.measures import total
+from cartlake.functions.times import year_month
+from cartlake.model.columns import MONTH, PURCHASED
+from cartlake.model.details import PER_ORDER_MARTS, changed_orders, details_of
+from cartlake.model.tables import GOLD_TABLES, MART_KEYS, SILVER_HELPERS, SILVER_TABLES, Tables
 from cartlake.operators.frames import stack
+from cartlake.operators.sizes import condensed
+from cartlake.sources.partitioned import in_partitions
+from cartlake.sources.schemas import SOURCE_TABLES
 
 # Means differ by less than this when the same rows are merely summed in another order.
 TOLERANCE = 1e-8
@@ -24,6 +30,67 @@ def restated_rows(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame
     return stack(_compared(name, before[name], after[name]) for name in before)
 
 
+def restated_by_orders(reported: Tables, orders: DataFrame, changes: DataFrame) -> DataFrame:
+    """The ``restated_rows`` of all marts if ``orders`` takes the place of the reported orders.
+
+    The two differ only in orders that ``changes`` names. Rows that none of those can reach are the
+    same in both versions, so they are counted but not paired. Stored tables may be out of date in
+    any row, so a lake is paired whole.
+    """
+    if any(map(reported.is_stored, SILVER_TABLES + SILVER_HELPERS + GOLD_TABLES)):
+        rebuilt = Tables(reported.named(SOURCE_TABLES)).with_tables(shop_orders=orders)
+        return restated_rows(reported.named(GOLD_TABLES), rebuilt.named(GOLD_TABLES))
+
+    reviews = reported.fact_reviews.drop("review_comment_title", "review_comment_message")
+    shared = reported.with_tables(
+        fact_reviews=condensed(reviews),
+        **{name: condensed(reported[name]) for name in ("dim_products", "zip_points")},
+    )
+    versions = (reported.shop_orders, orders)
+    changed = [changed_orders(version, changes) for version in versions]
+    months = [row[0] for row in stack(changed).select(year_month(PURCHASED)).distinct().collect()]
+    in_months = [
+        version.withColumn(MONTH, year_month(PURCHASED)).where(in_partitions(MONTH, months))
+        for version in versions
+    ]
+    per_month_marts = [name for name in GOLD_TABLES if name not in PER_ORDER_MARTS]
+    differences = [
+        restated_rows(*_marts_over(shared, changed, PER_ORDER_MARTS)),
+        restated_rows(*_marts_over(shared, in_months, per_month_marts)),
+    ]
+    return _with_sizes(stack(differences), shared.named(GOLD_TABLES))
+
+
+def _marts_over(
+    tables: Tables, versions: Sequence[DataFrame], marts: Sequence[str]
+) -> list[dict[str, DataFrame]]:
+    """The marts of each version of some orders. All get the same details, to share their shuffles.
+
+    A review of any other order is without an order in every version, so it is no difference.
+    """
+    names = ("order_items", "order_payments", "fact_reviews", "customers")
+    details = details_of(tables, stack(versions), *names)
+    return [tables.with_tables(shop_orders=orders, **details).named(marts) for orders in versions]
+
+
+def _with_sizes(differences: DataFrame, before: Mapping[str, DataFrame]) -> DataFrame:
+    """Turn the ``restated_rows`` of the parts that can differ into those of the whole marts."""
+    sizes = [
+        rows.groupBy(F.lit(mart).alias("mart_name"), MONTH).agg(F.count("*").alias("rows_before"))
+        for mart, rows in before.items()
+    ]
+    return (
+        stack([differences.drop("rows_before", "rows_after"), *sizes])
+        .groupBy("mart_name", MONTH)
+        .agg(
+            total("rows_before").alias("rows_before"),
+            (total("rows_before") + total(F.expr("rows_added - rows_removed"))).alias("rows_after"),
+            *[total(name).alias(name) for name in ("rows_added", "rows_removed", "rows_changed")],
+        )
+        .where("rows_before > 0 OR rows_after > 0")
+    )
+
+
 def _compared(mart: str, before: DataFrame, after: DataFrame) -> DataFrame:
     key = list(dict.fromkeys([*MART_KEYS[mart], MONTH]))
     values = {name: kind for name, kind in before.dtypes if name not in key}
